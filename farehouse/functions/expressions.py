@@ -1,0 +1,31 @@
+"""General building blocks for Spark SQL expressions."""
+
+from collections.abc import Iterable
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def named(**expressions: str) -> list[Column]:
+    """Columns for ``select``, ``groupBy`` or ``agg``, from ``name="expression"`` pairs."""
+    return [F.expr(f"{expression} AS `{name}`") for name, expression in expressions.items()]
+
+
+def text(value: str) -> str:
+    """A string literal."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def flag(condition: str) -> str:
+    """'Y' where the condition holds, and 'N' where it is false or unknown."""
+    return f"IF({condition}, 'Y', 'N')"
+
+
+def struct(fields: Iterable[str]) -> str:
+    """A struct. Structs compare field by field, nulls first, and null equals null in them."""
+    return f"struct({', '.join(fields)})"
+
+
+def one_row_each(rows: Iterable[Iterable[str]]) -> str:
+    """A generator that turns every input row into one row per list of aliased expressions."""
+    return f"inline(array({', '.join(struct(fields) for fields in rows)}))"

@@ -1,0 +1,62 @@
+"""Staging that follows arrivals in any order.
+
+A late row can win its id from the row staged so far, and thereby move a payment to another trip
+or a trip to another rider. To find what that touches, each batch's best row per id is appended
+to a state table. The staged row of an id is the best of its few candidates, so state is never
+rewritten and a batch writes no more than its own size.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+
+from farehouse.functions.expressions import struct
+from farehouse.operators.dedup import first_per_key
+from farehouse.operators.joins import lookup
+from farehouse.sources.table import Table, near
+
+
+class Candidates:
+    """Adds ``batch`` to the state ``table`` and answers questions about the staged rows.
+
+    Of the rows with one ``key``, the first by the ascending ``order`` columns is staged.
+    """
+
+    def __init__(self, table: Table, batch: DataFrame, key: str, order: Sequence[str]):
+        self._table, self._key, self._order = table, key, order
+        self._earlier = table.read() if table.exists else None
+        self.added = table.append(first_per_key(batch, [key], order))
+
+    def touched(self, *columns: str) -> DataFrame:
+        """The values of ``columns`` that the batch may have moved a row into or out of."""
+        rows = self.added
+        if self._earlier is not None:
+            rows = rows.union(self._rivals().join(self.added, self._key, "semi").select(rows.columns))
+        return rows.select(*columns).distinct()
+
+    def staged(self, groups: DataFrame) -> DataFrame:
+        """The staged rows that agree with a row of ``groups`` in all of its columns."""
+        if groups.columns == [self._key]:
+            return self._best(self._table.near(groups).join(groups, self._key, "semi"))
+        ids = self._table.matching(groups).select(self._key)
+        return lookup(self.staged(ids), groups, groups.columns, "semi")
+
+    def changes(self) -> DataFrame:
+        """The rows that the batch stages (``sign`` 1), and those they displace (``sign`` -1)."""
+        if self._earlier is None:
+            return self.added.selectExpr("1 AS sign", "*")
+        columns = self.added.columns
+        holders = self._best(self._rivals().join(self.added, self._key, "semi"))
+        held = holders.selectExpr(self._key, f"{struct(columns)} AS _held")
+        rank_held = struct(f"_held.{column} AS {column}" for column in self._order)
+        winners = self.added.join(held, self._key, "left").where(
+            f"_held IS NULL OR {struct(self._order)} < {rank_held}"
+        )
+        signed = winners.selectExpr(f"stack(2, 1, {struct(columns)}, -1, _held) AS (sign, _row)")
+        return signed.where("_row IS NOT NULL").selectExpr("sign", "_row.*")
+
+    def _rivals(self) -> DataFrame:
+        return near(self._earlier, self.added.select(self._key))
+
+    def _best(self, rows: DataFrame) -> DataFrame:
+        return first_per_key(rows, [self._key], self._order)
