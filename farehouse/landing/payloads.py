@@ -72,4 +72,7 @@ def _utc_time(value: str) -> str:
     local = f"try_cast(regexp_extract({value}, {text(_TIME)}, 1) AS TIMESTAMP_NTZ)"
     sign = f"CASE substring({value}, -6, 1) WHEN '+' THEN 1 WHEN '-' THEN -1 END"
     hours, minutes = (f"try_cast(substring({value}, {at}, 2) AS INT)" for at in (-5, -2))
-    return f"({local} - INTERVAL '1' MINUTE * coalesce({sign} * ({hours} * 60 + {minutes}), 0))"
+    utc = f"{local} - INTERVAL '1' MINUTE * coalesce({sign} * ({hours} * 60 + {minutes}), 0)"
+    # An offset can push a time in the first or last year out of the calendar.
+    overflows = f"left({value}, 4) IN ('0001', '9999') AND year({utc}) IN (0, 10000)"
+    return f"IF({overflows}, NULL, {utc})"

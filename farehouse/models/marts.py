@@ -4,7 +4,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql import functions as F
 
 from farehouse.functions.expressions import named
 from farehouse.functions.money import total
@@ -29,11 +29,11 @@ class Mart:
 
     def select(self, rows: DataFrame) -> DataFrame:
         """The mart's columns of ``rows``, in order, each with its description as its comment."""
-        fields = [
-            StructField(name, rows.schema[name].dataType, metadata={"comment": description})
+        described = [
+            F.expr(name).alias(name, metadata={"comment": description})
             for name, description in self.columns.items()
         ]
-        return rows.to(StructType(fields))
+        return rows.select(described)
 
 
 FACTS_TRIPS = Mart(

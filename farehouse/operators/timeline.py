@@ -81,14 +81,13 @@ def scan(rows: DataFrame, key: str | None, order: Sequence[str], **measures: Mea
     if key is None:
         return scan(rows.selectExpr("*", "0 AS _all"), "_all", order, **measures).drop("_all")
     rows = materialize(rows)
-    cuts = _cuts_of_large_keys(rows, key, order).toArrow()
-    if cuts.num_rows == 0:
+    cuts, most_cuts = _cuts_of_large_keys(rows, key, order)
+    if most_cuts == 0:
         window = f"PARTITION BY {key} ORDER BY {', '.join(order)}"
         found = {name: _result(measure, window, "NULL") for name, measure in measures.items()}
         return rows.select("*", *named(**found))
 
-    most_cuts = max(len(of_key) for of_key in cuts["_cuts"])
-    with_cuts = lookup(rows, F.broadcast(rows.sparkSession.createDataFrame(cuts)), [key])
+    with_cuts = lookup(rows, F.broadcast(cuts), [key])
     blocks = _number_blocks(with_cuts, struct(order), most_cuts).selectExpr(*rows.columns, "_block")
     carried = F.broadcast(_carried_into_blocks(blocks, key, order, measures))
     window = f"PARTITION BY {key}, _block ORDER BY {', '.join(order)}"
@@ -131,8 +130,11 @@ def _result(measure: Measure, window: str, outside: str) -> str:
     return measure.combined.format(inside=inside, outside=outside)
 
 
-def _cuts_of_large_keys(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
-    """For each key that fills about half a partition or more, the sorted positions to cut at."""
+def _cuts_of_large_keys(rows: DataFrame, key: str, order: Sequence[str]) -> tuple[DataFrame, int]:
+    """Where to cut each key that fills half a partition or more, and the most cuts of any key.
+
+    The cuts are fetched, so that every pass over the rows is certain to use the same ones.
+    """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     samples = min(max(partitions * SAMPLES_PER_PARTITION, MIN_SAMPLES), MAX_SAMPLES)
     columns = [key, *order]
@@ -143,7 +145,10 @@ def _cuts_of_large_keys(rows: DataFrame, key: str, order: Sequence[str]) -> Data
     )
     positions = f"sort_array(collect_list({struct(order)}))"
     cuts = f"filter({positions}, (position, i) -> (i + 1) % {SAMPLES_PER_BLOCK} = 0)"
-    return sample.groupBy(key).agg(*named(_cuts=cuts)).where("size(_cuts) > 0")
+    per_key = sample.groupBy(key).agg(*named(_cuts=cuts)).where("size(_cuts) > 0")
+    fetched = per_key.toArrow()
+    most_cuts = max(map(len, fetched["_cuts"]), default=0)
+    return rows.sparkSession.createDataFrame(fetched, per_key.schema), most_cuts
 
 
 def _number_blocks(rows: DataFrame, position: str, most_cuts: int) -> DataFrame:

@@ -9,6 +9,8 @@ from farehouse.sources.files import ConcurrentWrite, Journal
 from farehouse.sources.scratch import scratch_location
 from farehouse.sources.table import Table
 
+DEFAULT_SCHEMA = "analytics"
+
 
 class RunInProgress(RuntimeError):
     """Another run is using the warehouse."""
@@ -26,7 +28,7 @@ class Warehouse:
         spark: SparkSession,
         root: str,
         schemas: Mapping[str, str | None] | None = None,
-        default_schema: str = "analytics",
+        default_schema: str = DEFAULT_SCHEMA,
     ):
         self.spark = spark
         self.root = str(root).rstrip("/")
