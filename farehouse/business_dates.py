@@ -1,16 +1,21 @@
-"""Default dates of the jobs, all in UTC. No job reads the wall clock, so reruns repeat."""
+"""Default dates of the jobs, all in UTC.
 
-from datetime import date, datetime
+No job reads the wall clock, so a rerun repeats its result. A scheduler passes the dates of its
+own run in place of these.
+"""
+
+from datetime import date, datetime, time
 
 FIRST_BUSINESS_DAY = date(2026, 1, 1)
 LAST_BUSINESS_DAY = date(2026, 5, 19)
 
-# The daily run starts at 01:00.
+DAILY_RUN_TIME = time(1)
 FIRST_RUN_AT = datetime(2026, 4, 30, 1)
+SECOND_RUN_AT = datetime(2026, 5, 10, 1)
 LAST_SYNC_AT = datetime(2026, 5, 20, 1)
 
 # The newest sync that each of three successive incremental runs may see; None is no limit.
-RUN_CUTS = (FIRST_RUN_AT, datetime(2026, 5, 10, 1), None)
+RUN_CUTS = (FIRST_RUN_AT, SECOND_RUN_AT, None)
 
 # Models learn from what happened before these days and are applied to what follows.
 TRAINING_CUT = date(2026, 4, 30)

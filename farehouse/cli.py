@@ -1,15 +1,21 @@
-"""Run one warehouse job. A failed gate or check exits with status 1, for the scheduler to act on."""
+"""Run one warehouse job. A failed gate or check exits with status 1, for a scheduler to act on."""
 
 import inspect
 import logging
-from argparse import ArgumentParser, BooleanOptionalAction, Namespace
+from argparse import (
+    ArgumentParser,
+    ArgumentTypeError,
+    BooleanOptionalAction,
+    Namespace,
+    RawDescriptionHelpFormatter,
+)
 from collections.abc import Callable, Sequence
-from datetime import date, datetime
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from farehouse.jobs import JOBS
-from farehouse.models.registry import create_views
+from farehouse.models.catalog import create_session_views, register_views
 from farehouse.session import build_session
 from farehouse.sources.scratch import materialize
 from farehouse.sources.warehouse import DEFAULT_SCHEMA, Warehouse
@@ -20,6 +26,7 @@ FAILS_WHEN = {
     "daily_elt_run": "state = 'failed'",
     "source_data_tests": "NOT passed",
     "staging_data_tests": "NOT passed",
+    "mart_data_tests": "NOT passed",
     "source_freshness": "state = 'error'",
     "assert_completed_trip_has_payment": "true",
     "assert_completed_trip_duration_positive": "true",
@@ -31,25 +38,46 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     """Run the command that ``arguments`` name, and return the exit status."""
     parser = _parser()
     options = parser.parse_args(arguments)
-    if not (options.source or options.warehouse):
+    if not (options.warehouse or options.source):
         parser.error("give --source, --warehouse or both")
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
     spark = spark or build_session(f"farehouse {options.command}")
     warehouse = _warehouse(spark, options)
 
-    if options.command == "release":
-        warehouse.release()
-        return 0
-    if options.command == "sql":
-        create_views(warehouse)
-        return _deliver(spark.sql(options.query), options)
-    job = JOBS[options.command]
-    return _deliver(job(spark, options.source or warehouse, **_keywords(job, options, warehouse)), options)
+    match options.command:
+        case "sql":
+            create_session_views(warehouse)
+            return _deliver(spark.sql(options.query), options)
+        case "register":
+            register_views(warehouse)
+        case "compact":
+            warehouse.table(options.layer, options.table).compact()
+        case "unused":
+            for path in warehouse.table(options.layer, options.table).unused_paths():
+                print(path)
+        case "release":
+            warehouse.release()
+        case name:
+            return _deliver(_run(JOBS[name], spark, warehouse, options), options)
+    return 0
+
+
+def _utc_time(text: str) -> datetime:
+    """An ISO time as the warehouse keeps it. Schedulers often give theirs with an offset."""
+    time = datetime.fromisoformat(text)
+    return time.astimezone(UTC).replace(tzinfo=None) if time.tzinfo else time
 
 
 def _or_none(convert: Callable) -> Callable:
-    return lambda value: None if value == "none" else convert(value)
+    return lambda text: None if text == "none" else convert(text)
+
+
+def _route(text: str) -> tuple[str, str]:
+    layer, equals, schema = text.partition("=")
+    if not equals:
+        raise ArgumentTypeError(f"expected LAYER=NAME, not {text!r}")
+    return layer, schema
 
 
 # How a job's parameter of each type is given on the command line.
@@ -59,9 +87,9 @@ _OPTION_KINDS = {
     str: {},
     bool: {"action": BooleanOptionalAction},
     date: {"type": date.fromisoformat},
-    datetime: {"type": datetime.fromisoformat},
+    datetime: {"type": _utc_time},
     str | None: {"type": _or_none(str)},
-    Sequence[datetime | None]: {"type": _or_none(datetime.fromisoformat), "nargs": "*"},
+    Sequence[datetime | None]: {"type": _or_none(_utc_time), "nargs": "*"},
 }
 
 
@@ -69,38 +97,66 @@ def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="farehouse", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
 
-    def add_command(name: str, description: str, needs_warehouse: bool) -> ArgumentParser:
-        summary = description.splitlines()[0].replace("%", "%%")
-        command = commands.add_parser(name, help=summary, description=description)
-        command.set_defaults(source=None)
-        command.add_argument("--warehouse", required=needs_warehouse, help="its root folder")
-        command.add_argument("--schema", action="append", metavar="LAYER=NAME", help="route a layer")
-        command.add_argument("--default-schema", help="schema of the layers that are not routed")
-        command.add_argument("--output", help="new folder for the result, as Parquet")
-        command.add_argument("--show", type=int, default=70, help="rows of the result to print")
+    def add_command(name: str, description: str, needs_warehouse: bool = True) -> ArgumentParser:
+        command = commands.add_parser(
+            name,
+            help=description.splitlines()[0].replace("%", "%%"),
+            description=description,
+            formatter_class=RawDescriptionHelpFormatter,
+        )
+        _add_warehouse_options(command, needs_warehouse)
         return command
 
     for name, job in JOBS.items():
-        parameters = inspect.signature(job).parameters
-        command = add_command(name, inspect.getdoc(job), "warehouse" in parameters)
+        stores_tables = "warehouse" in inspect.signature(job).parameters
+        _add_job_options(add_command(name, inspect.getdoc(job), stores_tables), job)
+
+    sql = add_command("sql", "Query the warehouse's raw tables and models by name.")
+    sql.add_argument("query")
+    _add_result_options(sql)
+    add_command("register", "Enter the stored models in Spark's catalog, for reporting tools.")
+    add_command("release", "Free a warehouse whose run was killed.")
+    for upkeep in (
+        add_command("compact", "Rewrite a table of many small files as few large ones."),
+        add_command("unused", "List the paths that a table no longer needs."),
+    ):
+        upkeep.add_argument("layer")
+        upkeep.add_argument("table")
+    return parser
+
+
+def _add_warehouse_options(command: ArgumentParser, required: bool) -> None:
+    command.add_argument("--warehouse", required=required, help="root folder of the warehouse")
+    command.add_argument(
+        "--schema", type=_route, action="append", metavar="LAYER=NAME", help="route a layer"
+    )
+    command.add_argument("--default-schema", help="schema of the layers that are not routed")
+
+
+def _add_result_options(command: ArgumentParser) -> None:
+    command.add_argument("--output", help="new folder for the whole result, as Parquet")
+    command.add_argument("--show", type=int, default=70, help="rows of the result to print")
+
+
+def _add_job_options(command: ArgumentParser, job: Callable) -> None:
+    """A job's own parameters become its options, so the two cannot drift apart."""
+    is_stream = "feed" in inspect.signature(job).parameters
+    command.add_argument(
+        "--source",
+        required=is_stream,
+        help="folder of the raw tables; without it, the warehouse's tables are read",
+    )
+    if is_stream:
+        command.add_argument("--every", help="keep running, with a batch every e.g. '1 minute'")
+        command.add_argument("--files-per-batch", type=int, help="spread a backlog over batches")
+    for parameter in _own_parameters(job):
         command.add_argument(
-            "--source",
-            required="feed" in parameters,
-            help="folder of the raw tables; without it, the warehouse's tables are read",
+            "--" + parameter.name.replace("_", "-"),
+            default=parameter.default,
+            help="default: %(default)s",
+            **_OPTION_KINDS[parameter.annotation],
         )
-        if "feed" in parameters:
-            command.add_argument("--every", help="keep running, a batch every e.g. '1 minute'")
-            command.add_argument("--files-per-batch", type=int)
-        for parameter in _own_parameters(job):
-            command.add_argument(
-                "--" + parameter.name.replace("_", "-"),
-                default=parameter.default,
-                help="default: %(default)s",
-                **_OPTION_KINDS[parameter.annotation],
-            )
-    add_command("sql", "Query the warehouse's tables by name.", True).add_argument("query")
-    add_command("release", "Free a warehouse whose run was killed.", True)
-    return parser
+    _add_result_options(command)
 
 
 def _own_parameters(job: Callable) -> list[inspect.Parameter]:
@@ -108,25 +164,27 @@ def _own_parameters(job: Callable) -> list[inspect.Parameter]:
     return [each for each in inspect.signature(job).parameters.values() if each.name not in shared]
 
 
-def _keywords(job: Callable, options: Namespace, warehouse: Warehouse | None) -> dict:
-    keywords = {each.name: getattr(options, each.name) for each in _own_parameters(job)}
-    parameters = inspect.signature(job).parameters
-    if "warehouse" in parameters:
-        keywords["warehouse"] = warehouse
-    if "feed" in parameters:
-        keywords["feed"] = Feed(options.files_per_batch, options.every)
-    return keywords
-
-
 def _warehouse(spark: SparkSession, options: Namespace) -> Warehouse | None:
     if not options.warehouse:
         return None
     if not (options.schema or options.default_schema):
         return Warehouse(spark, options.warehouse)
-    schemas = dict(route.split("=", 1) for route in options.schema or ())
+    schemas = dict(options.schema or ())
     return Warehouse(spark, options.warehouse, schemas, options.default_schema or DEFAULT_SCHEMA)
 
 
+def _run(
+    job: Callable, spark: SparkSession, warehouse: Warehouse | None, options: Namespace
+) -> DataFrame:
+    keywords = {each.name: getattr(options, each.name) for each in _own_parameters(job)}
+    parameters = inspect.signature(job).parameters
+    if "warehouse" in parameters:
+        keywords["warehouse"] = warehouse
+    if "feed" in parameters:
+        keywords["feed"] = Feed(options.files_per_batch, options.every)
+    return job(spark, options.source or warehouse, **keywords)
+
+
 def _deliver(result: DataFrame, options: Namespace) -> int:
     failure = FAILS_WHEN.get(options.command)
     if options.output:

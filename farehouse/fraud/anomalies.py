@@ -1,75 +1,74 @@
 """Trips that are unusual for their city, whether or not a fixed fraud flag catches them."""
 
-from dataclasses import dataclass
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from pyspark.sql import DataFrame, SparkSession
-
-from farehouse.functions.expressions import named, text
+from farehouse.functions.columns import holds, record
+from farehouse.functions.rides import completed, flagged
 from farehouse.functions.times import seconds_between
-from farehouse.models.intermediate import COMPLETED
-from farehouse.models.marts import FLAGGED
-from farehouse.models.registry import Source, read
+from farehouse.models.registry import Source, Tables
 from farehouse.operators.joins import lookup
 from farehouse.sources.scratch import materialize
 
 # The interquartile range of a normal distribution, in standard deviations.
 NORMAL_IQR = 1.349
+QUARTILE_ACCURACY = 1000
+
+# The least spread assumed for each signal, so that one that hardly ever varies cannot dominate.
+MIN_SPREADS = {
+    "fare_vs_quote": 0.15,
+    "duration_vs_quote": 0.3,
+    "collected_vs_fare": 0.15,
+    "surge": 0.45,
+    "payment_attempts": 1.0,
+}
+PEERS = ["city_id", "is_completed"]
 
 
-@dataclass(frozen=True)
-class Signal:
-    """A value per trip. ``min_spread`` keeps one that hardly ever varies from dominating."""
-
-    value: str
-    min_spread: float
-
-
-def _log(value: str) -> str:
-    """Like a logarithm for large values, but also defined for zero and negative ones."""
-    return f"asinh(CAST({value} AS DOUBLE))"
-
+def trip_signals(enriched_trips: DataFrame) -> DataFrame:
+    """The numbers by which a trip is compared with its peers.
 
-_MINUTES = f"{seconds_between('pickup_at', 'dropoff_at')} / 60"
-_QUOTE_BEFORE_SURGE = "CAST(estimated_fare AS DOUBLE) / greatest(surge_multiplier, 1)"
-SIGNALS = {
-    "fare_vs_quote": Signal(f"{_log('actual_fare')} - {_log('estimated_fare')}", 0.15),
-    "duration_vs_quote": Signal(f"{_log(_MINUTES)} - {_log(_QUOTE_BEFORE_SURGE)}", 0.3),
-    "collected_vs_fare": Signal(f"{_log('coalesce(net_revenue, 0)')} - {_log('actual_fare')}", 0.15),
-    "surge": Signal(_log("surge_multiplier"), 0.45),
-    "payment_attempts": Signal("coalesce(successful_payments + failed_payments, 0)", 1),
-}
+    Ratios are differences of ``asinh``, which is like a logarithm for large values but also
+    defined for zero and negative ones.
+    """
+    minutes = seconds_between("pickup_at", "dropoff_at") / 60
+    quote = F.col("estimated_fare").cast("double")
+    quote_before_surge = quote / F.greatest("surge_multiplier", F.lit(1))
+    attempts = F.col("successful_payments") + F.col("failed_payments")
+    return enriched_trips.select(
+        "trip_id",
+        "city_id",
+        holds(completed()).alias("is_completed"),
+        flagged().alias("has_fraud_flag"),
+        (F.asinh("actual_fare") - F.asinh(quote)).alias("fare_vs_quote"),
+        (F.asinh(minutes) - F.asinh(quote_before_surge)).alias("duration_vs_quote"),
+        (F.asinh(F.zeroifnull("net_revenue")) - F.asinh("actual_fare")).alias("collected_vs_fare"),
+        F.asinh("surge_multiplier").alias("surge"),
+        F.zeroifnull(attempts).alias("payment_attempts"),
+    )
 
 
 def score_trips(enriched_trips: DataFrame, threshold: float) -> DataFrame:
     """Score each trip by its signal that lies furthest from what is usual among its peers.
 
-    Peers are the completed, or the other, trips of the same city. Distances are robust z-scores:
-    measured from the median in units of the interquartile range, which fraud barely shifts.
+    Peers are the completed, or the other, trips of the same city.
     """
-    peers = ["city_id", "is_completed"]
-    signals = materialize(
-        enriched_trips.select(
-            "trip_id",
-            "city_id",
-            *named(is_completed=f"({COMPLETED}) IS TRUE", has_fraud_flag=FLAGGED),
-            *named(**{name: f"CAST({signal.value} AS DOUBLE)" for name, signal in SIGNALS.items()}),
-        )
-    )
-    quartiles = {f"usual_{name}": f"percentile_approx({name}, array(.25, .5, .75), 1000)" for name in SIGNALS}
-    distances = []
-    for name, signal in SIGNALS.items():
-        spread = f"greatest((usual_{name}[2] - usual_{name}[0]) / {NORMAL_IQR}, {signal.min_spread})"
-        distance = f"coalesce(abs({name} - usual_{name}[1]) / {spread}, 0)"
-        distances.append(f"struct({distance} AS score, {text(name)} AS signal)")
+    signals = materialize(trip_signals(enriched_trips))
+    quartiles = [
+        F.percentile_approx(signal, [0.25, 0.5, 0.75], QUARTILE_ACCURACY).alias(f"usual_{signal}")
+        for signal in MIN_SPREADS
+    ]
+    distances = [record(score=_distance(signal), signal=F.lit(signal)) for signal in MIN_SPREADS]
+    score = F.col("furthest.score")
     return (
-        lookup(signals, signals.groupBy(*peers).agg(*named(**quartiles)), peers)
-        .selectExpr("*", f"greatest({', '.join(distances)}) AS furthest")
-        .selectExpr(
+        lookup(signals, signals.groupBy(*PEERS).agg(*quartiles), PEERS)
+        .withColumn("furthest", F.greatest(*distances))
+        .select(
             "trip_id",
             "city_id",
-            "furthest.score AS anomaly_score",
-            "IF(furthest.score > 0, furthest.signal, NULL) AS strongest_signal",
-            f"furthest.score >= {threshold} AS is_anomaly",
+            score.alias("anomaly_score"),
+            F.when(score > 0, F.col("furthest.signal")).alias("strongest_signal"),
+            (score >= threshold).alias("is_anomaly"),
             "has_fraud_flag",
         )
     )
@@ -78,6 +77,14 @@ def score_trips(enriched_trips: DataFrame, threshold: float) -> DataFrame:
 def trip_anomaly_scores(spark: SparkSession, source: Source, threshold: float = 4.5) -> DataFrame:
     """Score every trip by how unusual its fare, duration, surge or payments are for its city.
 
-    Anomalies without a fraud flag are the leads that the three fixed flags miss.
+    The score reads like a number of standard deviations, and ``strongest_signal`` says what it is
+    due to. Anomalies without a fraud flag are the leads that the three fixed flags miss.
     """
-    return score_trips(read(spark, source, "int_trips_enriched"), threshold)
+    return score_trips(Tables(spark, source)["int_trips_enriched"], threshold)
+
+
+def _distance(signal: str) -> Column:
+    """A robust z-score: taken from the median and the quartiles, which fraud barely shifts."""
+    lower, median, upper = (F.get(f"usual_{signal}", position) for position in range(3))
+    spread = F.greatest((upper - lower) / NORMAL_IQR, F.lit(MIN_SPREADS[signal]))
+    return F.zeroifnull(F.abs(F.col(signal) - median) / spread)

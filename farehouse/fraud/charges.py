@@ -1,46 +1,61 @@
 """Trips and payments whose charges look wrong."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from farehouse.functions.expressions import named
+from farehouse.functions.rides import FRAUD_FLAGS, flagged, succeeded
 from farehouse.functions.times import seconds_between
-from farehouse.models.intermediate import SUCCEEDED
-from farehouse.models.marts import FLAGGED, FRAUD_FLAGS
-from farehouse.models.registry import Source, read
+from farehouse.models.registry import Source, Tables
 from farehouse.operators.joins import lookup
 
 
 def flagged_trips(facts: DataFrame) -> DataFrame:
     """The trips with at least one fraud flag set."""
-    return facts.where(FLAGGED).select("trip_id", "city_id", "driver_id", "rider_id", *FRAUD_FLAGS)
+    suspects = facts.where(flagged())
+    return suspects.select("trip_id", "city_id", "driver_id", "rider_id", *FRAUD_FLAGS)
 
 
 def repeated_charges(payments: DataFrame) -> DataFrame:
-    """The successful payments that follow an earlier one of the same trip, amount and currency."""
+    """The successful payments that follow an earlier one of the same trip, amount and currency.
+
+    The original is found by an aggregate and joined back, where a window would put all of a
+    runaway retry loop into one task.
+    """
     same_charge = ["trip_id", "amount", "currency"]
-    charges = payments.where(f"{SUCCEEDED} AND trip_id IS NOT NULL AND amount IS NOT NULL")
+    charges = payments.where(succeeded() & F.isnotnull("trip_id") & F.isnotnull("amount"))
     originals = (
         charges.groupBy(*same_charge)
-        .agg(*named(original="min(struct(created_at, payment_id))", times="count(*)"))
-        .where("times > 1")
+        .agg(
+            F.min(F.struct("created_at", "payment_id")).alias("original"),
+            F.count("*").alias("times_charged"),
+        )
+        .where(F.col("times_charged") > 1)
     )
     return (
         lookup(charges, originals, same_charge, "inner")
-        .where("payment_id <> original.payment_id")
-        .selectExpr(
+        .where(F.col("payment_id") != F.col("original.payment_id"))
+        .select(
             "payment_id",
             *same_charge,
-            "original.payment_id AS original_payment_id",
-            f"{seconds_between('original.created_at', 'created_at')} AS seconds_after",
+            F.col("original.payment_id").alias("original_payment_id"),
+            seconds_between("original.created_at", "created_at").alias("seconds_after"),
         )
     )
 
 
 def fraud_detection_insights(spark: SparkSession, source: Source) -> DataFrame:
-    """List the trips with several payments, only failed ones despite completion, or extreme surge."""
-    return flagged_trips(read(spark, source, "facts_trips"))
+    """List the trips that carry at least one of the three fraud flags.
+
+    The flags are: more than one payment attempt, a completed trip whose attempts all came to
+    nothing, and a surge multiplier above ten.
+    """
+    return flagged_trips(Tables(spark, source)["facts_trips"])
 
 
 def double_charges(spark: SparkSession, source: Source) -> DataFrame:
-    """List the payments that charged a rider again, as refund candidates; retries don't count."""
-    return repeated_charges(read(spark, source, "stg_payments"))
+    """List the payments that charged a rider again, as candidates for a refund.
+
+    The duplicate payment flag also marks a harmless retry after a failure. This list holds only
+    successful payments that repeat a successful one, each with the original and the delay.
+    """
+    return repeated_charges(Tables(spark, source)["stg_payments"])

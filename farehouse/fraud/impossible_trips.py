@@ -1,31 +1,32 @@
 """Completed trips that their driver could not have made as recorded."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from farehouse.functions.columns import holds, record
+from farehouse.functions.rides import completed, signs_on, signs_on_or_off
 from farehouse.functions.times import seconds_between
-from farehouse.models.intermediate import COMPLETED
-from farehouse.models.registry import Source, load, read
-from farehouse.operators.timeline import as_of, greatest_before, scan
-from farehouse.reports.supply import sign_ons_and_offs
+from farehouse.models.registry import Source, Tables
+from farehouse.operators.timeline import GreatestBefore, as_of, scan
 
 
 def picked_up_offline(trips: DataFrame, events: DataFrame) -> DataFrame:
     """The completed trips whose driver's last event before pickup is a sign-off, or missing."""
-    pickups = trips.where(f"{COMPLETED} AND driver_id IS NOT NULL AND pickup_at IS NOT NULL")
-    matched = as_of(
+    pickups = trips.where(completed() & F.isnotnull("driver_id") & F.isnotnull("pickup_at"))
+    with_last_event = as_of(
         pickups.select("trip_id", "driver_id", "pickup_at"),
-        sign_ons_and_offs(events),
+        events.where(signs_on_or_off()),
         "driver_id",
-        ("pickup_at", "trip_id"),
-        ("event_timestamp", "event_id"),
+        row_order=("pickup_at", "trip_id"),
+        state_order=("event_timestamp", "event_id"),
     )
-    return matched.where("NOT status <=> 'online'").selectExpr(
+    return with_last_event.where(~holds(signs_on())).select(
         "trip_id",
         "driver_id",
         "pickup_at",
-        "coalesce(status, 'no_event') AS finding",
-        "event_id AS last_event_id",
-        "event_timestamp AS last_event_at",
+        F.coalesce("status", F.lit("no_event")).alias("finding"),
+        F.col("event_id").alias("last_event_id"),
+        F.col("event_timestamp").alias("last_event_at"),
     )
 
 
@@ -34,29 +35,38 @@ def overlaps(trips: DataFrame) -> DataFrame:
 
     Only the earlier trip that ends last matters, so a running maximum replaces a self-join.
     """
-    rides = trips.where(f"{COMPLETED} AND driver_id IS NOT NULL AND pickup_at < dropoff_at")
-    scanned = scan(
+    pickup_at, busy_until = F.col("pickup_at"), F.col("other.dropoff_at")
+    rides = trips.where(completed() & F.isnotnull("driver_id") & (pickup_at < F.col("dropoff_at")))
+    # With the id inverted, the lowest id is the greatest among trips that end together.
+    ending = record(dropoff_at="dropoff_at", inverted_id=F.bitwise_not("trip_id"))
+    with_earlier = scan(
         rides.select("trip_id", "driver_id", "pickup_at", "dropoff_at"),
         "driver_id",
         ["pickup_at", "trip_id"],
-        longest=greatest_before("struct(dropoff_at, ~trip_id AS inverted_id)"),
+        other=GreatestBefore(ending),
     )
-    overlap = seconds_between("pickup_at", "least(dropoff_at, longest.dropoff_at)")
-    return scanned.where("pickup_at < longest.dropoff_at").selectExpr(
+    return with_earlier.where(pickup_at < busy_until).select(
         "trip_id",
         "driver_id",
         "pickup_at",
-        "~longest.inverted_id AS other_trip_id",
-        "longest.dropoff_at AS busy_until",
-        f"{overlap} AS overlap_seconds",
+        F.bitwise_not("other.inverted_id").alias("other_trip_id"),
+        busy_until.alias("busy_until"),
+        seconds_between(pickup_at, F.least("dropoff_at", busy_until)).alias("overlap_seconds"),
     )
 
 
 def trips_while_offline(spark: SparkSession, source: Source) -> DataFrame:
-    """List the completed trips that were picked up while their driver was not signed on."""
-    return picked_up_offline(*load(spark, source, "stg_trips", "stg_driver_status_events"))
+    """List the completed trips that were picked up while their driver was not signed on.
+
+    The finding is 'offline' after a sign-off, and 'no_event' if the driver had never reported.
+    """
+    tables = Tables(spark, source)
+    return picked_up_offline(tables["stg_trips"], tables["stg_driver_status_events"])
 
 
 def overlapping_driver_trips(spark: SparkSession, source: Source) -> DataFrame:
-    """List the completed trips that began while their driver was still on another one."""
-    return overlaps(read(spark, source, "stg_trips"))
+    """List the completed trips that began while their driver was still on another one.
+
+    That points to invented trips or a shared account. Trips that merely touch do not overlap.
+    """
+    return overlaps(Tables(spark, source)["stg_trips"])

@@ -1,47 +1,52 @@
 """Suspicion that follows who travels with whom, and who shares a vehicle with whom."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from farehouse.functions.expressions import named, one_row_each
 from farehouse.functions.money import total
-from farehouse.models.intermediate import COMPLETED
-from farehouse.models.marts import FLAGGED
-from farehouse.models.registry import Source, load, read
+from farehouse.functions.rides import completed, flagged
+from farehouse.models.registry import Source, Tables
 from farehouse.models.staging import with_valid_key
 from farehouse.operators.dedup import first_per_key
 from farehouse.operators.graph import connected_components, nearest_seeds
-from farehouse.operators.joins import lookup
+from farehouse.operators.joins import lookup, union_all
 from farehouse.sources.raw import DRIVERS
 from farehouse.sources.scratch import materialize
 
+# Steps within one plan share the shuffle of the pairs; storing the risks keeps that plan short.
 STEPS_PER_CHECKPOINT = 5
 
 
 def pairs(facts: DataFrame) -> DataFrame:
     """One row per rider and driver who share trips."""
-    together = facts.where("rider_id IS NOT NULL AND driver_id IS NOT NULL")
-    return together.groupBy("rider_id", "driver_id").agg(
-        *named(
-            pair_trips="count(*)",
-            flagged_trips=f"count_if({FLAGGED})",
-            gross_revenue=total("actual_fare"),
+    return (
+        facts.where(F.isnotnull("rider_id") & F.isnotnull("driver_id"))
+        .groupBy("rider_id", "driver_id")
+        .agg(
+            F.count("*").alias("pair_trips"),
+            F.count_if(flagged()).alias("flagged_trips"),
+            total("actual_fare").alias("gross_revenue"),
         )
     )
 
 
 def loyal_pairs(facts: DataFrame, min_trips: int, min_rider_share: float) -> DataFrame:
     """The pairs with enough completed trips that make up enough of all those of the rider."""
-    shared = materialize(pairs(facts.where(COMPLETED)))
-    of_rider = shared.groupBy("rider_id").agg(*named(rider_trips="sum(pair_trips)"))
-    of_driver = shared.groupBy("driver_id").agg(*named(driver_trips="sum(pair_trips)"))
-    frequent = lookup(shared.where(f"pair_trips >= {min_trips}"), of_rider, ["rider_id"], "inner")
-    loyal = frequent.where(f"pair_trips >= {min_rider_share} * rider_trips")
-    return lookup(loyal, of_driver, ["driver_id"], "inner").selectExpr(
+    shared, pair_trips = materialize(pairs(facts.where(completed()))), F.col("pair_trips")
+
+    def with_share(some_pairs: DataFrame, member: str, share: str) -> DataFrame:
+        of_member = shared.groupBy(member).agg(F.sum(pair_trips).alias("member_trips"))
+        joined = lookup(some_pairs, of_member, [member], "inner")
+        return joined.withColumn(share, pair_trips / F.col("member_trips")).drop("member_trips")
+
+    frequent = with_share(shared.where(pair_trips >= min_trips), "rider_id", "rider_share")
+    loyal = frequent.where(F.col("rider_share") >= min_rider_share)
+    return with_share(loyal, "driver_id", "driver_share").select(
         "rider_id",
         "driver_id",
         "pair_trips",
-        "pair_trips / rider_trips AS rider_share",
-        "pair_trips / driver_trips AS driver_share",
+        "rider_share",
+        "driver_share",
         "flagged_trips",
         "gross_revenue",
     )
@@ -53,78 +58,117 @@ def rings(facts: DataFrame, min_flagged_trips: int) -> DataFrame:
     Each rider ties all their drivers to the lowest of them. That leaves a graph of drivers
     alone with the same components, half the path lengths and no more edges.
     """
-    links = materialize(pairs(facts.where(FLAGGED)).where(f"pair_trips >= {min_flagged_trips}"))
-    riders = links.groupBy("rider_id").agg(*named(node="min(driver_id)", flagged="sum(pair_trips)"))
+    links = materialize(
+        pairs(facts.where(flagged()))
+        .where(F.col("pair_trips") >= min_flagged_trips)
+        .select("rider_id", "driver_id", "pair_trips")
+    )
+    riders = links.groupBy("rider_id").agg(
+        F.min("driver_id").alias("node"), F.sum("pair_trips").alias("flagged_trips")
+    )
     ties = lookup(links, riders, ["rider_id"], "inner").select("driver_id", "node")
-    drivers = links.select("driver_id").distinct()
-    members = riders.selectExpr(
-        "'rider' AS member_type", "rider_id AS member_id", "node", "flagged"
-    ).union(drivers.selectExpr("'driver'", "driver_id", "driver_id", "0"))
-    placed = lookup(members, connected_components(ties), ["node"]).selectExpr(
-        "member_type", "member_id", "coalesce(component, node) AS ring_id", "flagged"
+    members = union_all(
+        [
+            riders.select(*_as_member("rider"), "node", "flagged_trips"),
+            links.select(*_as_member("driver"), F.col("driver_id").alias("node")).distinct(),
+        ]
+    )
+    placed = lookup(members, connected_components(ties), ["node"]).withColumn(
+        "ring_id", F.coalesce("component", "node")
     )
     sizes = placed.groupBy("ring_id").agg(
-        *named(ring_size="count(*)", ring_flagged_trips="sum(flagged)")
+        F.count("*").alias("ring_size"), F.sum("flagged_trips").alias("ring_flagged_trips")
     )
-    return lookup(placed, sizes, ["ring_id"], "inner").drop("flagged")
+    return lookup(placed.select("member_type", "member_id", "ring_id"), sizes, ["ring_id"], "inner")
 
 
 def propagated_risk(facts: DataFrame, steps: int, own_weight: float) -> DataFrame:
-    """Each member's flagged share of trips, blended ``steps`` times with that of their partners."""
-    member, partner = ["is_rider", "member_id"], ["partner_is_rider", "partner_id"]
-    both_ways = [
-        ["true AS is_rider", "rider_id AS member_id", "driver_id AS partner_id"],
-        ["false AS is_rider", "driver_id AS member_id", "rider_id AS partner_id"],
-    ]
-    edges = materialize(
-        pairs(facts)
-        .selectExpr("pair_trips", "flagged_trips", one_row_each(both_ways))
-        .selectExpr("*", "NOT is_rider AS partner_is_rider")
-    )
-    own = {"trips": "sum(pair_trips)", "own_share": "sum(flagged_trips) / sum(pair_trips)"}
-    of_partners = "sum(pair_trips * partner_risk) / sum(pair_trips)"
-    blend = f"{own_weight} * {own['own_share']} + {1 - own_weight} * {of_partners}"
-
-    members = edges.groupBy(*member).agg(*named(**own, risk=own["own_share"]))
-    for step in range(steps):
-        if step and step % STEPS_PER_CHECKPOINT == 0:
-            members = materialize(members)
-        risks = members.select(*member, "risk").toDF(*partner, "partner_risk")
-        members = lookup(edges, risks, partner).groupBy(*member).agg(*named(**own, risk=blend))
-    return members.selectExpr(
-        "IF(is_rider, 'rider', 'driver') AS member_type", "member_id", *own, "risk"
-    )
+    """Each member's flagged share of trips, blended ``steps`` times with that of their partners.
+
+    Riders depend only on drivers and drivers only on riders, so passes over the pairs can take
+    turns between the sides. Pass n gives its side's risk ``before`` and ``after`` step n from
+    the other side's two risks of pass n - 1. That is one pass per step rather than one per side.
+    """
+    links = materialize(pairs(facts).drop("gross_revenue"))
+    trips = F.sum("pair_trips")
+    own_share = F.sum("flagged_trips") / trips
+
+    def blended(partner_risk: str) -> Column:
+        of_partners = F.sum(F.col("pair_trips") * F.col(partner_risk)) / trips
+        return own_weight * own_share + (1 - own_weight) * of_partners
+
+    def scored(rows: DataFrame, side: str, before: Column, after: Column) -> DataFrame:
+        return rows.groupBy(f"{side}_id").agg(
+            trips.alias("trips"),
+            own_share.alias("own_share"),
+            before.alias("before"),
+            after.alias("after"),
+        )
+
+    def listed(rows: DataFrame, side: str, risk: str) -> DataFrame:
+        return rows.select(*_as_member(side), "trips", "own_share", F.col(risk).alias("risk"))
+
+    side, other_side = "rider", "driver"
+    members = scored(links, side, own_share, own_share)
+    for done in range(steps + 1):
+        partners = materialize(members) if done and done % STEPS_PER_CHECKPOINT == 0 else members
+        side, other_side = other_side, side
+        with_partners = lookup(links, partners.drop("trips", "own_share"), [f"{other_side}_id"])
+        before = blended("before") if done else own_share
+        members = scored(with_partners, side, before, blended("after"))
+    return listed(partners, other_side, "after").union(listed(members, side, "before"))
 
 
 def vehicle_links(trips: DataFrame, raw_drivers: DataFrame) -> DataFrame:
     """The known drivers that shared vehicles lead to from a driver who is now suspended."""
-    newest_first = ["updated_at DESC", "load_seq DESC"]
+    newest_first = [F.desc("updated_at"), F.desc("load_seq")]
     drivers = first_per_key(with_valid_key(raw_drivers, DRIVERS), ["driver_id"], newest_first)
-    driven = trips.where("vehicle_id <> ''").select("driver_id", "vehicle_id").distinct()
-    suspended = drivers.where("driver_status = 'suspended'").select("driver_id")
+    suspended = drivers.where(F.col("driver_status") == "suspended").select("driver_id")
+    driven = trips.where(F.col("vehicle_id") != "").select("driver_id", "vehicle_id").distinct()
     reached = nearest_seeds(lookup(driven, drivers, ["driver_id"], "semi"), suspended)
-    return reached.toDF("driver_id", "hops", "suspended_driver_id")
+    return reached.withColumnsRenamed({"node": "driver_id", "seed": "suspended_driver_id"})
 
 
 def rider_driver_collusion_pairs(
     spark: SparkSession, source: Source, min_trips: int = 5, min_rider_share: float = 0.5
 ) -> DataFrame:
-    """Find riders who mostly travel with one driver, with the fraud flags on their shared trips."""
-    return loyal_pairs(read(spark, source, "facts_trips"), min_trips, min_rider_share)
+    """Find riders who mostly travel with one driver, with the fraud flags on their shared trips.
+
+    Dispatch rarely brings the same two together again, so such a pair may be staging trips.
+    """
+    return loyal_pairs(Tables(spark, source)["facts_trips"], min_trips, min_rider_share)
 
 
 def fraud_rings(spark: SparkSession, source: Source, min_flagged_trips: int = 2) -> DataFrame:
-    """Group the riders and drivers that repeated flagged trips connect into rings."""
-    return rings(read(spark, source, "facts_trips"), min_flagged_trips)
+    """Group the riders and drivers that repeated flagged trips connect into rings.
+
+    There is one row per member. A ring is named after its lowest driver id, and comes with its
+    size and flagged trips so that investigators can start with the largest.
+    """
+    return rings(Tables(spark, source)["facts_trips"], min_flagged_trips)
 
 
 def fraud_risk_propagation(
     spark: SparkSession, source: Source, steps: int = 10, own_weight: float = 0.5
 ) -> DataFrame:
-    """Score every rider and driver by their own flagged trips and those of whom they travel with."""
-    return propagated_risk(read(spark, source, "facts_trips"), steps, own_weight)
+    """Score every rider and driver by their own flagged trips and those of whom they travel with.
+
+    Risk starts as the member's share of flagged trips. In each step it becomes a blend of that
+    share with the mean risk of the other party over the member's trips, so it stays within 0 to 1.
+    """
+    return propagated_risk(Tables(spark, source)["facts_trips"], steps, own_weight)
 
 
 def suspended_driver_vehicle_links(spark: SparkSession, source: Source) -> DataFrame:
-    """Trace how closely drivers are tied to suspended ones through chains of shared vehicles."""
-    return vehicle_links(*load(spark, source, "stg_trips", DRIVERS.name))
+    """Trace how closely drivers are tied to suspended ones through chains of shared vehicles.
+
+    A suspended driver may carry on in the same car under another account. Each driver who can be
+    reached gets the fewest ``hops`` and the nearest suspended driver, the lowest id among equals.
+    """
+    tables = Tables(spark, source)
+    return vehicle_links(tables["stg_trips"], tables["drivers_raw"])
+
+
+def _as_member(member_type: str) -> list[Column]:
+    """Riders and drivers are numbered separately, so a member is a type and an id."""
+    return [F.lit(member_type).alias("member_type"), F.col(f"{member_type}_id").alias("member_id")]

@@ -1 +1 @@
-"""Reusable Spark SQL expressions, as text for ``selectExpr``, ``where`` and ``expr``."""
+"""Reusable column expressions. All are built from Spark's own functions and run in the JVM."""

@@ -1,29 +1,35 @@
 """Exact decimal arithmetic for fares and revenue."""
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from farehouse.functions.columns import ColumnOrName, as_column
+
 # 28 digits rather than 38 leave room for differences and sums to keep all nine decimals.
 AMOUNT = "DECIMAL(28,9)"
 TOTAL = "DECIMAL(38,9)"
+# Spark gives up a decimal to add two totals. Two digits less make room for two additions.
+SUMMAND = "DECIMAL(36,9)"
 
 
-def net_revenue(amount: str = "amount", fee: str = "fee") -> str:
-    """What is left of a charge after the provider's fee."""
-    return f"({amount} - {fee})"
-
-
-def or_zero(amount: str) -> str:
+def or_zero(amount: ColumnOrName) -> Column:
     """An amount as a total, null counting as 0."""
-    return f"CAST(coalesce({amount}, 0) AS {TOTAL})"
+    return F.coalesce(amount, F.lit(0)).cast(TOTAL)
 
 
-def total(amount: str, where: str | None = None) -> str:
+def total(amount: ColumnOrName, where: Column | None = None) -> Column:
     """The sum of the non-null amounts, of rows matching ``where`` if given; 0 if there are none."""
-    term = f"IF({where}, {amount}, NULL)" if where else amount
-    return or_zero(f"sum({term})")
+    return or_zero(F.sum(amount if where is None else F.when(where, as_column(amount))))
 
 
-def mean(amount: str) -> str:
+def mean(amount: ColumnOrName) -> Column:
     """The mean of the non-null amounts to nine places, null if there are none.
 
     ``avg`` yields thirteen places, so casting its result would round twice.
     """
-    return f"CAST(try_divide({total(amount)}, count({amount})) AS {AMOUNT})"
+    return F.try_divide(total(amount), F.count(amount)).cast(AMOUNT)
+
+
+def difference(amount: ColumnOrName, less: ColumnOrName) -> Column:
+    """One total minus another, with all nine decimals."""
+    return (as_column(amount).cast(SUMMAND) - as_column(less).cast(SUMMAND)).cast(TOTAL)

@@ -1,9 +1,20 @@
 """Aggregates of fixed size that stand in for exact ones."""
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from farehouse.functions.columns import ColumnOrName
+
 # 2**14 registers take 16 KB at most and give a standard error of 0.8%.
 REGISTER_BITS = 14
+MERGE_GROUPS = 1000
 
 
-def distinct_sketch(value: str) -> str:
+def distinct_sketch(value: ColumnOrName) -> Column:
     """A mergeable HyperLogLog sketch of the non-null integers or texts."""
-    return f"hll_sketch_agg({value}, {REGISTER_BITS})"
+    return F.hll_sketch_agg(value, REGISTER_BITS)
+
+
+def merge_group() -> Column:
+    """A key to merge sketches by first, so that no task has to merge those of a million scans."""
+    return (F.spark_partition_id() % MERGE_GROUPS).alias("merge_group")

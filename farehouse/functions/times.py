@@ -5,65 +5,93 @@ zone and shift times that fall into a daylight-saving gap. These expressions use
 instead, so they give the same result in every session.
 """
 
-from datetime import date
+from dataclasses import dataclass
+from datetime import date, datetime, timedelta
 
-HOUR = 3600
-DAY = 24 * HOUR
-END_OF_TIME = "TIMESTAMP_NTZ '9999-12-31 00:00:00'"
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
+from farehouse.functions.columns import ColumnOrName, as_column, div
 
-def timestamp(moment: date | str) -> str:
+MICROSECOND = timedelta(microseconds=1)
+SECOND = timedelta(seconds=1)
+QUARTER_HOUR = timedelta(minutes=15)
+HOUR = timedelta(hours=1)
+DAY = timedelta(days=1)
+
+
+def timestamp(moment: date | str) -> Column:
     """A timestamp literal; a date stands for its midnight."""
-    return f"TIMESTAMP_NTZ '{moment}'"
+    return F.lit(str(moment)).cast("timestamp_ntz")
 
 
-def interval(seconds: int) -> str:
+def interval(length: timedelta) -> Column:
     """An interval literal."""
-    return f"INTERVAL '{seconds}' SECOND"
+    return F.expr(f"INTERVAL '{length.total_seconds():f}' SECOND")
 
 
-def seconds_between(start: str, end: str) -> str:
+def seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     """Whole seconds from ``start`` to ``end``, cut toward zero."""
-    return f"CAST(({end}) - ({start}) AS BIGINT)"
+    return (as_column(end) - as_column(start)).cast("bigint")
 
 
-def minutes_between(start: str, end: str) -> str:
+def minutes_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     """Whole minutes from ``start`` to ``end``, cut toward zero: 59 s is 0 and -110 s is -1."""
-    return f"({seconds_between(start, end)} DIV 60)"
+    return div(seconds_between(start, end), 60)
 
 
-def day_of(time: str) -> str:
+def day_of(time: ColumnOrName) -> Column:
     """The date of a time."""
-    return f"CAST({time} AS DATE)"
+    return as_column(time).cast("date")
 
 
-def month_of(time: str) -> str:
+def month_of(time: ColumnOrName) -> Column:
     """The first day of a time's month."""
-    return f"trunc({day_of(time)}, 'MONTH')"
+    return F.trunc(day_of(time), "month")
 
 
-def midnight(time: str) -> str:
+def midnight(time: ColumnOrName) -> Column:
     """The start of the day of a time or date."""
-    return f"CAST({day_of(time)} AS TIMESTAMP_NTZ)"
+    return day_of(time).cast("timestamp_ntz")
 
 
-def floor_to(time: str, seconds: int) -> str:
-    """The start of the period that holds ``time``. The period's length must divide a day."""
-    periods = f"{seconds_between(midnight(time), time)} DIV {seconds}"
-    return f"({midnight(time)} + {interval(seconds)} * ({periods}))"
+def floor_to(time: ColumnOrName, period: timedelta) -> Column:
+    """The start of the period that holds ``time``. The period's seconds must divide a day."""
+    day_start = midnight(time)
+    return day_start + interval(period) * div(seconds_between(day_start, time), period // SECOND)
 
 
-def as_text(time: str) -> str:
+def as_text(time: ColumnOrName) -> Column:
     """A time as 'YYYY-MM-DD hh:mm:ss', its fraction of a second dropped."""
-    return f"CAST({floor_to(time, 1)} AS STRING)"
+    return floor_to(time, SECOND).cast("string")
+
+
+@dataclass(frozen=True)
+class Ticks:
+    """The moments from ``first`` through ``last`` that lie ``step`` apart, numbered from 0.
+
+    Jobs that replay many past runs credit each row to the first tick that could see it, and
+    then accumulate over the ticks, instead of reading the rows once per run.
+    """
+
+    first: date | datetime
+    last: date | datetime
+    step: timedelta
 
+    def __post_init__(self):
+        if self.last < self.first:
+            raise ValueError(f"the end, {self.last}, lies before the start, {self.first}")
 
-def tick_time(tick: str, first: date, step_seconds: int) -> str:
-    """When a tick of a regular schedule happens; tick 0 happens at ``first``."""
-    return f"({timestamp(first)} + {interval(step_seconds)} * ({tick}))"
+    @property
+    def count(self) -> int:
+        return (self.last - self.first) // self.step + 1
 
+    def time_of(self, tick: ColumnOrName) -> Column:
+        """When the tick of that number happens."""
+        return timestamp(self.first) + interval(self.step) * as_column(tick)
 
-def next_tick(time: str, first: date, step_seconds: int) -> str:
-    """The number of the schedule's earliest tick at or after ``time``."""
-    elapsed = seconds_between(timestamp(first), f"{time} - INTERVAL '0.000001' SECOND")
-    return f"IF({time} <= {timestamp(first)}, 0, {elapsed} DIV {step_seconds} + 1)"
+    def first_to_see(self, time: ColumnOrName) -> Column:
+        """The number of the earliest tick at or after ``time``."""
+        time, start = as_column(time), timestamp(self.first)
+        elapsed = seconds_between(start, time - interval(MICROSECOND))
+        return F.when(time <= start, 0).otherwise(div(elapsed, self.step // SECOND) + 1)

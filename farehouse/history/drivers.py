@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farehouse.business_dates import RUN_CUTS
-from farehouse.functions.times import END_OF_TIME, floor_to
-from farehouse.models.registry import Source, read
+from farehouse.functions.times import SECOND, floor_to
+from farehouse.models.registry import Source, Tables
 from farehouse.models.staging import typed, with_valid_key
 from farehouse.operators.dedup import first_per_key
 from farehouse.operators.versions import chain, snapshot_changes
-from farehouse.sources.raw import DRIVERS, synced_by
+from farehouse.sources.raw import DRIVERS, visible_at
 from farehouse.sources.warehouse import Destination, open_warehouse
 
 ATTRIBUTES = ("city_id", "onboarding_date", "driver_status", "vehicle_id", "rating")
@@ -21,8 +21,8 @@ VERSION_KEY = ("driver_id", "valid_from")
 
 def dated_rows(raw_drivers: DataFrame) -> DataFrame:
     """The typed driver rows that can be placed in time, with ``valid_from`` and ``load_seq``."""
-    usable = with_valid_key(raw_drivers, DRIVERS).where("updated_at IS NOT NULL")
-    return typed(usable, DRIVERS, f"{floor_to('updated_at', 1)} AS valid_from", "load_seq")
+    usable = with_valid_key(raw_drivers, DRIVERS).where(F.isnotnull("updated_at"))
+    return typed(usable, DRIVERS, floor_to("updated_at", SECOND).alias("valid_from"), "load_seq")
 
 
 def distinct_versions(dated: DataFrame) -> DataFrame:
@@ -31,20 +31,20 @@ def distinct_versions(dated: DataFrame) -> DataFrame:
     return first_per_key(versions, VERSION_KEY, ["load_seq"])
 
 
-def driver_versions(spark: SparkSession, source: Source) -> DataFrame:
+def driver_versions(raw_drivers: DataFrame) -> DataFrame:
     """All versions of all drivers, each with the time it took effect."""
-    return distinct_versions(dated_rows(read(spark, source, DRIVERS.name))).drop("load_seq")
+    return distinct_versions(dated_rows(raw_drivers)).drop("load_seq")
 
 
 def latest_versions(raw_drivers: DataFrame) -> DataFrame:
     """What a snapshot sees: each driver's newest version, with an id that reruns repeat."""
-    latest = first_per_key(dated_rows(raw_drivers), ["driver_id"], ["valid_from DESC", "load_seq"])
-    return latest.selectExpr(
+    newest_first = [F.desc("valid_from"), "load_seq"]
+    return first_per_key(dated_rows(raw_drivers), ["driver_id"], newest_first).select(
         "driver_id",
         *ATTRIBUTES,
-        f"{floor_to('created_at', 1)} AS created_at",
-        "valid_from AS updated_at",
-        "concat(driver_id, '@', CAST(valid_from AS STRING)) AS version_id",
+        floor_to("created_at", SECOND).alias("created_at"),
+        F.col("valid_from").alias("updated_at"),
+        F.concat_ws("@", "driver_id", "valid_from").alias("version_id"),
         "valid_from",
     )
 
@@ -57,13 +57,15 @@ def drivers_snapshot(
 ) -> DataFrame:
     """Snapshot the drivers once per cut, closing and opening versions in the stored history.
 
-    Versions that come and go between two snapshots are missed; the history rebuild has them all.
+    A driver whose newest row was updated after the open version began gets a new version, even
+    if no attribute changed. Versions that come and go between two snapshots are missed; the
+    history rebuild has them all. The result is ``snapshots.drivers_snapshot``.
     """
     history = open_warehouse(spark, warehouse).table("snapshots", "drivers_snapshot")
-    raw_drivers = read(spark, source, DRIVERS.name)
+    raw_drivers = Tables(spark, source)["drivers_raw"]
     for cut in cuts:
         stored = history.read() if history.exists else None
-        latest = latest_versions(synced_by(raw_drivers, cut))
+        latest = latest_versions(raw_drivers.where(visible_at(cut)))
         history.merge(snapshot_changes(stored, latest, "driver_id"), VERSION_KEY)
     return history.read()
 
@@ -71,8 +73,11 @@ def drivers_snapshot(
 def drivers_history_rebuild(
     spark: SparkSession, source: Source, warehouse: Destination = None
 ) -> DataFrame:
-    """Rebuild the complete driver history from all raw versions, and replace the stored one."""
-    chained = chain(driver_versions(spark, source), "driver_id")
+    """Rebuild the complete driver history from all raw versions, and replace the stored one.
+
+    Each driver's versions are numbered and follow one another without gap or overlap, however
+    late they arrived. The result is ``snapshots.drivers_history``.
+    """
     history = open_warehouse(spark, warehouse).table("snapshots", "drivers_history")
-    history.replace(chained.withColumn("is_current", F.expr(f"valid_to = {END_OF_TIME}")))
+    history.replace(chain(driver_versions(Tables(spark, source)["drivers_raw"]), "driver_id"))
     return history.read()

@@ -2,101 +2,102 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from farehouse.business_dates import FIRST_BUSINESS_DAY, LAST_BUSINESS_DAY
-from farehouse.functions.expressions import named, one_row_each, struct, text
-from farehouse.functions.times import DAY, next_tick, timestamp
+from farehouse.functions.columns import one_row_each, record
+from farehouse.functions.times import DAY, Ticks, day_of, timestamp
 from farehouse.history.drivers import driver_versions
-from farehouse.models.registry import Source, read
+from farehouse.models.registry import Source, Tables
 from farehouse.operators.dedup import first_per_key
-from farehouse.operators.timeline import as_of, last_before, scan
-
-# The attributes whose changes are logged, each as the text that the log shows.
-LOGGED = {
-    "driver_status": "driver_status",
-    "vehicle_id": "vehicle_id",
-    "rating": "CAST(CAST(rating AS DECIMAL(21,2)) AS STRING)",
-}
+from farehouse.operators.timeline import LastBefore, as_of, scan
 
 
 def attribute_changes(versions: DataFrame) -> DataFrame:
-    """One row per version and logged attribute that differs from the driver's previous version."""
-    values = struct(f"{value} AS {name}" for name, value in LOGGED.items())
-    states = versions.selectExpr("driver_id", "valid_from", f"{values} AS new")
-    pairs = scan(states, "driver_id", ["valid_from"], old=last_before("new"))
-    compared = [
-        [f"{text(name)} AS attribute", f"old.{name} AS old_value", f"new.{name} AS new_value"]
-        for name in LOGGED
+    """One row per version and attribute that differs from the driver's previous version."""
+    as_logged = {
+        "driver_status": F.col("driver_status"),
+        "vehicle_id": F.col("vehicle_id"),
+        "rating": F.round("rating", 2).cast("string"),
+    }
+    states = versions.select("driver_id", "valid_from", record(**as_logged).alias("new"))
+    comparisons = [
+        record(attribute=F.lit(name), old_value=f"old.{name}", new_value=f"new.{name}")
+        for name in as_logged
     ]
     return (
-        pairs.where("old IS NOT NULL")
-        .selectExpr("driver_id", "valid_from AS changed_at", one_row_each(compared))
-        .where("NOT old_value <=> new_value")
+        scan(states, "driver_id", ["valid_from"], old=LastBefore("new"))
+        .where(F.isnotnull("old"))
+        .select("driver_id", F.col("valid_from").alias("changed_at"), one_row_each(*comparisons))
+        .where(~F.equal_null("old_value", "new_value"))
     )
 
 
 def with_driver_at_request(trips: DataFrame, versions: DataFrame) -> DataFrame:
     """Each trip with its driver's version at the time of the request, if there was one."""
-    requests = trips.select("trip_id", "driver_id", "requested_at", "vehicle_id")
-    states = versions.selectExpr(
-        "driver_id", "valid_from", "driver_status", "rating", "vehicle_id AS assigned_vehicle_id"
+    assigned_vehicle = F.col("vehicle_id").alias("assigned_vehicle_id")
+    matched = as_of(
+        trips.select("trip_id", "driver_id", "requested_at", "vehicle_id"),
+        versions.select("driver_id", "valid_from", "driver_status", "rating", assigned_vehicle),
+        "driver_id",
+        row_order=("requested_at", "trip_id"),
+        state_order=("valid_from", F.lit(0)),
     )
-    matched = as_of(requests, states, "driver_id", ("requested_at", "trip_id"), ("valid_from", "0"))
-    mismatch = "vehicle_id <> assigned_vehicle_id AS vehicle_mismatch"
-    return matched.selectExpr("*", mismatch).drop("vehicle_id")
+    mismatch = F.col("vehicle_id") != F.col("assigned_vehicle_id")
+    return matched.withColumn("vehicle_mismatch", mismatch).drop("vehicle_id")
 
 
-def daily_roster(versions: DataFrame, first_day: date, last_day: date) -> DataFrame:
+def daily_roster(versions: DataFrame, days: Ticks) -> DataFrame:
     """Drivers and their mean rating per day, city and status, as things stood at midnight.
 
     Drivers are not listed day by day. Each change moves one driver from a group to another, and
     only the groups' running totals are spread over the days. No window holds more than one row
     per day.
     """
-    dated = versions.where(f"valid_from <= {timestamp(last_day)}").selectExpr(
-        "driver_id",
-        "valid_from",
-        f"CAST({next_tick('valid_from', first_day, DAY)} AS INT) AS day_no",
-        "struct(city_id, driver_status, rating) AS joined",
-    )
-    moves = (
-        first_per_key(dated, ["driver_id", "day_no"], ["valid_from DESC"])
-        .selectExpr("*", "lag(joined) OVER (PARTITION BY driver_id ORDER BY day_no) AS quit")
-        .selectExpr("day_no", "stack(2, 1, joined, -1, quit) AS (sign, state)")
-        .where("state IS NOT NULL")
-        .selectExpr("day_no", "sign", "state.*")
-    )
-    by_day = "OVER (PARTITION BY city_id, driver_status ORDER BY day_no)"
-    spans = moves.groupBy("city_id", "driver_status", "day_no").agg(
-        *named(
-            drivers=f"sum(sum(sign)) {by_day}",
-            rated=f"sum(sum(IF(rating IS NULL, 0, sign))) {by_day}",
-            ratings=f"sum(sum(IF(sign > 0, rating, -rating))) {by_day}",
-            next_change=f"lead(day_no, 1, {(last_day - first_day).days + 1}) {by_day}",
+    sign, rating = F.col("sign"), F.col("rating")
+    by_day = Window.partitionBy("city_id", "driver_status").orderBy("day_no")
+    steady_spells = (
+        _roster_moves(versions, days)
+        .groupBy("city_id", "driver_status", "day_no")
+        .agg(
+            F.sum(sign).alias("drivers"),
+            F.sum(F.when(rating.isNotNull(), sign)).alias("rated"),
+            F.sum(F.when(sign > 0, rating).otherwise(-rating)).alias("ratings"),
         )
+        .withColumns({name: F.sum(name).over(by_day) for name in ("drivers", "rated", "ratings")})
+        .withColumn("last_day_no", F.lead("day_no", default=days.count).over(by_day) - 1)
     )
     return (
-        spans.where("drivers > 0 AND day_no < next_change")
-        .selectExpr("*", "explode(sequence(day_no, next_change - 1)) AS roster_day")
-        .selectExpr(
-            f"date_add(DATE '{first_day}', roster_day) AS roster_date",
+        steady_spells.where(F.col("drivers") > 0)
+        .withColumn("day_no", F.explode(F.sequence("day_no", "last_day_no")))
+        .select(
+            day_of(days.time_of("day_no")).alias("roster_date"),
             "city_id",
             "driver_status",
             "drivers",
-            "try_divide(CAST(ratings AS DOUBLE), rated) AS avg_rating",
+            F.try_divide(F.col("ratings").cast("double"), "rated").alias("avg_rating"),
         )
     )
 
 
 def driver_attribute_changes(spark: SparkSession, source: Source) -> DataFrame:
-    """Log every change of a driver's status, vehicle or rating, with its old and new value."""
-    return attribute_changes(driver_versions(spark, source))
+    """Log every change of a driver's status, vehicle or rating, with its old and new value.
+
+    Values are given as text, ratings with two decimals. Becoming null is a change too, while a
+    driver's first version is not.
+    """
+    return attribute_changes(driver_versions(Tables(spark, source)["drivers_raw"]))
 
 
 def trips_driver_as_of(spark: SparkSession, source: Source) -> DataFrame:
-    """Attach to each trip the status, rating and vehicle its driver had when it was requested."""
-    return with_driver_at_request(read(spark, source, "stg_trips"), driver_versions(spark, source))
+    """Attach to each trip the status, rating and vehicle its driver had when it was requested.
+
+    This shows rides given while suspended or in a vehicle other than the assigned one. A trip
+    from before its driver's first version keeps its row, with nulls.
+    """
+    tables = Tables(spark, source)
+    return with_driver_at_request(tables["stg_trips"], driver_versions(tables["drivers_raw"]))
 
 
 def driver_roster_daily(
@@ -105,5 +106,24 @@ def driver_roster_daily(
     first_day: date = FIRST_BUSINESS_DAY,
     last_day: date = LAST_BUSINESS_DAY,
 ) -> DataFrame:
-    """Count the drivers of each city and status at the start of every day."""
-    return daily_roster(driver_versions(spark, source), first_day, last_day)
+    """Count the drivers of each city and status at the start of every day, with their rating."""
+    versions = driver_versions(Tables(spark, source)["drivers_raw"])
+    return daily_roster(versions, Ticks(first_day, last_day, DAY))
+
+
+def _roster_moves(versions: DataFrame, days: Ticks) -> DataFrame:
+    """The group that a driver has joined (``sign`` 1) and the one left (-1) by each day's start."""
+    dated = versions.where(F.col("valid_from") <= timestamp(days.last)).select(
+        "driver_id",
+        "valid_from",
+        days.first_to_see("valid_from").alias("day_no"),
+        F.struct("city_id", "driver_status", "rating").alias("joined"),
+    )
+    moves = [record(sign=F.lit(1), state="joined"), record(sign=F.lit(-1), state="left")]
+    return (
+        first_per_key(dated, ["driver_id", "day_no"], [F.desc("valid_from")])
+        .withColumn("left", F.lag("joined").over(Window.partitionBy("driver_id").orderBy("day_no")))
+        .select("day_no", one_row_each(*moves))
+        .where(F.isnotnull("state"))
+        .select("day_no", "sign", "state.*")
+    )

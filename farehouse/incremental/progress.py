@@ -1,15 +1,18 @@
-"""Which rows are new to a table. Its progress is stored with its rows, so a restart continues."""
+"""Which rows are new to a table. Its progress is stored with its rows, so a restart continues.
+
+Progress is counted in syncs, which the loader is expected to deliver whole and in order.
+"""
 
 from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from farehouse.functions.expressions import text
 from farehouse.functions.times import timestamp
 from farehouse.operators.joins import union_all
-from farehouse.sources.raw import synced_by
+from farehouse.sources.raw import visible_at
 from farehouse.sources.table import Table
 
 
@@ -25,32 +28,38 @@ class Run:
 def next_run(target: Table, cut: datetime | None, **inputs: DataFrame) -> Run | None:
     """The run that brings ``target`` up to ``cut``, or None if that would only repeat one."""
     taken = target.notes.get("synced_through", {})
-    new_rows = {}
-    for name, rows in inputs.items():
-        unseen = rows.where(f"synced_at > {timestamp(taken[name])}") if name in taken else rows
-        new_rows[name] = synced_by(unseen, cut)
-
-    newest = union_all(
-        rows.selectExpr(f"{text(name)} AS input", "CAST(max(synced_at) AS STRING) AS sync")
-        for name, rows in new_rows.items()
-    )
-    arrived = {name: sync for name, sync in newest.collect() if sync is not None}
+    new_rows = {name: rows.where(visible_at(cut)) for name, rows in inputs.items()}
+    for name, sync in taken.items():
+        new_rows[name] = new_rows[name].where(F.col("synced_at") > timestamp(sync))
+    arrived = _newest_syncs(new_rows)
 
     # A later cut is a run of its own even if nothing arrived, so that runs keep their numbers.
     last_cut = datetime.fromisoformat(target.notes.get("cut", str(datetime.min)))
-    this_cut = max([last_cut, cut or last_cut, *map(datetime.fromisoformat, arrived.values())])
+    this_cut = max([last_cut, cut or last_cut, *arrived.values()])
     if target.exists and not arrived and this_cut == last_cut:
         return None
     number = target.notes.get("run_no", 0) + 1
-    notes = {"run_no": number, "cut": str(this_cut), "synced_through": {**taken, **arrived}}
-    return Run(number, new_rows, notes)
+    taken = {**taken, **{name: str(sync) for name, sync in arrived.items()}}
+    return Run(number, new_rows, {"run_no": number, "cut": str(this_cut), "synced_through": taken})
+
 
+def merge_changed(target: Table, rows: DataFrame, keys: DataFrame, run: Run) -> None:
+    """Finish a run by storing those of the ``rows`` recomputed for ``keys`` that really differ.
 
-def changed_rows(target: Table, rows: DataFrame, keys: DataFrame, run: Run) -> DataFrame:
-    """Those of the recomputed ``rows`` for ``keys`` that are not stored yet, with the run number."""
+    They get the run's number as their ``last_changed_run``, by which consumers can follow the
+    table incrementally in their turn.
+    """
     if target.exists:
-        content = f"struct({', '.join(rows.columns)})"
-        before = target.near(keys).selectExpr(*keys.columns, f"{content} AS _stored")
-        differing = rows.join(before, keys.columns, "left").where(f"NOT {content} <=> _stored")
-        rows = differing.drop("_stored")
-    return rows.selectExpr("*", f"{run.number} AS last_changed_run")
+        content = F.struct(*rows.columns)
+        before = target.matching(keys).select(*keys.columns, content.alias("_stored"))
+        compared = rows.join(before, keys.columns, "left")
+        rows = compared.where(~content.eqNullSafe(F.col("_stored"))).drop("_stored")
+    target.merge(rows.withColumn("last_changed_run", F.lit(run.number)), keys.columns, run.notes)
+
+
+def _newest_syncs(inputs: Mapping[str, DataFrame]) -> dict[str, datetime]:
+    """The last sync of each input that has rows."""
+    syncs = union_all(
+        rows.select(F.lit(name).alias("input"), "synced_at") for name, rows in inputs.items()
+    )
+    return dict(syncs.groupBy("input").agg(F.max("synced_at")).collect())

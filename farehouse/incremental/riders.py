@@ -9,44 +9,43 @@ from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from farehouse.business_dates import RUN_CUTS
-from farehouse.functions.expressions import named
+from farehouse.functions.columns import holds
 from farehouse.functions.money import total
-from farehouse.incremental.candidates import Candidates
-from farehouse.incremental.progress import Run, changed_rows, next_run
-from farehouse.incremental.trips import take_in
-from farehouse.models.intermediate import COMPLETED, rider_metrics_from_cities
-from farehouse.models.registry import Source, load
-from farehouse.models.staging import typed
+from farehouse.functions.rides import completed
+from farehouse.incremental.progress import Run, merge_changed, next_run
+from farehouse.incremental.staging_log import StagingLog
+from farehouse.models.intermediate import rider_metrics_from_cities
+from farehouse.models.registry import Source, Tables
+from farehouse.models.staging import typed, with_valid_key
 from farehouse.operators.concurrency import together
-from farehouse.operators.joins import lookup, union_all
+from farehouse.operators.joins import union_all
 from farehouse.sources.raw import RIDERS, TRIPS
-from farehouse.sources.scratch import materialize
 from farehouse.sources.table import Table
 from farehouse.sources.warehouse import Destination, open_warehouse
 
 RIDER_AND_CITY = ["rider_id", "city_id"]
+TOTALS = [*RIDER_AND_CITY, "trips", "fares", "last_ride_at"]
 TRIP_COLUMNS = ["trip_id", *RIDER_AND_CITY, "status", "actual_fare", "requested_at"]
 
 
 def merge_riders(target: Table, run: Run) -> None:
     """Merge the riders that a run's new rider and trip rows change."""
-    new_trips = run.new_rows["trips"].select(*TRIP_COLUMNS, *TRIPS.staging_order)
+    rider_log, trip_log = StagingLog.of(target, RIDERS), StagingLog.of(target, TRIPS)
     riders, trips = together(
         target.spark,
-        lambda: take_in(target, run.new_rows["riders"], RIDERS),
-        lambda: take_in(target, new_trips, TRIPS),
+        lambda: rider_log.take_in(run.new_rows["riders"]),
+        lambda: trip_log.take_in(run.new_rows["trips"].select(*TRIP_COLUMNS, *trip_log.order)),
     )
-    totals = target.companion("totals_per_city")
-    adjusted = _adjust_totals(totals, trips)
-    ids = adjusted.select("rider_id").union(riders.added.select("rider_id")).distinct()
+    ids = with_valid_key(riders.select("rider_id").union(trips.select("rider_id")), RIDERS)
+    totals, per_city = target.companion("totals_per_city"), _signed_totals(trips)
     if target.exists:
-        staged, per_city = riders.staged(ids), totals.matching(ids)
-    else:
-        staged, per_city = riders.added, adjusted
-    dimension = rider_metrics_from_cities(typed(staged, RIDERS), per_city.where("trips > 0"))
-    target.merge(changed_rows(target, dimension, ids, run), ["rider_id"], run.notes)
+        riders = rider_log.staged(ids)
+        per_city = _added_to(totals.matching(ids), per_city, trip_log)
+    per_city = totals.merge(per_city.select(TOTALS), ["rider_id"], scope=ids)
+    merge_changed(target, rider_metrics_from_cities(typed(riders, RIDERS), per_city), ids, run)
 
 
 def dim_riders_incremental_merge(
@@ -55,55 +54,51 @@ def dim_riders_incremental_merge(
     warehouse: Destination = None,
     cuts: Sequence[datetime | None] = RUN_CUTS,
 ) -> DataFrame:
-    """Keep the rider dimension equal to a full rebuild by adjusting only the riders touched."""
+    """Keep the rider dimension equal to a full rebuild by adjusting only the riders touched.
+
+    A trip that is sent again counts once, and a rider who arrives after their trips still gets
+    them. The result is ``incremental.dim_riders_current``.
+    """
     target = open_warehouse(spark, warehouse).table("incremental", "dim_riders_current")
-    riders, trips = load(spark, source, RIDERS.name, TRIPS.name)
+    tables = Tables(spark, source)
     for cut in cuts:
-        if run := next_run(target, cut, riders=riders, trips=trips):
+        if run := next_run(target, cut, riders=tables[RIDERS.name], trips=tables[TRIPS.name]):
             merge_riders(target, run)
     return target.read()
 
 
-def _adjust_totals(totals: Table, trips: Candidates) -> DataFrame:
-    """Apply a batch of trips to the stored totals; return rows for the groups that it touched."""
-    changes = trips.changes().where(f"{COMPLETED} AND rider_id IS NOT NULL")
-    adjustments = changes.groupBy(*RIDER_AND_CITY).agg(
-        *named(
-            trips="sum(sign)",
-            fares=total("sign * actual_fare"),
-            last_ride_at="max(IF(sign > 0, requested_at, NULL))",
-            last_taken_back="max(IF(sign < 0, requested_at, NULL))",
-        )
-    )
-    if not totals.exists:
-        return totals.append(adjustments.drop("last_taken_back"))
-
-    adjusted = materialize(
-        union_all([adjustments, totals.matching(trips.touched(*RIDER_AND_CITY))])
+def _signed_totals(trip_entries: DataFrame) -> DataFrame:
+    """What some entries of the trip log add to, or take from, each rider's totals per city."""
+    sign, requested_at = F.col("sign"), F.col("requested_at")
+    return (
+        with_valid_key(trip_entries.where(completed()), RIDERS)
         .groupBy(*RIDER_AND_CITY)
         .agg(
-            *named(
-                trips="sum(trips)",
-                fares="sum(fares)",
-                last_ride_at="max(last_ride_at)",
-                lost_last_ride="max(last_taken_back) >= max(last_ride_at)",
-            )
+            F.sum(sign).alias("trips"),
+            total(sign * F.col("actual_fare")).alias("fares"),
+            F.max(F.when(sign > 0, requested_at)).alias("last_ride_at"),
+            F.max(F.when(sign < 0, requested_at)).alias("last_taken_back"),
         )
     )
-    totals.merge(_with_true_last_rides(adjusted, trips), RIDER_AND_CITY)
-    return adjusted
 
 
-def _with_true_last_rides(adjusted: DataFrame, trips: Candidates) -> DataFrame:
-    """A maximum cannot be taken back, so look it up again where the last ride itself was."""
-    in_doubt = adjusted.where("lost_last_ride").select(*RIDER_AND_CITY)
-    if in_doubt.isEmpty():
-        return adjusted.drop("lost_last_ride")
-    rides = trips.staged(in_doubt).where(COMPLETED)
-    latest = rides.groupBy(*RIDER_AND_CITY).agg(*named(true_last_ride="max(requested_at)"))
-    return lookup(adjusted, latest, RIDER_AND_CITY).selectExpr(
-        *RIDER_AND_CITY,
-        "trips",
-        "fares",
-        "IF(lost_last_ride, true_last_ride, last_ride_at) AS last_ride_at",
+def _added_to(stored: DataFrame, adjustments: DataFrame, trip_log: StagingLog) -> DataFrame:
+    """The stored totals with the adjustments applied, less the cities that are left without trips.
+
+    A maximum cannot be taken back. In the rare case that a last ride was, its city is totalled
+    afresh from the rider's trips.
+    """
+    adjusted = (
+        union_all([stored, adjustments])
+        .groupBy(*RIDER_AND_CITY)
+        .agg(
+            F.sum("trips").alias("trips"),
+            F.sum("fares").alias("fares"),
+            F.max("last_ride_at").alias("last_ride_at"),
+            F.max("last_taken_back").alias("last_taken_back"),
+        )
+        .where(F.col("trips") > 0)
     )
+    lost_last_ride = holds(F.col("last_taken_back") >= F.col("last_ride_at"))
+    in_doubt = adjusted.where(lost_last_ride).select(RIDER_AND_CITY)
+    return adjusted.where(~lost_last_ride).unionByName(_signed_totals(trip_log.staged(in_doubt)))

@@ -4,26 +4,22 @@ from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from farehouse.business_dates import RUN_CUTS
-from farehouse.functions.expressions import named, struct
-from farehouse.incremental.candidates import Candidates
-from farehouse.incremental.progress import changed_rows, next_run
+from farehouse.incremental.progress import merge_changed, next_run
+from farehouse.incremental.staging_log import StagingLog
 from farehouse.models.marts import trip_facts
-from farehouse.models.registry import Source, load, read
+from farehouse.models.registry import Source, Tables
 from farehouse.models.staging import typed, with_valid_key
 from farehouse.operators.concurrency import together
 from farehouse.operators.dedup import first_per_key
-from farehouse.sources.raw import PAYMENTS, TRIPS, RawTable
-from farehouse.sources.scratch import materialize
+from farehouse.sources.raw import PAYMENTS, TRIPS
 from farehouse.sources.table import Table
 from farehouse.sources.warehouse import Destination, open_warehouse
 
-
-def take_in(target: Table, batch: DataFrame, table: RawTable) -> Candidates:
-    """Add a batch of raw rows to the staging state that ``target`` keeps for that table."""
-    valid = with_valid_key(batch, table).drop("synced_at")
-    return Candidates(target.companion(table.name), valid, table.key, table.staging_order)
+# Of two versions of a trip, the one that is greater in these columns is the later; null is least.
+VERSION_ORDER = ("updated_at", "load_seq")
 
 
 def touched_facts(
@@ -31,20 +27,18 @@ def touched_facts(
 ) -> tuple[DataFrame, DataFrame]:
     """The ids of the trips that new raw rows may have changed, and their current fact rows.
 
-    An id has no fact row while only its payments have arrived.
+    The new rows go into the staging logs of ``target``. An id has no fact row while only its
+    payments have arrived.
     """
+    trip_log, payment_log = StagingLog.of(target, TRIPS), StagingLog.of(target, PAYMENTS)
     trips, payments = together(
-        target.spark,
-        lambda: take_in(target, new_trips, TRIPS),
-        lambda: take_in(target, new_payments, PAYMENTS),
+        target.spark, lambda: trip_log.take_in(new_trips), lambda: payment_log.take_in(new_payments)
     )
-    ids = trips.added.select("trip_id").union(payments.touched("trip_id").where("trip_id >= 0"))
+    ids = with_valid_key(trips.select("trip_id").union(payments.select("trip_id")), TRIPS)
+    # The entries of a first batch are all that is staged, so there is nothing to look up.
     if target.exists:
-        ids = materialize(ids.distinct())
-        staged_trips, staged_payments = trips.staged(ids), payments.staged(ids)
-    else:
-        staged_trips, staged_payments = trips.added, payments.added
-    return ids, trip_facts(typed(staged_trips, TRIPS), typed(staged_payments, PAYMENTS))
+        trips, payments = trip_log.staged(ids), payment_log.staged(ids)
+    return ids, trip_facts(typed(trips, TRIPS), typed(payments, PAYMENTS))
 
 
 def latest_states(new_trips: DataFrame, target: Table) -> DataFrame:
@@ -53,21 +47,18 @@ def latest_states(new_trips: DataFrame, target: Table) -> DataFrame:
     Copies of a delivery share its sync and so arrive in one run, which makes the counts add up.
     """
     rows = with_valid_key(new_trips, TRIPS)
-    latest = first_per_key(rows, ["trip_id"], ["updated_at DESC", "load_seq DESC"])
-    counts = rows.groupBy("trip_id").agg(*named(deliveries="count(DISTINCT load_seq)"))
+    latest = first_per_key(rows, ["trip_id"], [F.desc(name) for name in VERSION_ORDER])
+    counts = rows.groupBy("trip_id").agg(F.count_distinct("load_seq").alias("deliveries"))
     states = typed(latest.join(counts, "trip_id"), TRIPS, "load_seq", "deliveries")
     if not target.exists:
         return states
-    version = struct([*TRIPS.columns, "load_seq"])
-    stored = target.near(rows.select("trip_id")).selectExpr(
-        "trip_id", f"{version} AS stored", "deliveries AS stored_deliveries"
-    )
-    stored_wins = "struct(stored.updated_at, stored.load_seq) > struct(updated_at, load_seq)"
-    merged = states.join(stored, "trip_id", "left").selectExpr(
-        f"IF({stored_wins}, stored, {version}) AS latest",
-        "deliveries + coalesce(stored_deliveries, 0) AS deliveries",
+    later = F.max_by(F.struct(*TRIPS.columns, "load_seq"), F.struct(*VERSION_ORDER))
+    return (
+        states.unionByName(target.matching(rows.select("trip_id")))
+        .groupBy("trip_id")
+        .agg(later.alias("later"), F.sum("deliveries").alias("deliveries"))
+        .select("later.*", "deliveries")
     )
-    return merged.selectExpr("latest.*", "deliveries")
 
 
 def facts_trips_incremental_merge(
@@ -76,13 +67,18 @@ def facts_trips_incremental_merge(
     warehouse: Destination = None,
     cuts: Sequence[datetime | None] = RUN_CUTS,
 ) -> DataFrame:
-    """Keep the fact table equal to a full rebuild by recomputing only the trips that were touched."""
+    """Keep the fact table equal to a full rebuild by recomputing only the trips touched.
+
+    A late payment updates its old trip, an early one waits for its trip, and a row that replaces
+    a payment updates both the trip it leaves and the one it joins. The result is
+    ``incremental.facts_trips_current``.
+    """
     target = open_warehouse(spark, warehouse).table("incremental", "facts_trips_current")
-    trips, payments = load(spark, source, TRIPS.name, PAYMENTS.name)
+    tables = Tables(spark, source)
     for cut in cuts:
-        if run := next_run(target, cut, trips=trips, payments=payments):
+        if run := next_run(target, cut, trips=tables[TRIPS.name], payments=tables[PAYMENTS.name]):
             ids, facts = touched_facts(target, run.new_rows["trips"], run.new_rows["payments"])
-            target.merge(changed_rows(target, facts, ids, run), ["trip_id"], run.notes)
+            merge_changed(target, facts, ids, run)
     return target.read()
 
 
@@ -92,9 +88,13 @@ def trips_latest_state_upsert(
     warehouse: Destination = None,
     cuts: Sequence[datetime | None] = RUN_CUTS,
 ) -> DataFrame:
-    """Keep each trip's most recently updated row, following the corrections that staging ignores."""
+    """Keep each trip's most recently updated row, following the corrections that staging ignores.
+
+    An old version that arrives late never overwrites a newer one. ``deliveries`` counts how often
+    the trip was sent, retried writes aside. The result is ``incremental.trips_latest``.
+    """
     target = open_warehouse(spark, warehouse).table("incremental", "trips_latest")
-    trips = read(spark, source, TRIPS.name)
+    trips = Tables(spark, source)[TRIPS.name]
     for cut in cuts:
         if run := next_run(target, cut, trips=trips):
             target.merge(latest_states(run.new_rows["trips"], target), ["trip_id"], run.notes)

@@ -1,203 +1,133 @@
 """Every job by name. Each takes a session and a source, and returns its result as a DataFrame."""
 
-from farehouse.fraud.anomalies import trip_anomaly_scores
-from farehouse.fraud.charges import double_charges, fraud_detection_insights
-from farehouse.fraud.impossible_trips import overlapping_driver_trips, trips_while_offline
-from farehouse.fraud.networks import (
-    fraud_rings,
-    fraud_risk_propagation,
-    rider_driver_collusion_pairs,
-    suspended_driver_vehicle_links,
-)
-from farehouse.history.drivers import drivers_history_rebuild, drivers_snapshot
-from farehouse.history.point_in_time import (
-    driver_attribute_changes,
-    driver_roster_daily,
-    trips_driver_as_of,
-)
-from farehouse.incremental.riders import dim_riders_incremental_merge
-from farehouse.incremental.status_events import (
-    status_events_incremental_merge,
-    status_events_lookback_merge,
-    status_events_merge_drift,
-)
-from farehouse.incremental.trips import facts_trips_incremental_merge, trips_latest_state_upsert
-from farehouse.landing.records import landing_schema_drift, landing_trips_typed
-from farehouse.ml.cancellations import trip_cancellation_model
-from farehouse.ml.churn import rider_churn_model
-from farehouse.ml.demand import city_demand_forecast
-from farehouse.ml.fares import expected_fare_model
-from farehouse.ml.payment_failures import payment_failure_model
-from farehouse.ml.segments import rider_segments
-from farehouse.models.catalog import mart_catalog
-from farehouse.models.publish import (
-    dim_cities,
-    dim_drivers,
-    dim_riders,
-    dim_vehicles,
-    drivers_snapshot_source,
-    facts_trips,
-    int_driver_metrics,
-    int_payments,
-    int_rider_metrics,
-    int_trips,
-    int_trips_enriched,
-    stg_cities,
-    stg_driver_status_events,
-    stg_drivers,
-    stg_payments,
-    stg_riders,
-    stg_trips,
-)
-from farehouse.plans.backfill import elt_backfill_missed_runs
-from farehouse.plans.daily import daily_elt_run
-from farehouse.plans.export import trips_wide_export
-from farehouse.plans.ingest import raw_ingest_key_cursor
-from farehouse.plans.quarantine import daily_elt_quarantine_run
-from farehouse.plans.refresh import warehouse_full_refresh
-from farehouse.plans.resume import elt_resume_after_stop
-from farehouse.quality.accounting import mart_reconciliation, staging_row_accounting
-from farehouse.quality.data_tests import (
-    assert_completed_trip_duration_positive,
-    assert_completed_trip_has_payment,
-    assert_no_negative_revenue,
-    source_data_tests,
-    staging_data_tests,
-)
-from farehouse.quality.freshness import freshness_breach_history, source_freshness
-from farehouse.quality.profile import approx_noisy_drivers, approx_raw_column_profile
-from farehouse.quality.violations import (
-    dq_duplicate_keys,
-    dq_null_values,
-    dq_orphan_references,
-    dq_unaccepted_values,
-)
-from farehouse.reports.estimates import approx_active_riders, approx_trip_percentiles
-from farehouse.reports.payments import fare_payment_reconciliation, payment_provider_reliability
-from farehouse.reports.revenue import (
-    city_daily_revenue,
-    city_top_drivers_monthly,
-    corporate_revenue_totals,
-    revenue_restatement,
-    surge_impact,
-    top_drivers_by_revenue,
-)
-from farehouse.reports.riders import (
-    referral_code_performance,
-    rider_cohort_retention,
-    rider_value_ranking,
-)
-from farehouse.reports.supply import (
-    city_hourly_supply_demand,
-    driver_daily_utilisation,
-    driver_monthly_churn,
-    driver_online_sessions,
-)
-from farehouse.streaming.drivers import (
-    stream_driver_current_status,
-    stream_drivers_history,
-    stream_status_events_upsert,
-)
-from farehouse.streaming.fraud_flags import stream_trip_fraud_flags
-from farehouse.streaming.landing import stream_landing_payments
-from farehouse.streaming.monitors import stream_city_hourly_demand, stream_provider_failure_rates
-from farehouse.streaming.unpaid_trips import stream_unpaid_trip_alerts
+from farehouse.fraud import anomalies, charges, impossible_trips, networks
+from farehouse.history import drivers as driver_history
+from farehouse.history import point_in_time
+from farehouse.incremental import riders as merged_riders
+from farehouse.incremental import status_events as merged_events
+from farehouse.incremental import trips as merged_trips
+from farehouse.landing import records
+from farehouse.ml import cancellations, churn, demand, fares, payment_failures, segments
+from farehouse.models import catalog, publish
+from farehouse.plans import backfill, daily, export, ingest, quarantine, refresh, resume
+from farehouse.quality import accounting, data_tests, freshness, lateness, profile, violations
+from farehouse.reports import estimates, payments, revenue, riders, supply
+from farehouse.streaming import drivers as live_drivers
+from farehouse.streaming import fraud_flags, landing, monitors, unpaid_trips
 
-JOBS = {
-    job.__name__: job
-    for job in (
-        daily_elt_run,
-        warehouse_full_refresh,
-        elt_resume_after_stop,
-        elt_backfill_missed_runs,
-        daily_elt_quarantine_run,
-        raw_ingest_key_cursor,
-        trips_wide_export,
-        stg_cities,
-        stg_drivers,
-        stg_riders,
-        stg_trips,
-        stg_payments,
-        stg_driver_status_events,
-        drivers_snapshot_source,
-        int_trips,
-        int_payments,
-        int_trips_enriched,
-        int_driver_metrics,
-        int_rider_metrics,
-        facts_trips,
-        dim_drivers,
-        dim_riders,
-        dim_cities,
-        dim_vehicles,
-        mart_catalog,
-        source_data_tests,
-        staging_data_tests,
-        assert_completed_trip_has_payment,
-        assert_completed_trip_duration_positive,
-        assert_no_negative_revenue,
-        source_freshness,
-        freshness_breach_history,
-        dq_null_values,
-        dq_unaccepted_values,
-        dq_orphan_references,
-        dq_duplicate_keys,
-        staging_row_accounting,
-        mart_reconciliation,
-        approx_raw_column_profile,
-        approx_noisy_drivers,
-        landing_trips_typed,
-        landing_schema_drift,
-        status_events_incremental_merge,
-        status_events_lookback_merge,
-        status_events_merge_drift,
-        facts_trips_incremental_merge,
-        trips_latest_state_upsert,
-        dim_riders_incremental_merge,
-        drivers_snapshot,
-        drivers_history_rebuild,
-        driver_attribute_changes,
-        trips_driver_as_of,
-        driver_roster_daily,
-        top_drivers_by_revenue,
-        city_top_drivers_monthly,
-        city_daily_revenue,
-        corporate_revenue_totals,
-        surge_impact,
-        revenue_restatement,
-        payment_provider_reliability,
-        fare_payment_reconciliation,
-        rider_cohort_retention,
-        rider_value_ranking,
-        referral_code_performance,
-        driver_online_sessions,
-        driver_daily_utilisation,
-        city_hourly_supply_demand,
-        driver_monthly_churn,
-        approx_active_riders,
-        approx_trip_percentiles,
-        fraud_detection_insights,
-        double_charges,
-        trips_while_offline,
-        overlapping_driver_trips,
-        rider_driver_collusion_pairs,
-        fraud_rings,
-        fraud_risk_propagation,
-        suspended_driver_vehicle_links,
-        trip_anomaly_scores,
-        stream_status_events_upsert,
-        stream_driver_current_status,
-        stream_drivers_history,
-        stream_landing_payments,
-        stream_trip_fraud_flags,
-        stream_unpaid_trip_alerts,
-        stream_city_hourly_demand,
-        stream_provider_failure_rates,
-        expected_fare_model,
-        trip_cancellation_model,
-        payment_failure_model,
-        rider_churn_model,
-        rider_segments,
-        city_demand_forecast,
-    )
+TOPICS = {
+    "Runs": (
+        daily.daily_elt_run,
+        quarantine.daily_elt_quarantine_run,
+        refresh.warehouse_full_refresh,
+        resume.elt_resume_after_stop,
+        backfill.elt_backfill_missed_runs,
+        ingest.raw_ingest_key_cursor,
+        export.trips_wide_export,
+    ),
+    "Single tables": (
+        publish.stg_cities,
+        publish.stg_drivers,
+        publish.stg_riders,
+        publish.stg_trips,
+        publish.stg_payments,
+        publish.stg_driver_status_events,
+        publish.int_trips,
+        publish.int_payments,
+        publish.int_trips_enriched,
+        publish.int_driver_metrics,
+        publish.int_rider_metrics,
+        publish.facts_trips,
+        publish.dim_drivers,
+        publish.dim_riders,
+        publish.dim_cities,
+        publish.dim_vehicles,
+        catalog.mart_catalog,
+    ),
+    "Data quality": (
+        data_tests.source_data_tests,
+        data_tests.staging_data_tests,
+        data_tests.mart_data_tests,
+        data_tests.assert_completed_trip_has_payment,
+        data_tests.assert_completed_trip_duration_positive,
+        data_tests.assert_no_negative_revenue,
+        freshness.source_freshness,
+        freshness.freshness_breach_history,
+        lateness.sync_delay_profile,
+        lateness.ignored_trip_corrections,
+        violations.dq_null_values,
+        violations.dq_unaccepted_values,
+        violations.dq_orphan_references,
+        violations.dq_duplicate_keys,
+        accounting.staging_row_accounting,
+        accounting.mart_reconciliation,
+        profile.approx_raw_column_profile,
+        profile.approx_noisy_drivers,
+    ),
+    "Landing": (records.landing_trips_typed, records.landing_schema_drift),
+    "Incremental tables": (
+        merged_events.status_events_incremental_merge,
+        merged_events.status_events_lookback_merge,
+        merged_events.status_events_merge_drift,
+        merged_trips.facts_trips_incremental_merge,
+        merged_trips.trips_latest_state_upsert,
+        merged_riders.dim_riders_incremental_merge,
+    ),
+    "Driver history": (
+        publish.drivers_snapshot_source,
+        driver_history.drivers_snapshot,
+        driver_history.drivers_history_rebuild,
+        point_in_time.driver_attribute_changes,
+        point_in_time.trips_driver_as_of,
+        point_in_time.driver_roster_daily,
+    ),
+    "Reports": (
+        revenue.top_drivers_by_revenue,
+        revenue.city_top_drivers_monthly,
+        revenue.city_daily_revenue,
+        revenue.corporate_revenue_totals,
+        revenue.surge_impact,
+        revenue.revenue_restatement,
+        payments.payment_provider_reliability,
+        payments.fare_payment_reconciliation,
+        riders.rider_cohort_retention,
+        riders.rider_value_ranking,
+        riders.referral_code_performance,
+        supply.driver_online_sessions,
+        supply.driver_daily_utilisation,
+        supply.city_hourly_supply_demand,
+        supply.driver_monthly_churn,
+        estimates.approx_active_riders,
+        estimates.approx_trip_percentiles,
+    ),
+    "Fraud": (
+        charges.fraud_detection_insights,
+        charges.double_charges,
+        impossible_trips.trips_while_offline,
+        impossible_trips.overlapping_driver_trips,
+        networks.rider_driver_collusion_pairs,
+        networks.fraud_rings,
+        networks.fraud_risk_propagation,
+        networks.suspended_driver_vehicle_links,
+        anomalies.trip_anomaly_scores,
+    ),
+    "Streams": (
+        live_drivers.stream_status_events_upsert,
+        live_drivers.stream_driver_current_status,
+        live_drivers.stream_drivers_history,
+        landing.stream_landing_payments,
+        fraud_flags.stream_trip_fraud_flags,
+        unpaid_trips.stream_unpaid_trip_alerts,
+        monitors.stream_city_hourly_demand,
+        monitors.stream_provider_failure_rates,
+    ),
+    "Predictions": (
+        fares.expected_fare_model,
+        cancellations.trip_cancellation_model,
+        payment_failures.payment_failure_model,
+        churn.rider_churn_model,
+        segments.rider_segments,
+        demand.city_demand_forecast,
+    ),
 }
+JOBS = {job.__name__: job for jobs in TOPICS.values() for job in jobs}

@@ -1,78 +1,60 @@
-"""Strict reading of JSON payloads with Spark's own parser.
+"""Strict reading of JSON payloads with Spark's own parser, so that no row passes through Python.
 
-Left to itself that parser overlooks text after the first object, rewrites bare numbers through
-floating point, and returns a nested object just like a string. So each scalar value is first
-turned into a string that starts with a mark, and the payload is parsed inside an array that
-must end where we ended it.
-"""
+Left to itself ``from_json`` is too forgiving for money and ids, in three ways:
 
-from collections.abc import Iterable
+* It rewrites a bare number through floating point, which loses digits.
+* It returns a nested object as text, just like a string that happens to hold braces.
+* It overlooks whatever follows the first object.
 
-from pyspark.sql import DataFrame
+Against the first two, every scalar value is turned into a string that starts with a mark before
+parsing: ``{"id": 1.50, "tags": []}`` becomes ``{"id": "=1.50", "tags": []}``. Against the third,
+the payload is parsed as the first element of an array whose second element must be ours.
+"""
 
-from farehouse.functions.expressions import text
+from collections.abc import Iterable
 
-_MARK = "="
-_CHARACTERS = r'(?:[^"\\]++|\\.)*+'
-_BARE = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+|true|false"
-# Matches run on from one another, so a colon inside a string is never taken for a field's.
-_UP_TO_A_SCALAR = rf'\G((?:"{_CHARACTERS}"|[^":]++|:(?!\s*+["\dtf-]))*+:\s*+)'
-_NEXT_SCALAR = rf'{_UP_TO_A_SCALAR}(?:"({_CHARACTERS})"|({_BARE}))'
-_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructField, StructType
+
+MARK = "="
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+# Each match starts where the last one ended, so a colon inside a string is never taken for a
+# field's. All repeats are possessive, which keeps time and stack flat on payloads of any length.
+NEXT_SCALAR = r"""(?x) \G
+    ( (?: " (?:[^"\\]++|\\.)*+ "      # Group 1 passes over strings,
+        | [^":]++                     # other text,
+        | :(?!\s*+["\dtf-])           # and colons that no scalar follows,
+      )*+ :\s*+ )                     # up to a colon that one does.
+    (?: " ((?:[^"\\]++|\\.)*+) "      # Group 2 is the inside of a string,
+      | ( -?(?:0|[1-9]\d*+) (?:\.\d++)?+ (?:[eE][+-]?\d++)?+
+        | true | false ) )            # group 3 a bare number or boolean.
+"""
 
-_NUMBER = r"\A-?\d++(\.\d++)?\z"
-_BOOLEAN = r"(?i)\A(true|false)\z"
-_LOCAL_TIME = r"(?!0000)\d{4}-\d\d-\d\d[ T](?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d{1,6})?"
-_OFFSET = r"[+-](?:[01]\d|2[0-3]):[0-5]\d"
-_TIME = rf"\A({_LOCAL_TIME})(?:Z|{_OFFSET})?\z"
 
+def with_declared_fields(records: DataFrame, names: Iterable[str]) -> DataFrame:
+    """Add ``fields``, a struct of the ``names`` in ``payload``, to be read by ``scalar_text``."""
+    marked = F.regexp_replace("payload", NEXT_SCALAR, f'$1"{MARK}$2$3"')
+    shape = StructType([StructField(name, StringType()) for name in (*names, "_end")])
+    return _with_fields(records, marked, shape)
 
-def with_fields(records: DataFrame, names: Iterable[str] | None = None) -> DataFrame:
-    """Add ``fields``, the top level of ``payload``; null unless that is exactly one JSON object.
 
-    It is a struct of the given ``names``, or else a map that also keeps repeated names. Pass its
-    values through ``scalar_text``.
-    """
-    shape = "MAP<STRING, STRING>"
-    if names is not None:
-        shape = f"STRUCT<{', '.join(f'{name}: STRING' for name in names)}, _end: STRING>"
-    marked = f"regexp_replace(payload, {text(_NEXT_SCALAR)}, '$1\"{_MARK}$2$3\"')"
-    # A payload cannot close the array early and fake its end without holding its own hash.
-    end = "CAST(xxhash64(payload) AS STRING)"
-    enclosed = f"""concat('[', {marked}, ',{{"_end":"', {end}, '"}}]')"""
-    parsed = f"from_json({enclosed}, 'ARRAY<{shape}>', {_STRICT}) AS _parsed"
-    whole = f"get(_parsed, 1)['_end'] = {end}"
-    return records.selectExpr("*", parsed).selectExpr(
-        *records.columns, f"IF({whole}, get(_parsed, 0), NULL) AS fields"
-    )
+def with_all_fields(records: DataFrame) -> DataFrame:
+    """Add ``fields``, a map of the top level of ``payload`` that also keeps repeated names."""
+    return _with_fields(records, F.col("payload"), MapType(StringType(), StringType()))
 
 
-def scalar_text(value: str) -> str:
+def scalar_text(field: Column) -> Column:
     """A field's text exactly as written, quoted or bare; null for JSON null, objects and arrays."""
-    return f"IF(startswith({value}, '{_MARK}'), substring({value}, 2), NULL)"
-
-
-def convert(value: str, kind: str) -> str:
-    """Text as a value of a staged type; null if it is not of that type's form or overflows it."""
-    number = f"IF({value} RLIKE {text(_NUMBER)}, {value}, NULL)"
-    if kind == "STRING":
-        return value
-    if kind == "BOOLEAN":
-        return f"IF({value} RLIKE {text(_BOOLEAN)}, lower({value}) = 'true', NULL)"
-    if kind == "BIGINT":
-        return f"try_cast(try_cast({number} AS DECIMAL(38,0)) AS BIGINT)"
-    if kind.startswith("DECIMAL"):
-        return f"try_cast({number} AS {kind})"
-    if kind == "TIMESTAMP_NTZ":
-        return _utc_time(value)
-    raise ValueError(f"landed values cannot be read as {kind}")
+    return F.when(field.startswith(MARK), F.substr(field, F.lit(len(MARK) + 1)))
 
 
-def _utc_time(value: str) -> str:
-    local = f"try_cast(regexp_extract({value}, {text(_TIME)}, 1) AS TIMESTAMP_NTZ)"
-    sign = f"CASE substring({value}, -6, 1) WHEN '+' THEN 1 WHEN '-' THEN -1 END"
-    hours, minutes = (f"try_cast(substring({value}, {at}, 2) AS INT)" for at in (-5, -2))
-    utc = f"{local} - INTERVAL '1' MINUTE * coalesce({sign} * ({hours} * 60 + {minutes}), 0)"
-    # An offset can push a time in the first or last year out of the calendar.
-    overflows = f"left({value}, 4) IN ('0001', '9999') AND year({utc}) IN (0, 10000)"
-    return f"IF({overflows}, NULL, {utc})"
+def _with_fields(records: DataFrame, json: Column, shape: DataType) -> DataFrame:
+    """Add ``fields``, which is null unless ``json`` is exactly one JSON object."""
+    # A payload cannot close the array early and fake our element without holding its own hash.
+    end = F.xxhash64("payload").cast("string")
+    enclosed = F.concat(F.lit("["), json, F.lit(',{"_end":"'), end, F.lit('"}]'))
+    parsed = records.withColumn("_parsed", F.from_json(enclosed, ArrayType(shape), STRICT_JSON))
+    fields = F.when(F.get("_parsed", 1)["_end"] == end, F.get("_parsed", 0))
+    return parsed.withColumn("fields", fields).drop("_parsed")

@@ -1,10 +1,12 @@
 """Typing landed records against a declared schema, and watching that schema drift."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from farehouse.functions.expressions import named, text
-from farehouse.landing.payloads import convert, scalar_text, with_fields
-from farehouse.models.registry import Source, read
+from farehouse.functions.columns import any_of
+from farehouse.landing.payloads import scalar_text, with_all_fields, with_declared_fields
+from farehouse.landing.values import convert
+from farehouse.models.registry import Source, Tables
 from farehouse.models.staging import staged_types
 from farehouse.operators.concurrency import together
 from farehouse.operators.dedup import first_per_key
@@ -21,63 +23,51 @@ DECLARED = {"trips": TRIPS, "payments": PAYMENTS}
 def type_records(landed: DataFrame, source_table: str) -> DataFrame:
     """Each record of a source once, typed, or with the ``reason`` why not and its ``payload``."""
     types = staged_types(DECLARED[source_table])
-    records = with_fields(_once(landed.where(f"source_table = {text(source_table)}")), types)
-    texts = [f"{scalar_text(f'fields.{column}')} AS _{column}" for column in types]
-    values = [f"{convert(f'_{column}', kind)} AS {column}" for column, kind in types.items()]
-    lost = " OR ".join(f"(fields.{column} IS NOT NULL AND {column} IS NULL)" for column in types)
-    reason = f"CASE WHEN fields IS NULL THEN 'malformed' WHEN {lost} THEN 'bad_value' END"
+    records = _once_each(landed.where(F.col("source_table") == source_table))
+    lost_a_value = any_of(F.isnotnull(f"fields.{name}") & F.isnull(name) for name in types)
+    reason = F.when(F.isnull("fields"), "malformed").when(lost_a_value, "bad_value")
+    kept_payload = F.when(F.isnotnull("reason"), F.col("payload"))
     return (
-        records.selectExpr("*", *texts)
-        .selectExpr("*", *values)
-        .selectExpr("*", f"{reason} AS reason")
-        .selectExpr(
-            *types, "load_seq", "synced_at", "reason", "IF(reason IS NULL, NULL, payload) AS payload"
-        )
+        with_declared_fields(records, types)
+        .withColumns({name: scalar_text(F.col(f"fields.{name}")) for name in types})
+        .withColumns({name: convert(F.col(name), kind) for name, kind in types.items()})
+        .withColumn("reason", reason)
+        .select(*types, "load_seq", "synced_at", "reason", kept_payload.alias("payload"))
     )
 
 
 def accepted(typed: DataFrame) -> DataFrame:
     """The records that could be typed, in the layout of a raw table."""
-    return typed.where("reason IS NULL").drop("reason", "payload")
+    return typed.where(F.isnull("reason")).drop("reason", "payload")
 
 
 def rejected(typed: DataFrame) -> DataFrame:
     """The records that could not, with what is needed to repair them."""
-    return typed.where("reason IS NOT NULL").select("load_seq", "synced_at", "reason", "payload")
+    return typed.where(F.isnotnull("reason")).select("load_seq", "synced_at", "reason", "payload")
 
 
 def outcomes(typed_rows: Table, rejects: Table) -> DataFrame:
     """Every stored record with its outcome; the typed columns are null unless that is 'ok'."""
-    good = typed_rows.read().drop("synced_at").selectExpr("'ok' AS outcome", "*")
-    return union_all([rejects.read().selectExpr("load_seq", "reason AS outcome"), good])
+    bad = rejects.read().select("load_seq", F.col("reason").alias("outcome"))
+    good = typed_rows.read().drop("synced_at").withColumn("outcome", F.lit("ok"))
+    return union_all([bad, good])
 
 
 def field_usage(landed: DataFrame) -> DataFrame:
     """Per source and top-level field name: whether it is declared, how often and when it came."""
-    objects = with_fields(_once(landed)).selectExpr(
-        "source_table",
-        "synced_at",
-        "fields",
-        "reverse(map_keys(fields)) AS backwards",
-        "size(array_distinct(backwards)) < size(backwards) AS has_repeats",
-    )
-    last_of_its_name = "position = size(backwards) - array_position(backwards, field_name)"
-    declared = " OR ".join(
-        f"(source_table = {text(source)} AND field_name IN ({', '.join(map(text, table.columns))}))"
-        for source, table in DECLARED.items()
+    is_declared = any_of(
+        (F.col("source_table") == source_table) & F.col("field_name").isin(*table.columns)
+        for source_table, table in DECLARED.items()
     )
     return (
-        objects.selectExpr("*", "posexplode(fields) AS (position, field_name, value)")
-        .where(f"NOT has_repeats OR {last_of_its_name}")
+        _one_row_per_field(with_all_fields(_once_each(landed)))
         .groupBy("source_table", "field_name")
         .agg(
-            *named(
-                declared=f"({declared})",
-                records="count(*)",
-                null_values="count_if(value IS NULL)",
-                first_synced_at="min(synced_at)",
-                last_synced_at="max(synced_at)",
-            )
+            is_declared.alias("declared"),
+            F.count("*").alias("records"),
+            F.count_if(F.isnull("value")).alias("null_values"),
+            F.min("synced_at").alias("first_synced_at"),
+            F.max("synced_at").alias("last_synced_at"),
         )
     )
 
@@ -85,19 +75,45 @@ def field_usage(landed: DataFrame) -> DataFrame:
 def landing_trips_typed(
     spark: SparkSession, source: Source, warehouse: Destination = None
 ) -> DataFrame:
-    """Store the landed trips as typed rows with UTC times, and quarantine those that don't fit."""
+    """Store the landed trips as typed rows with UTC times, and quarantine those that don't fit.
+
+    Every record gets an outcome: 'malformed' if its payload is not one JSON object, 'bad_value'
+    if a declared field cannot be typed, else 'ok'. Missing fields are null and unknown ones are
+    ignored. The results are ``landing.landed_trips`` and ``quarantine.landed_trips_rejects``.
+    """
     warehouse = open_warehouse(spark, warehouse)
     trips = warehouse.table("landing", "landed_trips")
     rejects = warehouse.table("quarantine", "landed_trips_rejects")
-    typed = materialize(type_records(read(spark, source, LANDING.name), "trips"))
-    together(spark, lambda: trips.replace(accepted(typed)), lambda: rejects.replace(rejected(typed)))
+    typed = materialize(type_records(Tables(spark, source)[LANDING.name], "trips"))
+    together(
+        spark, lambda: trips.replace(accepted(typed)), lambda: rejects.replace(rejected(typed))
+    )
     return outcomes(trips, rejects)
 
 
 def landing_schema_drift(spark: SparkSession, source: Source) -> DataFrame:
-    """Show which fields the landed records carry, and when undeclared ones first appeared."""
-    return field_usage(read(spark, source, LANDING.name))
+    """Show which fields the landed records carry, and when undeclared ones first appeared.
+
+    Typing ignores unknown fields, so a renamed one would otherwise only show as a run of nulls.
+    """
+    return field_usage(Tables(spark, source)[LANDING.name])
 
 
-def _once(landed: DataFrame) -> DataFrame:
+def _once_each(landed: DataFrame) -> DataFrame:
+    """The records without the copies that retried writes left."""
     return first_per_key(landed, ["load_seq"], ["synced_at"])
+
+
+def _one_row_per_field(records: DataFrame) -> DataFrame:
+    """Each ``field_name`` of each record with its ``value``, the last one if the name repeats."""
+    names = F.col("names_last_first")
+    last_position = F.size(names) - F.array_position(names, F.col("field_name"))
+    # Before a plain explode Spark would filter on ``fields``, and parse each payload anew for it.
+    each_field = F.posexplode_outer("fields").alias("position", "field_name", "value")
+    return (
+        records.withColumn("names_last_first", F.reverse(F.map_keys("fields")))
+        .withColumn("has_repeats", F.size(F.array_distinct(names)) < F.size(names))
+        .select("*", each_field)
+        .where(F.isnotnull("position"))
+        .where(~F.col("has_repeats") | (F.col("position") == last_position))
+    )

@@ -2,15 +2,15 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from farehouse.business_dates import TRAINING_CUT
+from farehouse.functions.rides import completed, lost
 from farehouse.functions.times import timestamp
-from farehouse.ml.features import Features
 from farehouse.ml.risk import RiskModel
 from farehouse.ml.store import ModelStore
-from farehouse.models.intermediate import COMPLETED, LOST
-from farehouse.models.registry import Source, read
+from farehouse.models.registry import Source, Tables
 from farehouse.sources.scratch import materialize
 from farehouse.sources.warehouse import Destination, open_warehouse
 
@@ -24,19 +24,21 @@ KNOWN_AT_REQUEST = (
     "payment_method",
     "is_corporate",
 )
-CANCELLATION = RiskModel(
-    "lost",
-    Features(
-        numbers={"surge": "ln(surge_multiplier)", "quote": "ln(estimated_fare / 20)"},
-        categories={
-            "city": "city_id",
-            "method": "payment_method",
-            "corporate": "is_corporate",
-            "night": "hour(requested_at) NOT BETWEEN 5 AND 21",
-        },
-    ),
-    tracked=("rider_id", "driver_id"),
-)
+
+
+def request_features() -> dict[str, Column]:
+    """What a request itself says about its chances."""
+    return {
+        "surge": F.log("surge_multiplier"),
+        "quote": F.log(F.col("estimated_fare").cast("double") / 20),
+        "city": F.col("city_id").cast("string"),
+        "method": F.col("payment_method"),
+        "corporate": F.col("is_corporate"),
+        "night": ~F.hour("requested_at").between(5, 21),
+    }
+
+
+CANCELLATION = RiskModel("lost", request_features, tracked=("rider_id", "driver_id"))
 
 
 def trip_cancellation_model(
@@ -48,12 +50,14 @@ def trip_cancellation_model(
 ) -> DataFrame:
     """Predict from what is known at request time whether a trip is cancelled or a no-show.
 
-    The model learns from the trips requested before ``cut``, and scores the others.
+    The model weighs the request and the track records of its rider and driver. It learns from
+    the trips requested before ``cut``, and scores the others beside their real outcome.
     """
     store = ModelStore(open_warehouse(spark, warehouse), "trip_cancellation")
-    ended = read(spark, source, "stg_trips").where(f"{COMPLETED} OR {LOST}")
-    requests = materialize(ended.selectExpr("trip_id", *KNOWN_AT_REQUEST, f"{LOST} AS lost"))
-    is_past = f"requested_at < {timestamp(cut)}"
-    model = CANCELLATION.train(requests.where(is_past), store) if retrain else None
-    scored = CANCELLATION.score(requests.where(f"NOT {is_past}"), store, model)
-    return scored.selectExpr("trip_id", "lost", "risk AS lost_probability")
+    ended = Tables(spark, source)["stg_trips"].where(completed() | lost())
+    requests = materialize(ended.select("trip_id", *KNOWN_AT_REQUEST, lost().alias("lost")))
+    is_past = F.col("requested_at") < timestamp(cut)
+    if retrain:
+        CANCELLATION.train(requests.where(is_past), store)
+    scored = CANCELLATION.score(requests.where(~is_past), store)
+    return scored.select("trip_id", "lost", F.col("risk").alias("lost_probability"))

@@ -2,44 +2,45 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from farehouse.business_dates import CHURN_CUT
-from farehouse.functions.expressions import named
+from farehouse.functions.rides import completed
 from farehouse.functions.times import day_of
-from farehouse.ml.features import Features
 from farehouse.ml.risk import RiskModel
 from farehouse.ml.store import ModelStore
-from farehouse.models.intermediate import COMPLETED
-from farehouse.models.registry import Source, load
+from farehouse.models.registry import Source, Tables
 from farehouse.sources.scratch import materialize
 from farehouse.sources.warehouse import Destination, open_warehouse
 
 HORIZON_DAYS = 28
-CHURN = RiskModel(
-    "churned",
-    Features(
-        numbers={
-            "idle": "idle_days",
-            "pace": "ln(prior_trips / (known_days + 7))",
-            "recent_trips": "ln(1 + recent_trips)",
-            "missed_rides": "ln(1 + idle_days * prior_trips / (known_days - idle_days + 14))",
-        }
-    ),
-)
 
 
-def riders_at(ride_days: DataFrame, cut: date) -> DataFrame:
-    """Each rider's habits before ``cut``, and whether they took no trip in the horizon after it."""
-    dated = ride_days.selectExpr("*", f"datediff(DATE '{cut}', ride_date) AS days_ago")
-    habits = named(
-        prior_trips="sum(IF(days_ago > 0, trips, 0))",
-        recent_trips=f"sum(IF(days_ago BETWEEN 1 AND {HORIZON_DAYS}, trips, 0))",
-        idle_days="min(IF(days_ago > 0, days_ago, NULL))",
-        known_days="max(days_ago)",
-        churned=f"NOT bool_or(days_ago BETWEEN {1 - HORIZON_DAYS} AND 0)",
+def habit_features() -> dict[str, Column]:
+    """How long a rider has been away, on its own and measured against the rider's usual pace."""
+    trips, idle_days, known_days = F.col("prior_trips"), F.col("idle_days"), F.col("known_days")
+    return {
+        "idle": idle_days,
+        "pace": F.log(trips / (known_days + 7)),
+        "recent_trips": F.log1p("recent_trips"),
+        "missed_rides": F.log1p(idle_days * trips / (known_days - idle_days + 14)),
+    }
+
+
+CHURN = RiskModel("churned", habit_features)
+
+
+def habits_at(cut: date) -> Column:
+    """An aggregate of a rider's trips: the habits before ``cut``, and whether a lull followed."""
+    days_ago = F.datediff(F.lit(cut), day_of("requested_at"))
+    return F.struct(
+        F.count_if(days_ago > 0).alias("prior_trips"),
+        F.count_if(days_ago.between(1, HORIZON_DAYS)).alias("recent_trips"),
+        F.min(F.when(days_ago > 0, days_ago)).alias("idle_days"),
+        F.max(days_ago).alias("known_days"),
+        (~F.bool_or(days_ago.between(1 - HORIZON_DAYS, 0))).alias("churned"),
     )
-    return dated.groupBy("rider_id").agg(*habits).where("prior_trips > 0")
 
 
 def rider_churn_model(
@@ -51,17 +52,23 @@ def rider_churn_model(
 ) -> DataFrame:
     """Predict which riders complete no trip in the four weeks from ``cut``.
 
-    To use nothing from after the cut, the model learns the same question four weeks earlier.
+    Every rider with a completed trip before the cut is scored. To use nothing from after it, the
+    model learns the same question as it stood four weeks earlier.
     """
     store = ModelStore(open_warehouse(spark, warehouse), "rider_churn")
-    riders, trips = load(spark, source, "stg_riders", "stg_trips")
-    ride_days = materialize(
-        trips.where(f"{COMPLETED} AND requested_at IS NOT NULL")
-        .groupBy("rider_id", *named(ride_date=day_of("requested_at")))
-        .agg(*named(trips="count(*)"))
-        .join(riders, "rider_id", "semi")
-    )
+    tables = Tables(spark, source)
     rehearsal = cut - timedelta(days=HORIZON_DAYS)
-    model = CHURN.train(riders_at(ride_days, rehearsal), store) if retrain else None
-    scored = CHURN.score(riders_at(ride_days, cut), store, model)
-    return scored.selectExpr("rider_id", "prior_trips", "churned", "risk AS churn_probability")
+    riders = materialize(
+        tables["stg_trips"]
+        .where(completed() & F.isnotnull("requested_at"))
+        .groupBy("rider_id")
+        .agg(habits_at(rehearsal).alias("at_rehearsal"), habits_at(cut).alias("at_cut"))
+        .join(tables["stg_riders"], "rider_id", "semi")
+    )
+    has_ridden = F.col("prior_trips") > 0
+    if retrain:
+        CHURN.train(riders.select("at_rehearsal.*").where(has_ridden), store)
+    scored = CHURN.score(riders.select("rider_id", "at_cut.*").where(has_ridden), store)
+    return scored.select(
+        "rider_id", "prior_trips", "churned", F.col("risk").alias("churn_probability")
+    )

@@ -3,11 +3,12 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from farehouse.business_dates import FORECAST_START
-from farehouse.functions.expressions import named
+from farehouse.functions.columns import div
 from farehouse.functions.times import day_of
-from farehouse.models.registry import Source, read
+from farehouse.models.registry import Source, Tables
 from farehouse.sources.scratch import materialize
 
 # A city's level is its mean over recent weeks, each week weighing this much less than the next.
@@ -18,43 +19,49 @@ PATTERN_WEEKS = 16
 SHARED_PATTERN_REQUESTS = 5000
 
 
+def weekly_levels(past: DataFrame) -> DataFrame:
+    """Each city's requests per week of late. A young city is judged by the weeks it has had."""
+    weeks_ago = F.col("weeks_ago")
+    weight = F.when(weeks_ago < LEVEL_WEEKS, F.pow(WEEKLY_DECAY, weeks_ago)).otherwise(0)
+    weeks_open = F.least(F.max(weeks_ago) + 1, F.lit(LEVEL_WEEKS))
+    all_weights = (1 - F.pow(WEEKLY_DECAY, weeks_open)) / (1 - WEEKLY_DECAY)
+    level = F.sum(F.col("requests") * weight) / all_weights
+    return past.groupBy("city_id").agg(level.alias("weekly_level"))
+
+
+def weekday_patterns(past: DataFrame) -> DataFrame:
+    """Each city's seven ``weekday_shares``. A small city leans on the pattern of all cities."""
+    recent = F.when(F.col("weeks_ago") < PATTERN_WEEKS, F.col("requests"))
+    own = [F.zeroifnull(F.sum(F.when(F.col("weekday") == day, recent))) for day in range(7)]
+    # One request more on each weekday keeps the shared pattern defined without any history.
+    shared = [requests + 1 for requests in past.agg(*own).first()]
+    borrowed = [SHARED_PATTERN_REQUESTS * requests / sum(shared) for requests in shared]
+    week = F.zeroifnull(F.sum(recent)) + SHARED_PATTERN_REQUESTS
+    shares = [(of_city + of_all) / week for of_city, of_all in zip(own, borrowed)]
+    return past.groupBy("city_id").agg(F.array(*shares).alias("weekday_shares"))
+
+
 def forecast(trips: DataFrame, start: date, days: int) -> DataFrame:
     """Each city's recent weekly level, spread over the days from ``start`` by weekday pattern."""
+    day = F.col("day")
     daily = materialize(
-        trips.where("city_id IS NOT NULL AND requested_at IS NOT NULL")
-        .groupBy("city_id", *named(day=f"datediff({day_of('requested_at')}, DATE '{start}')"))
-        .agg(*named(requests="count(*)"))
-    )
-    past = daily.where("day < 0").selectExpr("*", "(-day - 1) DIV 7 AS weeks_ago")
-    by_weekday = [
-        f"sum(IF(pmod(day, 7) = {weekday} AND weeks_ago < {PATTERN_WEEKS}, requests, 0))"
-        for weekday in range(7)
-    ]
-    # One request more on each weekday keeps the shared pattern defined without any history.
-    shared = [(requests or 0) + 1 for requests in past.selectExpr(*by_weekday).first()]
-    blended = [
-        f"{own} + {SHARED_PATTERN_REQUESTS * requests / sum(shared)}D"
-        for own, requests in zip(by_weekday, shared)
-    ]
-    # A young city's level is taken over the weeks it has been open.
-    weeks_open = f"least(max(weeks_ago) + 1, {LEVEL_WEEKS})"
-    weight = f"IF(weeks_ago < {LEVEL_WEEKS}, pow({WEEKLY_DECAY}, weeks_ago), 0)"
-    all_weights = f"(1 - pow({WEEKLY_DECAY}, {weeks_open})) / (1 - {WEEKLY_DECAY})"
-    cities = past.groupBy("city_id").agg(
-        *named(
-            weekly_level=f"sum(requests * {weight}) / ({all_weights})",
-            pattern=f"array({', '.join(blended)})",
-            pattern_total=" + ".join(blended),
-        )
+        trips.where(F.isnotnull("city_id") & F.isnotnull("requested_at"))
+        .groupBy("city_id", F.datediff(day_of("requested_at"), F.lit(start)).alias("day"))
+        .agg(F.count("*").alias("requests"))
     )
+    weekday = F.pmod(day, 7)
+    past = daily.where(day < 0).withColumns({"weeks_ago": div(-day - 1, 7), "weekday": weekday})
+    expected = F.col("weekly_level") * F.get("weekday_shares", weekday)
     return (
-        cities.selectExpr("*", f"explode(sequence(0, {days - 1})) AS day")
+        weekly_levels(past)
+        .join(weekday_patterns(past), "city_id")
+        .withColumn("day", F.explode(F.sequence(F.lit(0), F.lit(days - 1))))
         .join(daily, ["city_id", "day"], "left")
-        .selectExpr(
+        .select(
             "city_id",
-            f"date_add(DATE '{start}', day) AS forecast_date",
-            "coalesce(requests, 0) AS actual_requests",
-            "weekly_level * pattern[day % 7] / pattern_total AS forecast_requests",
+            F.date_add(F.lit(start), day).alias("forecast_date"),
+            F.zeroifnull("requests").alias("actual_requests"),
+            expected.alias("forecast_requests"),
         )
     )
 
@@ -62,5 +69,9 @@ def forecast(trips: DataFrame, start: date, days: int) -> DataFrame:
 def city_demand_forecast(
     spark: SparkSession, source: Source, start: date = FORECAST_START, days: int = 14
 ) -> DataFrame:
-    """Forecast each city's daily requests from those before ``start``, beside the actual ones."""
-    return forecast(read(spark, source, "stg_trips"), start, days)
+    """Forecast each city's daily ride requests, to plan how many drivers it needs.
+
+    Only requests from before ``start`` are used. The actual ones stand beside the forecast, and
+    are 0 for days that have not come yet.
+    """
+    return forecast(Tables(spark, source)["stg_trips"], start, days)

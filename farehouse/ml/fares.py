@@ -4,13 +4,14 @@ from datetime import date
 
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from farehouse.business_dates import TRAINING_CUT
+from farehouse.functions.rides import completed
 from farehouse.functions.times import seconds_between, timestamp
-from farehouse.ml.features import Features, bends, with_prior
+from farehouse.ml.features import bends, clip, with_features, with_prior
 from farehouse.ml.store import ModelStore
-from farehouse.models.intermediate import COMPLETED
-from farehouse.models.registry import Source, read
+from farehouse.models.registry import Source, Tables
 from farehouse.sources.scratch import materialize
 from farehouse.sources.warehouse import Destination, open_warehouse
 
@@ -18,35 +19,43 @@ from farehouse.sources.warehouse import Destination, open_warehouse
 # quote, a fare counts as if it lay on it, so that overcharges don't teach the model to expect them.
 MAX_LOG_RATIO = 0.7
 
-_BASE_QUOTE = "(quote / greatest(surge_multiplier, 1))"
-FARE_FEATURES = Features(
-    numbers={
-        **bends("pace", f"ln(minutes / {_BASE_QUOTE})", [-3, -2, -1.2, -0.4, 0, 0.4, 0.8, 1.2, 2]),
-        **bends("size", f"ln({_BASE_QUOTE} / 15)", [-1.5, -0.5, 0, 0.5, 2]),
-        "surge": "ln(surge_multiplier)",
-    },
-    width=512,
-)
+# Where the curves may bend: in log minutes per unit of quote, and in log quote over a usual one.
+PACE_KNOTS = (-3, -2, -1.2, -0.4, 0, 0.4, 0.8, 1.2, 2)
+SIZE_KNOTS = (-1.5, -0.5, 0, 0.5, 2)
+USUAL_QUOTE = 15
 
 
 def priced_trips(trips: DataFrame) -> DataFrame:
     """The completed trips that have a quote, a fare and a duration."""
-    plausible = f"{COMPLETED} AND actual_fare > 0 AND estimated_fare > 0 AND dropoff_at > pickup_at"
-    return trips.where(plausible).selectExpr(
+    is_priced = (F.col("actual_fare") > 0) & (F.col("estimated_fare") > 0)
+    took_time = F.col("dropoff_at") > F.col("pickup_at")
+    return trips.where(completed() & is_priced & took_time).select(
         "trip_id",
         "requested_at",
         "actual_fare",
-        "CAST(estimated_fare AS DOUBLE) AS quote",
-        "CAST(surge_multiplier AS DOUBLE) AS surge_multiplier",
-        f"greatest({seconds_between('pickup_at', 'dropoff_at')}, 1) / 60 AS minutes",
+        F.col("estimated_fare").cast("double").alias("quote"),
+        F.col("surge_multiplier").cast("double").alias("surge"),
+        (F.greatest(seconds_between("pickup_at", "dropoff_at"), F.lit(1)) / 60).alias("minutes"),
     )
 
 
+def with_fare_features(priced: DataFrame) -> DataFrame:
+    """Describe a trip by how slow it was for its quote, by the size of that, and by its surge."""
+    base_quote = F.col("quote") / F.greatest("surge", F.lit(1))
+    features = {
+        **bends("pace", F.log(F.col("minutes") / base_quote), PACE_KNOTS),
+        **bends("size", F.log(base_quote / USUAL_QUOTE), SIZE_KNOTS),
+        "surge": F.log("surge"),
+    }
+    return with_features(priced, features, width=512)
+
+
 def train(priced: DataFrame) -> LinearRegressionModel:
     """Fit how the fare departs from the quote, by least squares in one pass over the trips."""
-    ratio = f"least(greatest(ln(actual_fare / quote), -{MAX_LOG_RATIO}), {MAX_LOG_RATIO})"
-    examples = with_prior(priced.selectExpr("*", f"{ratio} AS label"), -0.1, 0.1)
-    return LinearRegression(solver="normal", regParam=1e-4).fit(FARE_FEATURES.add_to(examples))
+    log_ratio = F.log(F.col("actual_fare") / F.col("quote"))
+    labelled = priced.withColumn("label", clip(log_ratio, -MAX_LOG_RATIO, MAX_LOG_RATIO))
+    examples = with_fare_features(with_prior(labelled, -0.1, 0.1))
+    return LinearRegression(solver="normal", regParam=1e-4).fit(examples)
 
 
 def expected_fare_model(
@@ -58,15 +67,14 @@ def expected_fare_model(
 ) -> DataFrame:
     """Estimate each completed trip's fair price from its quote and duration, to show overcharges.
 
-    The model learns from the trips requested before ``cut``, and scores the others.
+    The model learns from the trips requested before ``cut``, and scores the others beside what
+    they were really charged.
     """
     store = ModelStore(open_warehouse(spark, warehouse), "expected_fare")
-    priced = materialize(priced_trips(read(spark, source, "stg_trips")))
-    is_past = f"requested_at < {timestamp(cut)}"
+    priced = materialize(priced_trips(Tables(spark, source)["stg_trips"]))
+    is_past = F.col("requested_at") < timestamp(cut)
     if retrain:
-        model = train(priced.where(is_past))
-        store.save(model)
-    else:
-        model = store.load(LinearRegressionModel)
-    scored = model.transform(FARE_FEATURES.add_to(priced.where(f"NOT {is_past}")))
-    return scored.selectExpr("trip_id", "actual_fare", "quote * exp(prediction) AS expected_fare")
+        store.save(train(priced.where(is_past)))
+    scored = store.load(LinearRegressionModel).transform(with_fare_features(priced.where(~is_past)))
+    expected_fare = F.col("quote") * F.exp("prediction")
+    return scored.select("trip_id", "actual_fare", expected_fare.alias("expected_fare"))

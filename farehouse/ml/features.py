@@ -1,49 +1,49 @@
 """Turning rows into feature vectors, with nothing to fit and no input that can fail."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from itertools import pairwise
 
 from pyspark.ml.feature import FeatureHasher
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from farehouse.operators.joins import union_all
+from farehouse.sources.literals import small_frame
 
 
-@dataclass(frozen=True)
-class Features:
-    """Named SQL expressions, hashed into a vector of ``width`` slots.
+def with_features(rows: DataFrame, features: Mapping[str, Column], width: int = 4096) -> DataFrame:
+    """The rows with a column ``features``, a vector of ``width`` slots.
 
-    Hashing needs no vocabulary, however many categories there are. An unseen category has no
-    weight yet, and a null number counts as 0, so numbers should be 0 for an ordinary row.
+    Numbers go in as they are; texts and booleans are categories. Hashing needs no vocabulary,
+    however many categories there are. An unseen category has no weight yet, and a null counts
+    as 0, so numbers should be about 0 for an ordinary row.
     """
+    inputs = {f"_{name}": value for name, value in features.items()}
+    hasher = FeatureHasher(inputCols=list(inputs), outputCol="features", numFeatures=width)
+    return hasher.transform(rows.withColumns(inputs)).drop(*inputs)
 
-    numbers: Mapping[str, str]
-    categories: Mapping[str, str] = field(default_factory=dict)
-    width: int = 4096
 
-    def add_to(self, rows: DataFrame) -> DataFrame:
-        """The rows with the vector column ``features``."""
-        inputs = {f"_{name}": f"CAST({value} AS DOUBLE)" for name, value in self.numbers.items()}
-        inputs |= {f"_{name}": f"CAST({value} AS STRING)" for name, value in self.categories.items()}
-        hasher = FeatureHasher(inputCols=list(inputs), outputCol="features", numFeatures=self.width)
-        prepared = rows.selectExpr("*", *(f"{value} AS {name}" for name, value in inputs.items()))
-        return hasher.transform(prepared).drop(*inputs)
+def clip(value: Column, low: float, high: float) -> Column:
+    """The value, held between two bounds. Null counts as 0."""
+    return F.least(F.greatest(F.zeroifnull(value), F.lit(low)), F.lit(high))
 
 
-def bends(name: str, value: str, knots: Sequence[float]) -> dict[str, str]:
+def bends(name: str, value: Column, knots: Sequence[float]) -> dict[str, Column]:
     """Features that let a linear model follow a curve in ``value``, flat beyond the outer knots.
 
     Each is the progress through one stretch between two knots, measured from a value of 0.
     """
-    stretches = enumerate(zip(knots, knots[1:]))
     return {
-        f"{name}_{i}": f"least(greatest(coalesce({value}, 0), {low}), {high})"
-        f" - ({min(max(0, low), high)})"
-        for i, (low, high) in stretches
+        f"{name}_{number}": clip(value, low, high) - min(max(0, low), high)
+        for number, (low, high) in enumerate(pairwise(knots))
     }
 
 
 def with_prior(examples: DataFrame, *labels: float) -> DataFrame:
-    """Add one blank example per label: a weak prior that keeps a fit defined on any history."""
-    values = ", ".join(f"{label}D" for label in labels)
-    return union_all([examples, examples.sparkSession.sql(f"SELECT explode(array({values})) AS label")])
+    """Smooth a fit with one featureless example per label, as Laplace's rule of succession does.
+
+    That is negligible beside real history, and keeps a model defined when a new market has seen
+    only one outcome or none.
+    """
+    prior = [{"label": label} for label in labels]
+    return union_all([examples, small_frame(examples.sparkSession, prior, "label DOUBLE")])

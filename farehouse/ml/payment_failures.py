@@ -2,52 +2,54 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from farehouse.business_dates import TRAINING_CUT
-from farehouse.functions.expressions import named
-from farehouse.functions.times import HOUR, floor_to, interval, timestamp
-from farehouse.ml.features import Features
+from farehouse.functions.rides import failed, succeeded
+from farehouse.functions.times import HOUR, QUARTER_HOUR, floor_to, interval, timestamp
 from farehouse.ml.risk import RiskModel
 from farehouse.ml.store import ModelStore
-from farehouse.models.intermediate import FAILED, SUCCEEDED
-from farehouse.models.registry import Source, load
+from farehouse.models.registry import Source, Tables
 from farehouse.operators.joins import lookup, union_all
-from farehouse.operators.timeline import scan, total_before
+from farehouse.operators.skew import hot_keys, salted_lookup
+from farehouse.operators.timeline import TotalBefore, scan
 from farehouse.sources.scratch import materialize
 from farehouse.sources.warehouse import Destination, open_warehouse
 
-QUARTER = HOUR // 4
-PAYMENT_FAILURE = RiskModel(
-    "failed",
-    Features(
-        numbers={
-            "amount": "ln(amount / 20)",
-            "earlier_failures": "ln(1 + earlier_failures)",
-            "provider_trouble": "provider_trouble",
-        },
-        categories={
-            "provider": "payment_provider",
-            "currency": "currency",
-            "method": "payment_method",
-            "corporate": "is_corporate",
-            "retry": "earlier_failures > 0",
-        },
-    ),
-    tracked=("rider_id",),
-)
+
+def attempt_features() -> dict[str, Column]:
+    """What is known of an attempt at the moment it is made."""
+    return {
+        "amount": F.log(F.col("amount").cast("double") / 20),
+        "earlier_failures": F.log1p("earlier_failures"),
+        "provider_trouble": F.col("provider_trouble"),
+        "provider": F.col("payment_provider"),
+        "currency": F.col("currency"),
+        "method": F.col("payment_method"),
+        "corporate": F.col("is_corporate"),
+        "retry": F.col("earlier_failures") > 0,
+    }
+
+
+PAYMENT_FAILURE = RiskModel("failed", attempt_features, tracked=("rider_id",))
 
 
 def describe_attempts(payments: DataFrame, trips: DataFrame) -> DataFrame:
     """Each settled attempt with its outcome, its trip, and what strictly earlier attempts show."""
-    settled = payments.where(f"created_at IS NOT NULL AND ({SUCCEEDED} OR {FAILED})")
-    attempts = materialize(settled.selectExpr("*", f"{FAILED} AS failed").drop("fee", "payment_status"))
-    described = _with_earlier_failures(attempts).selectExpr(
-        "*", f"{floor_to('created_at', QUARTER)} AS quarter"
+    attempts = materialize(
+        payments.where(F.isnotnull("created_at") & (succeeded() | failed()))
+        .withColumns({"failed": failed(), "quarter": floor_to("created_at", QUARTER_HOUR)})
+        .drop("fee", "payment_status")
+    )
+    described = lookup(
+        _with_earlier_failures(attempts),
+        _provider_trouble(attempts),
+        ["payment_provider", "quarter"],
     )
-    described = lookup(described, _provider_trouble(attempts), ["payment_provider", "quarter"])
     bookings = trips.select("trip_id", "rider_id", "payment_method", "is_corporate")
-    return lookup(described, bookings, ["trip_id"]).drop("quarter")
+    hot = hot_keys(attempts, "trip_id")
+    return salted_lookup(described.drop("quarter"), bookings, "trip_id", hot, row_id="payment_id")
 
 
 def payment_failure_model(
@@ -59,37 +61,45 @@ def payment_failure_model(
 ) -> DataFrame:
     """Predict which payment attempts fail, from the attempt, its trip and earlier attempts.
 
-    The model learns from the attempts made before ``cut``, and scores the others.
+    Earlier attempts tell of the trip's failures so far, of trouble at the provider and of the
+    rider's track record. The model learns from the attempts made before ``cut``, and scores the
+    others beside their real outcome.
     """
     store = ModelStore(open_warehouse(spark, warehouse), "payment_failure")
-    attempts = materialize(describe_attempts(*load(spark, source, "stg_payments", "stg_trips")))
-    is_past = f"created_at < {timestamp(cut)}"
-    model = PAYMENT_FAILURE.train(attempts.where(is_past), store) if retrain else None
-    scored = PAYMENT_FAILURE.score(attempts.where(f"NOT {is_past}"), store, model)
-    return scored.selectExpr("payment_id", "failed", "risk AS failure_probability")
+    tables = Tables(spark, source)
+    attempts = materialize(describe_attempts(tables["stg_payments"], tables["stg_trips"]))
+    is_past = F.col("created_at") < timestamp(cut)
+    if retrain:
+        PAYMENT_FAILURE.train(attempts.where(is_past), store)
+    scored = PAYMENT_FAILURE.score(attempts.where(~is_past), store)
+    return scored.select("payment_id", "failed", F.col("risk").alias("failure_probability"))
 
 
 def _with_earlier_failures(attempts: DataFrame) -> DataFrame:
-    """Failures go on the trip's timeline behind all attempts of their instant, which so miss them."""
-    failures = attempts.where("failed AND trip_id IS NOT NULL")
+    """Add the number of the trip's attempts that had failed before each one was made.
+
+    A failure goes on the trip's timeline behind all attempts of its instant, which so miss it.
+    """
+    failures = attempts.where(F.col("failed") & F.isnotnull("trip_id"))
     timeline = union_all(
         [
-            attempts.selectExpr("*", "0 AS is_outcome"),
-            failures.selectExpr("trip_id", "created_at", "payment_id", "1 AS is_outcome"),
+            attempts.withColumn("failures", F.lit(0)),
+            failures.select("trip_id", "created_at", "payment_id", F.lit(1).alias("failures")),
         ]
     )
-    order = ["created_at", "is_outcome", "payment_id"]
-    scanned = scan(timeline, "trip_id", order, earlier_failures=total_before("is_outcome"))
-    return scanned.where("is_outcome = 0").drop("is_outcome")
+    order = ["created_at", "failures", "payment_id"]
+    scanned = scan(timeline, "trip_id", order, earlier_failures=TotalBefore("failures"))
+    return scanned.where(F.col("failures") == 0).drop("failures")
 
 
 def _provider_trouble(attempts: DataFrame) -> DataFrame:
     """For each provider and quarter hour, its damped share of failures in the hour before."""
-    ahead = ", ".join(f"made_in + {interval(step)}" for step in range(QUARTER, HOUR + 1, QUARTER))
+    steps = range(1, HOUR // QUARTER_HOUR + 1)
+    next_quarters = F.array(*(F.col("quarter") + interval(step * QUARTER_HOUR) for step in steps))
     return (
-        attempts.groupBy("payment_provider", *named(made_in=floor_to("created_at", QUARTER)))
-        .agg(*named(made="count(*)", failures="count_if(failed)"))
-        .selectExpr("*", f"explode(array({ahead})) AS quarter")
+        attempts.groupBy("payment_provider", "quarter")
+        .agg(F.count("*").alias("made"), F.count_if("failed").alias("failures"))
+        .withColumn("quarter", F.explode(next_quarters))
         .groupBy("payment_provider", "quarter")
-        .agg(*named(provider_trouble="sum(failures) / (sum(made) + 5)"))
+        .agg((F.sum("failures") / (F.sum("made") + 5)).alias("provider_trouble"))
     )

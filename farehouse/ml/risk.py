@@ -1,14 +1,14 @@
 """Probabilities of yes-or-no outcomes, by logistic regression."""
 
-from dataclasses import dataclass, replace
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farehouse.functions.expressions import named
-from farehouse.ml.features import Features, with_prior
+from farehouse.ml.features import with_features, with_prior
 from farehouse.ml.store import ModelStore
 from farehouse.operators.concurrency import for_each
 from farehouse.operators.joins import lookup
@@ -19,61 +19,72 @@ PRIOR_EXAMPLES = 15
 
 @dataclass(frozen=True)
 class RiskModel:
-    """Predicts the boolean column ``outcome``.
+    """Predicts the boolean column ``outcome`` from what ``features`` gives.
 
     Riders and drivers are too many for one weight each. For every id column in ``tracked``, the
     id's smoothed rate of the outcome becomes one feature, and is stored as a table to join with.
     """
 
     outcome: str
-    features: Features
+    features: Callable[[], Mapping[str, Column]]
     tracked: tuple[str, ...] = ()
 
-    def train(self, examples: DataFrame, store: ModelStore) -> LogisticRegressionModel:
-        """Fit to all ``examples`` and store the result."""
-        labelled = examples.selectExpr("*", f"CAST({self.outcome} AS DOUBLE) AS label")
+    def train(self, examples: DataFrame, store: ModelStore) -> None:
+        """Fit to all ``examples``, and make the result the store's current version."""
+        labelled = examples.withColumn("label", F.col(self.outcome).cast("double"))
         records = for_each(
             examples.sparkSession,
             lambda column: store.write_table(column, _track_records(labelled, column)),
             self.tracked,
         )
         for column, of_column in zip(self.tracked, records):
-            labelled = _with_record(labelled, of_column, column, own_outcome="label")
-        regression = LogisticRegression(regParam=0.002, maxIter=50, tol=1e-4)
-        model = regression.fit(self._vectors(with_prior(labelled, 0, 1)))
-        store.save(model)
-        return model
-
-    def score(
-        self, rows: DataFrame, store: ModelStore, model: LogisticRegressionModel | None = None
-    ) -> DataFrame:
-        """Add the column ``risk``, by the stored model. Passing that model saves loading it."""
-        model = model or store.load(LogisticRegressionModel)
-        known = rows
+            labelled = _with_record(labelled, of_column, column, leave_own_out=True)
+        # The fit reads its input twice, which would otherwise repeat the joins and the hashing.
+        vectors = self._with_vectors(with_prior(labelled, 0.0, 1.0)).select("label", "features")
+        vectors.persist()
+        try:
+            store.save(LogisticRegression(regParam=0.002, maxIter=50, tol=1e-4).fit(vectors))
+        finally:
+            vectors.unpersist()
+
+    def score(self, rows: DataFrame, store: ModelStore) -> DataFrame:
+        """Add the column ``risk``, by the store's current version."""
+        model, described = store.load(LogisticRegressionModel), rows
         for column in self.tracked:
-            known = _with_record(known, store.read_table(column), column)
-        scored = model.transform(self._vectors(known))
+            described = _with_record(described, store.read_table(column), column)
+        scored = model.transform(self._with_vectors(described))
         return scored.select(*rows.columns, vector_to_array("probability")[1].alias("risk"))
 
-    def _vectors(self, rows: DataFrame) -> DataFrame:
-        records = {f"{column}_record": f"{column}_record" for column in self.tracked}
-        return replace(self.features, numbers={**self.features.numbers, **records}).add_to(rows)
+    def _with_vectors(self, rows: DataFrame) -> DataFrame:
+        records = {f"{column}_record": F.col(f"{column}_record") for column in self.tracked}
+        return with_features(rows, {**self.features(), **records})
 
 
 def _track_records(labelled: DataFrame, column: str) -> DataFrame:
-    usual = labelled.selectExpr("(coalesce(sum(label), 0) + 1) / (count(*) + 2)").scalar()
-    per_id = labelled.where(f"{column} IS NOT NULL").groupBy(column)
-    return per_id.agg(*named(_seen="count(*)", _hits="sum(label)")).withColumn("_usual", usual)
+    """How often each id was seen and had the outcome, beside the usual rate of all examples."""
+    usual = labelled.agg((F.zeroifnull(F.sum("label")) + 1) / (F.count("*") + 2)).scalar()
+    return (
+        labelled.where(F.isnotnull(column))
+        .groupBy(column)
+        .agg(F.count("*").alias("_seen"), F.sum("label").alias("_hits"))
+        .withColumn("_usual", usual)
+    )
 
 
 def _with_record(
-    rows: DataFrame, records: DataFrame, column: str, own_outcome: str | None = None
+    rows: DataFrame, records: DataFrame, column: str, leave_own_out: bool = False
 ) -> DataFrame:
-    """Add how much likelier than usual the outcome is for the row's id, in log odds.
+    """Add ``<column>_record``: how much likelier than usual the outcome is for the row's id.
 
-    An example's ``own_outcome`` is left out of its record, or the feature would give it away.
+    In training an example's own label must be left out, or the feature would give it away.
     """
-    hits, seen = (f"_hits - {own_outcome}", "_seen - 1") if own_outcome else ("_hits", "_seen")
-    rate = f"(({hits} + {PRIOR_EXAMPLES} * _usual) / ({seen} + {PRIOR_EXAMPLES}))"
-    lift = F.expr(f"ln({rate} / (1 - {rate})) - ln(_usual / (1 - _usual)) AS {column}_record")
-    return lookup(rows, records, [column]).select("*", lift).drop("_seen", "_hits", "_usual")
+    hits, seen, usual = F.col("_hits"), F.col("_seen"), F.col("_usual")
+    if leave_own_out:
+        hits, seen = hits - F.col("label"), seen - 1
+    rate = (hits + PRIOR_EXAMPLES * usual) / (seen + PRIOR_EXAMPLES)
+    lift = (_log_odds(rate) - _log_odds(usual)).alias(f"{column}_record")
+    return lookup(rows, records, [column]).select(*rows.columns, lift)
+
+
+def _log_odds(probability: Column) -> Column:
+    return F.log(probability / (1 - probability))

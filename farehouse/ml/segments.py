@@ -2,59 +2,69 @@
 
 from datetime import date
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farehouse.business_dates import LAST_SYNC_AT
-from farehouse.functions.expressions import named
 from farehouse.functions.money import total
+from farehouse.functions.rides import completed
 from farehouse.functions.times import day_of
-from farehouse.models.intermediate import COMPLETED
-from farehouse.models.registry import Source, load
+from farehouse.models.registry import Source, Tables
 from farehouse.operators.concurrency import for_each
 from farehouse.sources.scratch import materialize
 
-TRAITS = ("ln(trips)", "ln(spend)", "CAST(recency_days AS DOUBLE)")
 # K-means can settle on a poor split, so it is started from several seeds and the tightest is kept.
 SEEDS = (1, 2, 3)
 
 
 def habits(riders: DataFrame, trips: DataFrame, as_of: date) -> DataFrame:
     """How often, for how much and how recently each known rider made paid, completed trips."""
-    recency = f"datediff(DATE '{as_of}', {day_of('max(requested_at)')})"
     return (
-        trips.where(f"{COMPLETED} AND actual_fare > 0 AND requested_at IS NOT NULL")
+        trips.where(completed() & (F.col("actual_fare") > 0) & F.isnotnull("requested_at"))
         .groupBy("rider_id")
-        .agg(*named(trips="count(*)", spend=total("actual_fare"), recency_days=recency))
+        .agg(
+            F.count("*").alias("trips"),
+            total("actual_fare").alias("spend"),
+            F.datediff(F.lit(as_of), day_of(F.max("requested_at"))).alias("recency_days"),
+        )
         .join(riders, "rider_id", "semi")
     )
 
 
 def cluster(riders: DataFrame, segments: int) -> DataFrame:
-    """Add ``segment`` to rows of habits. Segments are numbered by spending, highest first."""
-    moments = (f"struct(avg({trait}), stddev_pop({trait}))" for trait in TRAITS)
+    """Add ``segment`` to rows of habits, by k-means on three standardized traits."""
+    traits = [F.log("spend"), F.log("trips"), F.col("recency_days")]
+    moments = riders.agg(*(F.struct(F.avg(each), F.stddev_pop(each)) for each in traits)).first()
+    if not any(deviation for _, deviation in moments):
+        return riders.withColumn("segment", F.lit(0))
     scaled = [
-        f"({trait} - ({mean!r}D)) / {deviation!r}D" if deviation else "0D"
-        for trait, (mean, deviation) in zip(TRAITS, riders.selectExpr(*moments).first())
+        (trait - mean) / deviation if deviation else F.lit(0.0)
+        for trait, (mean, deviation) in zip(traits, moments)
     ]
-    if set(scaled) == {"0D"}:
-        return riders.selectExpr("*", "0 AS segment")
-
-    points = riders.withColumn("features", array_to_vector(F.expr(f"array({', '.join(scaled)})")))
+    points = riders.withColumn("features", array_to_vector(F.array(*scaled)))
     fits = for_each(
         riders.sparkSession, lambda seed: KMeans(k=segments, seed=seed, tol=0.01).fit(points), SEEDS
     )
     best = min(fits, key=lambda model: model.summary.trainingCost)
-    spending = [(spend, trips, -recency) for trips, spend, recency in best.clusterCenters()]
-    numbers = ", ".join(str(sorted(spending, reverse=True).index(own)) for own in spending)
-    return best.transform(points).selectExpr(*riders.columns, f"array({numbers})[prediction] AS segment")
+    return best.transform(points).select(*riders.columns, _segment_number(best).alias("segment"))
 
 
 def rider_segments(
     spark: SparkSession, source: Source, segments: int = 5, as_of: date = LAST_SYNC_AT.date()
 ) -> DataFrame:
-    """Group the riders into segments by how recently, how often and for how much they ride."""
-    riders, trips = load(spark, source, "stg_riders", "stg_trips")
-    return cluster(materialize(habits(riders, trips, as_of)), segments)
+    """Group the riders into segments by how recently, how often and for how much they ride.
+
+    Segments are numbered by their spending, so 0 always holds the best customers. Riders without
+    a paid trip are left out.
+    """
+    tables = Tables(spark, source)
+    return cluster(materialize(habits(tables["stg_riders"], tables["stg_trips"], as_of)), segments)
+
+
+def _segment_number(model: KMeansModel) -> Column:
+    """The predicted cluster's rank by its first trait, highest first."""
+    centers = [tuple(center) for center in model.clusterCenters()]
+    ranks = [sorted(centers, reverse=True).index(center) for center in centers]
+    return F.get(F.lit(ranks), F.col("prediction"))

@@ -2,7 +2,7 @@
 
 from uuid import uuid4
 
-from pyspark.ml.util import MLReadable, MLWritable
+from pyspark.ml import Model
 from pyspark.sql import DataFrame
 
 from farehouse.sources.files import Journal
@@ -18,6 +18,7 @@ class ModelStore:
         self._location = warehouse.location_of("models", name)
         self._versions = Journal(self._spark, f"{self._location}/_versions")
         self._draft = uuid4().hex
+        self._model: Model | None = None
 
     def write_table(self, name: str, rows: DataFrame) -> DataFrame:
         """Store learned values that are too many for the model itself, and read them back."""
@@ -25,15 +26,20 @@ class ModelStore:
         rows.write.parquet(path)
         return self._spark.read.schema(rows.schema).parquet(path)
 
-    def save(self, model: MLWritable) -> None:
+    def save(self, model: Model) -> None:
+        """Make ``model`` and the tables written since the last save the current version."""
         model.save(f"{self._location}/{self._draft}/model")
         self._versions.add({"folder": self._draft})
-        self._draft = uuid4().hex
+        self._draft, self._model = uuid4().hex, model
 
-    def load(self, kind: type[MLReadable]) -> MLReadable:
-        return kind.load(f"{self._current()}/model")
+    def load(self, kind: type[Model]) -> Model:
+        """The current version's model, which is of class ``kind``."""
+        if self._model is None:
+            self._model = kind.load(f"{self._current()}/model")
+        return self._model
 
     def read_table(self, name: str) -> DataFrame:
+        """One of the current version's tables."""
         return self._spark.read.parquet(f"{self._current()}/{name}")
 
     def _current(self) -> str:

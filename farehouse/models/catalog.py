@@ -1,42 +1,87 @@
-"""A catalogue of the published marts, read back from the stored tables."""
+"""Telling people and their SQL tools what the warehouse holds."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from farehouse.functions.expressions import one_row_each, text
-from farehouse.models.registry import STAR_SCHEMA, Source, derive, store, stored
+from farehouse.functions.columns import record
+from farehouse.models.registry import INPUTS, MODELS, STAR_SCHEMA, Source, Tables, store, stored
 from farehouse.operators.concurrency import for_each
 from farehouse.operators.joins import union_all
 from farehouse.sources.table import Table
-from farehouse.sources.warehouse import Destination, open_warehouse
+from farehouse.sources.warehouse import Destination, Warehouse, open_warehouse
 
 
-def describe(name: str, table: Table) -> DataFrame:
+def describe(name: str, mart: Table) -> DataFrame:
     """One row per column of a stored mart, with its description and its nulls, in one scan."""
-    rows = table.read()
-    entries = [
-        [
-            f"{text(name)} AS table_name",
-            f"{text(column.name)} AS column_name",
-            f"{number} AS column_no",
-            f"{text(table.notes['owner'])} AS owner",
-            f"{text(','.join(sorted(table.notes['tags'])))} AS tags",
-            f"{text(column.metadata['comment'])} AS description",
-            "row_count",
-            f"row_count - {column.name} AS null_count",
-        ]
+    rows = mart.read()
+    columns = [
+        record(
+            column_no=F.lit(number),
+            description=F.lit(column.metadata["comment"]),
+            null_count=F.count_if(F.isnull(column.name)),
+        ).alias(column.name)
         for number, column in enumerate(rows.schema, start=1)
     ]
-    filled = [f"count({column}) AS {column}" for column in rows.columns]
-    return rows.selectExpr("count(*) AS row_count", *filled).selectExpr(one_row_each(entries))
+    return (
+        rows.agg(F.count("*").alias("row_count"), *columns)
+        .unpivot("row_count", None, "column_name", "column")
+        .select(
+            F.lit(name).alias("table_name"),
+            "column_name",
+            "column.column_no",
+            *(F.lit(value).alias(label) for label, value in _labels(mart).items()),
+            "column.description",
+            "row_count",
+            "column.null_count",
+        )
+    )
+
+
+def create_session_views(warehouse: Warehouse) -> None:
+    """Let this session's SQL name every raw table and model that the warehouse holds."""
+    for name in (*INPUTS, *MODELS):
+        table = stored(warehouse, name)
+        if table.exists:
+            table.read().createOrReplaceTempView(name)
+
+
+def register_views(warehouse: Warehouse) -> None:
+    """Enter each stored model in Spark's catalog as ``<schema>.<model>``, for reporting tools.
+
+    A mart's view carries its owner, tags and column descriptions. The views keep showing this
+    build until they are registered again, so a later build can be tested before anyone sees it.
+    """
+    for name, model in MODELS.items():
+        table, schema = stored(warehouse, name), warehouse.schema_of(model.layer)
+        if not table.exists:
+            continue
+        (folder,) = table.paths
+        labels = {"layer": model.layer, **_labels(table)}
+        properties = ", ".join(f"'farehouse.{key}' = '{value}'" for key, value in labels.items())
+        warehouse.spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{schema}`")
+        warehouse.spark.sql(
+            f"CREATE OR REPLACE VIEW `{schema}`.{name} TBLPROPERTIES ({properties}) "
+            f"AS SELECT * FROM parquet.`{folder}`"
+        )
 
 
 def mart_catalog(spark: SparkSession, source: Source, warehouse: Destination = None) -> DataFrame:
-    """Publish the star schema and list its columns with owner, tags, description and nulls."""
-    warehouse = open_warehouse(spark, warehouse)
+    """Publish the star schema and list its columns with owner, tags, description and nulls.
+
+    The list is read back from the stored tables, so it shows what their users really get.
+    """
+    warehouse, tables = open_warehouse(spark, warehouse), Tables(spark, source)
 
     def publish(name: str) -> DataFrame:
-        store(warehouse, name, derive(spark, source, name), run_no)
+        store(warehouse, name, tables.derive(name), run_no)
         return describe(name, stored(warehouse, name))
 
     with warehouse.exclusive_run("mart_catalog") as run_no:
         return union_all(for_each(spark, publish, STAR_SCHEMA))
+
+
+def _labels(table: Table) -> dict[str, str]:
+    """A mart's owner and tags as text. Other tables have none."""
+    if "owner" not in table.notes:
+        return {}
+    return {"owner": table.notes["owner"], "tags": ",".join(sorted(table.notes["tags"]))}

@@ -1,44 +1,42 @@
 """The business logic between staging and marts: durations, revenue, fraud flags, lifetimes.
 
-Text is compared exactly throughout, and currencies are added up as they are, since there are no
-exchange rates.
+Currencies are added up as they are, since there are no exchange rates. Trips and payments are
+always aggregated before they are joined, so no hot driver, rider or trip reaches a join.
 """
 
 from pyspark.sql import DataFrame
-
-from farehouse.functions.expressions import flag, named
-from farehouse.functions.money import mean, net_revenue, or_zero
-from farehouse.functions.times import minutes_between
-
-COMPLETED = "status = 'completed'"
-LOST = "status IN ('cancelled', 'no_show')"
-SUCCEEDED = "payment_status = 'success'"
-FAILED = "payment_status = 'failed'"
-DURATION_MINUTES = minutes_between("pickup_at", "dropoff_at")
-EXTREME_SURGE = 10
-
-
-def trip_measures(trips: DataFrame, extreme_surge: float = EXTREME_SURGE) -> DataFrame:
+from pyspark.sql import functions as F
+
+from farehouse.functions.columns import flag
+from farehouse.functions.money import mean, or_zero
+from farehouse.functions.rides import (
+    EXTREME_SURGE,
+    completed,
+    extreme_surge,
+    failed,
+    net_amount,
+    succeeded,
+    trip_duration_minutes,
+)
+
+
+def trip_measures(trips: DataFrame, surge_threshold: float = EXTREME_SURGE) -> DataFrame:
     """Staged trips with their duration, and flags for corporate rides and extreme surge."""
     return trips.select(
         "*",
-        *named(
-            trip_duration_minutes=DURATION_MINUTES,
-            corporate_trip_flag=flag("is_corporate"),
-            extreme_surge_flag=flag(f"surge_multiplier > {extreme_surge}"),
-        ),
+        trip_duration_minutes().alias("trip_duration_minutes"),
+        flag(F.col("is_corporate")).alias("corporate_trip_flag"),
+        flag(extreme_surge(surge_threshold)).alias("extreme_surge_flag"),
     )
 
 
 def payment_totals(payments: DataFrame) -> DataFrame:
     """One row per ``trip_id`` of the staged payments. A retry also sets the duplicate flag."""
     return payments.groupBy("trip_id").agg(
-        *named(
-            net_revenue=f"sum(IF({SUCCEEDED}, {net_revenue()}, 0))",
-            successful_payments=f"count_if({SUCCEEDED})",
-            failed_payments=f"count_if({FAILED})",
-            duplicate_payment_flag=flag("count(*) > 1"),
-        )
+        F.sum(F.when(succeeded(), net_amount()).otherwise(0)).alias("net_revenue"),
+        F.count_if(succeeded()).alias("successful_payments"),
+        F.count_if(failed()).alias("failed_payments"),
+        flag(F.count("*") > 1).alias("duplicate_payment_flag"),
     )
 
 
@@ -46,31 +44,28 @@ def enrich_trips(trips: DataFrame, totals: DataFrame) -> DataFrame:
     """Trips with their payment totals, which stay null for a trip without payments.
 
     Such a trip is therefore not flagged for a failed payment; the staging gate reports it.
-    Both sides are unique and already partitioned on ``trip_id``, so the join adds no shuffle.
+    Staging and totalling leave both sides partitioned on ``trip_id``, which the join reuses.
     """
-    only_failures = flag(f"{COMPLETED} AND successful_payments = 0")
-    return trips.join(totals, "trip_id", "left").selectExpr(
-        "*", f"{only_failures} AS failed_payment_on_completed_trip"
-    )
+    only_failures = flag(completed() & (F.col("successful_payments") == 0))
+    with_totals = trips.join(totals, "trip_id", "left")
+    return with_totals.withColumn("failed_payment_on_completed_trip", only_failures)
 
 
 def driver_metrics(drivers: DataFrame, enriched_trips: DataFrame) -> DataFrame:
     """Staged drivers with the lifetime measures of their completed trips."""
     lifetime = (
-        enriched_trips.where(COMPLETED)
+        enriched_trips.where(completed())
         .groupBy("driver_id")
         .agg(
-            *named(
-                trips="count(*)",
-                mean_fare=mean("actual_fare"),
-                gross="sum(actual_fare)",
-                net="sum(net_revenue)",
-                first_trip_at="min(requested_at)",
-                last_trip_at="max(requested_at)",
-            )
+            F.count("*").alias("trips"),
+            mean("actual_fare").alias("mean_fare"),
+            F.sum("actual_fare").alias("gross"),
+            F.sum("net_revenue").alias("net"),
+            F.min("requested_at").alias("first_trip_at"),
+            F.max("requested_at").alias("last_trip_at"),
         )
     )
-    return drivers.join(lifetime, "driver_id", "left").selectExpr(
+    return drivers.join(lifetime, "driver_id", "left").select(
         "driver_id",
         "city_id",
         "driver_status",
@@ -79,10 +74,10 @@ def driver_metrics(drivers: DataFrame, enriched_trips: DataFrame) -> DataFrame:
         "onboarding_date",
         "created_at",
         "updated_at",
-        "coalesce(trips, 0) AS driver_lifetime_trips",
-        "coalesce(mean_fare, 0) AS avg_trip_value",
-        f"{or_zero('gross')} AS gross_revenue",
-        f"{or_zero('net')} AS net_revenue",
+        F.zeroifnull("trips").alias("driver_lifetime_trips"),
+        F.zeroifnull("mean_fare").alias("avg_trip_value"),
+        or_zero("gross").alias("gross_revenue"),
+        or_zero("net").alias("net_revenue"),
         "first_trip_at",
         "last_trip_at",
     )
@@ -91,9 +86,13 @@ def driver_metrics(drivers: DataFrame, enriched_trips: DataFrame) -> DataFrame:
 def rider_metrics(riders: DataFrame, trips: DataFrame) -> DataFrame:
     """Staged riders with the lifetime measures of their completed trips."""
     per_city = (
-        trips.where(COMPLETED)
+        trips.where(completed())
         .groupBy("rider_id", "city_id")
-        .agg(*named(trips="count(*)", fares="sum(actual_fare)", last_ride_at="max(requested_at)"))
+        .agg(
+            F.count("*").alias("trips"),
+            F.sum("actual_fare").alias("fares"),
+            F.max("requested_at").alias("last_ride_at"),
+        )
     )
     return rider_metrics_from_cities(riders, per_city)
 
@@ -104,17 +103,15 @@ def rider_metrics_from_cities(riders: DataFrame, per_city: DataFrame) -> DataFra
     A rider without completed trips has a value and a trip count of 0, but a null city count.
     """
     lifetime = per_city.groupBy("rider_id").agg(
-        *named(
-            fares="sum(fares)",
-            trips="sum(trips)",
-            count_cities_visited="count(city_id)",
-            last_ride_date="max(last_ride_at)",
-        )
+        F.sum("fares").alias("fares"),
+        F.sum("trips").alias("trips"),
+        F.count("city_id").alias("count_cities_visited"),
+        F.max("last_ride_at").alias("last_ride_date"),
     )
-    return riders.join(lifetime, "rider_id", "left").selectExpr(
+    return riders.join(lifetime, "rider_id", "left").select(
         *riders.columns,
-        f"{or_zero('fares')} AS rider_lifetime_value",
-        "coalesce(trips, 0) AS rider_total_trips",
+        or_zero("fares").alias("rider_lifetime_value"),
+        F.zeroifnull("trips").alias("rider_total_trips"),
         "count_cities_visited",
         "last_ride_date",
     )

@@ -6,14 +6,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farehouse.functions.expressions import named
 from farehouse.functions.money import total
-from farehouse.models.intermediate import COMPLETED, enrich_trips, payment_totals, trip_measures
+from farehouse.functions.rides import completed
+from farehouse.models.intermediate import enrich_trips, payment_totals, trip_measures
 from farehouse.operators.joins import union_all
 
-FRAUD_FLAGS = ("duplicate_payment_flag", "failed_payment_on_completed_trip", "extreme_surge_flag")
-FLAGGED = "(" + " OR ".join(f"{column} <=> 'Y'" for column in FRAUD_FLAGS) + ")"
-
 
 @dataclass(frozen=True)
 class Mart:
@@ -25,12 +22,13 @@ class Mart:
 
     @property
     def notes(self) -> dict:
+        """What is recorded with the stored table."""
         return {"owner": self.owner, "tags": list(self.tags)}
 
     def select(self, rows: DataFrame) -> DataFrame:
         """The mart's columns of ``rows``, in order, each with its description as its comment."""
         described = [
-            F.expr(name).alias(name, metadata={"comment": description})
+            F.col(name).alias(name, metadata={"comment": description})
             for name, description in self.columns.items()
         ]
         return rows.select(described)
@@ -128,23 +126,23 @@ def trip_facts(trips: DataFrame, payments: DataFrame) -> DataFrame:
 
 def vehicles(drivers: DataFrame, trips: DataFrame) -> DataFrame:
     """The vehicle dimension. There is no vehicle source, so it comes from the ids in use."""
-    if_completed = [
-        f"IF({COMPLETED}, {column}, NULL) AS {column}"
-        for column in ("trip_id", "driver_id", "actual_fare", "requested_at")
-    ]
+    ride = F.when(completed(), F.struct("driver_id", "actual_fare", "requested_at"))
     mentions = union_all(
         [
-            drivers.selectExpr("vehicle_id", "driver_id AS assigned_to"),
-            trips.selectExpr("vehicle_id", *if_completed),
+            drivers.select("vehicle_id", F.col("driver_id").alias("assigned_to")),
+            trips.select("vehicle_id", ride.alias("ride")),
         ]
     )
-    measures = named(
-        assigned_drivers="count(assigned_to)",
-        completed_trips="count(trip_id)",
-        drivers_seen="count(DISTINCT driver_id)",
-        gross_revenue=total("actual_fare"),
-        first_trip_at="min(requested_at)",
-        last_trip_at="max(requested_at)",
+    per_vehicle = (
+        mentions.where(F.col("vehicle_id") != "")
+        .groupBy("vehicle_id")
+        .agg(
+            F.count("assigned_to").alias("assigned_drivers"),
+            F.count("ride").alias("completed_trips"),
+            F.count_distinct("ride.driver_id").alias("drivers_seen"),
+            total("ride.actual_fare").alias("gross_revenue"),
+            F.min("ride.requested_at").alias("first_trip_at"),
+            F.max("ride.requested_at").alias("last_trip_at"),
+        )
     )
-    per_vehicle = mentions.where("vehicle_id <> ''").groupBy("vehicle_id").agg(*measures)
     return DIM_VEHICLES.select(per_vehicle)

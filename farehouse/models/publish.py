@@ -1,8 +1,12 @@
-"""Jobs that rebuild one table, replace its stored version and return what was stored."""
+"""Jobs that rebuild one table, replace its stored version and return what was stored.
+
+They serve to try out or repair a single table; ``farehouse.plans`` builds whole layers. A valid
+id is one that is neither null nor negative.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farehouse.models.registry import Source, derive, read, store
+from farehouse.models.registry import Source, Tables, store
 from farehouse.models.staging import snapshot_source
 from farehouse.sources.warehouse import Destination, open_warehouse
 
@@ -12,7 +16,7 @@ def publish(spark: SparkSession, source: Source, warehouse: Destination, *chain:
     warehouse = open_warehouse(spark, warehouse)
     with warehouse.exclusive_run(chain[-1]) as run_no:
         for name in chain:
-            table = store(warehouse, name, derive(spark, source, name), run_no)
+            table = store(warehouse, name, Tables(spark, source).derive(name), run_no)
             source = warehouse
     return table.read()
 
@@ -23,7 +27,10 @@ def stg_cities(spark: SparkSession, source: Source, warehouse: Destination = Non
 
 
 def stg_drivers(spark: SparkSession, source: Source, warehouse: Destination = None) -> DataFrame:
-    """Stage the drivers: for each valid id, the row created first."""
+    """Stage the drivers: for each valid id, the row created first.
+
+    That is usually the driver as onboarded. Later versions are in the driver history.
+    """
     return publish(spark, source, warehouse, "stg_drivers")
 
 
@@ -33,25 +40,37 @@ def stg_riders(spark: SparkSession, source: Source, warehouse: Destination = Non
 
 
 def stg_trips(spark: SparkSession, source: Source, warehouse: Destination = None) -> DataFrame:
-    """Stage the trips: for each valid id, the row created first."""
+    """Stage the trips: for each valid id, the row created first.
+
+    Odd statuses, impossible times and unknown references stay, for the data tests to report.
+    """
     return publish(spark, source, warehouse, "stg_trips")
 
 
 def stg_payments(spark: SparkSession, source: Source, warehouse: Destination = None) -> DataFrame:
-    """Stage the payment attempts: for each valid id, the row created first."""
+    """Stage the payment attempts: for each valid id, the row created first.
+
+    A trip keeps all its attempts, so retries and double charges remain visible.
+    """
     return publish(spark, source, warehouse, "stg_payments")
 
 
 def stg_driver_status_events(
     spark: SparkSession, source: Source, warehouse: Destination = None
 ) -> DataFrame:
-    """Stage the status events in full, late ones included: for each valid id, the earliest."""
+    """Stage the status events in full: for each valid id, the earliest.
+
+    Unlike the incremental merge, this also takes in the events that arrived late.
+    """
     return publish(spark, source, warehouse, "stg_driver_status_events")
 
 
 def drivers_snapshot_source(spark: SparkSession, source: Source) -> DataFrame:
-    """List every driver row as the history sees it, to the second. Nothing is stored."""
-    return snapshot_source(read(spark, source, "drivers_raw"))
+    """List every driver row as the history sees it, its times as text to the second.
+
+    Nothing is deduplicated or stored.
+    """
+    return snapshot_source(Tables(spark, source)["drivers_raw"])
 
 
 def int_trips(spark: SparkSession, source: Source, warehouse: Destination = None) -> DataFrame:
@@ -60,7 +79,10 @@ def int_trips(spark: SparkSession, source: Source, warehouse: Destination = None
 
 
 def int_payments(spark: SparkSession, source: Source, warehouse: Destination = None) -> DataFrame:
-    """Store each trip's net revenue, payment counts and duplicate payment flag."""
+    """Store each trip's net revenue, payment counts and duplicate payment flag.
+
+    Net revenue is what the successful attempts collected, less the provider's fees.
+    """
     return publish(spark, source, warehouse, "int_payments")
 
 
@@ -86,25 +108,37 @@ def int_rider_metrics(
 
 
 def facts_trips(spark: SparkSession, source: Source, warehouse: Destination = None) -> DataFrame:
-    """Publish the fact table: one row per trip, with revenue measures and fraud flags."""
+    """Publish the fact table: one row per trip, with revenue measures and fraud flags.
+
+    Trips of every status are in it, and so are those whose driver, rider or city is unknown.
+    """
     return publish(spark, source, warehouse, "facts_trips")
 
 
 def dim_drivers(spark: SparkSession, source: Source, warehouse: Destination = None) -> DataFrame:
-    """Publish the driver dimension, with lifetime trips, mean fare, gross and net revenue."""
+    """Publish the driver dimension, with lifetime trips, mean fare, gross and net revenue.
+
+    Only completed trips count. Its intermediate table is stored on the way.
+    """
     return publish(spark, source, warehouse, "int_driver_metrics", "dim_drivers")
 
 
 def dim_riders(spark: SparkSession, source: Source, warehouse: Destination = None) -> DataFrame:
-    """Publish the rider dimension, with lifetime value, trips, cities visited and last ride."""
+    """Publish the rider dimension, with lifetime value, trips, cities visited and last ride.
+
+    Only completed trips count. Its intermediate table is stored on the way.
+    """
     return publish(spark, source, warehouse, "int_rider_metrics", "dim_riders")
 
 
 def dim_cities(spark: SparkSession, source: Source, warehouse: Destination = None) -> DataFrame:
-    """Stage the cities and publish them as the city dimension."""
+    """Stage the cities and publish them as the city dimension, launched or not."""
     return publish(spark, source, warehouse, "stg_cities", "dim_cities")
 
 
 def dim_vehicles(spark: SparkSession, source: Source, warehouse: Destination = None) -> DataFrame:
-    """Publish a vehicle dimension from the vehicle ids that drivers and trips carry."""
+    """Publish a vehicle dimension from the vehicle ids that drivers and trips carry.
+
+    More drivers seen in a vehicle than assigned to it means that it is being shared.
+    """
     return publish(spark, source, warehouse, "dim_vehicles")

@@ -8,7 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from farehouse.models import intermediate, marts
 from farehouse.models.staging import stage
+from farehouse.operators.concurrency import for_each
+from farehouse.operators.skew import HotKeys, hot_keys
 from farehouse.sources.raw import LANDING, RAW_TABLES, RawTable
+from farehouse.sources.scratch import materialize
 from farehouse.sources.table import Table
 from farehouse.sources.warehouse import Warehouse
 
@@ -72,29 +75,43 @@ def store(warehouse: Warehouse, name: str, rows: DataFrame, run_no: int) -> Tabl
     return table
 
 
-def read(spark: SparkSession, source: Source, name: str) -> DataFrame:
-    """A raw table or a model, by name."""
-    if isinstance(source, Warehouse):
-        return stored(source, name).read()
-    if name in INPUTS:
-        return INPUTS[name].read(spark, source)
-    return derive(spark, source, name)
-
-
-def load(spark: SparkSession, source: Source, *names: str) -> list[DataFrame]:
-    """Several raw tables or models, by name."""
-    return [read(spark, source, name) for name in names]
-
-
-def derive(spark: SparkSession, source: Source, name: str) -> DataFrame:
-    """A model computed afresh from its inputs in ``source``."""
-    model = MODELS[name]
-    return model.build(*load(spark, source, *model.inputs))
-
-
-def create_views(warehouse: Warehouse) -> None:
-    """Make every raw table and model that the warehouse holds available to ``spark.sql``."""
-    for name in (*INPUTS, *MODELS):
-        table = stored(warehouse, name)
-        if table.exists:
-            table.read().createOrReplaceTempView(name)
+class Tables:
+    """The raw tables and models of a source by name: ``Tables(spark, source)["facts_trips"]``.
+
+    A warehouse yields its stored tables. A folder yields its raw tables, and the models as
+    unevaluated plans over them, which Spark prunes to the columns that a job ends up using.
+    Each name is opened once, so a job sees the same rows however often it asks.
+    """
+
+    def __init__(self, spark: SparkSession, source: Source):
+        self._spark = spark
+        self._source = source
+        self._opened: dict[str, DataFrame] = {}
+
+    def __getitem__(self, name: str) -> DataFrame:
+        if name not in self._opened:
+            self._opened[name] = self._open(name)
+        return self._opened[name]
+
+    def derive(self, name: str) -> DataFrame:
+        """A model computed afresh from its inputs, even if the source has it stored."""
+        model = MODELS[name]
+        return model.build(*(self[each] for each in model.inputs))
+
+    def compute_once(self, *names: str) -> None:
+        """Set down models that the job will scan several times, unless they are stored already."""
+        if not isinstance(self._source, Warehouse):
+            computed = for_each(self._spark, lambda name: materialize(self[name]), names)
+            self._opened.update(zip(names, computed))
+
+    def hot_keys(self, table: RawTable, *columns: str) -> HotKeys:
+        """The hot values of a table's id columns, from whichever form of it is already stored."""
+        name = table.staged_name if isinstance(self._source, Warehouse) else table.name
+        return hot_keys(self[name], *columns)
+
+    def _open(self, name: str) -> DataFrame:
+        if isinstance(self._source, Warehouse):
+            return stored(self._source, name).read()
+        if name in INPUTS:
+            return INPUTS[name].read(self._spark, self._source)
+        return self.derive(name)

@@ -1,8 +1,10 @@
 """Staging: typed rows with a usable id, one per id. Values are otherwise left as they came."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import FractionalType
+from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, FractionalType
 
+from farehouse.functions.columns import ColumnOrName
 from farehouse.functions.money import AMOUNT
 from farehouse.functions.times import as_text
 from farehouse.operators.dedup import first_per_key
@@ -17,22 +19,18 @@ def staged_types(table: RawTable) -> dict[str, str]:
     }
 
 
-def typed(rows: DataFrame, table: RawTable, *also: str) -> DataFrame:
-    """The source columns cast to their staged types, followed by the expressions in ``also``.
-
-    An id that comes with a fraction is rounded half away from zero, where a cast would cut it.
-    """
-    fractional = {field.name for field in rows.schema if isinstance(field.dataType, FractionalType)}
-    casts = []
-    for column, kind in staged_types(table).items():
-        value = f"round({column})" if kind == "BIGINT" and column in fractional else column
-        casts.append(f"CAST({value} AS {kind}) AS {column}")
-    return rows.selectExpr(*casts, *also)
+def typed(rows: DataFrame, table: RawTable, *also: ColumnOrName) -> DataFrame:
+    """The source columns in their staged types, followed by the columns in ``also``."""
+    columns = [
+        _converted(column, rows.schema[column].dataType, kind)
+        for column, kind in staged_types(table).items()
+    ]
+    return rows.select(*columns, *also)
 
 
 def with_valid_key(rows: DataFrame, table: RawTable) -> DataFrame:
     """The rows whose id is neither null nor negative."""
-    return rows.where(f"{table.key} >= 0")
+    return rows.where(F.col(table.key) >= 0)
 
 
 def stage(rows: DataFrame, table: RawTable) -> DataFrame:
@@ -48,6 +46,13 @@ def stage(rows: DataFrame, table: RawTable) -> DataFrame:
 def snapshot_source(raw_drivers: DataFrame) -> DataFrame:
     """Every driver row with a valid id, repeats included, its times as text to the second."""
     drivers = typed(with_valid_key(raw_drivers, DRIVERS), DRIVERS)
-    times = ["created_at", "updated_at"]
-    others = [column for column in drivers.columns if column not in times]
-    return drivers.selectExpr(*others, *(f"{as_text(time)} AS {time}" for time in times))
+    return drivers.withColumns({time: as_text(time) for time in ("created_at", "updated_at")})
+
+
+def _converted(column: str, found: DataType, wanted: str) -> ColumnOrName:
+    if found.simpleString().upper() == wanted:
+        return column
+    if wanted == "BIGINT" and isinstance(found, FractionalType):
+        # An id that comes with a fraction is rounded half away from zero; a cast would cut it.
+        return F.round(column).cast(wanted).alias(column)
+    return F.col(column).cast(wanted)

@@ -2,22 +2,29 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from farehouse.functions.columns import ColumnOrName
 
 
 def top_per_key(
-    rows: DataFrame, key: Sequence[str], order: Sequence[str], places: int, place: str = "place"
+    rows: DataFrame,
+    key: Sequence[str],
+    order: Sequence[ColumnOrName],
+    places: int,
+    place_column: str = "place",
 ) -> DataFrame:
-    """The first ``places`` rows of each key, numbered from 1 in the column ``place``.
+    """The first ``places`` rows of each key, numbered from 1.
 
-    ``order`` holds SQL sort terms; nulls come first, or last after ``DESC``. Spark applies the
-    limit on both sides of the shuffle, so a key sends at most ``places`` rows per input task.
+    Nulls come first in ascending order and last in descending order. Spark applies the limit on
+    both sides of the shuffle, so however hot a key is, each input task sends only ``places`` of
+    its rows.
     """
-    window = f"PARTITION BY {', '.join(key)} ORDER BY {', '.join(order)}"
-    numbered = rows.selectExpr("*", f"row_number() OVER ({window}) AS {place}")
-    return numbered.where(f"{place} <= {places}")
+    place = F.row_number().over(Window.partitionBy(*key).orderBy(*order))
+    return rows.withColumn(place_column, place).where(F.col(place_column) <= places)
 
 
-def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
     """One row per key, the first by ``order``. Rows that tie on ``order`` should be copies."""
     return top_per_key(rows, key, order, 1, "_place").drop("_place")

@@ -5,8 +5,9 @@ hubs with a large share of all edges spread over many tasks.
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from farehouse.functions.expressions import named, one_row_each
+from farehouse.operators.concurrency import for_each
 from farehouse.operators.joins import lookup, union_all
 from farehouse.sources.scratch import materialize
 
@@ -19,8 +20,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     a chain by half or more each time rather than by one link.
     """
     one, other = edges.columns
-    downward = edges.where(f"{one} <> {other}").selectExpr(
-        f"greatest({one}, {other}) AS node", f"least({one}, {other}) AS component"
+    downward = edges.where(F.col(one) != F.col(other)).select(
+        F.greatest(one, other).alias("node"), F.least(one, other).alias("component")
     )
     links = materialize(downward.distinct())
     while not _only_stars(links):
@@ -35,44 +36,62 @@ def nearest_seeds(memberships: DataFrame, seeds: DataFrame) -> DataFrame:
     ``node`` reached, its fewest ``hops`` and the lowest ``seed`` at that distance. The search
     passes through the groups, so a group's members are never paired.
     """
-    members = materialize(memberships.toDF("node", "via").distinct())
-    shared = members.groupBy("via").count().where("count > 1")
-    members = materialize(lookup(members, shared, ["via"], "semi"))
-    levels = [materialize(seeds.toDF("node").selectExpr("node", "0 AS hops", "node AS seed"))]
+    members = memberships.toDF("node", "group").distinct()
+    shared = members.groupBy("group").count().where(F.col("count") > 1)
+    members, start = for_each(
+        seeds.sparkSession,
+        materialize,
+        [
+            lookup(members, shared, ["group"], "semi"),
+            _at_distance(seeds.toDF("node").withColumn("seed", F.col("node")), 0),
+        ],
+    )
+    levels = [start]
     while not levels[-1].isEmpty():
-        groups = _lowest_seed(lookup(members, levels[-1], ["node"], "inner"), "via")
-        reached = _lowest_seed(lookup(members, groups, ["via"], "inner"), "node")
+        groups = _lowest_seed(lookup(members, levels[-1], ["node"], "inner"), "group")
+        reached = _lowest_seed(lookup(members, groups, ["group"], "inner"), "node")
         # Links run both ways, so a neighbour that was seen before lies in the last two levels.
         new = reached.join(union_all(levels[-2:]), "node", "anti")
-        levels.append(materialize(new.selectExpr("node", f"{len(levels)} AS hops", "seed")))
+        levels.append(materialize(_at_distance(new, len(levels))))
     return union_all(levels)
 
 
+def _at_distance(reached: DataFrame, hops: int) -> DataFrame:
+    return reached.select("node", F.lit(hops).alias("hops"), "seed")
+
+
 def _lowest_seed(reached: DataFrame, by: str) -> DataFrame:
-    return reached.groupBy(by).agg(*named(seed="min(seed)"))
+    return reached.groupBy(by).agg(F.min("seed").alias("seed"))
 
 
 def _lowest_neighbours(links: DataFrame) -> DataFrame:
-    return links.groupBy("node").agg(*named(lowest="min(component)"))
+    return links.groupBy("node").agg(F.min("component").alias("lowest"))
 
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Move the lower end of each link on to its own lowest neighbour."""
     onward = _lowest_neighbours(links).withColumnRenamed("node", "component")
     moved = lookup(links, onward, ["component"])
-    return moved.selectExpr("node", "coalesce(lowest, component) AS component")
+    return moved.select("node", F.coalesce("lowest", "component").alias("component"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link each node and all its lower neighbours to the lowest of them."""
-    moved = lookup(links, _lowest_neighbours(links), ["node"], "inner")
-    relinked = ["IF(component = lowest, node, component) AS node", "lowest AS component"]
-    return moved.selectExpr(*relinked).distinct()
+    node, neighbour, lowest = F.col("node"), F.col("component"), F.col("lowest")
+    upper_end = F.when(neighbour == lowest, node).otherwise(neighbour)
+    return (
+        lookup(links, _lowest_neighbours(links), ["node"], "inner")
+        .select(upper_end.alias("node"), lowest.alias("component"))
+        .distinct()
+    )
 
 
 def _only_stars(links: DataFrame) -> bool:
     """Whether every node that links to a lower one has no other link."""
-    ends = [["node AS id", "true AS is_upper"], ["component AS id", "false AS is_upper"]]
-    nodes = links.selectExpr(one_row_each(ends)).groupBy("id")
-    unsettled = nodes.agg(*named(unsettled="bool_or(is_upper) AND count(*) > 1"))
-    return unsettled.where("unsettled").isEmpty()
+    return (
+        links.unpivot([], ["node", "component"], "end", "id")
+        .groupBy("id")
+        .agg((F.bool_or(F.col("end") == "node") & (F.count("*") > 1)).alias("is_unsettled"))
+        .where("is_unsettled")
+        .isEmpty()
+    )

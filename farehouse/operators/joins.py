@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farehouse.functions.expressions import text
+from farehouse.functions.columns import all_of
 
 
 def lookup(rows: DataFrame, other: DataFrame, key: Sequence[str], how: str = "left") -> DataFrame:
@@ -19,17 +19,16 @@ def lookup(rows: DataFrame, other: DataFrame, key: Sequence[str], how: str = "le
     so the join never shares one.
     """
     theirs = {column: f"_other_{column}" for column in key}
-    condition = " AND ".join(f"{ours} <=> {renamed}" for ours, renamed in theirs.items())
-    joined = rows.join(other.withColumnsRenamed(theirs), F.expr(condition), how)
-    return joined.drop(*theirs.values())
+    same_key = all_of(F.equal_null(ours, renamed) for ours, renamed in theirs.items())
+    return rows.join(other.withColumnsRenamed(theirs), same_key, how).drop(*theirs.values())
 
 
 def within_range(rows: DataFrame, other: DataFrame, column: str) -> DataFrame:
     """Leave out rows beyond the range of ``other``'s values, by a filter that skips whole files."""
-    kind = other.schema[column].dataType.simpleString()
-    ends = other.selectExpr(*(f"CAST({end}({column}) AS STRING)" for end in ("min", "max"))).first()
-    low, high = (f"CAST({'NULL' if end is None else text(end)} AS {kind})" for end in ends)
-    return rows.where(f"({column} >= {low} AND {column} <= {high}) OR {column} IS NULL")
+    # The bounds travel as text, which no time zone can shift.
+    bounds = other.agg(F.min(column).cast("string"), F.max(column).cast("string")).first()
+    low, high = (F.lit(bound).cast(other.schema[column].dataType) for bound in bounds)
+    return rows.where(F.col(column).between(low, high) | F.isnull(column))
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

@@ -1,20 +1,25 @@
 """Looking back and ahead along each key's ordered rows, without one task per key.
 
 A plain window sorts all rows of a key in one task, which fails for a handset that sends a third
-of the feed. Here a sample of bounded size finds the keys that are large enough to matter and
-cuts each of them into blocks of neighbouring rows. Windows run inside the blocks, and one summary
-row per block carries values across them. Cuts follow the rows rather than the clock, so a flood
-within one second is split as evenly as a busy year. The sample only decides where the work is
-done; results are exact.
+of the feed. ``scan`` gives the same results in three steps:
+
+1. A sample of bounded size finds the keys that are large enough to matter, and where to cut
+   each of them into blocks of neighbouring rows.
+2. Each such block is reduced to one summary row, and a window over these few rows tells what
+   every block inherits from the others.
+3. A window runs inside each block, and its result is combined with what the block inherits.
+
+Cuts follow the rows rather than the clock, so a flood within one second is split as evenly as a
+busy year. The sample only decides where the work is done; every row takes part in the result.
 """
 
+from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from farehouse.functions.expressions import named, struct
+from farehouse.functions.columns import ColumnOrName, as_column
 from farehouse.operators.joins import lookup, union_all
 from farehouse.sources.scratch import materialize
 
@@ -22,55 +27,96 @@ SAMPLES_PER_PARTITION = 16
 SAMPLES_PER_BLOCK = 8
 MIN_SAMPLES = 512
 # Bounds what is broadcast: at most MAX_SAMPLES / SAMPLES_PER_BLOCK cuts, and two blocks per cut.
-MAX_SAMPLES = 131_072
+MAX_SAMPLES = 262_144
 
-_EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-_POSITION_OF_VALUE = "IF(({value}) IS NULL, NULL, {position})"
 
+class Measure(ABC):
+    """Something to find out about ``value`` among a row's neighbours."""
 
-@dataclass(frozen=True)
-class Measure:
-    """Something to find among a row's neighbours, given as templates of SQL expressions.
+    def __init__(self, value: ColumnOrName):
+        self.value = as_column(value)
 
-    ``over`` finds it in a window, be that of rows or of block summaries; ``summary`` reduces a
-    block to one value; ``combined`` joins what was found inside and outside a row's block.
-    """
+    @abstractmethod
+    def over(self, column: str, window: WindowSpec) -> Column:
+        """The measure within an ordered window, be that of rows or of block summaries."""
+
+    @abstractmethod
+    def summary(self, column: str, position: Column) -> Column:
+        """The aggregate that reduces a block to the one value that other blocks need."""
 
-    value: str
-    over: str
-    summary: str
-    combined: str = "coalesce({inside}, {outside})"
+    def combine(self, inside: Column, inherited: Column) -> Column:
+        """The result, from what a row's own block shows and what the block inherits."""
+        return F.coalesce(inside, inherited)
 
 
-def last_before(value: str) -> Measure:
+class LastBefore(Measure):
     """The nearest non-null value among the earlier rows."""
-    over = "lag({value}) IGNORE NULLS OVER ({window})"
-    return Measure(value, over, f"max_by({{value}}, {_POSITION_OF_VALUE})")
 
+    def over(self, column: str, window: WindowSpec) -> Column:
+        return F.expr(f"lag({column}) IGNORE NULLS").over(window)
 
-def first_after(value: str) -> Measure:
+    def summary(self, column: str, position: Column) -> Column:
+        return F.max_by(column, F.when(F.isnotnull(column), position))
+
+
+class FirstAfter(Measure):
     """The nearest non-null value among the later rows."""
-    over = "lead({value}) IGNORE NULLS OVER ({window})"
-    return Measure(value, over, f"min_by({{value}}, {_POSITION_OF_VALUE})")
 
+    def over(self, column: str, window: WindowSpec) -> Column:
+        # ``first`` over a frame of the following rows would take quadratic time.
+        return F.expr(f"lead({column}) IGNORE NULLS").over(window)
+
+    def summary(self, column: str, position: Column) -> Column:
+        return F.min_by(column, F.when(F.isnotnull(column), position))
 
-def greatest_before(value: str) -> Measure:
+
+class GreatestBefore(Measure):
     """The greatest value among the earlier rows."""
-    over = f"max({{value}}) OVER ({{window}} {_EARLIER_ROWS})"
-    return Measure(value, over, "max({value})", "greatest({inside}, {outside})")
 
+    def over(self, column: str, window: WindowSpec) -> Column:
+        return F.max(column).over(earlier_rows(window))
+
+    def summary(self, column: str, position: Column) -> Column:
+        return F.max(column)
+
+    def combine(self, inside: Column, inherited: Column) -> Column:
+        return F.greatest(inside, inherited)
+
+
+class TotalBefore(Measure):
+    """The sum of the earlier rows' values, 0 if there are none. Partial sums have type ``kind``."""
+
+    def __init__(self, value: ColumnOrName, kind: str = "bigint"):
+        super().__init__(value)
+        self.kind = kind
 
-def total_before(value: str, kind: str = "BIGINT") -> Measure:
-    """The sum of the earlier rows' values as type ``kind``, 0 if there are none."""
-    over = f"CAST(sum({{value}}) OVER ({{window}} {_EARLIER_ROWS}) AS {kind})"
-    return Measure(value, over, "sum({value})", "coalesce({inside}, 0) + coalesce({outside}, 0)")
+    def over(self, column: str, window: WindowSpec) -> Column:
+        return F.sum(column).over(earlier_rows(window)).cast(self.kind)
 
+    def summary(self, column: str, position: Column) -> Column:
+        return F.sum(column)
 
-def total_of_all(value: str) -> Measure:
+    def combine(self, inside: Column, inherited: Column) -> Column:
+        return F.coalesce(inside, F.lit(0)) + F.coalesce(inherited, F.lit(0))
+
+
+class TotalOfAll(Measure):
     """The sum of the values of all the key's rows."""
-    frame = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
-    over = f"sum({{value}}) OVER ({{window}} {frame})"
-    return Measure(value, over, "sum({value})", "coalesce({outside}, {inside})")
+
+    def over(self, column: str, window: WindowSpec) -> Column:
+        everything = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        return F.sum(column).over(everything)
+
+    def summary(self, column: str, position: Column) -> Column:
+        return F.sum(column)
+
+    def combine(self, inside: Column, inherited: Column) -> Column:
+        return F.coalesce(inherited, inside)
+
+
+def earlier_rows(window: WindowSpec) -> WindowSpec:
+    """The frame of all rows before the current one."""
+    return window.rowsBetween(Window.unboundedPreceding, -1)
 
 
 def scan(rows: DataFrame, key: str | None, order: Sequence[str], **measures: Measure) -> DataFrame:
@@ -79,96 +125,102 @@ def scan(rows: DataFrame, key: str | None, order: Sequence[str], **measures: Mea
     The ``order`` columns sort ascending, nulls first, and must tell a key's rows apart.
     """
     if key is None:
-        return scan(rows.selectExpr("*", "0 AS _all"), "_all", order, **measures).drop("_all")
-    rows = materialize(rows)
-    cuts, most_cuts = _cuts_of_large_keys(rows, key, order)
-    if most_cuts == 0:
-        window = f"PARTITION BY {key} ORDER BY {', '.join(order)}"
-        found = {name: _result(measure, window, "NULL") for name, measure in measures.items()}
-        return rows.select("*", *named(**found))
-
-    with_cuts = lookup(rows, F.broadcast(cuts), [key])
-    blocks = _number_blocks(with_cuts, struct(order), most_cuts).selectExpr(*rows.columns, "_block")
-    carried = F.broadcast(_carried_into_blocks(blocks, key, order, measures))
-    window = f"PARTITION BY {key}, _block ORDER BY {', '.join(order)}"
-    found = {name: _result(measure, window, f"_{name}") for name, measure in measures.items()}
-    return lookup(blocks, carried, [key, "_block"]).select(*rows.columns, *named(**found))
+        return scan(rows.withColumn("_all", F.lit(0)), "_all", order, **measures).drop("_all")
+
+    values = materialize(rows).withColumns({name: each.value for name, each in measures.items()})
+    position = F.struct(*order)
+    cuts, most_cuts = _cuts_of_large_keys(values, key, position)
+    if most_cuts:
+        blocks = _with_block_numbers(lookup(values, F.broadcast(cuts), [key]), position, most_cuts)
+        inherited = _inherited(blocks.where(F.isnotnull("_cuts")), key, position, measures)
+        values = lookup(blocks.drop("_cuts"), F.broadcast(inherited), [key, "_block"])
+        window = Window.partitionBy(key, "_block").orderBy(*order)
+    else:
+        values = values.withColumns({f"_inherited_{name}": F.lit(None) for name in measures})
+        window = Window.partitionBy(key).orderBy(*order)
+
+    results = [
+        measure.combine(measure.over(name, window), F.col(f"_inherited_{name}")).alias(name)
+        for name, measure in measures.items()
+    ]
+    return values.select(*rows.columns, *results)
 
 
 def as_of(
     rows: DataFrame,
     states: DataFrame,
     key: str,
-    row_order: tuple[str, str],
-    state_order: tuple[str, str],
+    row_order: tuple[str, ColumnOrName],
+    state_order: tuple[str, ColumnOrName],
 ) -> DataFrame:
     """Attach to every row the columns of its key's last state at or before the row's time.
 
     Each order is a time and a number that breaks ties; the highest number wins among states.
     The attached columns are null where there is no such state. No pairs are formed: both sides
-    are laid on one timeline.
+    are laid on one timeline, on which states come before the rows of the same instant.
     """
 
-    def on_timeline(frame: DataFrame, order: tuple[str, str], side: int, content: str) -> DataFrame:
-        time, tie = order
-        return frame.selectExpr(key, f"{time} AS _at", f"{side} AS _side", f"{tie} AS _tie", content)
+    def place(order: tuple[str, ColumnOrName], is_row: bool) -> list[ColumnOrName]:
+        time, tie = map(as_column, order)
+        return [key, time.alias("_time"), F.lit(is_row).alias("_is_row"), tie.alias("_tie")]
 
-    state = struct(column for column in states.columns if column != key)
-    usable = states.where(f"{key} IS NOT NULL AND {state_order[0]} IS NOT NULL")
-    both = union_all(
+    state = F.struct(*(column for column in states.columns if column != key)).alias("_state")
+    timeline = union_all(
         [
-            on_timeline(usable, state_order, 0, f"{state} AS _state"),
-            on_timeline(rows, row_order, 1, "struct(*) AS _row"),
+            states.select(*place(state_order, is_row=False), state).dropna(subset=[key, "_time"]),
+            rows.select(*place(row_order, is_row=True), F.struct("*").alias("_row")),
         ]
     )
-    scanned = scan(both, key, ["_at", "_side", "_tie"], found=last_before("_state"))
-    return scanned.where("_side = 1").selectExpr("_row.*", "found.*")
-
-
-def _result(measure: Measure, window: str, outside: str) -> str:
-    inside = measure.over.format(value=measure.value, window=window)
-    return measure.combined.format(inside=inside, outside=outside)
+    scanned = scan(timeline, key, ["_time", "_is_row", "_tie"], found=LastBefore("_state"))
+    return scanned.where("_is_row").select("_row.*", "found.*")
 
 
-def _cuts_of_large_keys(rows: DataFrame, key: str, order: Sequence[str]) -> tuple[DataFrame, int]:
-    """Where to cut each key that fills half a partition or more, and the most cuts of any key.
+def _cuts_of_large_keys(rows: DataFrame, key: str, position: Column) -> tuple[DataFrame, int]:
+    """The sorted ``_cuts`` of each key that fills a block, and the most cuts that any key has.
 
-    The cuts are fetched, so that every pass over the rows is certain to use the same ones.
+    A block is about half a shuffle partition. The cuts are fetched, so that every pass over the
+    rows is certain to use the same ones, also when a task is run again.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    samples = min(max(partitions * SAMPLES_PER_PARTITION, MIN_SAMPLES), MAX_SAMPLES)
-    columns = [key, *order]
+    spark = rows.sparkSession
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    wanted = min(max(partitions * SAMPLES_PER_PARTITION, MIN_SAMPLES), MAX_SAMPLES // 2)
     sample = (
-        rows.selectExpr(*columns, f"xxhash64({', '.join(columns)}) AS _lot")
-        .groupBy(F.expr(f"pmod(_lot, {samples})"))
-        .agg(*named(**{column: f"min_by({column}, _lot)" for column in columns}))
+        rows.select(key, position.alias("position"))
+        .sample(wanted / max(rows.count(), wanted), seed=0)
+        .limit(MAX_SAMPLES)
     )
-    positions = f"sort_array(collect_list({struct(order)}))"
-    cuts = f"filter({positions}, (position, i) -> (i + 1) % {SAMPLES_PER_BLOCK} = 0)"
-    per_key = sample.groupBy(key).agg(*named(_cuts=cuts)).where("size(_cuts) > 0")
+    positions = F.sort_array(F.collect_list("position"))
+    cuts = F.filter(positions, lambda _, index: (index + 1) % SAMPLES_PER_BLOCK == 0)
+    per_key = sample.groupBy(key).agg(cuts.alias("_cuts")).where(F.size("_cuts") > 0)
     fetched = per_key.toArrow()
     most_cuts = max(map(len, fetched["_cuts"]), default=0)
-    return rows.sparkSession.createDataFrame(fetched, per_key.schema), most_cuts
+    return spark.createDataFrame(fetched, per_key.schema), most_cuts
 
 
-def _number_blocks(rows: DataFrame, position: str, most_cuts: int) -> DataFrame:
-    """Count the cuts at or before each row by binary search; null for keys that are not cut."""
-    steps, passed = [], "IF(_cuts IS NULL, NULL, 0)"
+def _with_block_numbers(rows: DataFrame, position: Column, most_cuts: int) -> DataFrame:
+    """Add ``_block``, the number of cuts at or before each row, found by binary search.
+
+    Spark writes all steps out as one expression when it traces a join key. As each step names
+    the one before only twice, that expression grows no faster than the number of cuts.
+    """
+    block = F.col("_block")
+    rows = rows.withColumn("_block", F.lit(0))
     for bit in reversed(range(most_cuts.bit_length())):
-        cut = f"get(_cuts, {passed} + {2**bit - 1})"
-        steps.append(f"{passed} + IF({cut} <= {position}, {2**bit}, 0) AS _passed_{bit}")
-        passed = f"_passed_{bit}"
-    return rows.selectExpr("*", *steps).withColumnRenamed(passed, "_block")
+        stride = 2**bit
+        is_further_on = F.get("_cuts", block + (stride - 1)) <= position
+        rows = rows.withColumn("_block", block + F.when(is_further_on, stride).otherwise(0))
+    return rows
 
 
-def _carried_into_blocks(
-    blocks: DataFrame, key: str, order: Sequence[str], measures: Mapping[str, Measure]
+def _inherited(
+    blocks: DataFrame, key: str, position: Column, measures: Mapping[str, Measure]
 ) -> DataFrame:
-    """What each block of a cut key inherits from the key's other blocks."""
-    window = f"PARTITION BY {key} ORDER BY _block"
-    summaries, carried = {}, {}
-    for name, measure in measures.items():
-        summaries[f"_{name}"] = measure.summary.format(value=measure.value, position=struct(order))
-        carried[f"_{name}"] = measure.over.format(value=f"_{name}", window=window)
-    per_block = blocks.where("_block IS NOT NULL").groupBy(key, "_block").agg(*named(**summaries))
-    return per_block.select(key, "_block", *named(**carried))
+    """One row per block, with each measure taken over the summaries of its key's blocks."""
+    summaries = blocks.groupBy(key, "_block").agg(
+        *(measure.summary(name, position).alias(name) for name, measure in measures.items())
+    )
+    window = Window.partitionBy(key).orderBy("_block")
+    inherited = [
+        measure.over(name, window).alias(f"_inherited_{name}") for name, measure in measures.items()
+    ]
+    return summaries.select(key, "_block", *inherited)

@@ -3,36 +3,52 @@
 ``valid_to`` is exclusive, and 9999-12-31 for the open version.
 """
 
-from pyspark.sql import DataFrame
+from datetime import date
 
-from farehouse.functions.expressions import struct
-from farehouse.functions.times import END_OF_TIME
-from farehouse.operators.timeline import first_after, scan, total_before
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from farehouse.functions.columns import one_row_each
+from farehouse.functions.times import timestamp
+from farehouse.operators.timeline import FirstAfter, TotalBefore, scan
+
+OPEN_END = date(9999, 12, 31)
+
+
+def is_open() -> Column:
+    """Whether a version is still in force."""
+    return F.col("valid_to") == timestamp(OPEN_END)
 
 
 def chain(versions: DataFrame, key: str) -> DataFrame:
-    """Add ``valid_to`` and ``version_no`` to rows that are unique on key and ``valid_from``."""
+    """Add ``valid_to``, ``version_no`` and ``is_current``; key and ``valid_from`` are unique."""
     scanned = scan(
-        versions, key, ["valid_from"], ends=first_after("valid_from"), earlier=total_before("1")
+        versions, key, ["valid_from"], ends=FirstAfter("valid_from"), earlier=TotalBefore(F.lit(1))
     )
-    return scanned.selectExpr(
-        *versions.columns, f"coalesce(ends, {END_OF_TIME}) AS valid_to", "earlier + 1 AS version_no"
+    return scanned.select(
+        *versions.columns,
+        F.coalesce("ends", timestamp(OPEN_END)).alias("valid_to"),
+        (F.col("earlier") + 1).alias("version_no"),
+        F.isnull("ends").alias("is_current"),
     )
 
 
 def snapshot_changes(history: DataFrame | None, latest: DataFrame, key: str) -> DataFrame:
     """The versions that a snapshot opens or closes, to be merged by key and ``valid_from``.
 
-    ``latest`` has one row per key. It opens a version if the key is new or its ``valid_from``
-    is later than that of the open version, which it then closes. Absent keys stay open.
+    ``latest`` has one row per non-null key. It opens a version if the key is new or its
+    ``valid_from`` is later than that of the open version, which it then closes. Keys that are
+    absent from it stay open.
     """
-    opening = latest.selectExpr("*", f"{END_OF_TIME} AS valid_to")
+    opened = latest.withColumn("valid_to", timestamp(OPEN_END))
     if history is None:
-        return opening
-    still_open = history.where(f"valid_to = {END_OF_TIME}").selectExpr(key, "struct(*) AS _open")
-    changed = opening.join(still_open, key, "left").where(
-        "_open IS NULL OR valid_from > _open.valid_from"
+        return opened
+    version = F.struct(*opened.columns)
+    in_force = history.where(is_open()).select(key, version.alias("_open"))
+    closed = F.col("_open").withField("valid_to", F.col("valid_from"))
+    return (
+        opened.join(in_force, key, "left")
+        .where(F.isnull("_open") | (F.col("valid_from") > F.col("_open.valid_from")))
+        .select(one_row_each(version, closed))
+        .dropna(subset=key)
     )
-    closed = struct([*(f"_open.{name} AS {name}" for name in latest.columns), "valid_from AS valid_to"])
-    both = f"array_compact(array({struct(opening.columns)}, IF(_open IS NULL, NULL, {closed})))"
-    return changed.selectExpr(f"inline({both})")

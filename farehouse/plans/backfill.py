@@ -6,54 +6,46 @@ its id. That gives signed changes per run, and a running sum over the runs gives
 Every window here holds at most one row per run, however hot a key is.
 """
 
+from collections.abc import Iterable
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from farehouse.business_dates import FIRST_RUN_AT, LAST_BUSINESS_DAY
-from farehouse.functions.expressions import named, struct
-from farehouse.functions.money import net_revenue, or_zero
-from farehouse.functions.times import DAY, day_of, next_tick, tick_time, timestamp
-from farehouse.models.intermediate import COMPLETED, EXTREME_SURGE, SUCCEEDED
-from farehouse.models.registry import Source, load
+from farehouse.business_dates import DAILY_RUN_TIME, FIRST_RUN_AT, LAST_BUSINESS_DAY
+from farehouse.functions.columns import holds, one_row_each, record
+from farehouse.functions.money import or_zero
+from farehouse.functions.rides import completed, extreme_surge, net_amount, succeeded
+from farehouse.functions.times import DAY, Ticks, day_of
+from farehouse.models.registry import Source, Tables
 from farehouse.models.staging import with_valid_key
 from farehouse.operators.joins import union_all
-from farehouse.sources.raw import DRIVERS, PAYMENTS, RIDERS, TRIPS, RawTable, synced_by
+from farehouse.operators.timeline import earlier_rows
+from farehouse.sources.raw import DRIVERS, PAYMENTS, RIDERS, TRIPS, RawTable, visible_at
 from farehouse.sources.warehouse import Destination, open_warehouse
 
 COUNTS = ("drivers", "riders", "trips", "completed_trips", "flagged_trips")
-_EARLIER_RUNS = "ORDER BY run ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
 
-def daily_totals(
-    trips: DataFrame,
-    payments: DataFrame,
-    drivers: DataFrame,
-    riders: DataFrame,
-    first_run_at: datetime,
-    last_run_at: datetime,
-) -> DataFrame:
-    """From four raw tables, one row per daily run with the mart totals of the rows it could see."""
+def run_totals(tables: Tables, runs: Ticks) -> DataFrame:
+    """One row per run, with the mart totals of the raw rows that it could see."""
 
-    def arrivals(raw: DataFrame, table: RawTable) -> DataFrame:
-        visible = with_valid_key(synced_by(raw, last_run_at), table)
-        return visible.selectExpr("*", f"{next_tick('synced_at', first_run_at, DAY)} AS run")
+    def arrivals(table: RawTable) -> DataFrame:
+        visible = with_valid_key(tables[table.name], table).where(visible_at(runs.last))
+        return visible.withColumn("run", runs.first_to_see("synced_at"))
 
+    fact_changes = _fact_changes(_trip_states(arrivals(TRIPS), arrivals(PAYMENTS)))
     changes = union_all(
         [
-            trips.sparkSession.range((last_run_at - first_run_at).days + 1).toDF("run"),
-            _first_sightings(arrivals(drivers, DRIVERS), DRIVERS, "drivers"),
-            _first_sightings(arrivals(riders, RIDERS), RIDERS, "riders"),
-            _fact_changes(arrivals(trips, TRIPS), arrivals(payments, PAYMENTS)),
+            fact_changes.sparkSession.range(runs.count).toDF("run"),
+            _first_sightings(arrivals(DRIVERS), DRIVERS, "drivers"),
+            _first_sightings(arrivals(RIDERS), RIDERS, "riders"),
+            fact_changes,
         ]
     )
-    so_far = "sum(sum({})) OVER (ORDER BY run)".format
-    totals = named(
-        run_at=tick_time("run", first_run_at, DAY),
-        **{count: f"coalesce({so_far(count)}, 0)" for count in COUNTS},
-        net_revenue=or_zero(so_far("net_revenue")),
+    return _accumulate(changes, [], [*COUNTS, "net_revenue"]).select(
+        runs.time_of("run").alias("run_at"), *COUNTS, or_zero("net_revenue").alias("net_revenue")
     )
-    return changes.groupBy("run").agg(*totals).drop("run")
 
 
 def elt_backfill_missed_runs(
@@ -65,60 +57,82 @@ def elt_backfill_missed_runs(
 ) -> DataFrame:
     """Give each missed daily run the mart totals it would have had on time.
 
-    They are stored in ``operations.run_totals``, one folder per date; other dates are left alone.
+    A run sees only the rows that were synced by 01:00 of its day, so its totals are the same
+    whenever it is made up for. They are stored in ``operations.run_totals``, one folder per date;
+    other dates are left alone.
     """
-    if last_date < first_date:
-        raise ValueError(f"the last date, {last_date}, lies before the first, {first_date}")
-    first, last = (datetime.combine(day, FIRST_RUN_AT.time()) for day in (first_date, last_date))
-    raw = load(spark, source, "trips_raw", "payments_raw", "drivers_raw", "riders_raw")
-    totals = daily_totals(*raw, first, last).selectExpr("*", f"{day_of('run_at')} AS run_date")
+    first, last = (datetime.combine(day, DAILY_RUN_TIME) for day in (first_date, last_date))
+    totals = run_totals(Tables(spark, source), Ticks(first, last, DAY))
     table = open_warehouse(spark, warehouse).table("operations", "run_totals")
-    table.replace_partitions(totals, "run_date")
-    return table.read().where(f"run_at BETWEEN {timestamp(first)} AND {timestamp(last)}")
+    table.replace_partitions(totals.withColumn("run_date", day_of("run_at")), "run_date")
+    return table.read().where(day_of("run_at").between(first_date, last_date))
 
 
-def _first_sightings(arrivals: DataFrame, table: RawTable, count: str) -> DataFrame:
-    return arrivals.groupBy(table.key).agg(*named(run="min(run)")).selectExpr("run", f"1 AS {count}")
+def _accumulate(changes: DataFrame, key: list[str], measures: Iterable[str]) -> DataFrame:
+    """One row per ``key`` and run that has changes, with the sums of all changes up to it."""
+    by_run = Window.partitionBy(*key).orderBy("run")
+    per_run = changes.groupBy(*key, "run").agg(*(F.sum(name).alias(name) for name in measures))
+    return per_run.withColumns({name: F.zeroifnull(F.sum(name).over(by_run)) for name in measures})
 
 
-def _staging_changes(arrivals: DataFrame, table: RawTable, *fields: str) -> DataFrame:
-    """The ``fields`` of each row that a run stages (``sign`` 1) or that it displaces (-1)."""
-    row = struct([*table.staging_order, *fields])
-    best = arrivals.groupBy(table.key, "run").agg(*named(best=f"min({row})"))
-    holder = f"min(best) OVER (PARTITION BY {table.key} {_EARLIER_RUNS}) AS holder"
-    takeovers = best.selectExpr("run", "best", holder).where("holder IS NULL OR best < holder")
-    signed = takeovers.selectExpr("run", "stack(2, 1, best, -1, holder) AS (sign, staged)")
-    return signed.where("staged IS NOT NULL").selectExpr("run", "sign", "staged.*")
+def _first_sightings(arrivals: DataFrame, table: RawTable, count: str) -> DataFrame:
+    """Each id adds one to ``count`` in the first run that sees it."""
+    first_runs = arrivals.groupBy(table.key).agg(F.min("run").alias("run"))
+    return first_runs.select("run", F.lit(1).alias(count))
+
+
+def _staging_changes(arrivals: DataFrame, table: RawTable, **terms: Column) -> DataFrame:
+    """The ``terms`` of each row that a run stages, and negated those of the row it displaces."""
+    row = F.struct(*table.staging_order, "trip_id", record(**terms).alias("terms"))
+    earlier_runs = earlier_rows(Window.partitionBy(table.key).orderBy("run"))
+    takeovers = (
+        arrivals.groupBy(table.key, "run")
+        .agg(F.min(row).alias("best"))
+        .withColumn("holder", F.min("best").over(earlier_runs))
+        .where(F.isnull("holder") | (F.col("best") < F.col("holder")))
+    )
+    both_rows = [record(sign=F.lit(1), row="best"), record(sign=F.lit(-1), row="holder")]
+    signed = [(F.col("sign") * F.col(f"row.terms.{name}")).alias(name) for name in terms]
+    return (
+        takeovers.select("run", one_row_each(*both_rows))
+        .select("row.trip_id", "run", *signed)
+        .where(F.col("trip_id") >= 0)
+    )
 
 
-def _fact_changes(trips: DataFrame, payments: DataFrame) -> DataFrame:
-    """By how much each run changes a trip's share in the totals."""
-    trip_terms = {
-        "present": "1",
-        "completed": f"IF({COMPLETED}, 1, 0)",
-        "surged": f"IF(surge_multiplier > {EXTREME_SURGE}, 1, 0)",
-    }
-    payment_terms = {
-        "attempts": "1",
-        "successes": f"IF({SUCCEEDED}, 1, 0)",
-        "net": f"IF({SUCCEEDED}, {net_revenue()}, NULL)",
+def _trip_states(trips: DataFrame, payments: DataFrame) -> DataFrame:
+    """What is known of a staged trip and its payments after each run that changes either."""
+    of_trip = {
+        "trips": F.lit(1),
+        "completed_trips": _one_if(completed()),
+        "surged": _one_if(extreme_surge()),
     }
-    sides = []
-    for arrivals, table, terms in (trips, TRIPS, trip_terms), (payments, PAYMENTS, payment_terms):
-        fields = (f"{term} AS {name}" for name, term in terms.items())
-        signed = (f"sign * {name} AS {name}" for name in terms)
-        changes = _staging_changes(arrivals, table, "trip_id", *fields)
-        sides.append(changes.where("trip_id >= 0").selectExpr("trip_id", "run", *signed))
-
-    by_run = "OVER (PARTITION BY trip_id ORDER BY run)"
-    so_far = {name: f"coalesce(sum(sum({name})) {by_run}, 0)" for name in trip_terms | payment_terms}
-    states = union_all(sides).groupBy("trip_id", "run").agg(*named(**so_far)).where("present = 1")
-    flagged = "surged = 1 OR attempts > 1 OR (completed = 1 AND attempts > 0 AND successes = 0)"
-    shares = {
-        "trips": "present",
-        "completed_trips": "completed",
-        "flagged_trips": f"IF({flagged}, 1, 0)",
-        "net_revenue": "net",
+    of_payment = {
+        "attempts": F.lit(1),
+        "successes": _one_if(succeeded()),
+        "net_revenue": F.when(succeeded(), net_amount()),
     }
-    steps = {name: f"{share} - lag({share}, 1, 0) {by_run}" for name, share in shares.items()}
-    return states.select("run", *named(**steps))
+    changes = union_all(
+        [
+            _staging_changes(trips, TRIPS, **of_trip),
+            _staging_changes(payments, PAYMENTS, **of_payment),
+        ]
+    )
+    return _accumulate(changes, ["trip_id"], [*of_trip, *of_payment]).where(F.col("trips") == 1)
+
+
+def _fact_changes(states: DataFrame) -> DataFrame:
+    """By how much each run changes a trip's share in the totals."""
+    attempts = F.col("attempts")
+    only_failures = (F.col("completed_trips") == 1) & (attempts > 0) & (F.col("successes") == 0)
+    is_flagged = (F.col("surged") == 1) | (attempts > 1) | only_failures
+    by_run = Window.partitionBy("trip_id").orderBy("run")
+    steps = [
+        (F.col(share) - F.lag(share, default=0).over(by_run)).alias(share)
+        for share in ("trips", "completed_trips", "flagged_trips", "net_revenue")
+    ]
+    return states.withColumn("flagged_trips", _one_if(is_flagged)).select("run", *steps)
+
+
+def _one_if(condition: Column) -> Column:
+    return holds(condition).cast("int")

@@ -2,17 +2,15 @@
 
 import logging
 from collections.abc import Callable
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farehouse.models.registry import Source, read, stored
+from farehouse.models.registry import Source, Tables, stored
 from farehouse.operators.concurrency import for_each
 from farehouse.operators.joins import union_all
 from farehouse.plans.ingest import append_past_cursor
-from farehouse.plans.refresh import BUILD_ORDER, build_layer
+from farehouse.plans.refresh import build_layer
 from farehouse.quality.data_tests import failed_checks
-from farehouse.quality.rules import GATES
 from farehouse.sources.literals import small_frame
 from farehouse.sources.raw import RAW_TABLES, RawTable
 from farehouse.sources.warehouse import Destination, Warehouse, open_warehouse
@@ -28,9 +26,12 @@ REPORT_SCHEMA = (
 def daily_elt_run(spark: SparkSession, source: Source, warehouse: Destination = None) -> DataFrame:
     """Run the daily load from the source to the marts, and report on each step.
 
-    A gate with any violation fails and the later steps are skipped, so the layers behind it keep
-    their last good tables. The report is also appended to ``operations.run_report``, with the
-    names of the failed checks. An error is recorded there in the same way and then raised.
+    New source rows are appended to the raw layer, and then staging, intermediate and marts are
+    rebuilt, the first two each followed by its gate. A gate with any violation fails and the
+    later steps are skipped, so the layers behind it keep their last good tables.
+
+    The report is also appended to ``operations.run_report``, with the names of the failed
+    checks. An error is recorded there in the same way and then raised.
     """
     warehouse = open_warehouse(spark, warehouse)
     with warehouse.exclusive_run("daily_elt_run") as run_no:
@@ -48,12 +49,14 @@ def daily_elt_run(spark: SparkSession, source: Source, warehouse: Destination =
 
 
 def _steps(warehouse: Warehouse, source: Source, run_no: int) -> dict[str, Callable[[], dict]]:
-    steps = {"ingest": partial(_ingest, warehouse, source)}
-    for layer in BUILD_ORDER:
-        steps[f"build_{layer}"] = partial(_build, warehouse, layer, run_no)
-        if layer in GATES:
-            steps[f"test_{layer}"] = partial(_test, warehouse, layer)
-    return steps
+    return {
+        "ingest": lambda: _ingest(warehouse, source),
+        "build_staging": lambda: _build(warehouse, "staging", run_no),
+        "test_staging": lambda: _test(warehouse, "staging"),
+        "build_intermediate": lambda: _build(warehouse, "intermediate", run_no),
+        "test_intermediate": lambda: _test(warehouse, "intermediate"),
+        "build_marts": lambda: _build(warehouse, "marts", run_no),
+    }
 
 
 def _run_until_failure(steps: dict[str, Callable[[], dict]], outcomes: list[dict]) -> None:
@@ -69,9 +72,11 @@ def _run_until_failure(steps: dict[str, Callable[[], dict]], outcomes: list[dict
 
 
 def _ingest(warehouse: Warehouse, source: Source) -> dict:
+    delivered = Tables(warehouse.spark, source)
+
     def ingest(table: RawTable) -> int:
-        rows, target = read(warehouse.spark, source, table.name), stored(warehouse, table.name)
-        return append_past_cursor(target, rows, "synced_at", revisit_cursor=True)
+        target = stored(warehouse, table.name)
+        return append_past_cursor(target, delivered[table.name], "synced_at", revisit_cursor=True)
 
     return {"rows_written": sum(for_each(warehouse.spark, ingest, RAW_TABLES))}
 

@@ -1,37 +1,49 @@
 """The star schema as one wide table, for reporting tools that cannot join."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from farehouse.functions.times import month_of
-from farehouse.models.registry import STAR_SCHEMA, Source, load
-from farehouse.operators.joins import lookup
+from farehouse.models.registry import Source, Tables
+from farehouse.operators.skew import HotKeys, salted_lookup
+from farehouse.sources.raw import TRIPS
 from farehouse.sources.warehouse import Destination, open_warehouse
 
 
 def wide_trips(
-    facts: DataFrame, drivers: DataFrame, riders: DataFrame, cities: DataFrame
+    facts: DataFrame, cities: DataFrame, drivers: DataFrame, riders: DataFrame, hot: HotKeys
 ) -> DataFrame:
     """One row per trip with attributes of its city, driver and rider, null where one is unknown."""
-    dimensions = [
-        cities.select("city_id", "city_name"),
-        drivers.selectExpr("driver_id", "rating AS driver_rating", "driver_lifetime_trips"),
-        riders.selectExpr("rider_id", "country AS rider_country", "rider_lifetime_value"),
-    ]
-    columns = ["trip_id", f"{month_of('requested_at')} AS trip_month"]
-    columns += ["status", "actual_fare", "net_revenue"]
-    for dimension in dimensions:
-        key, *attributes = dimension.columns
-        facts = lookup(facts, dimension, [key])
-        columns += attributes
-    return facts.selectExpr(*columns)
+    driver_rating = F.col("rating").alias("driver_rating")
+    rider_country = F.col("country").alias("rider_country")
+    dimensions = {
+        "city_id": cities.select("city_id", "city_name"),
+        "driver_id": drivers.select("driver_id", driver_rating, "driver_lifetime_trips"),
+        "rider_id": riders.select("rider_id", rider_country, "rider_lifetime_value"),
+    }
+    trip_month = month_of("requested_at").alias("trip_month")
+    wide = facts.select("trip_id", trip_month, "status", "actual_fare", "net_revenue", *dimensions)
+    for key, dimension in dimensions.items():
+        wide = salted_lookup(wide, dimension, key, hot, row_id="trip_id").drop(key)
+    return wide
 
 
 def trips_wide_export(
     spark: SparkSession, source: Source, warehouse: Destination = None
 ) -> DataFrame:
-    """Replace ``exports.trips_wide``, which has one folder per month in which trips were asked for."""
-    wide = wide_trips(*load(spark, source, *STAR_SCHEMA))
-    table = open_warehouse(spark, warehouse).table("exports", "trips_wide")
+    """Export every trip with its city, driver and rider as one wide table, in monthly folders.
+
+    A rerun replaces ``exports.trips_wide`` whole. Trips without a request time get a folder too.
+    """
+    tables = Tables(spark, source)
+    wide = wide_trips(
+        tables["facts_trips"],
+        tables["dim_cities"],
+        tables["dim_drivers"],
+        tables["dim_riders"],
+        tables.hot_keys(TRIPS, "driver_id", "rider_id"),
+    )
+    export = open_warehouse(spark, warehouse).table("exports", "trips_wide")
     # Unlike a repartition, rebalancing splits a large month over as many writers as it needs.
-    table.replace(wide.hint("rebalance", "trip_month"), partition_by="trip_month")
-    return table.read().select(*wide.columns)
+    export.replace(wide.hint("rebalance", "trip_month"), partition_by="trip_month")
+    return export.read().select(*wide.columns)

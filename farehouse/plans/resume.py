@@ -5,11 +5,10 @@ from contextlib import suppress
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farehouse.functions.expressions import text
-from farehouse.models.registry import MODELS, Source, derive, stored
+from farehouse.models.registry import MODELS, Source, stored
 from farehouse.operators.concurrency import for_each
 from farehouse.operators.joins import union_all
-from farehouse.plans.refresh import BUILD_ORDER, measure
+from farehouse.plans.refresh import BUILD_ORDER, measure, next_version
 from farehouse.sources.table import Table
 from farehouse.sources.warehouse import Destination, Warehouse, open_warehouse
 
@@ -36,12 +35,11 @@ def attempt_build(
     attempt = 1 + max((tables[name].notes["attempt"] for name in finished), default=0)
 
     def build(name: str) -> None:
-        model = MODELS[name]
-        rows = derive(warehouse.spark, raw if model.layer == "staging" else warehouse, name)
+        rows = next_version(warehouse, name, raw)
         files = tables[name].write_files(rows)
         if should_stop(name):
             raise BuildStopped(f"stopped while writing {name}")
-        notes = {**model.notes, "run_no": run_no, "build_id": build_id, "attempt": attempt}
+        notes = {**MODELS[name].notes, "run_no": run_no, "build_id": build_id, "attempt": attempt}
         tables[name].publish([files], rows.schema, notes)
 
     with warehouse.exclusive_run(f"build {build_id}") as run_no:
@@ -60,13 +58,14 @@ def elt_resume_after_stop(
     """Finish a build that stopped midway, and tell which attempt built each table.
 
     As a recovery drill, a first attempt is made and stopped while it writes ``stop_during``.
-    Pass None for that to just continue the build ``build_id``.
+    Pass None for that to just start or continue the build ``build_id``. Finished tables are left
+    alone, and nobody ever sees the half-written one.
     """
     warehouse = open_warehouse(spark, warehouse)
     if stop_during:
         with suppress(BuildStopped):
             attempt_build(warehouse, source, build_id, lambda name: name == stop_during)
     return union_all(
-        measure(table, [f"{text(name)} AS table_name", f"{table.notes['attempt']} AS built_in_attempt"])
+        measure(table, table_name=name, built_in_attempt=table.notes["attempt"])
         for name, table in attempt_build(warehouse, source, build_id).items()
     )

@@ -1,102 +1,95 @@
 """Where rows and money go between the layers."""
 
-from pyspark.sql import DataFrame, SparkSession
-
-from farehouse.functions.expressions import named, one_row_each, struct, text
-from farehouse.functions.money import net_revenue, or_zero, total
-from farehouse.models.intermediate import COMPLETED, SUCCEEDED, driver_metrics, rider_metrics
-from farehouse.models.marts import trip_facts
-from farehouse.models.registry import Source, load, read
-from farehouse.operators.concurrency import for_each
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from farehouse.functions.money import difference, or_zero, total
+from farehouse.functions.rides import completed, net_amount, succeeded
+from farehouse.models.registry import Source, Tables
 from farehouse.operators.joins import union_all
 from farehouse.sources.raw import RAW_TABLES, RawTable
-from farehouse.sources.scratch import materialize
-from farehouse.sources.warehouse import Warehouse
 
 
 def account_for_rows(raw: DataFrame, table: RawTable) -> DataFrame:
     """One row that splits a raw table's rows into the kept ones and four kinds of dropped ones."""
-    key = table.key
-    versions = raw.groupBy(*table.columns).agg(*named(copies="count(*)", load_seq="min(load_seq)"))
-    per_key = versions.groupBy(key).agg(
-        *named(arrived="sum(copies)", like_kept=f"min_by(copies, {struct(table.staging_order)})")
+    versions = raw.groupBy(*table.columns).agg(
+        F.count("*").alias("copies"), F.min("load_seq").alias("load_seq")
+    )
+    per_id = versions.groupBy(table.key).agg(
+        F.sum("copies").alias("arrived"),
+        F.min_by("copies", F.struct(*table.staging_order)).alias("like_kept"),
     )
+    key, arrived, like_kept = F.col(table.key), F.col("arrived"), F.col("like_kept")
     classes = {
-        "raw_rows": "arrived",
-        "null_key_rows": f"IF({key} IS NULL, arrived, 0)",
-        "negative_key_rows": f"IF({key} < 0, arrived, 0)",
-        "staged_rows": f"IF({key} >= 0, 1, 0)",
-        "repeated_rows": f"IF({key} >= 0, like_kept - 1, 0)",
-        "conflicting_rows": f"IF({key} >= 0, arrived - like_kept, 0)",
+        "raw_rows": arrived,
+        "null_key_rows": F.when(key.isNull(), arrived),
+        "negative_key_rows": F.when(key < 0, arrived),
+        "staged_rows": F.when(key >= 0, 1),
+        "repeated_rows": F.when(key >= 0, like_kept - 1),
+        "conflicting_rows": F.when(key >= 0, arrived - like_kept),
     }
-    totals = [f"coalesce(sum({rows}), 0) AS {name}" for name, rows in classes.items()]
-    return per_key.selectExpr(f"{text(table.name)} AS table_name", *totals)
+    totals = [F.zeroifnull(F.sum(rows)).alias(name) for name, rows in classes.items()]
+    return per_id.agg(F.lit(table.name).alias("table_name"), *totals)
+
+
+def staged_totals(trips: DataFrame, payments: DataFrame) -> DataFrame:
+    """What each ``measure`` of the marts would come to if no reference led nowhere.
+
+    The sums are taken apart from the marts' own logic, so that they can reveal a fault in it.
+    """
+    collected = payments.where(succeeded()).groupBy("trip_id").agg(F.sum(net_amount()).alias("net"))
+    rides = trips.where(completed()).select("trip_id", "actual_fare", F.lit(True).alias("is_ride"))
+    return _totals(
+        rides.join(collected, "trip_id", "full"),
+        driver_trips=F.count("is_ride"),
+        rider_trips=F.count("is_ride"),
+        driver_gross=F.sum("actual_fare"),
+        rider_value=F.sum("actual_fare"),
+        driver_net=total("net", where=F.col("is_ride")),
+        fact_net=F.sum("net"),
+    )
 
 
-def reconcile(
-    trips: DataFrame, payments: DataFrame, facts: DataFrame, drivers: DataFrame, riders: DataFrame
-) -> DataFrame:
-    """Six totals of the staged trips and payments, each beside its counterpart in the marts."""
-    collected = (
-        payments.where(SUCCEEDED).groupBy("trip_id").agg(*named(net=f"sum({net_revenue()})"))
+def mart_totals(facts: DataFrame, drivers: DataFrame, riders: DataFrame) -> DataFrame:
+    """What each ``measure`` comes to in the fact table and the two dimensions."""
+    of_drivers = _totals(
+        drivers,
+        driver_trips=F.sum("driver_lifetime_trips"),
+        driver_gross=F.sum("gross_revenue"),
+        driver_net=F.sum("net_revenue"),
     )
-    completed = trips.where(COMPLETED).join(collected, "trip_id", "left")
-    totals = [
-        _totals(
-            completed,
-            "staged",
-            driver_trips="count(*)",
-            rider_trips="count(*)",
-            driver_gross="sum(actual_fare)",
-            rider_value="sum(actual_fare)",
-            driver_net="sum(net)",
-        ),
-        _totals(payments.where(SUCCEEDED), "staged", fact_net=f"sum({net_revenue()})"),
-        _totals(
-            drivers,
-            "mart",
-            driver_trips="sum(driver_lifetime_trips)",
-            driver_gross="sum(gross_revenue)",
-            driver_net="sum(net_revenue)",
-        ),
-        _totals(
-            riders,
-            "mart",
-            rider_trips="sum(rider_total_trips)",
-            rider_value="sum(rider_lifetime_value)",
-        ),
-        _totals(facts, "mart", fact_net="sum(net_revenue)"),
-    ]
-    # Subtracting two totals would cost their ninth decimal; a signed sum keeps it.
-    compared = named(
-        staged_total=total("staged"),
-        mart_total=total("mart"),
-        difference=total("coalesce(staged, -mart)"),
+    of_riders = _totals(
+        riders, rider_trips=F.sum("rider_total_trips"), rider_value=F.sum("rider_lifetime_value")
     )
-    return union_all(totals).groupBy("measure").agg(*compared)
+    return union_all([of_drivers, of_riders, _totals(facts, fact_net=F.sum("net_revenue"))])
 
 
 def staging_row_accounting(spark: SparkSession, source: Source) -> DataFrame:
-    """Account for every raw row: kept by staging, or dropped and why."""
-    return union_all(
-        account_for_rows(read(spark, source, table.name), table) for table in RAW_TABLES
-    )
+    """Account for every raw row: kept by staging, or dropped and why.
+
+    A row is dropped for a null id, for a negative id, as a repeat of the row that was kept, or
+    as a version that conflicts with it. Only the last kind means that information was lost.
+    """
+    tables = Tables(spark, source)
+    return union_all(account_for_rows(tables[table.name], table) for table in RAW_TABLES)
 
 
 def mart_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
-    """Show the trips and money that the marts lose to unknown drivers, riders and trips."""
-    trips, payments = load(spark, source, "stg_trips", "stg_payments")
-    if isinstance(source, Warehouse):
-        marts = load(spark, source, "facts_trips", "dim_drivers", "dim_riders")
-        return reconcile(trips, payments, *marts)
-    # Both sides of the comparison read the two large tables, so they are staged only once.
-    trips, payments = for_each(spark, materialize, [trips, payments])
-    drivers, riders = load(spark, source, "stg_drivers", "stg_riders")
-    facts = trip_facts(trips, payments)
-    marts = [facts, driver_metrics(drivers, facts), rider_metrics(riders, trips)]
-    return reconcile(trips, payments, *marts)
-
-
-def _totals(rows: DataFrame, side: str, **measures: str) -> DataFrame:
-    listed = [[f"{text(name)} AS measure", f"{or_zero(name)} AS {side}"] for name in measures]
-    return rows.agg(*named(**measures)).selectExpr(one_row_each(listed))
+    """Show the trips and money that the marts lose to unknown drivers, riders and trips.
+
+    Six totals of the staged trips and payments are set beside their counterparts in the marts.
+    """
+    tables = Tables(spark, source)
+    tables.compute_once("stg_trips", "stg_payments")
+    staged = staged_totals(tables["stg_trips"], tables["stg_payments"])
+    in_marts = mart_totals(tables["facts_trips"], tables["dim_drivers"], tables["dim_riders"])
+    return (
+        staged.withColumnRenamed("total", "staged_total")
+        .join(in_marts.withColumnRenamed("total", "mart_total"), "measure")
+        .withColumn("difference", difference("staged_total", "mart_total"))
+    )
+
+
+def _totals(rows: DataFrame, **measures: Column) -> DataFrame:
+    totals = rows.agg(*(or_zero(value).alias(name) for name, value in measures.items()))
+    return totals.unpivot([], None, "measure", "total")

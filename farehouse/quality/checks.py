@@ -1,132 +1,177 @@
-"""Kinds of data test. Each can list its violating rows, and many can be counted in one job."""
+"""Kinds of data test. Each can list its violations, and a whole suite can be counted at once."""
 
+from abc import ABC, abstractmethod
 from collections import defaultdict
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import cache
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from farehouse.functions.expressions import one_row_each, text
+from farehouse.models.registry import Tables
 from farehouse.operators.joins import lookup, union_all
-
-# Gives a check the table of a name.
-Reader = Callable[[str], DataFrame]
+from farehouse.operators.skew import HotKeys, salted_lookup
 
 
 @dataclass(frozen=True)
-class Check:
-    """An expectation about a table's column. It passes when there are no violations."""
+class Check(ABC):
+    """An expectation about a table's column. Each kind of check also has a ``name``."""
 
     table: str
     column: str
-    name: str
 
-    def violations(self, read: Reader) -> DataFrame:
-        raise NotImplementedError
+    @abstractmethod
+    def violations(self, tables: Tables) -> DataFrame:
+        """One row per violation. The check passes when there are none."""
 
-    def count(self, read: Reader) -> DataFrame:
-        """A single row with the number of ``violations``."""
-        return self.violations(read).selectExpr("count(*) AS violations")
 
-
-@dataclass(frozen=True)
 class RowCheck(Check):
-    """No row may meet the condition ``broken``. A row for which it is unknown passes."""
+    """A check that each row passes or fails on its own."""
 
-    broken: str
+    @abstractmethod
+    def is_broken(self) -> Column:
+        """Whether a row fails. One for which this is unknown passes."""
 
-    def violations(self, read: Reader) -> DataFrame:
-        return read(self.table).where(self.broken)
+    def violations(self, tables: Tables) -> DataFrame:
+        return tables[self.table].where(self.is_broken())
 
 
-@dataclass(frozen=True)
-class QueryCheck(Check):
-    """A query over any tables may return no rows."""
+class NotNull(RowCheck):
+    """The column is always filled. Empty text counts as filled."""
 
-    query: Callable[[Reader], DataFrame]
+    name = "not_null"
 
-    def violations(self, read: Reader) -> DataFrame:
-        return self.query(read)
+    def is_broken(self) -> Column:
+        return F.isnull(self.column)
 
 
 @dataclass(frozen=True)
-class Relationship(Check):
-    """Every non-null value must occur in the parent table's key."""
+class AcceptedValues(RowCheck):
+    """The column is null or exactly one of ``values``."""
 
-    parent: str
-    parent_key: str
+    name = "accepted_values"
+    values: tuple[str, ...]
 
-    def parent_ids(self, read: Reader) -> DataFrame:
-        return read(self.parent).selectExpr(f"{self.parent_key} AS {self.column}")
+    def is_broken(self) -> Column:
+        return ~F.col(self.column).isin(*self.values)
 
-    def violations(self, read: Reader) -> DataFrame:
-        return lookup(self._children(read), self.parent_ids(read), [self.column], "anti")
 
-    def count(self, read: Reader) -> DataFrame:
-        """Counts per value before joining, so neither side brings a hot key to the join."""
-        per_value = self._children(read).groupBy(self.column).count()
-        missing = per_value.join(self.parent_ids(read).distinct(), self.column, "anti")
-        return missing.selectExpr("coalesce(sum(count), 0) AS violations")
+@dataclass(frozen=True)
+class RowRule(RowCheck):
+    """No row meets the condition that ``broken_when`` gives."""
 
-    def _children(self, read: Reader) -> DataFrame:
-        return read(self.table).where(f"{self.column} IS NOT NULL")
+    name: str
+    broken_when: Callable[[], Column]
 
+    def is_broken(self) -> Column:
+        return self.broken_when()
 
-def not_null(table: str, column: str) -> RowCheck:
-    """The column is always filled. Empty text counts as filled."""
-    return RowCheck(table, column, "not_null", f"{column} IS NULL")
 
+@dataclass(frozen=True)
+class QueryRule(Check):
+    """A query over any of the tables returns no rows."""
 
-def accepted_values(table: str, column: str, values: Sequence[str]) -> RowCheck:
-    """The column is null or exactly one of ``values``."""
-    listed = ", ".join(map(text, values))
-    return RowCheck(table, column, "accepted_values", f"{column} NOT IN ({listed})")
+    name: str
+    query: Callable[[Tables], DataFrame]
 
+    def violations(self, tables: Tables) -> DataFrame:
+        return self.query(tables)
 
-def unique(table: str, column: str) -> QueryCheck:
+
+class Unique(Check):
     """No non-null value occurs twice. Each repeated value is one violation."""
 
-    def repeated(read: Reader) -> DataFrame:
-        return read(table).where(f"{column} IS NOT NULL").groupBy(column).count().where("count > 1")
+    name = "unique"
 
-    return QueryCheck(table, column, "unique", repeated)
+    def violations(self, tables: Tables) -> DataFrame:
+        filled = tables[self.table].dropna(subset=self.column)
+        return filled.groupBy(self.column).count().where(F.col("count") > 1)
 
 
-def relationship(table: str, column: str, parent: str, parent_key: str) -> Relationship:
-    """The column is null or refers to a row of ``parent``."""
-    return Relationship(table, column, "relationships", parent, parent_key)
+@dataclass(frozen=True)
+class Relationship(Check):
+    """The column is null or holds a value of ``parent_key`` in the table ``parent``."""
 
+    name = "relationships"
+    parent: str
+    parent_key: str
 
-def run_checks(checks: Iterable[Check], read: Reader) -> DataFrame:
-    """One row per check with its number of violations. All row checks of a table share a scan."""
-    read = cache(read)
-    counts, row_checks = [], defaultdict(list)
+    def parent_ids(self, tables: Tables) -> DataFrame:
+        """The values that the column may take, each once."""
+        return tables[self.parent].select(self.parent_key).distinct().toDF(self.column)
+
+    def violations(self, tables: Tables) -> DataFrame:
+        children = tables[self.table].dropna(subset=self.column)
+        return lookup(children, self.parent_ids(tables), [self.column], "anti")
+
+
+def run_checks(checks: Iterable[Check], tables: Tables) -> DataFrame:
+    """One row per check with its number of violations, and whether it passed.
+
+    Checks share their work: all row checks of a table take one scan, and the uniqueness of a key
+    together with all references to it takes one aggregation and no join.
+    """
+    counts, of_table, of_key = [], defaultdict(list), defaultdict(list)
     for check in checks:
-        if isinstance(check, RowCheck):
-            row_checks[check.table].append(check)
-        else:
-            counts.append(check.count(read).selectExpr(*_result(check, "violations")))
-    for table, of_table in row_checks.items():
-        totals = [f"count_if({check.broken}) AS check_{i}" for i, check in enumerate(of_table)]
-        results = [_result(check, f"check_{i}") for i, check in enumerate(of_table)]
-        counts.append(read(table).selectExpr(*totals).selectExpr(one_row_each(results)))
-    return union_all(counts).selectExpr("*", "violations = 0 AS passed")
-
-
-def mark_orphans(rows: DataFrame, relationships: Iterable[Relationship], read: Reader) -> DataFrame:
-    """Add a boolean ``orphan_<column>`` per relationship. The parents' keys must be unique."""
-    for link in relationships:
-        parents = link.parent_ids(read).selectExpr("*", "true AS _known")
-        orphan = f"{link.column} IS NOT NULL AND _known IS NULL AS orphan_{link.column}"
-        rows = lookup(rows, parents, [link.column]).selectExpr(*rows.columns, orphan)
+        match check:
+            case RowCheck():
+                of_table[check.table].append(check)
+            case Unique():
+                of_key[check.table, check.column].append(check)
+            case Relationship():
+                of_key[check.parent, check.parent_key].append(check)
+            case _:
+                counts.append(_count(check.violations(tables), {check: F.count("*")}))
+    for table, row_checks in of_table.items():
+        broken_rows = {check: F.count_if(check.is_broken()) for check in row_checks}
+        counts.append(_count(tables[table], broken_rows))
+    for (table, key), key_checks in of_key.items():
+        counts.append(_count_key_violations(tables[table].select(key), key_checks, tables))
+
+    label = F.split("check", "/")
+    return union_all(counts).select(
+        label[0].alias("table_name"),
+        label[1].alias("column_name"),
+        label[2].alias("check_name"),
+        "violations",
+        (F.col("violations") == 0).alias("passed"),
+    )
+
+
+def mark_orphans(
+    rows: DataFrame, links: Iterable[Relationship], parents: Tables, hot: HotKeys
+) -> DataFrame:
+    """Add a boolean ``orphan_<column>`` per relationship. The first column is the rows' id."""
+    for link in links:
+        marker = f"orphan_{link.column}"
+        known = link.parent_ids(parents).withColumn(marker, F.lit(False))
+        rows = salted_lookup(rows, known, link.column, hot, row_id=rows.columns[0])
+        rows = rows.withColumn(marker, F.coalesce(marker, F.isnotnull(link.column)))
     return rows
 
 
-def _result(check: Check, violations: str) -> list[str]:
-    return [
-        f"{text(check.table)} AS table_name",
-        f"{text(check.column)} AS column_name",
-        f"{text(check.name)} AS check_name",
-        f"{violations} AS violations",
+def _count_key_violations(ids: DataFrame, checks: Sequence[Check], tables: Tables) -> DataFrame:
+    """Tally how often each id is defined and how often each child refers to it."""
+    mentions = [ids.toDF("id").withColumn("defined", F.lit(True))]
+    violations = {}
+    for number, check in enumerate(checks):
+        if isinstance(check, Unique):
+            violations[check] = F.count_if(F.col("defined") > 1)
+        else:
+            referred = f"referred_{number}"
+            references = tables[check.table].select(check.column).toDF("id")
+            mentions.append(references.withColumn(referred, F.lit(True)))
+            orphans = F.when(F.col("defined") == 0, F.col(referred))
+            violations[check] = F.zeroifnull(F.sum(orphans))
+    everything = union_all(mentions).where(F.isnotnull("id"))
+    tallies = [F.count(kind).alias(kind) for kind in everything.columns if kind != "id"]
+    return _count(everything.groupBy("id").agg(*tallies), violations)
+
+
+def _count(rows: DataFrame, violations: Mapping[Check, Column]) -> DataFrame:
+    """Evaluate one aggregate per check in a single pass, and give one row per check."""
+    labelled = [
+        aggregate.alias(f"{check.table}/{check.column}/{check.name}")
+        for check, aggregate in violations.items()
     ]
+    return rows.agg(*labelled).unpivot([], None, "check", "violations")

@@ -1,11 +1,12 @@
 """Cheap looks at the raw feeds: one scan each, with sketches of fixed size instead of shuffles."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from farehouse.functions.expressions import named, one_row_each, text
-from farehouse.functions.sketches import distinct_sketch
+from farehouse.functions.columns import record
+from farehouse.functions.sketches import distinct_sketch, merge_group
 from farehouse.functions.times import month_of
-from farehouse.models.registry import Source, read
+from farehouse.models.registry import Source, Tables
 from farehouse.operators.joins import union_all
 from farehouse.sources.raw import RAW_TABLES, RawTable
 
@@ -15,46 +16,61 @@ TRACKED_DRIVERS = 5000
 
 def column_profile(raw: DataFrame, table: RawTable) -> DataFrame:
     """One row per source column with its exact nulls and its estimated distinct values."""
-    measures, profiles = ["count(*) AS row_count"], []
-    for column in table.columns:
-        sketch = distinct_sketch(f"IF({column} IS NULL, NULL, xxhash64({column}))")
-        measures += [f"count({column}) AS filled_{column}", f"{sketch} AS sketch_{column}"]
-        profiles.append(
-            [
-                f"{text(table.name)} AS table_name",
-                f"{text(column)} AS column_name",
-                "row_count",
-                f"row_count - filled_{column} AS null_count",
-                f"hll_sketch_estimate(sketch_{column}) AS distinct_values",
-            ]
-        )
-    return raw.selectExpr(*measures).selectExpr(one_row_each(profiles))
+
+    def sketched(column: str) -> Column:
+        # Sketches take integers and text only, so values of every type go in as their hash.
+        values = distinct_sketch(F.when(F.isnotnull(column), F.xxhash64(column)))
+        return record(nulls=F.count_if(F.isnull(column)), values=values).alias(column)
+
+    def merged(column: str) -> Column:
+        return record(
+            null_count=F.zeroifnull(F.sum(f"{column}.nulls")),
+            distinct_values=F.hll_sketch_estimate(F.hll_union_agg(f"{column}.values")),
+        ).alias(column)
+
+    return (
+        raw.groupBy(merge_group())
+        .agg(F.count("*").alias("row_count"), *map(sketched, table.columns))
+        .agg(F.zeroifnull(F.sum("row_count")).alias("row_count"), *map(merged, table.columns))
+        .unpivot("row_count", None, "column_name", "profile")
+        .select(F.lit(table.name).alias("table_name"), "column_name", "row_count", "profile.*")
+    )
 
 
 def noisy_drivers(raw_events: DataFrame, min_share: float) -> DataFrame:
     """Per month of sync, the drivers estimated to send at least ``min_share`` of the rows."""
     most_that_fit = min(int(1 / min_share) + 1, TRACKED_DRIVERS)
-    loudest = f"approx_top_k(driver_id, {most_that_fit}, {TRACKED_DRIVERS})"
+    sketch = F.expr(f"approx_top_k_accumulate(driver_id, {TRACKED_DRIVERS})")
+    loudest = F.expr(
+        f"approx_top_k_estimate(approx_top_k_combine(sketch, {TRACKED_DRIVERS}), {most_that_fit})"
+    )
     return (
-        raw_events.where("driver_id IS NOT NULL")
-        .groupBy(*named(sync_month=month_of("synced_at")))
-        .agg(*named(month_rows="count(*)", loudest=loudest))
-        .selectExpr("sync_month", "month_rows", "inline(loudest) AS (driver_id, estimated_rows)")
-        .where(f"estimated_rows >= {min_share} * month_rows")
+        raw_events.where(F.isnotnull("driver_id"))
+        .groupBy(month_of("synced_at").alias("sync_month"), merge_group())
+        .agg(F.count("*").alias("month_rows"), sketch.alias("sketch"))
+        .groupBy("sync_month")
+        .agg(F.sum("month_rows").alias("month_rows"), loudest.alias("loudest"))
+        .select("*", F.inline("loudest").alias("driver_id", "estimated_rows"))
+        .where(F.col("estimated_rows") >= min_share * F.col("month_rows"))
         .select("sync_month", "driver_id", "month_rows", "estimated_rows")
     )
 
 
 def approx_raw_column_profile(spark: SparkSession, source: Source) -> DataFrame:
-    """Profile every raw column with its null count and an estimate of its distinct values."""
-    return union_all(column_profile(read(spark, source, table.name), table) for table in RAW_TABLES)
+    """Profile every raw column with its null count and an estimate of its distinct values.
+
+    Rows and nulls are counted exactly; the estimates are good to a few percent.
+    """
+    tables = Tables(spark, source)
+    return union_all(column_profile(tables[table.name], table) for table in RAW_TABLES)
 
 
 def approx_noisy_drivers(
     spark: SparkSession, source: Source, min_share: float = 0.0075
 ) -> DataFrame:
-    """Spot the drivers whose handsets flood the status feed.
+    """Spot the drivers whose handsets flood the status feed, month by month.
 
-    By default everyone with 1% of a month's rows is listed, and nobody with under 0.5%.
+    Given the sketch's error, the default share lists everyone with 1% of a month's rows, and
+    nobody with under 0.5%.
     """
-    return noisy_drivers(read(spark, source, "driver_status_events_raw"), min_share)
+    return noisy_drivers(Tables(spark, source)["driver_status_events_raw"], min_share)

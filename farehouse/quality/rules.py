@@ -3,10 +3,19 @@
 from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from farehouse.models.intermediate import COMPLETED, DURATION_MINUTES, SUCCEEDED
-from farehouse.quality import checks
-from farehouse.quality.checks import Check, QueryCheck, Reader, RowCheck
+from farehouse.functions.rides import completed, succeeded, trip_duration_minutes
+from farehouse.models.registry import Tables
+from farehouse.quality.checks import (
+    AcceptedValues,
+    Check,
+    NotNull,
+    QueryRule,
+    Relationship,
+    RowRule,
+    Unique,
+)
 from farehouse.sources.raw import (
     CITIES,
     DRIVERS,
@@ -35,45 +44,58 @@ ACCEPTED_VALUES = {
 # Each table refers to its parents by a column named like the parent's key.
 PARENTS = {TRIPS: (RIDERS, DRIVERS, CITIES), PAYMENTS: (TRIPS,), STATUS_EVENTS: (DRIVERS,)}
 
-
-def unpaid_trips(trips: DataFrame, payments: DataFrame) -> DataFrame:
-    """The completed trips that have no successful payment, be it for failures or for no attempt."""
-    paid = payments.where(SUCCEEDED).select("trip_id").distinct()
-    return trips.where(COMPLETED).join(paid, "trip_id", "anti")
+# The fact table refers to each dimension by a column named like the dimension's key.
+DIMENSION_KEYS = {"dim_drivers": "driver_id", "dim_riders": "rider_id", "dim_cities": "city_id"}
 
 
 def _column_checks(name_of: Callable[[RawTable], str]) -> Iterator[Check]:
     for table in RAW_TABLES:
         name = name_of(table)
-        yield checks.unique(name, table.key)
+        yield Unique(name, table.key)
         for column in table.columns:
             if column not in OPTIONAL_COLUMNS:
-                yield checks.not_null(name, column)
+                yield NotNull(name, column)
         for column, values in ACCEPTED_VALUES.get(table, {}).items():
-            yield checks.accepted_values(name, column, values)
+            yield AcceptedValues(name, column, values)
         for parent in PARENTS.get(table, ()):
-            yield checks.relationship(name, parent.key, name_of(parent), parent.key)
+            yield Relationship(name, parent.key, name_of(parent), parent.key)
+
+
+def _mart_checks() -> Iterator[Check]:
+    for mart, key in {"facts_trips": "trip_id", **DIMENSION_KEYS}.items():
+        yield Unique(mart, key)
+        yield NotNull(mart, key)
+    for dimension, key in DIMENSION_KEYS.items():
+        yield Relationship("facts_trips", key, dimension, key)
 
 
-HAS_PAYMENT = QueryCheck(
+def _unpaid_trips(tables: Tables) -> DataFrame:
+    """The completed trips that have no successful payment, be it for failures or for no attempt."""
+    paid = tables["stg_payments"].where(succeeded()).select("trip_id").distinct()
+    return tables["stg_trips"].where(completed()).join(paid, "trip_id", "anti")
+
+
+HAS_PAYMENT = QueryRule("stg_trips", "trip_id", "has_payment", _unpaid_trips)
+POSITIVE_DURATION = RowRule(
     "stg_trips",
     "trip_id",
-    "has_payment",
-    lambda read: unpaid_trips(read("stg_trips"), read("stg_payments")),
-)
-POSITIVE_DURATION = RowCheck(
-    "stg_trips", "trip_id", "positive_duration", f"{COMPLETED} AND {DURATION_MINUTES} <= 0"
+    "positive_duration",
+    broken_when=lambda: completed() & (trip_duration_minutes() <= 0),
 )
-NO_NEGATIVE_REVENUE = RowCheck(
-    "int_trips_enriched", "net_revenue", "no_negative_revenue", "net_revenue < 0"
+NO_NEGATIVE_REVENUE = RowRule(
+    "int_trips_enriched",
+    "net_revenue",
+    "no_negative_revenue",
+    broken_when=lambda: F.col("net_revenue") < 0,
 )
 
 SOURCE_CHECKS = tuple(_column_checks(lambda table: table.name))
 STAGING_CHECKS = (*_column_checks(lambda table: table.staged_name), HAS_PAYMENT, POSITIVE_DURATION)
+MART_CHECKS = tuple(_mart_checks())
 GATES = {"staging": STAGING_CHECKS, "intermediate": (NO_NEGATIVE_REVENUE,)}
 
 
-def staging_checks(table: RawTable, *kinds: str) -> list[Check]:
-    """A staged table's checks of the given kinds, such as 'not_null'."""
+def staging_checks(table: RawTable, *kinds: type[Check]) -> list[Check]:
+    """A staged table's checks of the given kinds, such as ``NotNull``."""
     of_table = (check for check in STAGING_CHECKS if check.table == table.staged_name)
-    return [check for check in of_table if check.name in kinds]
+    return [check for check in of_table if isinstance(check, kinds)]

@@ -1,91 +1,102 @@
 """Work lists for whoever repairs the data: the records and values behind failed checks."""
 
-from functools import cache, partial
+from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from farehouse.functions.expressions import named, struct, text
-from farehouse.models.registry import Source, read
+from farehouse.models.registry import Source, Tables
 from farehouse.operators.joins import union_all
-from farehouse.quality.checks import Reader, mark_orphans
+from farehouse.quality.checks import AcceptedValues, NotNull, Relationship, mark_orphans
 from farehouse.quality.rules import ACCEPTED_VALUES, PARENTS, staging_checks
 from farehouse.sources.raw import RAW_TABLES, RawTable
 
 
 def null_values(staged: DataFrame, table: RawTable) -> DataFrame:
     """One row per record and required column that is null in it."""
-    broken = {check.column: check.broken for check in staging_checks(table, "not_null")}
-    return _findings(staged, table, broken)
+    nulls = {
+        check.column: F.when(check.is_broken(), True) for check in staging_checks(table, NotNull)
+    }
+    return _findings(staged, table, nulls, "is_null").drop("is_null")
 
 
 def unaccepted_values(staged: DataFrame, table: RawTable) -> DataFrame:
     """Each value outside its column's list, with how often and where it first occurs."""
-    broken = {check.column: check.broken for check in staging_checks(table, "accepted_values")}
+    bad_values = {
+        check.column: F.when(check.is_broken(), F.col(check.column))
+        for check in staging_checks(table, AcceptedValues)
+    }
     return (
-        _findings(staged, table, broken, value_as="bad_value")
+        _findings(staged, table, bad_values, "bad_value")
         .groupBy("table_name", "column_name", "bad_value")
-        .agg(*named(row_count="count(*)", first_record_id="min(record_id)"))
+        .agg(F.count("*").alias("row_count"), F.min("record_id").alias("first_record_id"))
     )
 
 
-def orphan_references(read_staged: Reader, table: RawTable) -> DataFrame:
-    """One row per record and column that refers to a missing parent."""
-    links = staging_checks(table, "relationships")
-    marked = mark_orphans(read_staged(table.staged_name), links, read_staged)
-    broken = {link.column: f"orphan_{link.column}" for link in links}
-    return _findings(marked, table, broken, value_as="missing_id")
+def orphan_references(tables: Tables, table: RawTable) -> DataFrame:
+    """One row per staged record and column that refers to a missing parent."""
+    links = staging_checks(table, Relationship)
+    hot = tables.hot_keys(table, *(link.column for link in links))
+    marked = mark_orphans(tables[table.staged_name], links, tables, hot)
+    missing_ids = {
+        link.column: F.when(F.col(f"orphan_{link.column}"), F.col(link.column)) for link in links
+    }
+    return _findings(marked, table, missing_ids, "missing_id")
 
 
 def duplicate_keys(raw: DataFrame, table: RawTable) -> DataFrame:
     """Each repeated id with its rows, and how many of them differ in a source column."""
-    versions = raw.where(f"{table.key} IS NOT NULL").groupBy(*table.columns).count()
+    versions = raw.dropna(subset=table.key).groupBy(*table.columns).count()
     return (
-        versions.groupBy(*named(table_name=text(table.name), record_id=table.key))
-        .agg(*named(row_count="sum(count)", versions="count(*)"))
-        .where("row_count > 1")
+        versions.groupBy(F.lit(table.name).alias("table_name"), F.col(table.key).alias("record_id"))
+        .agg(F.sum("count").alias("row_count"), F.count("*").alias("versions"))
+        .where(F.col("row_count") > 1)
     )
 
 
 def dq_null_values(spark: SparkSession, source: Source) -> DataFrame:
-    """List the staged records that lack a required value, column by column."""
-    return union_all(
-        null_values(read(spark, source, table.staged_name), table) for table in RAW_TABLES
-    )
+    """List the staged records that lack a required value, with one row per missing value."""
+    tables = Tables(spark, source)
+    return union_all(null_values(tables[table.staged_name], table) for table in RAW_TABLES)
 
 
 def dq_unaccepted_values(spark: SparkSession, source: Source) -> DataFrame:
-    """List the values in the staged tables that lie outside their declared lists."""
+    """List the values in the staged tables that lie outside their declared lists.
+
+    Each comes unchanged, so that stray case and padding show, with a first record to look at.
+    """
+    tables = Tables(spark, source)
     return union_all(
-        unaccepted_values(read(spark, source, table.staged_name), table)
-        for table in ACCEPTED_VALUES
+        unaccepted_values(tables[table.staged_name], table) for table in ACCEPTED_VALUES
     )
 
 
 def dq_orphan_references(spark: SparkSession, source: Source) -> DataFrame:
-    """List the staged records that refer to a missing driver, rider, city or trip."""
-    read_staged = cache(partial(read, spark, source))
-    return union_all(orphan_references(read_staged, table) for table in PARENTS)
+    """List the staged records that refer to a missing driver, rider, city or trip.
+
+    A parent may merely be late, so a record can leave this list without anyone's doing.
+    """
+    tables = Tables(spark, source)
+    return union_all(orphan_references(tables, table) for table in PARENTS)
 
 
 def dq_duplicate_keys(spark: SparkSession, source: Source) -> DataFrame:
-    """List the ids that repeat in the raw tables, telling mere copies from conflicting versions."""
-    return union_all(duplicate_keys(read(spark, source, table.name), table) for table in RAW_TABLES)
+    """List the ids that repeat in the raw tables, telling mere copies from conflicting versions.
+
+    One version means that the record was only sent again. With more, staging had to choose.
+    """
+    tables = Tables(spark, source)
+    return union_all(duplicate_keys(tables[table.name], table) for table in RAW_TABLES)
 
 
 def _findings(
-    staged: DataFrame, table: RawTable, broken: dict[str, str], value_as: str | None = None
+    staged: DataFrame, table: RawTable, per_column: Mapping[str, Column], name: str
 ) -> DataFrame:
-    """One row per record and column whose condition in ``broken`` holds, in a single scan."""
-    findings = []
-    for column, condition in broken.items():
-        fields = [f"{text(column)} AS column_name"] + [f"{column} AS {value_as}"] * bool(value_as)
-        findings.append(f"IF({condition}, {struct(fields)}, NULL)")
+    """One row per record and column whose finding is not null, in a single scan."""
+    findings = [finding.alias(column) for column, finding in per_column.items()]
+    record = [F.lit(table.staged_name).alias("table_name"), F.col(table.key).alias("record_id")]
     return (
-        staged.where(" OR ".join(broken.values()))
-        .selectExpr(
-            f"{text(table.staged_name)} AS table_name",
-            f"{table.key} AS record_id",
-            f"inline(array({', '.join(findings)}))",
-        )
-        .where("column_name IS NOT NULL")
+        staged.select(*record, *findings)
+        .unpivot(["table_name", "record_id"], None, "column_name", name)
+        .where(F.isnotnull(name))
     )

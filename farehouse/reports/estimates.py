@@ -1,59 +1,70 @@
 """Dashboard figures from sketches, where exact answers would shuffle every trip."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from farehouse.functions.expressions import named, one_row_each, text
+from farehouse.functions.columns import all_of, record
 from farehouse.functions.money import AMOUNT
+from farehouse.functions.rides import completed, trip_duration_minutes
 from farehouse.functions.sketches import distinct_sketch
 from farehouse.functions.times import day_of, seconds_between
-from farehouse.models.intermediate import COMPLETED, DURATION_MINUTES
-from farehouse.models.registry import Source, read
+from farehouse.models.registry import Source, Tables
 
 ACTIVITY_SPANS_DAYS = (1, 7, 28)
-PERCENTILES = (50, 90, 99)
+QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 # A percentile's rank is off by at most the number of values divided by this.
 RANK_ACCURACY = 2000
 
 
 def active_riders(trips: DataFrame) -> DataFrame:
     """Distinct riders per city over trailing spans, from one mergeable sketch per city and day."""
-    days = (
-        trips.where(COMPLETED)
-        .dropna(subset=["city_id", "rider_id", "requested_at"])
-        .groupBy("city_id", *named(trip_date=day_of("requested_at")))
-        .agg(*named(trips="count(*)", riders=distinct_sketch("rider_id")))
+    by_day = Window.partitionBy("city_id").orderBy(F.unix_date("trip_date"))
+
+    def riders_within(days: int) -> Column:
+        merged = F.hll_union_agg("riders").over(by_day.rangeBetween(1 - days, 0))
+        return F.hll_sketch_estimate(merged).alias(f"riders_{days}d")
+
+    return (
+        trips.where(completed() & all_of(map(F.isnotnull, ["city_id", "rider_id", "requested_at"])))
+        .groupBy("city_id", day_of("requested_at").alias("trip_date"))
+        .agg(F.count("*").alias("trips"), distinct_sketch("rider_id").alias("riders"))
+        .select("city_id", "trip_date", "trips", *map(riders_within, ACTIVITY_SPANS_DAYS))
     )
-    trailing = "PARTITION BY city_id ORDER BY trip_date RANGE {} PRECEDING".format
-    estimates = [
-        f"hll_sketch_estimate(hll_union_agg(riders) OVER ({trailing(span - 1)})) AS riders_{span}d"
-        for span in ACTIVITY_SPANS_DAYS
-    ]
-    return days.selectExpr("city_id", "trip_date", "trips", *estimates)
 
 
 def trip_percentiles(trips: DataFrame) -> DataFrame:
     """Percentiles of the wait, duration and fare of each city's completed trips."""
-    measures = {
-        "wait_seconds": seconds_between("requested_at", "pickup_at"),
-        "trip_duration_minutes": DURATION_MINUTES,
-        "actual_fare": "actual_fare",
-    }
-    ranks = f"array({', '.join(str(percentile / 100) for percentile in PERCENTILES)})"
-    sketches, listed = {}, []
-    for name, value in measures.items():
-        sketches[f"{name}_count"] = f"count({value})"
-        sketches[f"{name}_at"] = f"percentile_approx({value}, {ranks}, {RANK_ACCURACY})"
-        values = [f"CAST({name}_at[{i}] AS {AMOUNT}) AS p{p}" for i, p in enumerate(PERCENTILES)]
-        listed.append([f"{text(name)} AS measure", f"{name}_count AS value_count", *values])
-    per_city = trips.where(COMPLETED).groupBy("city_id").agg(*named(**sketches))
-    return per_city.selectExpr("city_id", one_row_each(listed)).where("value_count > 0")
+
+    def summary(value: Column) -> Column:
+        quantiles = F.percentile_approx(value, list(QUANTILES.values()), RANK_ACCURACY)
+        return record(value_count=F.count(value), quantiles=quantiles.cast(f"ARRAY<{AMOUNT}>"))
+
+    quantiles = [F.col("summary.quantiles")[i].alias(name) for i, name in enumerate(QUANTILES)]
+    return (
+        trips.where(completed())
+        .groupBy("city_id")
+        .agg(
+            summary(seconds_between("requested_at", "pickup_at")).alias("wait_seconds"),
+            summary(trip_duration_minutes()).alias("trip_duration_minutes"),
+            summary(F.col("actual_fare")).alias("actual_fare"),
+        )
+        .unpivot("city_id", None, "measure", "summary")
+        .select("city_id", "measure", "summary.value_count", *quantiles)
+        .where(F.col("value_count") > 0)
+    )
 
 
 def approx_active_riders(spark: SparkSession, source: Source) -> DataFrame:
-    """Estimate each city's daily, weekly and four-week active riders, to within 5%."""
-    return active_riders(read(spark, source, "stg_trips"))
+    """Estimate each city's daily, weekly and four-week active riders, to within 5%.
+
+    A rider is active with one completed trip. Days without any such trip have no row.
+    """
+    return active_riders(Tables(spark, source)["stg_trips"])
 
 
 def approx_trip_percentiles(spark: SparkSession, source: Source) -> DataFrame:
-    """Estimate each city's typical and extreme waits, durations and fares."""
-    return trip_percentiles(read(spark, source, "stg_trips"))
+    """Estimate each city's typical and extreme waits, durations and fares.
+
+    The median, 90th and 99th percentile are values of real trips, at nearly the right rank.
+    """
+    return trip_percentiles(Tables(spark, source)["stg_trips"])

@@ -1,76 +1,88 @@
 """How well fares turn into money."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from farehouse.functions.expressions import named
-from farehouse.functions.money import TOTAL, or_zero, total
+from farehouse.functions.money import difference, or_zero, total
+from farehouse.functions.rides import failed, succeeded
 from farehouse.functions.times import day_of
-from farehouse.models.intermediate import FAILED, SUCCEEDED
-from farehouse.models.registry import Source, load, read
-from farehouse.operators.joins import lookup
+from farehouse.models.registry import Source, Tables
+from farehouse.operators.skew import HotKeys, salted_lookup
+from farehouse.sources.raw import PAYMENTS
 
 
-def provider_days(payments: DataFrame) -> DataFrame:
+def provider_days(payments: DataFrame, hot: HotKeys) -> DataFrame:
     """Outcomes and fees per day, provider and currency.
 
-    A failure is recovered if its trip was paid later. Only the trip's last success matters for
-    that, so attempts are never paired.
+    Whether a failure was recovered depends on the trip's last success alone, so attempts are
+    never paired.
     """
+    dated = payments.where(F.isnotnull("created_at"))
     last_success = (
-        payments.where(f"{SUCCEEDED} AND trip_id IS NOT NULL")
+        dated.where(succeeded() & F.isnotnull("trip_id"))
         .groupBy("trip_id")
-        .agg(*named(last_success_at="max(created_at)"))
-    )
-    measures = named(
-        attempts="count(*)",
-        successes=f"count_if({SUCCEEDED})",
-        failures=f"count_if({FAILED})",
-        failure_rate=f"try_divide(count_if({FAILED}), count_if({SUCCEEDED} OR {FAILED}))",
-        recovered_failures=f"count_if({FAILED} AND created_at < last_success_at)",
-        amount_collected=total("amount", where=SUCCEEDED),
-        fees_paid=total("fee", where=SUCCEEDED),
+        .agg(F.max("created_at").alias("last_success_at"))
     )
+    successes, failures = F.count_if(succeeded()), F.count_if(failed())
+    is_recovered = failed() & (F.col("created_at") < F.col("last_success_at"))
     return (
-        lookup(payments.where("created_at IS NOT NULL"), last_success, ["trip_id"])
-        .groupBy(*named(payment_date=day_of("created_at")), "payment_provider", "currency")
-        .agg(*measures)
+        salted_lookup(dated, last_success, "trip_id", hot, row_id="payment_id")
+        .groupBy(day_of("created_at").alias("payment_date"), "payment_provider", "currency")
+        .agg(
+            F.count("*").alias("attempts"),
+            successes.alias("successes"),
+            failures.alias("failures"),
+            F.try_divide(failures, successes + failures).alias("failure_rate"),
+            F.count_if(is_recovered).alias("recovered_failures"),
+            total("amount", where=succeeded()).alias("amount_collected"),
+            total("fee", where=succeeded()).alias("fees_paid"),
+        )
     )
 
 
 def fare_mismatches(trips: DataFrame, payments: DataFrame) -> DataFrame:
     """The trips whose successful payments don't add up to their fare, and payments without trip."""
-    paid = (
-        payments.where(f"{SUCCEEDED} AND trip_id IS NOT NULL")
+    collected = (
+        payments.where(succeeded() & F.isnotnull("trip_id"))
         .groupBy("trip_id")
-        .agg(*named(paid="sum(amount)"))
+        .agg(F.sum("amount").alias("collected"))
+    )
+    fare, paid = F.col("actual_fare"), or_zero("collected")
+    finding = (
+        F.when(F.isnull("is_trip"), "no_trip")
+        .when(fare.isNull(), "no_fare")
+        .when((paid == 0) & (fare > 0), "unpaid")
+        .when(paid < fare, "underpaid")
+        .when(paid > fare, "overpaid")
     )
-    finding = """CASE WHEN is_trip IS NULL THEN 'no_trip'
-                      WHEN actual_fare IS NULL THEN 'no_fare'
-                      WHEN paid_amount = 0 AND actual_fare > 0 THEN 'unpaid'
-                      WHEN paid_amount < actual_fare THEN 'underpaid'
-                      WHEN paid_amount > actual_fare THEN 'overpaid' END"""
-    # One digit less than a total has leaves room for the difference to keep nine decimals.
-    difference = f"CAST(CAST(paid_amount AS DECIMAL(37,9)) - actual_fare AS {TOTAL})"
     return (
-        trips.selectExpr("trip_id", "actual_fare", "true AS is_trip")
-        .join(paid, "trip_id", "full")
-        .selectExpr("*", f"{or_zero('paid')} AS paid_amount")
-        .selectExpr(
+        trips.select("trip_id", "actual_fare", F.lit(True).alias("is_trip"))
+        .join(collected, "trip_id", "full")
+        .select(
             "trip_id",
-            f"{finding} AS finding",
+            finding.alias("finding"),
             "actual_fare",
-            "paid_amount",
-            f"{difference} AS difference",
+            paid.alias("paid_amount"),
+            difference(paid, fare).alias("difference"),
         )
-        .where("finding IS NOT NULL")
+        .where(F.isnotnull("finding"))
     )
 
 
 def payment_provider_reliability(spark: SparkSession, source: Source) -> DataFrame:
-    """Track each provider's daily failures, their later recovery, and its fees per currency."""
-    return provider_days(read(spark, source, "stg_payments"))
+    """Track each provider's daily failures, their later recovery, and its fees per currency.
+
+    A failure counts as recovered if its trip was paid afterwards, through whichever provider.
+    """
+    tables = Tables(spark, source)
+    return provider_days(tables["stg_payments"], tables.hot_keys(PAYMENTS, "trip_id"))
 
 
 def fare_payment_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
-    """Match each trip's fare with the money collected, and list every mismatch on either side."""
-    return fare_mismatches(*load(spark, source, "stg_trips", "stg_payments"))
+    """Match each trip's fare with the money collected, and list every mismatch on either side.
+
+    The finding is 'unpaid', 'underpaid' or 'overpaid', or else 'no_fare' for a trip without a
+    fare and 'no_trip' for money that belongs to no known trip. Amounts are before fees.
+    """
+    tables = Tables(spark, source)
+    return fare_mismatches(tables["stg_trips"], tables["stg_payments"])

@@ -1,33 +1,41 @@
-"""Who and what earns the money."""
+"""Who and what earns the money.
+
+Gross revenue is the fares of completed trips. Net revenue is what their successful payments
+collected, less the provider's fees. Both count for the day on which the trip was requested,
+whenever it was paid.
+"""
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from farehouse.business_dates import RUN_CUTS
-from farehouse.functions.expressions import named
-from farehouse.functions.money import total
+from farehouse.business_dates import SECOND_RUN_AT
+from farehouse.functions.money import difference, total
+from farehouse.functions.rides import completed, extreme_surge, lost
 from farehouse.functions.times import day_of, month_of, timestamp
-from farehouse.models.intermediate import COMPLETED, EXTREME_SURGE, LOST
 from farehouse.models.marts import trip_facts
-from farehouse.models.registry import Source, load, read
+from farehouse.models.registry import Source, Tables
 from farehouse.models.staging import stage
 from farehouse.operators.dedup import top_per_key
-from farehouse.operators.joins import lookup, union_all
-from farehouse.sources.raw import PAYMENTS, TRIPS, synced_by
+from farehouse.operators.joins import union_all
+from farehouse.sources.raw import PAYMENTS, TRIPS, visible_at
 from farehouse.sources.scratch import materialize
 
 
 def top_earners(facts: DataFrame, drivers: DataFrame, places: int) -> DataFrame:
-    """The known drivers with the greatest net revenue on completed trips; null totals come last.
+    """The known drivers with the greatest net revenue on completed trips.
 
     Trips are added up before the join, which therefore sees one row per driver.
     """
-    earned = facts.where(COMPLETED).groupBy("driver_id")
+    earned = (
+        facts.where(completed())
+        .groupBy("driver_id")
+        .agg(F.sum("net_revenue").alias("total_driver_revenue"))
+    )
     return (
         drivers.select("driver_id", "city_id", "rating")
-        .join(earned.agg(*named(total_driver_revenue="sum(net_revenue)")), "driver_id")
+        .join(earned, "driver_id")
         .orderBy(F.desc_nulls_last("total_driver_revenue"), "driver_id")
         .limit(places)
     )
@@ -36,37 +44,37 @@ def top_earners(facts: DataFrame, drivers: DataFrame, places: int) -> DataFrame:
 def monthly_leaders(facts: DataFrame, drivers: DataFrame, places: int) -> DataFrame:
     """The best-earning known drivers of each city and month, with their share of its revenue."""
     board = ["city_id", "trip_month"]
-    earnings = (
-        facts.where(f"{COMPLETED} AND city_id IS NOT NULL AND requested_at IS NOT NULL")
-        .groupBy("city_id", *named(trip_month=month_of("requested_at")), "driver_id")
-        .agg(*named(trips="count(*)", net_revenue=total("net_revenue")))
+    earnings = materialize(
+        facts.where(completed() & F.isnotnull("city_id") & F.isnotnull("requested_at"))
+        .groupBy("city_id", month_of("requested_at").alias("trip_month"), "driver_id")
+        .agg(F.count("*").alias("trips"), total("net_revenue").alias("net_revenue"))
+        .join(drivers, "driver_id", "semi")
     )
-    earnings = materialize(earnings.join(drivers, "driver_id", "semi"))
-    totals = earnings.groupBy(*board).agg(*named(of_all="sum(net_revenue)"))
-    leaders = top_per_key(earnings, board, ["net_revenue DESC", "driver_id"], places)
-    share = "try_divide(CAST(net_revenue AS DOUBLE), of_all) AS revenue_share"
-    return leaders.join(totals, board).selectExpr(
-        *board, "place", "driver_id", "trips", "net_revenue", share
+    of_all = earnings.groupBy(*board).agg(F.sum("net_revenue").alias("of_all"))
+    share = F.try_divide(F.col("net_revenue").cast("double"), "of_all")
+    return (
+        top_per_key(earnings, board, [F.desc("net_revenue"), "driver_id"], places)
+        .join(of_all, board)
+        .select(*board, "place", "driver_id", "trips", "net_revenue", share.alias("revenue_share"))
     )
 
 
 def daily_revenue(facts: DataFrame, cities: DataFrame) -> DataFrame:
     """Trips and revenue per city and day of request, with the net revenue of the trailing week."""
-    week = "PARTITION BY city_id ORDER BY trip_date RANGE BETWEEN 6 PRECEDING AND CURRENT ROW"
-    measures = {
-        "trips": "count(*)",
-        "completed_trips": f"count_if({COMPLETED})",
-        "gross_revenue": total("actual_fare", where=COMPLETED),
-        "net_revenue": total("net_revenue", where=COMPLETED),
-    }
-    return (
-        facts.where("requested_at IS NOT NULL")
-        .groupBy("city_id", *named(trip_date=day_of("requested_at")))
-        .agg(*named(**measures))
-        .selectExpr("*", f"sum(net_revenue) OVER ({week}) AS net_revenue_7d")
-        .join(cities, "city_id", "left")
-        .select("city_id", "trip_date", "city_name", *measures, "net_revenue_7d")
+    week = Window.partitionBy("city_id").orderBy(F.unix_date("trip_date")).rangeBetween(-6, 0)
+    days = (
+        facts.where(F.isnotnull("requested_at"))
+        .groupBy("city_id", day_of("requested_at").alias("trip_date"))
+        .agg(
+            F.count("*").alias("trips"),
+            F.count_if(completed()).alias("completed_trips"),
+            total("actual_fare", where=completed()).alias("gross_revenue"),
+            total("net_revenue", where=completed()).alias("net_revenue"),
+        )
+        .withColumn("net_revenue_7d", F.sum("net_revenue").over(week))
     )
+    key, measures = days.columns[:2], days.columns[2:]
+    return days.join(cities, "city_id", "left").select(*key, "city_name", *measures)
 
 
 def corporate_split(facts: DataFrame) -> DataFrame:
@@ -76,95 +84,130 @@ def corporate_split(facts: DataFrame) -> DataFrame:
     multiplied by the eight combinations.
     """
     letters = {"trip_month": "M", "city_id": "C", "corporate_trip_flag": "F"}
-    per_rider = (
-        facts.where(f"{COMPLETED} AND requested_at IS NOT NULL")
-        .selectExpr("*", f"{month_of('requested_at')} AS trip_month")
+    used = [F.when(F.grouping(name) == 0, mark).otherwise("-") for name, mark in letters.items()]
+    return (
+        facts.where(completed() & F.isnotnull("requested_at"))
+        .withColumn("trip_month", month_of("requested_at"))
         .groupBy(*letters, "rider_id")
-        .agg(*named(rides="count(*)", gross="sum(actual_fare)", net="sum(net_revenue)"))
+        .agg(
+            F.count("*").alias("trips"),
+            F.sum("actual_fare").alias("gross"),
+            F.sum("net_revenue").alias("net"),
+        )
+        .cube(*letters)
+        .agg(
+            F.concat(*used).alias("grouped_by"),
+            F.sum("trips").alias("trips"),
+            F.count_distinct("rider_id").alias("riders"),
+            total("gross").alias("gross_revenue"),
+            total("net").alias("net_revenue"),
+        )
+        .select("grouped_by", *letters, "trips", "riders", "gross_revenue", "net_revenue")
     )
-    used = ", ".join(f"IF(grouping({name}) = 0, '{letter}', '-')" for name, letter in letters.items())
-    measures = {
-        "trips": "sum(rides)",
-        "riders": "count(DISTINCT rider_id)",
-        "gross_revenue": total("gross"),
-        "net_revenue": total("net"),
-    }
-    totals = per_rider.cube(*letters).agg(*named(grouped_by=f"concat({used})", **measures))
-    return totals.select("grouped_by", *letters, *measures)
 
 
 def by_surge_band(enriched_trips: DataFrame) -> DataFrame:
     """Outcomes, fares and net revenue per city and level of surge."""
-    band = f"""CASE WHEN surge_multiplier IS NULL THEN 'unknown'
-                    WHEN surge_multiplier <= 1 THEN 'none'
-                    WHEN surge_multiplier <= 2 THEN 'low'
-                    WHEN surge_multiplier <= {EXTREME_SURGE} THEN 'high'
-                    ELSE 'extreme' END"""
-    return enriched_trips.groupBy("city_id", *named(surge_band=band)).agg(
-        *named(
-            trips="count(*)",
-            completed_trips=f"count_if({COMPLETED})",
-            lost_trips=f"count_if({LOST})",
-            completion_rate=f"count_if({COMPLETED}) / count(*)",
-            avg_fare=f"CAST(avg(IF({COMPLETED}, actual_fare, NULL)) AS DOUBLE)",
-            net_revenue=total("net_revenue", where=COMPLETED),
-        )
+    surge = F.col("surge_multiplier")
+    band = (
+        F.when(surge.isNull(), "unknown")
+        .when(surge <= 1, "none")
+        .when(surge <= 2, "low")
+        .when(extreme_surge(), "extreme")
+        .otherwise("high")
+    )
+    return enriched_trips.groupBy("city_id", band.alias("surge_band")).agg(
+        F.count("*").alias("trips"),
+        F.count_if(completed()).alias("completed_trips"),
+        F.count_if(lost()).alias("lost_trips"),
+        (F.count_if(completed()) / F.count("*")).alias("completion_rate"),
+        F.avg(F.when(completed(), F.col("actual_fare"))).cast("double").alias("avg_fare"),
+        total("net_revenue", where=completed()).alias("net_revenue"),
     )
 
 
 def restatements(facts_before: DataFrame, facts_after: DataFrame) -> DataFrame:
     """The city days whose completed trips or net revenue differ between two fact tables."""
     both = union_all(
-        facts.where(COMPLETED).selectExpr("*", f"{is_after} AS is_after")
-        for facts, is_after in ((facts_before, "false"), (facts_after, "true"))
-    )
-    compared = named(
-        trips_before="count_if(NOT is_after)",
-        trips_after="count_if(is_after)",
-        net_before=total("net_revenue", where="NOT is_after"),
-        net_after=total("net_revenue", where="is_after"),
-        net_change=total("IF(is_after, net_revenue, -net_revenue)"),
+        [
+            facts_before.withColumn("is_after", F.lit(False)),
+            facts_after.withColumn("is_after", F.lit(True)),
+        ]
     )
+    is_after = F.col("is_after")
     return (
-        both.groupBy("city_id", *named(trip_date=day_of("requested_at")))
-        .agg(*compared)
-        .where("trips_before <> trips_after OR net_change <> 0")
+        both.where(completed())
+        .groupBy("city_id", day_of("requested_at").alias("trip_date"))
+        .agg(
+            F.count_if(~is_after).alias("trips_before"),
+            F.count_if(is_after).alias("trips_after"),
+            total("net_revenue", where=~is_after).alias("net_before"),
+            total("net_revenue", where=is_after).alias("net_after"),
+        )
+        .withColumn("net_change", difference("net_after", "net_before"))
+        .where((F.col("trips_before") != F.col("trips_after")) | (F.col("net_change") != 0))
     )
 
 
 def top_drivers_by_revenue(spark: SparkSession, source: Source, places: int = 10) -> DataFrame:
-    """List the drivers with the highest net revenue on completed trips."""
-    return top_earners(*load(spark, source, "facts_trips", "stg_drivers"), places)
+    """List the drivers with the highest net revenue on completed trips.
+
+    Ties go to the lower id. A driver whose trips were never charged has a null total and comes
+    last.
+    """
+    tables = Tables(spark, source)
+    return top_earners(tables["facts_trips"], tables["stg_drivers"], places)
 
 
 def city_top_drivers_monthly(spark: SparkSession, source: Source, places: int = 10) -> DataFrame:
-    """Rank the highest-earning drivers in every city and month."""
-    return monthly_leaders(*load(spark, source, "facts_trips", "stg_drivers"), places)
+    """Rank the highest-earning drivers in every city and month.
+
+    A trip counts in the city where it was made, not in its driver's home city.
+    """
+    tables = Tables(spark, source)
+    return monthly_leaders(tables["facts_trips"], tables["stg_drivers"], places)
 
 
 def city_daily_revenue(spark: SparkSession, source: Source) -> DataFrame:
-    """Report trips, gross and net revenue per city and day, with a trailing week."""
-    return daily_revenue(*load(spark, source, "facts_trips", "dim_cities"))
+    """Report trips, gross and net revenue per city and day, with a trailing week.
+
+    The week is the day and the six calendar days before it, whether or not they had trips.
+    """
+    tables = Tables(spark, source)
+    return daily_revenue(tables["facts_trips"], tables["dim_cities"])
 
 
 def corporate_revenue_totals(spark: SparkSession, source: Source) -> DataFrame:
-    """Split revenue into corporate and personal by month and city, with all subtotals."""
-    return corporate_split(read(spark, source, "facts_trips"))
+    """Split revenue into corporate and personal by month and city, with all subtotals.
+
+    ``grouped_by`` tells the levels apart: 'MCF' is by month, city and flag, 'M--' by month alone
+    and '---' the grand total. Distinct riders are exact on every level.
+    """
+    return corporate_split(Tables(spark, source)["facts_trips"])
 
 
 def surge_impact(spark: SparkSession, source: Source) -> DataFrame:
-    """Compare completion, fares and net revenue across surge levels in each city."""
-    return by_surge_band(read(spark, source, "int_trips_enriched"))
+    """Compare completion, fares and net revenue across surge levels in each city.
+
+    The levels are none (up to 1), low (up to 2), high (up to 10), extreme and unknown. They show
+    where higher prices start to cost more trips than they earn.
+    """
+    return by_surge_band(Tables(spark, source)["int_trips_enriched"])
 
 
 def revenue_restatement(
-    spark: SparkSession, source: Source, reported_at: datetime = RUN_CUTS[1]
+    spark: SparkSession, source: Source, reported_at: datetime = SECOND_RUN_AT
 ) -> DataFrame:
-    """Show which days that were over at ``reported_at`` have since been changed by late rows."""
-    trips, payments = load(spark, source, TRIPS.name, PAYMENTS.name)
+    """Show which days that were over at ``reported_at`` have since been changed by late rows.
+
+    Each city day that finance has to restate comes with its old and new trips and net revenue.
+    """
+    tables = Tables(spark, source)
 
-    def report(cut: datetime | None) -> DataFrame:
-        staged = stage(synced_by(trips, cut), TRIPS), stage(synced_by(payments, cut), PAYMENTS)
-        return trip_facts(*staged).where(f"requested_at < {timestamp(reported_at.date())}")
+    def facts_at(cut: datetime | None) -> DataFrame:
+        trips = stage(tables[TRIPS.name].where(visible_at(cut)), TRIPS)
+        payments = stage(tables[PAYMENTS.name].where(visible_at(cut)), PAYMENTS)
+        of_closed_days = trips.where(F.col("requested_at") < timestamp(reported_at.date()))
+        return trip_facts(of_closed_days, payments)
 
-    return restatements(report(reported_at), report(None))
+    return restatements(facts_at(reported_at), facts_at(None))

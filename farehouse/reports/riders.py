@@ -5,35 +5,37 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farehouse.functions.expressions import named
-from farehouse.functions.money import TOTAL, total
+from farehouse.functions.columns import div
+from farehouse.functions.money import SUMMAND, total
+from farehouse.functions.rides import completed
 from farehouse.functions.times import month_of
-from farehouse.models.intermediate import COMPLETED
-from farehouse.models.registry import Source, load, read
-from farehouse.operators.timeline import scan, total_before, total_of_all
+from farehouse.models.registry import Source, Tables
+from farehouse.operators.timeline import TotalBefore, TotalOfAll, scan
 
 
 def cohort_retention(riders: DataFrame, trips: DataFrame) -> DataFrame:
     """Active riders and their fares per month of signup and calendar month since."""
-    cohorts = riders.where("signup_date IS NOT NULL").selectExpr(
-        "rider_id", f"{month_of('signup_date')} AS cohort_month"
+    cohorts = riders.where(F.isnotnull("signup_date")).select(
+        "rider_id", month_of("signup_date").alias("cohort_month")
+    )
+    sizes = cohorts.groupBy("cohort_month").agg(F.count("*").alias("cohort_riders"))
+    rider_months = (
+        trips.where(completed())
+        .groupBy("rider_id", month_of("requested_at").alias("trip_month"))
+        .agg(F.sum("actual_fare").alias("fares"))
     )
-    sizes = cohorts.groupBy("cohort_month").agg(*named(cohort_riders="count(*)"))
     return (
-        trips.where(COMPLETED)
-        .groupBy("rider_id", *named(trip_month=month_of("requested_at")))
-        .agg(*named(fares="sum(actual_fare)"))
-        .join(cohorts, "rider_id")
-        .where("trip_month >= cohort_month")
+        rider_months.join(cohorts, "rider_id")
+        .where(F.col("trip_month") >= F.col("cohort_month"))
         .groupBy("cohort_month", "trip_month")
-        .agg(*named(active_riders="count(*)", gross_revenue=total("fares")))
+        .agg(F.count("*").alias("active_riders"), total("fares").alias("gross_revenue"))
         .join(sizes, "cohort_month")
-        .selectExpr(
+        .select(
             "cohort_month",
-            "CAST(months_between(trip_month, cohort_month) AS INT) AS months_since",
+            F.months_between("trip_month", "cohort_month").cast("int").alias("months_since"),
             "cohort_riders",
             "active_riders",
-            "active_riders / cohort_riders AS retention",
+            (F.col("active_riders") / F.col("cohort_riders")).alias("retention"),
             "gross_revenue",
         )
     )
@@ -41,54 +43,62 @@ def cohort_retention(riders: DataFrame, trips: DataFrame) -> DataFrame:
 
 def rank_by_value(riders: DataFrame) -> DataFrame:
     """The rider dimension in order of lifetime value, without sorting it in a single task."""
-    # Two digits less than a total has leave room for two additions to keep nine decimals.
-    summand = "DECIMAL(36,9)"
-    values = riders.selectExpr("rider_id", f"-CAST(rider_lifetime_value AS {summand}) AS negated")
-    scanned = scan(
-        values,
-        None,
-        ["negated", "rider_id"],
-        ahead=total_before("1"),
-        everyone=total_of_all("1"),
-        negated_ahead=total_before("negated", summand),
+    value, riders_ahead = F.col("rider_lifetime_value"), F.col("riders_ahead")
+    ranked = scan(
+        riders.select("rider_id", value, (-value).alias("highest_first")),
+        key=None,
+        order=["highest_first", "rider_id"],
+        riders_ahead=TotalBefore(F.lit(1)),
+        all_riders=TotalOfAll(F.lit(1)),
+        value_ahead=TotalBefore(value, SUMMAND),
     )
-    return scanned.selectExpr(
+    return ranked.select(
         "rider_id",
-        f"CAST(-negated AS {TOTAL}) AS rider_lifetime_value",
-        "ahead + 1 AS place",
-        "CAST(10 * ahead DIV everyone + 1 AS INT) AS decile",
-        "-(negated_ahead + negated) AS running_value",
+        value,
+        (riders_ahead + 1).alias("place"),
+        (div(10 * riders_ahead, F.col("all_riders")) + 1).cast("int").alias("decile"),
+        (F.col("value_ahead") + value.cast(SUMMAND)).alias("running_value"),
     )
 
 
 def by_referral_code(riders: DataFrame) -> DataFrame:
     """The rider dimension summed up by referral code, ignoring padding and ASCII case."""
-    tidy = f"translate(trim(referral_code), '{ascii_lowercase}', '{ascii_uppercase}')"
+    tidy = F.translate(F.trim("referral_code"), ascii_lowercase, ascii_uppercase)
+    signups, converted = F.count("*"), F.count_if(F.col("rider_total_trips") > 0)
     return (
-        riders.withColumn("code", F.expr(f"nullif({tidy}, '')"))
+        riders.withColumn("code", F.nullif(tidy, F.lit("")))
         .groupBy("code")
         .agg(
-            *named(
-                signups="count(*)",
-                converted_riders="count_if(rider_total_trips > 0)",
-                conversion_rate="count_if(rider_total_trips > 0) / count(*)",
-                completed_trips="sum(rider_total_trips)",
-                lifetime_value=total("rider_lifetime_value"),
-            )
+            signups.alias("signups"),
+            converted.alias("converted_riders"),
+            (converted / signups).alias("conversion_rate"),
+            F.sum("rider_total_trips").alias("completed_trips"),
+            total("rider_lifetime_value").alias("lifetime_value"),
         )
     )
 
 
 def rider_cohort_retention(spark: SparkSession, source: Source) -> DataFrame:
-    """Follow each monthly signup cohort's active riders and spending in the months after."""
-    return cohort_retention(*load(spark, source, "stg_riders", "stg_trips"))
+    """Follow each monthly signup cohort's active riders and spending in the months after.
+
+    Retention is the share of the whole cohort, riding or not, that completed a trip in a month.
+    """
+    tables = Tables(spark, source)
+    return cohort_retention(tables["stg_riders"], tables["stg_trips"])
 
 
 def rider_value_ranking(spark: SparkSession, source: Source) -> DataFrame:
-    """Rank all riders by lifetime value, with deciles and a running total of that value."""
-    return rank_by_value(read(spark, source, "dim_riders"))
+    """Rank all riders by lifetime value, with deciles and a running total of that value.
+
+    The running total shows how much of the revenue depends on the few best customers.
+    """
+    return rank_by_value(Tables(spark, source)["dim_riders"])
 
 
 def referral_code_performance(spark: SparkSession, source: Source) -> DataFrame:
-    """Compare referral codes by signups, riders who went on to ride, and lifetime value."""
-    return by_referral_code(read(spark, source, "dim_riders"))
+    """Compare referral codes by signups, riders who went on to ride, and lifetime value.
+
+    Codes are typed by hand, so ' go ' and 'GO' are one. Riders without a code form the null row,
+    which is the baseline to hold a campaign against.
+    """
+    return by_referral_code(Tables(spark, source)["dim_riders"])

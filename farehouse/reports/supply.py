@@ -1,12 +1,14 @@
 """When drivers work, how busy they are, and whether they stay."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from farehouse.functions.expressions import named, one_row_each
+from farehouse.functions.columns import div, holds, one_row_each, record
+from farehouse.functions.rides import completed, signs_off, signs_on, signs_on_or_off
 from farehouse.functions.times import (
     DAY,
     HOUR,
+    SECOND,
     day_of,
     floor_to,
     interval,
@@ -14,164 +16,187 @@ from farehouse.functions.times import (
     month_of,
     seconds_between,
 )
-from farehouse.models.intermediate import COMPLETED
-from farehouse.models.registry import Source, load, read
+from farehouse.models.registry import Source, Tables
 from farehouse.operators.joins import lookup
-from farehouse.operators.timeline import first_after, last_before, scan, total_before
+from farehouse.operators.timeline import FirstAfter, LastBefore, TotalBefore, scan
 from farehouse.sources.scratch import materialize
 
 # A longer session means a lost sign-off rather than a shift.
-LONGEST_SHIFT_SECONDS = DAY
-
-
-def sign_ons_and_offs(events: DataFrame) -> DataFrame:
-    """The staged events that say who went online or offline, and when."""
-    return events.where(
-        "driver_id IS NOT NULL AND event_timestamp IS NOT NULL AND status IN ('online', 'offline')"
-    )
+LONGEST_SHIFT = DAY
 
 
 def sessions(events: DataFrame) -> DataFrame:
     """From each sign-on of a driver who was not online to the next sign-off, if there is one."""
     around = scan(
-        sign_ons_and_offs(events),
+        events.where(signs_on_or_off()),
         "driver_id",
         ["event_timestamp", "event_id"],
-        was_online=last_before("status = 'online'"),
-        offline_at=first_after("IF(status = 'offline', event_timestamp, NULL)"),
+        was_online=LastBefore(signs_on()),
+        offline_at=FirstAfter(F.when(signs_off(), F.col("event_timestamp"))),
     )
-    return around.where("status = 'online' AND was_online IS NOT TRUE").selectExpr(
-        "event_id AS start_event_id",
+    return around.where(signs_on() & ~holds(F.col("was_online"))).select(
+        F.col("event_id").alias("start_event_id"),
         "driver_id",
-        "event_timestamp AS online_at",
+        F.col("event_timestamp").alias("online_at"),
         "offline_at",
-        f"{seconds_between('event_timestamp', 'offline_at')} AS online_seconds",
+        seconds_between("event_timestamp", "offline_at").alias("online_seconds"),
     )
 
 
 def daily_utilisation(online: DataFrame, trips: DataFrame) -> DataFrame:
-    """Per driver and day, the seconds in sessions and the part of them spent on completed trips.
-
-    Sessions and trips are not joined. Their starts and ends are laid on each driver's timeline,
-    where running counts tell what was going on between one mark and the next.
-    """
-
-    def marks(spans: DataFrame, tie: str, start: str, end: str, is_shift: int) -> DataFrame:
-        both_ends = [[f"{start} AS until", "1 AS step"], [f"{end} AS until", "-1 AS step"]]
-        kind = f"{is_shift} AS is_shift"
-        return spans.selectExpr("driver_id", f"{tie} AS tie", kind, one_row_each(both_ends))
-
-    shifts = _shifts(_to_seconds(online, "online_at", "offline_at"))
-    rides = _to_seconds(trips, "pickup_at", "dropoff_at").where(
-        f"{COMPLETED} AND driver_id IS NOT NULL AND pickup_at < dropoff_at"
-    )
-    stretches = scan(
-        marks(shifts, "start_event_id", "online_at", "offline_at", 1).union(
-            marks(rides, "trip_id", "pickup_at", "dropoff_at", 0)
-        ),
-        "driver_id",
-        ["until", "is_shift", "tie"],
-        since=last_before("until"),
-        shifts=total_before("step * is_shift"),
-        rides=total_before("step * (1 - is_shift)"),
-    ).where("shifts > 0 AND since < until")
-
-    days = f"explode(sequence({day_of('since')}, {day_of(f'until - {interval(1)}')})) AS work_date"
-    on_that_day = seconds_between(
-        f"greatest(since, {midnight('work_date')})", f"least(until, {midnight('work_date + 1')})"
+    """Per driver and day, the seconds in sessions and the part of them spent on completed trips."""
+    since, until, work_date = F.col("since"), F.col("until"), F.col("work_date")
+    days_touched = F.sequence(day_of(since), day_of(until - interval(SECOND)))
+    seconds = seconds_between(
+        F.greatest(since, midnight(work_date)), F.least(until, midnight(work_date + 1))
     )
     return (
-        stretches.selectExpr("*", days)
-        .selectExpr("driver_id", "work_date", "rides", f"{on_that_day} AS length")
+        _online_stretches(online, trips)
+        .withColumn("work_date", F.explode(days_touched))
         .groupBy("driver_id", "work_date")
-        .agg(*named(online_seconds="sum(length)", busy_seconds="sum(IF(rides > 0, length, 0))"))
-        .selectExpr("*", "busy_seconds / online_seconds AS utilisation")
+        .agg(
+            F.sum(seconds).alias("online_seconds"),
+            F.sum(F.when(F.col("open_rides") > 0, seconds).otherwise(0)).alias("busy_seconds"),
+        )
+        .withColumn("utilisation", F.col("busy_seconds") / F.col("online_seconds"))
     )
 
 
 def hourly_balance(online: DataFrame, trips: DataFrame, drivers: DataFrame) -> DataFrame:
     """Per city and hour, the requests made in it and the drivers at home in it who were online."""
-    first_hour = floor_to("online_at", HOUR)
-    further_hours = f"{seconds_between('first_hour', 'offline_at')} DIV {HOUR}"
-    driver_hours = (
-        lookup(_shifts(online), drivers.select("driver_id", "city_id"), ["driver_id"], "inner")
-        .selectExpr("driver_id", "city_id", "offline_at", f"{first_hour} AS first_hour")
-        .selectExpr("*", f"explode(sequence(0, {further_hours})) AS hour_no")
-        .selectExpr("*", f"first_hour + {interval(HOUR)} * hour_no AS hour_start")
-        .where("city_id IS NOT NULL AND hour_start < offline_at")
-    )
-    supply = driver_hours.groupBy("city_id", "hour_start").agg(
-        *named(online="count(DISTINCT driver_id)")
+    home_cities = drivers.select("driver_id", "city_id").where(F.isnotnull("city_id"))
+    further_hours = div(seconds_between("first_hour", "offline_at"), HOUR // SECOND)
+    supply = (
+        lookup(_shifts(online), home_cities, ["driver_id"], "inner")
+        .withColumn("first_hour", floor_to("online_at", HOUR))
+        .withColumn("hour_no", F.explode(F.sequence(F.lit(0), further_hours)))
+        .withColumn("hour_start", F.col("first_hour") + interval(HOUR) * F.col("hour_no"))
+        .where(F.col("hour_start") < F.col("offline_at"))
+        .groupBy("city_id", "hour_start")
+        .agg(F.count_distinct("driver_id").alias("online_drivers"))
     )
     demand = (
-        trips.where("city_id IS NOT NULL AND requested_at IS NOT NULL")
-        .groupBy("city_id", *named(hour_start=floor_to("requested_at", HOUR)))
-        .agg(*named(asked="count(*)"))
+        trips.where(F.isnotnull("city_id") & F.isnotnull("requested_at"))
+        .groupBy("city_id", floor_to("requested_at", HOUR).alias("hour_start"))
+        .agg(F.count("*").alias("requests"))
     )
-    return demand.join(supply, ["city_id", "hour_start"], "full").selectExpr(
-        "city_id",
-        "hour_start",
-        "coalesce(asked, 0) AS requests",
-        "coalesce(online, 0) AS online_drivers",
-        "coalesce(asked, 0) / online AS requests_per_driver",
+    return (
+        demand.join(supply, ["city_id", "hour_start"], "full")
+        .fillna(0, ["requests", "online_drivers"])
+        .withColumn("requests_per_driver", F.try_divide("requests", "online_drivers"))
     )
 
 
 def monthly_churn(drivers: DataFrame, trips: DataFrame) -> DataFrame:
-    """Per home city and month, the drivers who began, kept, resumed and stopped completing trips."""
-    by_month = "OVER (PARTITION BY driver_id ORDER BY month)"
-    arrival = f"""CASE WHEN lag(month) {by_month} IS NULL THEN 'new'
-                       WHEN lag(month) {by_month} = add_months(month, -1) THEN 'retained'
-                       ELSE 'returned' END"""
-    departure = f"IF(lead(month) {by_month} = add_months(month, 1), NULL, 'churned')"
-    moves = [
-        ["month AS activity_month", "arrival AS move"],
-        ["add_months(month, 1) AS activity_month", "departure AS move"],
-    ]
-    counts = {
-        f"{move}_drivers": f"count_if(move = '{move}')"
-        for move in ("new", "retained", "returned", "churned")
-    }
-    months = materialize(
-        trips.where(f"{COMPLETED} AND requested_at IS NOT NULL")
-        .selectExpr("driver_id", f"{month_of('requested_at')} AS month")
+    """Per home city and month, the drivers who began, kept, resumed and stopped making trips."""
+    active_months = (
+        trips.where(completed() & F.isnotnull("requested_at"))
+        .select("driver_id", month_of("requested_at").alias("month"))
         .distinct()
         .join(drivers.select("driver_id", "city_id"), "driver_id")
-        .select("city_id", "month", *named(arrival=arrival, departure=departure))
-        .selectExpr("city_id", one_row_each(moves))
-        .where("move IS NOT NULL")
+    )
+    by_month = Window.partitionBy("driver_id").orderBy("month")
+    last_active, next_active = F.lag("month").over(by_month), F.lead("month").over(by_month)
+    arrival = (
+        F.when(last_active.isNull(), "new")
+        .when(last_active == F.add_months("month", -1), "retained")
+        .otherwise("returned")
+    )
+    departure = F.when(~next_active.eqNullSafe(F.add_months("month", 1)), "churned")
+    moves = one_row_each(
+        record(activity_month="month", move="arrival"),
+        record(activity_month=F.add_months("month", 1), move="departure"),
+    )
+    counts = [
+        F.count_if(F.col("move") == move).alias(f"{move}_drivers")
+        for move in ("new", "retained", "returned", "churned")
+    ]
+    months = materialize(
+        active_months.withColumns({"arrival": arrival, "departure": departure})
+        .select("city_id", moves)
+        .where(F.isnotnull("move"))
         .groupBy("city_id", "activity_month")
-        .agg(*named(active_drivers="count_if(move <> 'churned')", **counts))
+        .agg(F.count_if(F.col("move") != "churned").alias("active_drivers"), *counts)
     )
     # In the month after the data ends, everyone would seem to churn.
     return months.where(F.col("activity_month") < months.agg(F.max("activity_month")).scalar())
 
 
 def driver_online_sessions(spark: SparkSession, source: Source) -> DataFrame:
-    """Turn the drivers' online and offline events into working sessions."""
-    return sessions(read(spark, source, "stg_driver_status_events"))
+    """Turn the drivers' online and offline events into working sessions.
+
+    Repeated sign-ons and sign-offs change nothing. A session that has not ended yet has no
+    ``offline_at``, and only a driver's last session can be like that.
+    """
+    return sessions(Tables(spark, source)["stg_driver_status_events"])
 
 
 def driver_daily_utilisation(spark: SparkSession, source: Source) -> DataFrame:
-    """Measure how much of each driver's daily online time was spent carrying riders."""
-    return daily_utilisation(driver_online_sessions(spark, source), read(spark, source, "stg_trips"))
+    """Measure how much of each driver's daily online time was spent carrying riders.
+
+    Sessions are split at midnight, and those that are open or over 24 hours long are left out.
+    Time in overlapping trips counts once, so utilisation lies between 0 and 1.
+    """
+    tables = Tables(spark, source)
+    return daily_utilisation(sessions(tables["stg_driver_status_events"]), tables["stg_trips"])
 
 
 def city_hourly_supply_demand(spark: SparkSession, source: Source) -> DataFrame:
-    """Compare ride requests with online drivers for every city and hour."""
-    trips, drivers = load(spark, source, "stg_trips", "stg_drivers")
-    return hourly_balance(driver_online_sessions(spark, source), trips, drivers)
+    """Compare ride requests with online drivers for every city and hour.
+
+    A driver counts in the home city, in every hour that a shift of up to 24 hours touches. Many
+    requests per driver show where and when to recruit.
+    """
+    tables = Tables(spark, source)
+    online = sessions(tables["stg_driver_status_events"])
+    return hourly_balance(online, tables["stg_trips"], tables["stg_drivers"])
 
 
 def driver_monthly_churn(spark: SparkSession, source: Source) -> DataFrame:
-    """Track how many drivers start, stay, return and stop driving each month, by home city."""
-    return monthly_churn(*load(spark, source, "stg_drivers", "stg_trips"))
+    """Track how many drivers start, stay, return and stop driving each month, by home city.
+
+    A driver is active in a month with one completed trip, and churns in the first month without.
+    """
+    tables = Tables(spark, source)
+    return monthly_churn(tables["stg_drivers"], tables["stg_trips"])
 
 
 def _shifts(online: DataFrame) -> DataFrame:
-    longest = interval(LONGEST_SHIFT_SECONDS)
-    return online.where(f"online_at < offline_at AND offline_at - online_at <= {longest}")
+    """The sessions that have ended and are of a believable length."""
+    start, end = F.col("online_at"), F.col("offline_at")
+    return online.where((start < end) & (end - start <= interval(LONGEST_SHIFT)))
 
 
-def _to_seconds(rows: DataFrame, *times: str) -> DataFrame:
-    return rows.withColumns({time: F.expr(floor_to(time, 1)) for time in times})
+def _online_stretches(online: DataFrame, trips: DataFrame) -> DataFrame:
+    """The drivers' shifts in pieces from ``since`` to ``until``, each with its ``open_rides``.
+
+    Shifts and rides are not joined. Their starts and ends are laid on each driver's timeline,
+    where running counts tell what was going on between one mark and the next.
+    """
+
+    def to_seconds(spans: DataFrame, *times: str) -> DataFrame:
+        return spans.withColumns({time: floor_to(time, SECOND) for time in times})
+
+    def marks(spans: DataFrame, span_id: str, start: str, end: str, is_shift: bool) -> DataFrame:
+        return spans.select(
+            "driver_id",
+            F.col(span_id).alias("span_id"),
+            F.lit(is_shift).alias("is_shift"),
+            one_row_each(record(until=start, step=F.lit(1)), record(until=end, step=F.lit(-1))),
+        )
+
+    shifts = _shifts(to_seconds(online, "online_at", "offline_at"))
+    rides = to_seconds(trips, "pickup_at", "dropoff_at").where(
+        completed() & F.isnotnull("driver_id") & (F.col("pickup_at") < F.col("dropoff_at"))
+    )
+    shift_marks = marks(shifts, "start_event_id", "online_at", "offline_at", is_shift=True)
+    ride_marks = marks(rides, "trip_id", "pickup_at", "dropoff_at", is_shift=False)
+    stretches = scan(
+        shift_marks.union(ride_marks),
+        "driver_id",
+        ["until", "is_shift", "span_id"],
+        since=LastBefore("until"),
+        open_shifts=TotalBefore(F.when(F.col("is_shift"), F.col("step"))),
+        open_rides=TotalBefore(F.when(~F.col("is_shift"), F.col("step"))),
+    )
+    return stretches.where((F.col("open_shifts") > 0) & (F.col("since") < F.col("until")))

@@ -11,7 +11,10 @@ class ConcurrentWrite(RuntimeError):
 
 
 class Folder:
-    """A folder on any file system that Spark can reach, with the session's credentials."""
+    """A folder on any file system that Spark can reach, with the session's credentials.
+
+    PySpark has no file API of its own, so this is the one place that calls Hadoop's.
+    """
 
     def __init__(self, spark: SparkSession, location: str):
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
@@ -19,9 +22,17 @@ class Folder:
         self._files = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def has(self, name: str) -> bool:
+        """Whether the folder holds a file or folder of that name."""
         return self._files.exists(self._path(self._root, name))
 
+    def names(self) -> list[str]:
+        """The files and folders directly inside, none if the folder does not exist."""
+        if not self._files.exists(self._root):
+            return []
+        return sorted(status.getPath().getName() for status in self._files.listStatus(self._root))
+
     def read_text(self, name: str) -> str:
+        """The content of a small file."""
         stream = self._files.open(self._path(self._root, name))
         try:
             return bytes(stream.readAllBytes()).decode()
@@ -38,12 +49,12 @@ class Folder:
             stream.close()
         return not self._files.exists(final) and self._files.rename(draft, final)
 
-    def create_until_exit(self) -> None:
-        """Create this folder, which must be new, and remove it when the application ends."""
-        if self._files.exists(self._root):
-            raise FileExistsError(self._root.toString())
-        self._files.mkdirs(self._root)
-        self._files.deleteOnExit(self._root)
+    def create_temporary_folder(self, prefix: str) -> str:
+        """Create a folder with a new name, which is removed when the application ends."""
+        folder = self._path(self._root, f"{prefix}-{uuid4().hex}")
+        self._files.mkdirs(folder)
+        self._files.deleteOnExit(folder)
+        return folder.toString()
 
 
 class Journal:

@@ -8,7 +8,8 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from farehouse.functions.times import timestamp
 
@@ -25,6 +26,7 @@ class RawTable:
 
     @property
     def key(self) -> str:
+        """The id column. The business expects it to be unique, but the loader repeats it."""
         return next(iter(self.columns))
 
     @property
@@ -34,10 +36,12 @@ class RawTable:
 
     @property
     def staged_name(self) -> str:
+        """The name of the staging model that is built from this table."""
         return "stg_" + self.name.removesuffix("_raw")
 
     @property
     def schema(self) -> str:
+        """The source columns and the loader's, as DDL."""
         fields = {**self.columns, **LOADER_COLUMNS}
         return ", ".join(f"{column} {kind}" for column, kind in fields.items())
 
@@ -134,6 +138,6 @@ LANDING = RawTable(
 )
 
 
-def synced_by(rows: DataFrame, cut: datetime | None) -> DataFrame:
-    """The rows that a run at ``cut`` can see; all of them without a cut."""
-    return rows if cut is None else rows.where(f"synced_at <= {timestamp(cut)}")
+def visible_at(cut: datetime | None) -> Column:
+    """Whether a run at ``cut`` can see a raw row. Without a cut it sees all of them."""
+    return F.lit(True) if cut is None else F.col("synced_at") <= timestamp(cut)

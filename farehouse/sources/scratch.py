@@ -27,16 +27,15 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def _shared_folder(spark: SparkSession) -> str:
+    """The folder that the cluster names. Only a session on one machine may do without."""
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if shared:
         return shared
-    if spark.sparkContext.master.partition("[")[0] == "local":
+    if spark.sparkContext.master.partition("[")[0] in ("local", "local-cluster"):
         return f"file://{tempfile.gettempdir()}"
     raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
 
 
 @cache
 def _own_folder(spark: SparkSession, shared: str) -> str:
-    location = f"{shared.rstrip('/')}/farehouse-{uuid4().hex}"
-    Folder(spark, location).create_until_exit()
-    return location
+    return Folder(spark, shared).create_temporary_folder("farehouse")

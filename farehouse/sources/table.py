@@ -1,8 +1,14 @@
 """A Parquet table whose changes become visible all at once.
 
-Every write goes to a new folder under the table's location. Once it is complete, one small
-journal entry names the paths that now make up the table. A write that stops midway is therefore
-never seen, and a job may read the very table it is changing. No file is overwritten or removed.
+Overwriting a Parquet folder empties it before the new rows are there, so a crash loses the table
+and a job cannot read the table that it is changing. Here every write goes to a new folder, and
+once it is complete one small journal entry names the paths that now make up the table::
+
+    <table>/data/<folder>/*.parquet     the rows of one write
+    <table>/_versions/<number>.json     paths, schema and notes; the highest number counts
+    <table>/state/<name>/data/...       side tables that change together with this one
+
+No file is ever overwritten or removed; ``unused_paths`` tells housekeeping what may go.
 """
 
 from collections.abc import Iterable, Mapping, Sequence
@@ -12,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from farehouse.operators.joins import lookup, within_range
-from farehouse.sources.files import Journal
+from farehouse.sources.files import Folder, Journal
 
 # Up to this many files, reading or rewriting them all is cheaper than finding out which to skip.
 FEW_FILES = 32
@@ -38,30 +44,35 @@ class Table:
 
     @property
     def exists(self) -> bool:
+        """Whether any write has been completed."""
         return "schema" in self._version
 
     @property
     def notes(self) -> Mapping:
+        """The newest value of every note that a change has stored."""
         return self._version.get("notes", {})
 
     @property
     def paths(self) -> list[str]:
         """The folders and files that hold the current rows, for tools that read plain Parquet."""
-        return [f"{self.location}/{part}" for part in self._parts]
+        return [self._path_of(part) for part in self._parts]
 
     def read(self) -> DataFrame:
         """The current rows. Later changes to the table do not affect the result."""
-        if not self.exists:
-            raise MissingTable(f"no table has been built at {self.location}")
-        return self._scan(self._parts, StructType.fromJson(self._version["schema"]))
+        return self._scan(self._parts, self._schema)
 
     def near(self, keys: DataFrame) -> DataFrame:
-        """All rows that could match one of ``keys``, and as few others as is cheap to arrange."""
-        return near(self.read(), keys)
+        """The rows that could match one of ``keys``, going by the range of their first column.
+
+        Ids mostly rise with time, so a recent batch rules out nearly all of a long history.
+        """
+        return within_range(self.read(), keys, keys.columns[0])
 
     def matching(self, keys: DataFrame) -> DataFrame:
-        """The rows that agree with a row of ``keys`` in all of its columns."""
-        return lookup(self.near(keys), keys, keys.columns, "semi")
+        """The rows that agree with a row of ``keys`` in all of its columns; null equals null."""
+        keys = keys.distinct()
+        holding, _ = self._locate(keys)
+        return lookup(self._scan(holding, self._schema), keys, keys.columns, "semi")
 
     def replace(
         self, rows: DataFrame, notes: Mapping | None = None, partition_by: str | None = None
@@ -81,10 +92,9 @@ class Table:
         The column only names the folders; it is not part of the table.
         """
         part = self.write_files(rows, column)
-        written = {file.split("/")[-2] for file in self._scan([part], rows.schema).inputFiles()}
+        written = [name for name in self._names_in(part) if name.startswith(f"{column}=")]
         kept = [old for old in self._parts if old.split("/")[-1] not in written]
-        added = [f"{part}/{folder}" for folder in sorted(written)]
-        self.publish(kept + added, rows.drop(column).schema)
+        self.publish(kept + [f"{part}/{name}" for name in written], rows.drop(column).schema)
 
     def merge(
         self,
@@ -92,36 +102,51 @@ class Table:
         key: Sequence[str],
         notes: Mapping | None = None,
         scope: DataFrame | None = None,
-    ) -> None:
-        """Put ``rows`` in place of the stored rows with the same ``key``; null equals null.
+    ) -> DataFrame:
+        """Put ``rows`` in place of the stored rows with the same ``key``; return them as stored.
 
         ``scope`` lists the keys to clear where these are more than the keys of ``rows``, which
-        is how rows are deleted. Only files that hold such a key are rewritten, and their other
-        rows are stored in key order, so that later merges of recent keys leave old files alone.
+        is how rows are deleted. Null keys equal each other. Files that hold none of the keys
+        are left as they are.
         """
-        parts = [self.write_files(rows)]
-        if self.exists:
-            keys = (self._scan(parts, rows.schema) if scope is None else scope).select(*key)
-            files = {_folder_and_name(file) for file in self.read().inputFiles()}
-            touched = self._files_holding(keys) if len(files) > FEW_FILES else files
-            parts += sorted(files - touched)
-            if touched:
-                others = lookup(self._scan(touched, rows.schema), keys, key, "anti")
-                parts.append(self.write_files(others.repartitionByRange(*key)))
-        self.publish(parts, rows.schema, notes)
+        part = self.write_files(rows)
+        written = self._scan([part], rows.schema)
+        cleared = written.select(*key) if scope is None else scope.select(*key).distinct()
+        kept = self._parts_without(cleared) if self.exists else []
+        self.publish([*kept, part], rows.schema, notes)
+        return written
 
     def compact(self, *order: str) -> None:
-        """Rewrite the small files of many appends as few files, ranged by ``order``."""
-        self.replace(self.read().repartitionByRange(*order))
+        """Rewrite the small files of many batches, those of the side tables too, as few files.
+
+        Each file then covers a range of ``order``, by default of the first column.
+        """
+        for companion in self._companions():
+            companion.compact()
+        rows = self.read()
+        self.replace(rows.repartitionByRange(*(order or rows.columns[:1])))
+
+    def unused_paths(self) -> list[str]:
+        """What earlier versions and failed writes left behind, for housekeeping to remove.
+
+        Ask while no job writes to the table, and give running readers time to finish.
+        """
+        used = set(self._parts)
+        partly_used = {part.split("/")[0] for part in used} - used
+        stored = [name for name in self._names_in("") if name not in partly_used]
+        stored += [f"{folder}/{name}" for folder in partly_used for name in self._names_in(folder)]
+        unused = [self._path_of(part) for part in sorted(set(stored) - used)]
+        return unused + [path for each in self._companions() for path in each.unused_paths()]
 
     def companion(self, name: str) -> "Table":
         """A side table for a job's state. Its changes take effect with this table's next one."""
-        return _Companion(self, name)
+        version = self._version.setdefault("companions", {}).setdefault(name, {})
+        return _Companion(self.spark, f"{self.location}/state/{name}", version)
 
     def write_files(self, rows: DataFrame, partition_by: str | None = None) -> str:
         """The first half of a change: write rows to a new folder that readers do not see yet."""
         part = uuid4().hex
-        rows.write.parquet(f"{self.location}/{part}", partitionBy=partition_by)
+        rows.write.parquet(self._path_of(part), partitionBy=partition_by)
         return part
 
     def publish(self, parts: list[str], schema: StructType, notes: Mapping | None = None) -> None:
@@ -133,41 +158,62 @@ class Table:
     def _parts(self) -> list[str]:
         return self._version.get("parts", [])
 
+    @property
+    def _schema(self) -> StructType:
+        if not self.exists:
+            raise MissingTable(f"no table has been built at {self.location}")
+        return StructType.fromJson(self._version["schema"])
+
+    def _path_of(self, part: str) -> str:
+        return f"{self.location}/data/{part}"
+
+    def _names_in(self, part: str) -> list[str]:
+        return Folder(self.spark, self._path_of(part)).names()
+
+    def _companions(self) -> list["Table"]:
+        versions = self._version.get("companions", {})
+        return [self.companion(name) for name, version in versions.items() if version]
+
     def _record(self, change: dict) -> None:
         self._journal.add({**self._version, **change})
         self._version.update(change)
 
     def _scan(self, parts: Iterable[str], schema: StructType) -> DataFrame:
-        paths = [f"{self.location}/{part}" for part in parts]
-        return self.spark.read.schema(schema).parquet(*paths)
-
-    def _files_holding(self, keys: DataFrame) -> set[str]:
-        located = self.near(keys).selectExpr(*keys.columns, "_metadata.file_path AS _file")
-        files = lookup(located, keys, keys.columns, "semi").select("_file").distinct()
-        return {_folder_and_name(file) for (file,) in files.collect()}
+        return self.spark.read.schema(schema).parquet(*map(self._path_of, parts))
+
+    def _locate(self, keys: DataFrame) -> tuple[list[str], list[str]]:
+        """The files that may hold a row of ``keys``, and the others. Only key columns are read."""
+        files = set(map(_folder_and_name, self.read().inputFiles()))
+        if len(files) <= FEW_FILES:
+            return sorted(files), []
+        located = self.near(keys).select(*keys.columns, "_metadata.file_path")
+        hits = lookup(located, keys, keys.columns, "semi").select("file_path").distinct()
+        holding = {_folder_and_name(hit.file_path) for hit in hits.collect()}
+        return sorted(holding), sorted(files - holding)
+
+    def _parts_without(self, keys: DataFrame) -> list[str]:
+        """Parts that hold all current rows but those of ``keys``."""
+        holding, others = self._locate(keys)
+        if not holding:
+            return self._parts
+        rest = lookup(self._scan(holding, self._schema), keys, keys.columns, "anti")
+        if len(holding) + len(others) > FEW_FILES:
+            # In key order, these rows are out of the way of later merges of recent keys.
+            rest = rest.repartitionByRange(*keys.columns)
+        return [*others, self.write_files(rest)]
 
 
 class _Companion(Table):
-    """A table that is recorded inside its owner's journal entries."""
+    """A table whose ``version`` lies inside its owner's, and is stored when that is."""
 
-    def __init__(self, owner: Table, name: str):
-        self.spark = owner.spark
-        self.location = f"{owner.location}/state/{name}"
-        self._version = owner._version.setdefault("companions", {}).setdefault(name, {})
+    def __init__(self, spark: SparkSession, location: str, version: dict):
+        self.spark = spark
+        self.location = location
+        self._version = version
 
     def _record(self, change: dict) -> None:
         self._version.update(change)
 
 
-def near(stored: DataFrame, keys: DataFrame) -> DataFrame:
-    """Skip the stored files that lie outside the range of the first column of ``keys``.
-
-    Ids mostly rise with time, so a recent batch rules out nearly all of a long history.
-    """
-    if len(stored.inputFiles()) <= FEW_FILES:
-        return stored
-    return within_range(stored, keys, keys.columns[0])
-
-
 def _folder_and_name(file: str) -> str:
     return "/".join(file.split("/")[-2:])

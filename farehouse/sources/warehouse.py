@@ -36,11 +36,13 @@ class Warehouse:
         self._default_schema = default_schema
 
     def schema_of(self, layer: str) -> str:
+        """The name of the schema that holds a layer."""
         if self._schemas is None:
             return layer
         return (self._schemas.get(layer) or "").strip() or self._default_schema
 
     def location_of(self, layer: str, name: str) -> str:
+        """The folder of a layer's table."""
         return f"{self.root}/{self.schema_of(layer)}/{name}"
 
     def table(self, layer: str, name: str) -> Table:

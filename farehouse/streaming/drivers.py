@@ -3,31 +3,48 @@
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from farehouse.functions.expressions import named
+from farehouse.functions.rides import signs_on, signs_on_or_off
 from farehouse.history.drivers import VERSION_KEY, dated_rows, distinct_versions
 from farehouse.models.staging import typed, with_valid_key
 from farehouse.operators.dedup import first_per_key
 from farehouse.operators.joins import union_all
 from farehouse.operators.versions import chain
-from farehouse.reports.supply import sign_ons_and_offs
 from farehouse.sources.raw import DRIVERS, STATUS_EVENTS
+from farehouse.sources.table import Table
 from farehouse.sources.warehouse import Destination, open_warehouse
 from farehouse.streaming.feed import CATCH_UP, Feed
 
 
+def current_status(events: DataFrame) -> DataFrame:
+    """Each driver's latest event and last sign-on. Works on a stream as well as on a table."""
+    return (
+        events.where(signs_on_or_off())
+        .groupBy("driver_id")
+        .agg(
+            F.max(F.struct("event_timestamp", "load_seq", "status", "event_id")).alias("last"),
+            F.max(F.when(signs_on(), F.col("event_timestamp"))).alias("last_online_at"),
+        )
+        .select(
+            "driver_id", "last.status", "last.event_id", "last.event_timestamp", "last_online_at"
+        )
+    )
+
+
 def stream_status_events_upsert(
     spark: SparkSession, source: str, warehouse: Destination = None, feed: Feed = CATCH_UP
 ) -> DataFrame:
     """Keep the staged status events current without losing late ones.
 
-    A new row competes with the stored row of its id, so the table always equals a full rebuild.
+    A new row competes with the stored row of its id, so ``live.status_events_live`` always equals
+    a full rebuild.
     """
     target = open_warehouse(spark, warehouse).table("live", "status_events_live")
 
     def upsert(batch: DataFrame, notes: Mapping) -> None:
-        rivals = [target.matching(batch.select("event_id").distinct())] if target.exists else []
-        winners = first_per_key(union_all([*rivals, batch]), ["event_id"], STATUS_EVENTS.staging_order)
+        rivals = _with_stored_rows(batch, target, "event_id")
+        winners = first_per_key(rivals, ["event_id"], STATUS_EVENTS.staging_order)
         target.merge(winners, ["event_id"], notes)
 
     events = with_valid_key(feed.read(spark, source, STATUS_EVENTS), STATUS_EVENTS)
@@ -40,36 +57,38 @@ def stream_driver_current_status(
 ) -> DataFrame:
     """Keep a board of each driver's latest status and last sign-on.
 
-    Spark's streaming state holds one row per driver, and emits those that a batch updates.
+    A late event never overrides a newer one. Spark's streaming state holds one row per driver
+    and emits those that a batch updates, which are merged into ``live.driver_status_board``.
     """
     board = open_warehouse(spark, warehouse).table("live", "driver_status_board")
+
+    def update(changed_drivers: DataFrame, notes: Mapping) -> None:
+        board.merge(changed_drivers, ["driver_id"], notes)
+
     events = with_valid_key(feed.read(spark, source, STATUS_EVENTS), STATUS_EVENTS)
-    latest = named(
-        latest="max(struct(event_timestamp, load_seq, status, event_id))",
-        last_online_at="max(IF(status = 'online', event_timestamp, NULL))",
-    )
-    updates = (
-        sign_ons_and_offs(events)
-        .groupBy("driver_id")
-        .agg(*latest)
-        .selectExpr(
-            "driver_id", "latest.status", "latest.event_id", "latest.event_timestamp", "last_online_at"
-        )
-    )
-    feed.run(updates, board, lambda batch, notes: board.merge(batch, ["driver_id"], notes), "update")
+    feed.run(current_status(events), board, update, mode="update")
     return board.read()
 
 
 def stream_drivers_history(
     spark: SparkSession, source: str, warehouse: Destination = None, feed: Feed = CATCH_UP
 ) -> DataFrame:
-    """Maintain the type 2 driver history; a late version takes its place among the stored ones."""
+    """Maintain the type 2 driver history from driver rows that may come out of order.
+
+    The drivers of each batch are chained anew, so a late version takes its place in time and
+    shortens the one before it. ``live.drivers_history_live`` always equals a full rebuild.
+    """
     history = open_warehouse(spark, warehouse).table("live", "drivers_history_live")
 
     def rechain(batch: DataFrame, notes: Mapping) -> None:
-        known = [history.matching(batch.select("driver_id").distinct())] if history.exists else []
-        versions = chain(distinct_versions(union_all([*known, batch])), "driver_id")
-        history.merge(versions.drop("version_no"), VERSION_KEY, notes)
+        versions = distinct_versions(_with_stored_rows(batch, history, "driver_id"))
+        chained = chain(versions, "driver_id").drop("version_no", "is_current")
+        history.merge(chained, VERSION_KEY, notes)
 
     feed.run(dated_rows(feed.read(spark, source, DRIVERS)), history, rechain)
     return history.read().drop("load_seq")
+
+
+def _with_stored_rows(batch: DataFrame, target: Table, key: str) -> DataFrame:
+    """The batch, and the rows that the target holds for the same keys."""
+    return union_all([target.matching(batch.select(key)), batch]) if target.exists else batch

@@ -3,6 +3,7 @@
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from farehouse.fraud.charges import flagged_trips
 from farehouse.incremental.trips import touched_facts
@@ -18,21 +19,22 @@ def stream_trip_fraud_flags(
     """Keep the list of flagged trips current, withdrawing flags that later rows clear.
 
     A stream-stream join could neither wait for weeks nor take a result back. Each batch instead
-    recomputes the trips that it touches from the trips and payments stored so far.
+    recomputes the trips that it touches from the trips and payments stored so far, and inserts,
+    updates or removes them in ``live.flagged_trips``.
     """
-    flagged = open_warehouse(spark, warehouse).table("live", "flagged_trips")
+    target = open_warehouse(spark, warehouse).table("live", "flagged_trips")
 
     def reflag(batch: DataFrame, notes: Mapping) -> None:
-        trips = batch.where("trip IS NOT NULL").select("trip.*")
-        payments = batch.where("payment IS NOT NULL").select("payment.*")
-        ids, facts = touched_facts(flagged, trips, payments)
-        flagged.merge(flagged_trips(facts), ["trip_id"], notes, scope=ids)
+        trips = batch.where(F.isnotnull("trip")).select("trip.*")
+        payments = batch.where(F.isnotnull("payment")).select("payment.*")
+        ids, facts = touched_facts(target, trips, payments)
+        target.merge(flagged_trips(facts), ["trip_id"], notes, scope=ids)
 
     both = union_all(
         [
-            feed.read(spark, source, TRIPS).selectExpr("struct(*) AS trip"),
-            feed.read(spark, source, PAYMENTS).selectExpr("struct(*) AS payment"),
+            feed.read(spark, source, TRIPS).select(F.struct("*").alias("trip")),
+            feed.read(spark, source, PAYMENTS).select(F.struct("*").alias("payment")),
         ]
     )
-    feed.run(both, flagged, reflag)
-    return flagged.read()
+    feed.run(both, target, reflag)
+    return target.read()

@@ -3,6 +3,7 @@
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from farehouse.landing.records import accepted, outcomes, rejected, type_records
 from farehouse.sources.raw import LANDING
@@ -15,7 +16,11 @@ from farehouse.streaming.feed import CATCH_UP, Feed
 def stream_landing_payments(
     spark: SparkSession, source: str, warehouse: Destination = None, feed: Feed = CATCH_UP
 ) -> DataFrame:
-    """Append each landed payment once, typed, and quarantine those that can't be typed."""
+    """Append each landed payment once, typed, and quarantine those that can't be typed.
+
+    Records are typed by the same rules as landed trips, however late they are. They go to
+    ``landing.landed_payments`` or, with payload and reason, ``quarantine.landed_payments_rejects``.
+    """
     warehouse = open_warehouse(spark, warehouse)
     payments = warehouse.table("landing", "landed_payments")
     rejects = warehouse.table("quarantine", "landed_payments_rejects")
@@ -25,12 +30,13 @@ def stream_landing_payments(
         rejects.append(_unseen(rejected(typed), rejects))
         payments.append(_unseen(accepted(typed), payments), notes)
 
-    feed.run(feed.read(spark, source, LANDING).where("source_table = 'payments'"), payments, append)
+    landed = feed.read(spark, source, LANDING).where(F.col("source_table") == "payments")
+    feed.run(landed, payments, append)
     return outcomes(payments, rejects)
 
 
 def _unseen(records: DataFrame, table: Table) -> DataFrame:
-    """A retried write may repeat a record in any later file, so there is no watermark to rely on."""
+    """A retried write may repeat a record in any later file, so no watermark can be relied on."""
     if not table.exists:
         return records
     stored = table.near(records.select("load_seq"))

@@ -6,55 +6,91 @@ count twice. First arrivals are therefore kept in a table, not in the memory of
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from farehouse.functions.expressions import named
 from farehouse.functions.money import AMOUNT, total
-from farehouse.functions.times import HOUR, floor_to, interval
-from farehouse.incremental.candidates import Candidates
-from farehouse.models.intermediate import COMPLETED, FAILED
-from farehouse.models.staging import with_valid_key
+from farehouse.functions.rides import completed, failed
+from farehouse.functions.times import HOUR, QUARTER_HOUR, floor_to, interval
+from farehouse.incremental.staging_log import StagingLog
 from farehouse.operators.joins import union_all
 from farehouse.sources.raw import PAYMENTS, TRIPS
-from farehouse.sources.scratch import materialize
 from farehouse.sources.warehouse import Destination, open_warehouse
 from farehouse.streaming.feed import CATCH_UP, Feed
 
 ARRIVAL_ORDER = ("synced_at", "load_seq")
-MAX_DELAY_SECONDS = 48 * HOUR
-SLIDE_SECONDS = HOUR // 4
+MAX_DELAY = 48 * HOUR
 
+# Time comes first in these keys, so that a merge can skip the files of past periods.
+CITY_HOUR = ["hour_start", "city_id"]
+PROVIDER_PERIOD = ["period_start", "payment_provider"]
 
-def on_time(event_time: str) -> str:
+
+def on_time(event_time: str) -> Column:
     """Whether a row was synced soon enough after its event to matter to a live monitor."""
-    return f"synced_at - {event_time} <= {interval(MAX_DELAY_SECONDS)}"
+    return F.col("synced_at") - F.col(event_time) <= interval(MAX_DELAY)
+
+
+def hourly_demand(trips: DataFrame) -> DataFrame:
+    """The totals of some trips per city and ``hour_start``."""
+    return trips.groupBy("city_id", "hour_start").agg(
+        F.count("*").alias("requests"),
+        F.count_if(completed()).alias("completed_trips"),
+        total("actual_fare", where=completed()).alias("gross_revenue"),
+        F.max("surge_multiplier").cast(AMOUNT).alias("max_surge"),
+    )
+
+
+def sliding_counts(payment_entries: DataFrame) -> DataFrame:
+    """What entries of the payment log add to, or take from, the hours that they lie in.
+
+    They are counted per quarter first, and only those counts are copied to their four hours.
+    """
+    sign, slide = F.col("sign"), interval(QUARTER_HOUR)
+    starts = [F.col("quarter") - slide * back for back in range(HOUR // QUARTER_HOUR)]
+    return (
+        payment_entries.groupBy(
+            "payment_provider", floor_to("created_at", QUARTER_HOUR).alias("quarter")
+        )
+        .agg(
+            F.sum(sign).alias("attempts"),
+            F.sum(F.when(failed(), sign).otherwise(0)).alias("failures"),
+        )
+        .withColumn("period_start", F.explode(F.array(*starts)))
+    )
+
+
+def failure_rates(counts: DataFrame) -> DataFrame:
+    """Partial counts added up per provider and period; a period left without attempts goes."""
+    return (
+        counts.groupBy("payment_provider", "period_start")
+        .agg(F.sum("attempts").alias("attempts"), F.sum("failures").alias("failures"))
+        .where(F.col("attempts") > 0)
+        .withColumn("failure_rate", F.col("failures") / F.col("attempts"))
+    )
 
 
 def stream_city_hourly_demand(
     spark: SparkSession, source: str, warehouse: Destination = None, feed: Feed = CATCH_UP
 ) -> DataFrame:
-    """Keep count of requests, completions, fares and peak surge per city and hour."""
+    """Keep count of requests, completions, fares and peak surge per city and hour.
+
+    Rows synced more than 48 hours after their request are ignored. An hour shows in
+    ``live.city_hourly_demand`` from its first trip on, and is recounted as more arrive.
+    """
     demand = open_warehouse(spark, warehouse).table("live", "city_hourly_demand")
-    city_hour = ["hour_start", "city_id"]
-    measures = {
-        "requests": "count(*)",
-        "completed_trips": f"count_if({COMPLETED})",
-        "gross_revenue": total("actual_fare", where=COMPLETED),
-        "max_surge": f"CAST(max(surge_multiplier) AS {AMOUNT})",
-    }
+    first_arrivals = StagingLog.of(demand, TRIPS, ARRIVAL_ORDER)
 
     def recount(batch: DataFrame, notes: Mapping) -> None:
-        trips = Candidates(demand.companion("first_arrivals"), batch, "trip_id", ARRIVAL_ORDER)
-        hours = materialize(trips.touched(*city_hour)) if demand.exists else None
-        counted = trips.added if hours is None else trips.staged(hours)
-        totals = counted.groupBy("city_id", "hour_start").agg(*named(**measures))
-        demand.merge(totals, city_hour, notes, scope=hours)
+        entries = first_arrivals.take_in(batch)
+        trips = first_arrivals.staged(entries.select(CITY_HOUR)) if demand.exists else entries
+        demand.merge(hourly_demand(trips), CITY_HOUR, notes, scope=entries)
 
     requests = (
-        with_valid_key(feed.read(spark, source, TRIPS), TRIPS)
+        feed.read(spark, source, TRIPS)
         .where(on_time("requested_at"))
-        .selectExpr("*", f"{floor_to('requested_at', HOUR)} AS hour_start")
-        .select("trip_id", *ARRIVAL_ORDER, *city_hour, "status", "actual_fare", "surge_multiplier")
+        .withColumn("hour_start", floor_to("requested_at", HOUR))
+        .select("trip_id", *ARRIVAL_ORDER, *CITY_HOUR, "status", "actual_fare", "surge_multiplier")
     )
     feed.run(requests, demand, recount)
     return demand.read()
@@ -63,36 +99,24 @@ def stream_city_hourly_demand(
 def stream_provider_failure_rates(
     spark: SparkSession, source: str, warehouse: Destination = None, feed: Feed = CATCH_UP
 ) -> DataFrame:
-    """Watch each provider's failure rate over an hour that slides by quarters, to spot outages."""
-    rates = open_warehouse(spark, warehouse).table("live", "provider_failure_rates")
-    period = ["period_start", "payment_provider"]
-    starts = ", ".join(f"quarter - {interval(back)}" for back in range(0, HOUR, SLIDE_SECONDS))
+    """Watch each provider's failure rate over an hour that slides by quarters, to spot outages.
 
-    def add_up(counts: DataFrame, start: str) -> DataFrame:
-        sums = named(attempts="sum(attempts)", failures="sum(failures)")
-        return counts.groupBy("payment_provider", start).agg(*sums)
+    Rows synced more than 48 hours after their attempt are ignored. A period shows in
+    ``live.provider_failure_rates`` from its first attempt on, and is adjusted as more arrive.
+    """
+    rates = open_warehouse(spark, warehouse).table("live", "provider_failure_rates")
+    first_arrivals = StagingLog.of(rates, PAYMENTS, ARRIVAL_ORDER)
 
     def adjust(batch: DataFrame, notes: Mapping) -> None:
-        payments = Candidates(rates.companion("first_arrivals"), batch, "payment_id", ARRIVAL_ORDER)
-        signed = payments.changes().selectExpr("*", "sign AS attempts", "sign * failed AS failures")
-        quarters = add_up(signed, "quarter")
-        counts = quarters.selectExpr("*", f"explode(array({starts})) AS period_start")
-        if rates.exists:
-            counts = materialize(counts)
-        stored = [rates.matching(counts.select(*period))] if rates.exists else []
-        totals = add_up(union_all([counts, *stored]), "period_start").where("attempts > 0")
-        with_rate = totals.selectExpr("*", "failures / attempts AS failure_rate")
-        rates.merge(with_rate, period, notes, scope=counts)
+        counts = sliding_counts(first_arrivals.take_in(batch))
+        stored = [rates.matching(counts.select(PROVIDER_PERIOD))] if rates.exists else []
+        adjusted = failure_rates(union_all([counts, *stored]))
+        rates.merge(adjusted, PROVIDER_PERIOD, notes, scope=counts)
 
     attempts = (
-        with_valid_key(feed.read(spark, source, PAYMENTS), PAYMENTS)
+        feed.read(spark, source, PAYMENTS)
         .where(on_time("created_at"))
-        .select(
-            "payment_id",
-            *ARRIVAL_ORDER,
-            "payment_provider",
-            *named(quarter=floor_to("created_at", SLIDE_SECONDS), failed=f"IF({FAILED}, 1, 0)"),
-        )
+        .select("payment_id", *ARRIVAL_ORDER, "payment_provider", "payment_status", "created_at")
     )
     feed.run(attempts, rates, adjust)
     return rates.read()

@@ -3,27 +3,31 @@
 Both streams must come in the order of their syncs. The newest sync of each then acts as its
 clock: a trip is decided once no timely payment can still arrive for it, and a payment is
 forgotten once no timely trip can. The state so holds about two days of rows.
+
+A stream-stream join would pair every row of a trip with every one of its payments in one task,
+and could not decide the trips that are still waiting when the input ends.
 """
 
 from collections.abc import Mapping
+from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from farehouse.functions.expressions import named
+from farehouse.functions.columns import holds, one_row_each, record
+from farehouse.functions.rides import completed, succeeded
 from farehouse.functions.times import HOUR, floor_to, interval, timestamp
-from farehouse.models.intermediate import COMPLETED, SUCCEEDED
 from farehouse.operators.concurrency import together
-from farehouse.operators.joins import lookup, union_all
+from farehouse.operators.joins import lookup
 from farehouse.sources.raw import PAYMENTS, TRIPS, RawTable
 from farehouse.sources.scratch import materialize
 from farehouse.sources.table import Table
 from farehouse.sources.warehouse import Destination, open_warehouse
 from farehouse.streaming.feed import CATCH_UP, Feed
-from farehouse.streaming.monitors import MAX_DELAY_SECONDS, on_time
+from farehouse.streaming.monitors import MAX_DELAY, on_time
 
-GRACE_SECONDS = HOUR
+GRACE = HOUR
 ALERT_KEY = ["trip_id", "dropoff_at"]
-BEFORE_ANY_SYNC = "0001-01-01 00:00:00"
 
 
 def mark_paid(dropoffs: DataFrame, payments: DataFrame) -> DataFrame:
@@ -33,19 +37,25 @@ def mark_paid(dropoffs: DataFrame, payments: DataFrame) -> DataFrame:
     start of the next. The last payment in the one and the first in the other decide the matter,
     so a trip's many rows and many payments are never paired.
     """
-    grace, slot = interval(GRACE_SECONDS), 2 * GRACE_SECONDS
-    own_slot = floor_to("time", slot)
-    roles = f"stack(2, {own_slot}, time, NULL, {own_slot} - {interval(slot)}, NULL, time)"
+    time, slot_length = F.col("time"), 2 * GRACE
+    own_slot = floor_to(time, slot_length)
+    slots = one_row_each(
+        record(slot=own_slot, is_inside=F.lit(True)),
+        record(slot=own_slot - interval(slot_length), is_inside=F.lit(False)),
+    )
     nearest = (
-        payments.selectExpr("trip_id", f"{roles} AS (slot, in_slot, in_next)")
+        payments.select("trip_id", "time", slots)
         .groupBy("trip_id", "slot")
-        .agg(*named(last_in_slot="max(in_slot)", first_in_next="min(in_next)"))
-    )
-    slotted = dropoffs.selectExpr("*", f"{floor_to(f'time - {grace}', slot)} AS slot")
-    is_paid = f"(last_in_slot >= time - {grace} OR first_in_next <= time + {grace}) IS TRUE"
-    return lookup(slotted, nearest, ["trip_id", "slot"]).selectExpr(
-        *dropoffs.columns, f"{is_paid} AS is_paid"
+        .agg(
+            F.max(F.when(F.col("is_inside"), time)).alias("last_in_slot"),
+            F.min(F.when(~F.col("is_inside"), time)).alias("first_in_next"),
+        )
     )
+    opens_at, due_at = time - interval(GRACE), time + interval(GRACE)
+    is_paid = holds((F.col("last_in_slot") >= opens_at) | (F.col("first_in_next") <= due_at))
+    slotted = dropoffs.withColumn("slot", floor_to(opens_at, slot_length))
+    with_nearest = lookup(slotted, nearest, ["trip_id", "slot"])
+    return with_nearest.select(*dropoffs.columns, is_paid.alias("is_paid"))
 
 
 def stream_unpaid_trip_alerts(
@@ -57,52 +67,66 @@ def stream_unpaid_trip_alerts(
 ) -> DataFrame:
     """Store an alert for each completed trip that is not paid within an hour of its dropoff.
 
-    With ``end_of_input`` the trips still waiting when the stream stops are alerted too. Should it
-    go on after all and bring their payments, those alerts are withdrawn.
+    Rows synced more than 48 hours after their time are ignored, and an alert goes to
+    ``live.unpaid_trip_alerts`` once that long has passed. With ``end_of_input`` the trips still
+    waiting when the stream stops are alerted too. Should it go on after all and bring their
+    payments, those alerts are withdrawn.
     """
     alerts = open_warehouse(spark, warehouse).table("live", "unpaid_trip_alerts")
-
-    def arrivals(table: RawTable, time: str, condition: str) -> DataFrame:
-        counts = f"{table.key} >= 0 AND trip_id >= 0 AND {condition} AND {on_time(time)}"
-        return feed.read(spark, source, table).selectExpr(
-            f"'{table.name}' AS side", "synced_at", "trip_id", f"IF({counts}, {time}, NULL) AS time"
-        )
-
-    both = arrivals(TRIPS, "dropoff_at", COMPLETED).union(arrivals(PAYMENTS, "created_at", SUCCEEDED))
-    feed.run(both, alerts, lambda batch, notes: _decide(alerts, materialize(batch), notes))
+    dropoffs = _timed(feed.read(spark, source, TRIPS), TRIPS, "dropoff_at", completed())
+    payments = _timed(feed.read(spark, source, PAYMENTS), PAYMENTS, "created_at", succeeded())
+    feed.run(dropoffs.union(payments), alerts, lambda batch, notes: _decide(alerts, batch, notes))
     if end_of_input:
-        alerts.merge(_as_alerts(alerts.companion(TRIPS.name).read()), ALERT_KEY)
+        alerts.merge(_as_alerts(alerts.companion("waiting_trips").read()), ALERT_KEY)
     return alerts.read()
 
 
+def _timed(rows: DataFrame, table: RawTable, time: str, counts: Column) -> DataFrame:
+    """Both streams in one shape. Rows that don't count stay, without a time, to move the clock."""
+    has_ids = (F.col(table.key) >= 0) & (F.col("trip_id") >= 0)
+    return rows.select(
+        F.lit(table.name).alias("side"),
+        "synced_at",
+        "trip_id",
+        F.when(has_ids & counts & on_time(time), F.col(time)).alias("time"),
+    )
+
+
 def _decide(alerts: Table, batch: DataFrame, notes: Mapping) -> None:
-    waiting, recent = alerts.companion(TRIPS.name), alerts.companion(PAYMENTS.name)
-    clocks = dict(alerts.notes.get("clocks", {}))
-    newest = batch.groupBy("side").agg(*named(sync="CAST(max(synced_at) AS STRING)"))
-    for side, sync in newest.collect():
-        clocks[side] = max(sync, clocks.get(side, sync))
+    """Settle the waiting and new trips that a batch allows to, and keep the others waiting."""
+    waiting, recent = alerts.companion("waiting_trips"), alerts.companion("recent_payments")
+    batch = materialize(batch)
+    clocks = _advanced(alerts.notes.get("clocks", {}), batch)
 
     def so_far(table: RawTable, state: Table) -> DataFrame:
-        new = batch.where(f"side = '{table.name}' AND time IS NOT NULL").select("trip_id", "time")
-        return union_all([state.read(), new] if state.exists else [new])
+        new = batch.where((F.col("side") == table.name) & F.isnotnull("time"))
+        new = new.select("trip_id", "time")
+        return state.read().union(new) if state.exists else new
 
-    def may_still_meet(table: RawTable) -> str:
-        horizon = interval(GRACE_SECONDS + MAX_DELAY_SECONDS)
-        return f"time + {horizon} >= {timestamp(clocks.get(table.name, BEFORE_ANY_SYNC))}"
+    def may_still_meet(table: RawTable) -> Column:
+        clock = timestamp(clocks.get(table.name, datetime.min))
+        return F.col("time") + interval(GRACE + MAX_DELAY) >= clock
 
-    payments = so_far(PAYMENTS, recent)
+    payments, is_paid = so_far(PAYMENTS, recent), F.col("is_paid")
     dropoffs = materialize(mark_paid(so_far(TRIPS, waiting).distinct(), payments))
-    unpaid = dropoffs.where("NOT is_paid").drop("is_paid")
+    must_wait = ~is_paid & may_still_meet(PAYMENTS)
     together(
         alerts.spark,
-        lambda: waiting.replace(unpaid.where(may_still_meet(PAYMENTS))),
+        lambda: waiting.replace(dropoffs.where(must_wait).drop("is_paid")),
         lambda: recent.replace(payments.where(may_still_meet(TRIPS))),
     )
-    decided = dropoffs.where(f"is_paid OR NOT {may_still_meet(PAYMENTS)}")
-    raised = _as_alerts(decided.where("NOT is_paid"))
-    alerts.merge(raised, ALERT_KEY, {**notes, "clocks": clocks}, scope=_as_alerts(decided))
+    settled = dropoffs.where(~must_wait)
+    raised = _as_alerts(settled.where(~is_paid))
+    alerts.merge(raised, ALERT_KEY, {**notes, "clocks": clocks}, scope=_as_alerts(settled))
+
+
+def _advanced(clocks: Mapping[str, str], batch: DataFrame) -> dict[str, str]:
+    """Each stream's newest sync so far, as text that sorts like the time."""
+    newest = batch.groupBy("side").agg(F.max("synced_at")).collect()
+    return {**clocks, **{side: max(str(sync), clocks.get(side, "")) for side, sync in newest}}
 
 
 def _as_alerts(dropoffs: DataFrame) -> DataFrame:
-    due_at = f"time + {interval(GRACE_SECONDS)} AS due_at"
-    return dropoffs.selectExpr("trip_id", "time AS dropoff_at", due_at)
+    time = F.col("time")
+    due_at = time + interval(GRACE)
+    return dropoffs.select("trip_id", time.alias("dropoff_at"), due_at.alias("due_at"))

@@ -8,6 +8,9 @@ from farehouse.sources.warehouse import Warehouse
 from tests.support.messy import messy_tables
 from tests.support.tables import write_source
 
+# Thousands of tiny jobs end before the optimizing compiler could pay off.
+QUICK_START_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -17,6 +20,7 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": QUICK_START_JVM,
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/New_York",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
@@ -73,7 +77,7 @@ def empty(tmp_path_factory):
 
 @pytest.fixture
 def source(tmp_path):
-    """Adds rows to the test's own source folder, as one new file per table, and returns its path."""
+    """Adds rows to the test's own source folder, one new file per table, and returns its path."""
     return lambda **tables: write_source(tmp_path / "source", tables)
 
 

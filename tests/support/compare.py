@@ -17,7 +17,8 @@ def run_sql(folder: str, query: str) -> pa.Table:
     with duckdb.connect() as connection:
         for name in INPUTS:
             path = Path(folder, f"{name}.parquet")
-            connection.sql(f"CREATE VIEW {name} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.sql(f"CREATE VIEW {name} AS FROM '{files}'")
         return connection.sql(query).to_arrow_table()
 
 
@@ -34,7 +35,7 @@ def rows(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
 
 
 def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
-    """Same columns, types and rows. Doubles may differ by rounding; the rest must tell rows apart."""
+    """Same columns, types and rows. Doubles may differ by rounding; the rest tells rows apart."""
     actual, expected = _arrow(actual), _arrow(expected)
     assert actual.column_names == expected.column_names
     assert actual.schema.types == expected.schema.types
@@ -42,7 +43,8 @@ def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) ->
     exact = [name for name in actual.column_names if name not in doubles]
     assert rows(actual, *exact) == rows(expected, *exact)
     for name in doubles:
-        found, wanted = ([row[-1] for row in rows(side, *exact, name)] for side in (actual, expected))
+        found = [row[-1] for row in rows(actual, *exact, name)]
+        wanted = [row[-1] for row in rows(expected, *exact, name)]
         assert_allclose(np.array(found, float), np.array(wanted, float), rtol=1e-9, atol=1e-12)
 
 

@@ -41,7 +41,8 @@ def messy_tables(seed: int, size: int = 600) -> dict[str, list[dict]]:
 
     def word(*accepted):
         usual = pick(accepted)
-        return pick(["", usual.title(), f" {usual}", "ünknown"]) if random.random() < 0.06 else usual
+        misspelled = ["", usual.title(), f" {usual}", "ünknown"]
+        return pick(misspelled) if random.random() < 0.06 else usual
 
     def money():
         return pick([0, -3.5, 0.01, 10, 10, 10, 20, 33.33, 9999999999.99])
@@ -95,7 +96,8 @@ def messy_tables(seed: int, size: int = 600) -> dict[str, list[dict]]:
 
     def a_payment():
         paid = pick(tables["trips_raw"])
-        created = (paid["dropoff_at"] or a_time()) + pick([1, 1, -1]) * timedelta(seconds=pick(STEPS))
+        dropoff = paid["dropoff_at"] or a_time()
+        created = dropoff + pick([1, 1, -1]) * timedelta(seconds=pick(STEPS))
         return payment(
             an_id(size * 2),
             paid["trip_id"] if random.random() < 0.95 else an_id(size * 2),

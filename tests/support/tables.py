@@ -59,7 +59,11 @@ def _loaded(changes, **row):
 
 def city(city_id, **changes):
     return _loaded(
-        changes, city_id=city_id, city_name="Northby", country="Examplia", launch_date=date(2025, 1, 1)
+        changes,
+        city_id=city_id,
+        city_name="Northby",
+        country="Examplia",
+        launch_date=date(2025, 1, 1),
     )
 
 

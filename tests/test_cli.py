@@ -1,3 +1,5 @@
+from pathlib import Path
+
 import pytest
 
 from farehouse.cli import main
@@ -6,37 +8,64 @@ from tests.support.compare import rows
 from tests.support.tables import at, clean_tables, trip
 
 
+@pytest.fixture
+def in_warehouse(warehouse):
+    return ["--warehouse", warehouse.root]
+
+
 def test_help_lists_every_job(capsys):
     with pytest.raises(SystemExit, match="0"):
         main(["--help"])
     assert set(JOBS) <= set(capsys.readouterr().out.split())
 
 
-def test_a_day_in_the_life_of_a_warehouse(spark, source, tmp_path, capsys):
+def test_a_day_in_the_life_of_a_warehouse(spark, source, in_warehouse, tmp_path, capsys):
     folder = ["--source", source(**clean_tables())]
-    warehouse = ["--warehouse", str(tmp_path / "warehouse"), "--schema", "marts=gold"]
-    assert main(["daily_elt_run", *folder, *warehouse], spark) == 0
+    routed = [*in_warehouse, "--schema", "marts=gold"]
+    assert main(["daily_elt_run", *folder, *routed], spark) == 0
     assert (tmp_path / "warehouse" / "gold" / "facts_trips").is_dir()
+    assert main(["mart_data_tests", *routed], spark) == 0
 
     best = str(tmp_path / "best")
-    assert main(["top_drivers_by_revenue", *warehouse, "--places", "1", "--output", best], spark) == 0
+    assert main(["top_drivers_by_revenue", *routed, "--places", "1", "--output", best], spark) == 0
     assert rows(spark.read.parquet(best), "driver_id", "total_driver_revenue") == [(2, 29)]
 
-    assert main(["drivers_snapshot", *warehouse, "--cuts", "2026-01-01", "none"], spark) == 0
-    assert main(["sql", *warehouse, "SELECT sum(net_revenue) FROM facts_trips"], spark) == 0
+    assert main(["drivers_snapshot", *routed, "--cuts", "2026-01-01", "none"], spark) == 0
+    assert main(["sql", *routed, "SELECT sum(net_revenue) FROM facts_trips"], spark) == 0
     assert "48.000000000" in capsys.readouterr().out
+    assert main(["register", *routed], spark) == 0
+    assert spark.table("gold.facts_trips").count() == 3
 
     source(trips_raw=[trip(9, synced_at=at(days=1))])
-    assert main(["daily_elt_run", *folder, *warehouse], spark) == 1
+    assert main(["daily_elt_run", *folder, *routed], spark) == 1
+
+
+def test_a_compacted_table_lists_its_old_files_as_unused(spark, warehouse, in_warehouse, capsys):
+    table = warehouse.table("live", "numbers")
+    table.append(spark.range(2))
+    table.append(spark.range(2, 4))
+    assert main(["compact", *in_warehouse, "live", "numbers"], spark) == 0
+    assert main(["unused", *in_warehouse, "live", "numbers"], spark) == 0
+    assert capsys.readouterr().out.splitlines() == sorted(table.paths)
+    assert all(Path(path).exists() for path in table.paths)
 
 
-@pytest.mark.parametrize("hours, status", [(2, 0), (3, 1)])
-def test_only_stale_data_fails_the_freshness_check(spark, source, hours, status):
-    arguments = ["--source", source(**clean_tables()), "--checked-at", str(at(hours=hours))]
+@pytest.mark.parametrize(
+    "checked_at, status", [(at(hours=2), 0), (at(hours=3), 1), (f"{at(hours=3)}+01:00", 0)]
+)
+def test_only_stale_data_fails_the_freshness_check(spark, source, checked_at, status):
+    arguments = ["--source", source(**clean_tables()), "--checked-at", str(checked_at)]
     assert main(["source_freshness", *arguments], spark) == status
 
 
-@pytest.mark.parametrize("arguments", [["surge_impact"], ["facts_trips", "--source", "somewhere"]])
+@pytest.mark.parametrize(
+    "arguments",
+    [
+        ["surge_impact"],
+        ["facts_trips", "--source", "somewhere"],
+        ["facts_trips", "--warehouse", "somewhere", "--schema", "gold"],
+    ],
+)
 def test_a_missing_location_is_a_usage_error(arguments):
     with pytest.raises(SystemExit, match="2"):
         main(arguments)

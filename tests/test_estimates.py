@@ -87,7 +87,8 @@ def test_noisy_drivers(spark, folder):
 
 
 def test_noisy_drivers_among_more_than_the_sketch_can_track(spark):
-    who = "CASE WHEN id % 100 = 0 THEN -1 WHEN id % 250 = 1 THEN -2 WHEN id % 3 = 0 THEN -3 ELSE id END"
+    who = """CASE WHEN id % 100 = 0 THEN -1 WHEN id % 250 = 1 THEN -2
+                  WHEN id % 3 = 0 THEN -3 ELSE id END"""
     events = spark.range(0, 600_000, 1, 6).selectExpr(
         f"{who} AS driver_id", "TIMESTAMP_NTZ '2026-03-02 00:00:00' AS synced_at"
     )

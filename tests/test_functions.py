@@ -2,15 +2,17 @@ from datetime import datetime
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
-from farehouse.functions.expressions import text
-from farehouse.functions.money import mean, total
+from farehouse.functions.columns import all_of, any_of, flag, holds
+from farehouse.functions.money import AMOUNT, TOTAL, difference, mean, total
 from farehouse.functions.times import (
     HOUR,
+    QUARTER_HOUR,
+    Ticks,
     as_text,
     floor_to,
     minutes_between,
-    next_tick,
     seconds_between,
     timestamp,
 )
@@ -20,43 +22,61 @@ from tests.support.tables import NOON, at
 SKIPPED_HOUR = datetime(2026, 3, 8, 2, 44, 59, 999999)
 
 
-def value(spark, expression):
-    return spark.sql(f"SELECT {expression}").first()[0]
+@pytest.fixture
+def value(spark):
+    return lambda expression: spark.range(1).select(expression).first()[0]
 
 
-@pytest.mark.parametrize("seconds, minutes", [(59.999, 0), (60, 1), (-59, 0), (-110, -1), (86400, 1440)])
-def test_minutes_are_cut_toward_zero(spark, seconds, minutes):
-    assert value(spark, minutes_between(timestamp(NOON), timestamp(at(seconds=seconds)))) == minutes
+@pytest.mark.parametrize(
+    "seconds, minutes", [(59.999, 0), (60, 1), (-59, 0), (-110, -1), (86400, 1440)]
+)
+def test_minutes_are_cut_toward_zero(value, seconds, minutes):
+    assert value(minutes_between(timestamp(NOON), timestamp(at(seconds=seconds)))) == minutes
 
 
-def test_times_ignore_daylight_saving(spark):
+def test_times_ignore_daylight_saving(value):
     time = timestamp(SKIPPED_HOUR)
-    assert value(spark, as_text(time)) == "2026-03-08 02:44:59"
-    assert value(spark, floor_to(time, 900)) == datetime(2026, 3, 8, 2, 30)
-    assert value(spark, seconds_between(timestamp(SKIPPED_HOUR.date()), time)) == 9899
+    assert value(as_text(time)) == "2026-03-08 02:44:59"
+    assert value(floor_to(time, QUARTER_HOUR)) == datetime(2026, 3, 8, 2, 30)
+    assert value(seconds_between(timestamp(SKIPPED_HOUR.date()), time)) == 9899
+
+
+def test_times_before_1970_are_floored_too(value):
+    assert value(as_text(timestamp("1969-12-31 23:59:58.75"))) == "1969-12-31 23:59:58"
 
 
-def test_times_before_1970_are_floored_too(spark):
-    assert value(spark, as_text(timestamp("1969-12-31 23:59:58.75"))) == "1969-12-31 23:59:58"
+@pytest.mark.parametrize(
+    "seconds, tick", [(-9000, 0), (0, 0), (1e-6, 1), (3600, 1), (3600.000001, 2)]
+)
+def test_a_tick_sees_its_own_instant(value, seconds, tick):
+    hourly = Ticks(NOON, at(hours=5), HOUR)
+    assert value(hourly.first_to_see(timestamp(at(seconds=seconds)))) == tick
 
 
-@pytest.mark.parametrize("seconds, tick", [(-9000, 0), (0, 0), (1e-6, 1), (3600, 1), (3600.000001, 2)])
-def test_a_tick_sees_its_own_instant(spark, seconds, tick):
-    assert value(spark, next_tick(timestamp(at(seconds=seconds)), NOON, HOUR)) == tick
+def test_ticks_include_both_ends_and_run_forward():
+    assert [Ticks(NOON, at(hours=hours), HOUR).count for hours in (0, 1.5, 2)] == [1, 2, 3]
+    with pytest.raises(ValueError, match="before the start"):
+        Ticks(NOON, at(hours=-1), HOUR)
 
 
 def test_a_mean_is_rounded_only_once(spark):
     # 0.00001 / 20001 is 0.00000000049997..., which becomes 0.000000001 by way of thirteen places.
-    amounts = spark.range(20001).selectExpr("CAST(IF(id = 0, 0.00001, 0) AS DECIMAL(28,9)) AS amount")
-    assert amounts.selectExpr(mean("amount")).first()[0] == 0
-    assert amounts.limit(20000).selectExpr(mean("-amount")).first()[0] == Decimal("-1e-9")
+    amount = F.expr("IF(id = 0, 0.00001, 0)").cast(AMOUNT)
+    assert spark.range(20001).select(mean(amount)).first()[0] == 0
+    assert spark.range(20000).select(mean(-amount)).first()[0] == Decimal("-1e-9")
+
+
+def test_nothing_adds_up_to_zero_but_has_no_mean(value):
+    nothing = F.lit(None).cast(AMOUNT)
+    assert (value(total(nothing)), value(mean(nothing))) == (0, None)
 
 
-def test_nothing_adds_up_to_zero_but_has_no_mean(spark):
-    nothing = "CAST(NULL AS DECIMAL(28,9))"
-    assert (value(spark, total(nothing)), value(spark, mean(nothing))) == (0, None)
+def test_a_difference_of_totals_keeps_the_ninth_decimal(value):
+    one, tiny = (F.lit(amount).cast(TOTAL) for amount in ("1", "0.000000001"))
+    assert value(difference(one, tiny)) == Decimal("0.999999999")
 
 
-@pytest.mark.parametrize("string", ["", "it's", "back\\slash\\", "\\'; --", 'é"\n'])
-def test_text_literals_survive_parsing(spark, string):
-    assert value(spark, text(string)) == string
+def test_unknown_conditions_and_empty_lists(value):
+    unknown = F.lit(None).cast("boolean")
+    assert (value(flag(unknown)), value(holds(unknown))) == ("N", False)
+    assert (value(any_of([])), value(all_of([]))) == (False, True)

@@ -48,7 +48,8 @@ def test_crashes_restarts_and_repeats_change_nothing(spark, messy, warehouse, na
 )
 def test_other_cuts_with_file_skipping_equal_a_rebuild(spark, messy, monkeypatch, name, rebuilt):
     monkeypatch.setattr("farehouse.sources.table.FEW_FILES", 0)
-    cuts = [datetime(2020, 1, 1), datetime(2026, 2, 1), datetime(2026, 5, 7, 2), datetime(2026, 6, 1), None]
+    days = [datetime(2020, 1, 1), datetime(2026, 2, 1), datetime(2026, 5, 7, 2)]
+    cuts = [*days, datetime(2026, 6, 1), None]
     merged = JOBS[name](spark, messy, cuts=cuts)
     assert_same(merged.drop("last_changed_run"), stated(messy, rebuilt))
 
@@ -78,7 +79,8 @@ def test_a_replaced_payment_moves_to_its_new_trip(spark, source):
         trips_raw=[trip(1), trip(2), trip(3), trip(3, **NEXT_DAY), trip(4, **NEXT_DAY)],
         payments_raw=[payment(1, 1), payment(1, 2, **WINS_STAGING), payment(4, 4)],
     )
-    facts = JOBS["facts_trips_incremental_merge"](spark, folder, cuts=[at(hours=1), at(hours=2), None])
+    cuts = [at(hours=1), at(hours=2), None]
+    facts = JOBS["facts_trips_incremental_merge"](spark, folder, cuts=cuts)
     assert rows(facts, "trip_id", "net_revenue", "last_changed_run") == [
         (1, None, 3),
         (2, 19, 3),
@@ -111,7 +113,10 @@ def test_a_replaced_trip_is_taken_back_from_its_rider(spark, source):
 def test_a_snapshot_opens_a_version_only_for_a_later_second(spark, source, tmp_path, warehouse):
     first = source(drivers_raw=[driver(number, updated_at=NOON) for number in (1, 2, 3)])
     JOBS["drivers_snapshot"](spark, first, warehouse, [None])
-    changes = [driver(1, updated_at=at(seconds=0.9), rating=1), driver(2, updated_at=at(seconds=1.9))]
+    changes = [
+        driver(1, updated_at=at(seconds=0.9), rating=1),
+        driver(2, updated_at=at(seconds=1.9)),
+    ]
     second = write_source(tmp_path / "without the third", {"drivers_raw": changes})
     history = JOBS["drivers_snapshot"](spark, second, warehouse, [None])
     still_open = datetime(9999, 12, 31)

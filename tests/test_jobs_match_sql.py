@@ -1,10 +1,13 @@
 """Every job whose result SQL can state returns exactly that."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from farehouse import plain_sql
 from farehouse.jobs import JOBS
 from tests.support.compare import assert_same, stated
+from tests.support.plans import plan_of
 
 STATED_JOBS = [name for name in JOBS if name in plain_sql.FILES]
 
@@ -16,6 +19,7 @@ ROWS_WITHOUT_INPUT = {
     "elt_resume_after_stop": 15,
     "freshness_breach_history": 481,
     "mart_catalog": 46,
+    "mart_data_tests": 11,
     "mart_reconciliation": 6,
     "raw_ingest_key_cursor": 18,
     "source_data_tests": 60,
@@ -24,20 +28,46 @@ ROWS_WITHOUT_INPUT = {
     "staging_row_accounting": 6,
     "warehouse_full_refresh": 15,
 }
+# Plan nodes that pair all rows, or that pass them through Python.
+UNSCALABLE_STEPS = ("CartesianProduct", "NestedLoopJoin", "EvalPython", "InPandas")
 
 
-@pytest.mark.parametrize("name", STATED_JOBS)
-def test_on_messy_rows(spark, messy, name):
-    expected = stated(messy, name)
-    assert expected.num_rows > 0
-    assert_same(JOBS[name](spark, messy), expected)
+@pytest.fixture(scope="module")
+def runs(request, spark):
+    """Starts the selected tests' jobs a few at a time, since one alone leaves most cores idle."""
+
+    def run(name, folder):
+        result = JOBS[name](spark, folder)
+        return result.toArrow(), plan_of(result)
+
+    selected = [item for item in request.session.items if item.module is request.module]
+    cases = [(item.callspec.params["name"], item.callspec.params["tables"]) for item in selected]
+    pool = ThreadPoolExecutor(max_workers=6)
+    yield {
+        (name, tables): pool.submit(run, name, request.getfixturevalue(tables))
+        for name, tables in dict.fromkeys(cases)
+    }
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", STATED_JOBS)
-def test_on_the_sample_business(spark, small, name):
-    assert_same(JOBS[name](spark, small), stated(small, name))
+@pytest.mark.parametrize("tables", ["messy", "small"])
+def test_the_result_is_the_stated_one(request, runs, name, tables):
+    expected = stated(request.getfixturevalue(tables), name)
+    assert expected.num_rows > 0 or tables != "messy"
+    result, _ = runs[name, tables].result()
+    assert_same(result, expected)
+
+
+@pytest.mark.parametrize("name", JOBS)
+@pytest.mark.parametrize("tables", ["empty"])
+def test_no_input_is_no_error(runs, name, tables):
+    result, _ = runs[name, tables].result()
+    assert result.num_rows == ROWS_WITHOUT_INPUT.get(name, 0)
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_on_empty_tables(spark, empty, name):
-    assert len(JOBS[name](spark, empty).collect()) == ROWS_WITHOUT_INPUT.get(name, 0)
+@pytest.mark.parametrize("tables", ["messy"])
+def test_the_plan_has_no_step_that_cannot_scale(runs, name, tables):
+    _, plan = runs[name, tables].result()
+    assert [step for step in UNSCALABLE_STEPS if step in plan] == []

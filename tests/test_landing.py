@@ -19,24 +19,30 @@ from tests.support.tables import at, landed, write_source
 
 # All payloads below are made up for the test, and many are corrupted on purpose.
 WHOLE_PAYLOADS = [
-    *[None, "", " ", "null", "7", '"text"', "[]", "[{}]", "{", "{}", " {\n} ", "{}{}", "{},{}", "{} x"],
+    *[None, "", " ", "null", "7", '"text"', "[]", "[{}]"],
+    *["{", "{}", " {\n} ", "{}{}", "{},{}", "{} x"],
     *["{}]", '{},{"_end":"0"}]', '{"_end":1}', "{'trip_id':1}", "{trip_id:1}", "{1:2}", '{"a":1,}'],
     *['{"trip_id":1,"trip_id":2}', '{"trip_id":1,"trip_id":null}', '{"trip_id":null,"trip_id":3}'],
     *['{"Trip_id":"x"}', '{"trip\\u005fid":4}', '{"note":{"trip_id":"x"}}', '{"":null}', "{}//"],
-    *['{"note":"a\\": 1, \\\\","trip_id" :\t5}', '{"status":"line\nbreak"}', '{"note":[1,{"a":2}]}'],
+    *['{"note":"a\\": 1, \\\\","trip_id" :\t5}', '{"status":"line\nbreak"}'],
+    '{"note":[1,{"a":2}]}',
     json.dumps({"note": 'long "text": 1 \\ ' * 20_000, "trip_id": 6}),
     json.dumps({**{f"field {number}": None for number in range(3000)}, "trip_id": 7}),
 ]
 VALUES = [
-    *["0", "-0", "12", '"12"', '"007"', "007", "2.5", '"-2.5"', "2.4999999999999999999", "1.", '".5"'],
-    *['"1."', "1e3", '"1e3"', '"+1"', '" 1"', '"1\\n"', '"١"', '""', "NaN", '"NaN"', "Infinity", "-"],
+    *["0", "-0", "12", '"12"', '"007"', "007"],
+    *["2.5", '"-2.5"', "2.4999999999999999999", "1.", '".5"'],
+    *['"1."', "1e3", '"1e3"', '"+1"', '" 1"', '"1\\n"', '"١"'],
+    *['""', "NaN", '"NaN"', "Infinity", "-"],
     *["9223372036854775807", "9223372036854775807.5", "-9223372036854775808.4", "9" * 50],
-    *["12345678901234567.5", "0.0000000005", "9999999999999999999.9999999995", "1.50", f'"{"0" * 60}1"'],
-    *[f"0.{'4' * 60}", "true", "false", '"TRUE"', '"fAlse"', "True", '"yes"', '"true "', "null", '"null"'],
+    *["12345678901234567.5", "0.0000000005", "9999999999999999999.9999999995"],
+    *["1.50", f'"{"0" * 60}1"', f"0.{'4' * 60}"],
+    *["true", "false", '"TRUE"', '"fAlse"', "True", '"yes"', '"true "', "null", '"null"'],
     *["{}", "[]", '{"a": 1}', '"{\\"a\\":1}"', '"[1]"', '"=1"', '"é\\u00e9 😀"', '"$1\\\\"'],
     *['"2026-03-08 02:30:00"', '"2026-03-08T02:30:00.123456Z"', '"2026-01-01T00:10:00+05:30"'],
     *['"2026-12-31 23:50:00.5-00:30"', '"2026-01-01 00:00:00.1234567"', '"2026-02-29 00:00:00"'],
-    *['"2024-02-29 00:00:00"', '"2026-01-01 24:00:00"', '"2026-01-01 00:00:60"', '"2026-1-1 0:0:0"'],
+    *['"2024-02-29 00:00:00"', '"2026-01-01 24:00:00"', '"2026-01-01 00:00:60"'],
+    '"2026-1-1 0:0:0"',
     *['"2026-01-01"', '"0000-00-00 00:00:00"', '"0000-01-01 00:00:00"', '"2026-01-01 00:00:00z"'],
     *['"2026-01-01 00:00:00+0100"', '"2026-01-01 00:00:00+24:00"', '"2026-01-01 00:00:00."'],
     *['"1500-02-28 00:00:00"', '"0001-01-01 00:00:00+01:00"', '"9999-12-31 23:59:59-01:00"'],
@@ -48,10 +54,13 @@ TIME = r"\d{4}-\d\d-\d\d[ T]\d\d:\d\d:\d\d(\.\d{1,6})?(Z|[+-]\d\d:[0-5]\d)?"
 def awkward_records():
     payloads = WHOLE_PAYLOADS + [f'{{"{field}": {value}}}' for field in FIELDS for value in VALUES]
     random = Random(11)
-    sound = '{"trip_id":1.5,"note":{"a":[true,"b:"]},"status":"ok","created_at":"2026-01-02 03:04:05"}'
+    sound = (
+        '{"trip_id":1.5,"note":{"a":[true,"b:"]},"status":"ok","created_at":"2026-01-02 03:04:05"}'
+    )
     for _ in range(1500):
         cut = random.randrange(len(sound))
-        payloads.append(sound[:cut] + random.choice(['', *'{}[]":,\\ 0-.et']) + sound[cut + random.randrange(3) :])
+        typo = random.choice(["", *'{}[]":,\\ 0-.et'])
+        payloads.append(sound[:cut] + typo + sound[cut + random.randrange(3) :])
     records = [
         landed(payload, source_table, synced_at=at(hours=random.randrange(100)))
         for payload in payloads
@@ -124,12 +133,15 @@ def test_trips_are_typed_or_quarantined(spark, folder, warehouse):
     payloads = {record["load_seq"]: record["payload"] for record in distinct_records(folder)}
     rejects = warehouse.table("quarantine", "landed_trips_rejects").read()
     assert rows(rejects, "load_seq", "reason", "payload") == [
-        (load_seq, outcome, payloads[load_seq]) for load_seq, outcome, *_ in expected if outcome != "ok"
+        (load_seq, outcome, payloads[load_seq])
+        for load_seq, outcome, *_ in expected
+        if outcome != "ok"
     ]
 
 
 def test_streamed_payments_are_typed_alike(spark, folder):
-    assert rows(stream_landing_payments(spark, folder)) == list(typed_one_by_one(folder, "payments"))
+    expected = list(typed_one_by_one(folder, "payments"))
+    assert rows(stream_landing_payments(spark, folder)) == expected
 
 
 def test_streamed_payments_are_stored_once_across_batches_and_crashes(spark, source, warehouse):
@@ -151,5 +163,6 @@ def test_drift_counts_each_field_once_per_record(spark, folder):
     for (source_table, name), seen in sorted(sightings.items()):
         declared = source_table in DECLARED and name in DECLARED[source_table].columns
         syncs, nulls = zip(*seen)
-        expected.append((source_table, name, declared, len(seen), sum(nulls), min(syncs), max(syncs)))
+        measures = len(seen), sum(nulls), min(syncs), max(syncs)
+        expected.append((source_table, name, declared, *measures))
     assert rows(landing_schema_drift(spark, folder)) == expected

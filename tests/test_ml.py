@@ -10,13 +10,14 @@ from farehouse import plain_sql
 from farehouse.fraud.anomalies import trip_anomaly_scores
 from farehouse.jobs import JOBS
 from farehouse.ml.payment_failures import describe_attempts
-from farehouse.models.registry import load
+from farehouse.models.registry import Tables
 from farehouse.sources.table import MissingTable
 from tests.support.compare import assert_same, rows, run_sql
 from tests.support.tables import at, payment, rider, trip, write_source
 
 STAGED = "WITH " + ", ".join(
-    f"{name} AS ({plain_sql.statement(name)})" for name in ("stg_trips", "stg_payments", "stg_riders")
+    f"{name} AS ({plain_sql.statement(name)})"
+    for name in ("stg_trips", "stg_payments", "stg_riders")
 )
 # For each model, all columns of its result but the last, which is the prediction.
 SCORED_ROWS = {
@@ -51,7 +52,8 @@ STORED_MODELS = [name for name in SCORED_ROWS if name.endswith("_model")]
 def scored(spark, folder, name) -> pd.DataFrame:
     """A model's result, having checked that it covers the right rows with usable predictions."""
     result = JOBS[name](spark, folder).toArrow()
-    assert rows(result, *result.column_names[:-1]) == rows(run_sql(folder, STAGED + SCORED_ROWS[name]))
+    expected = run_sql(folder, STAGED + SCORED_ROWS[name])
+    assert rows(result, *result.column_names[:-1]) == rows(expected)
     predictions = np.array(result.columns[-1].to_pylist(), float)
     assert np.isfinite(predictions).all()
     assert ((predictions >= 0) & (predictions <= UPPER_BOUNDS.get(name, 1))).all()
@@ -74,7 +76,8 @@ def test_messy_rows_all_get_a_prediction(spark, messy, name):
 
 
 def test_expected_fares_beat_the_quotes(spark, folder):
-    quotes = run_sql(folder, f"{STAGED} SELECT trip_id, estimated_fare::DOUBLE AS quote FROM stg_trips")
+    query = f"{STAGED} SELECT trip_id, estimated_fare::DOUBLE AS quote FROM stg_trips"
+    quotes = run_sql(folder, query)
     trips = scored(spark, folder, "expected_fare_model").merge(quotes.to_pandas())
     errors = trips[["expected_fare", "quote"]].sub(trips.actual_fare.astype(float), axis=0).abs()
     assert errors.expected_fare.median() <= 0.85 * errors.quote.median()
@@ -110,7 +113,8 @@ def test_the_forecast_beats_a_flat_mean(spark, folder):
     )
     days = scored(spark, folder, "city_demand_forecast").merge(recent.to_pandas(), "left").fillna(0)
     errors = days[["forecast_requests", "flat"]].sub(days.actual_requests, axis=0).abs().sum()
-    assert errors.forecast_requests <= (0.85 if days.actual_requests.sum() >= 8000 else 1.2) * errors.flat
+    allowed = 0.85 if days.actual_requests.sum() >= 8000 else 1.2
+    assert errors.forecast_requests <= allowed * errors.flat
 
 
 @pytest.mark.parametrize("name", STORED_MODELS)
@@ -137,7 +141,8 @@ def test_outcomes_after_the_cut_do_not_move_predictions(
         is_later = (row["requested_at"] or datetime.min).date() >= cut
         return row | {column: swaps.get(row[column], row[column])} if is_later else row
 
-    other = write_source(tmp_path, messy_rows | {"trips_raw": list(map(altered, messy_rows["trips_raw"]))})
+    altered_trips = list(map(altered, messy_rows["trips_raw"]))
+    other = write_source(tmp_path, messy_rows | {"trips_raw": altered_trips})
     before, after = (rows(JOBS[name](spark, each)) for each in (messy, other))
     assert [row[:-1] for row in before] != [row[:-1] for row in after]
     assert [row[-1] for row in after] == pytest.approx([row[-1] for row in before], rel=1e-6)
@@ -154,7 +159,8 @@ def test_a_payment_is_described_by_strictly_earlier_ones(spark, source):
             payment(5, None, created_at=at(hours=3)),
         ]
     )
-    described = describe_attempts(*load(spark, folder, "stg_payments", "stg_trips"))
+    tables = Tables(spark, folder)
+    described = describe_attempts(tables["stg_payments"], tables["stg_trips"])
     assert rows(described.selectExpr("payment_id", "earlier_failures", "provider_trouble > 0")) == [
         (1, 0, None),
         (2, 0, None),
@@ -168,20 +174,25 @@ def test_a_payment_is_described_by_strictly_earlier_ones(spark, source):
 def test_riders_with_equal_habits_share_a_segment(spark, source, fares, segments):
     folder = source(
         riders_raw=[rider(number) for number in range(3)],
-        trips_raw=[trip(number, rider_id=number, actual_fare=fare) for number, fare in enumerate(fares)],
+        trips_raw=[trip(n, rider_id=n, actual_fare=fare) for n, fare in enumerate(fares)],
     )
-    assert rows(JOBS["rider_segments"](spark, folder), "rider_id", "segment") == list(enumerate(segments))
+    found = JOBS["rider_segments"](spark, folder)
+    assert rows(found, "rider_id", "segment") == list(enumerate(segments))
 
 
 def test_planted_anomalies_stand_out_without_a_fraud_flag(spark, source):
     ordinary = range(10, 210)
+    unknown = ["city_id", "status", "actual_fare", "pickup_at", "surge_multiplier"]
     folder = source(
         trips_raw=[
-            *(trip(n, actual_fare=17 + n % 6, dropoff_at=at(minutes=20 + n % 11)) for n in ordinary),
+            *(
+                trip(n, actual_fare=17 + n % 6, dropoff_at=at(minutes=20 + n % 11))
+                for n in ordinary
+            ),
             trip(1, actual_fare=95),
             trip(2, dropoff_at=at(minutes=5, seconds=20)),
             trip(3),
-            trip(4, city_id=None, status=None, actual_fare=None, pickup_at=None, surge_multiplier=None),
+            trip(4, **dict.fromkeys(unknown)),
         ],
         payments_raw=[
             *(payment(n, n, amount=17 + n % 6) for n in ordinary),

@@ -4,8 +4,8 @@ from decimal import Decimal
 
 from farehouse.fraud.charges import fraud_detection_insights
 from farehouse.models import publish
-from farehouse.models.catalog import mart_catalog
-from farehouse.models.registry import STAR_SCHEMA, read, stored
+from farehouse.models.catalog import mart_catalog, register_views
+from farehouse.models.registry import STAR_SCHEMA, Tables, stored
 from farehouse.models.staging import stage
 from farehouse.reports.revenue import top_drivers_by_revenue
 from farehouse.sources.raw import STATUS_EVENTS
@@ -26,7 +26,7 @@ def test_staging_keeps_the_earliest_row_of_each_valid_id(spark, source):
             *[trip(2, vehicle_id=" Loaded first ", load_seq=8)] * 2,
         ]
     )
-    assert rows(read(spark, folder, "stg_trips"), "trip_id", "vehicle_id") == [
+    assert rows(Tables(spark, folder)["stg_trips"], "trip_id", "vehicle_id") == [
         (0, "created first"),
         (1, "has no time"),
         (2, " Loaded first "),
@@ -59,7 +59,7 @@ def test_payments_become_revenue_and_flags(spark, source):
         ],
     )
     measures = ["net_revenue", "duplicate_payment_flag", "failed_payment_on_completed_trip"]
-    assert rows(read(spark, folder, "facts_trips"), "trip_id", *measures) == [
+    assert rows(Tables(spark, folder)["facts_trips"], "trip_id", *measures) == [
         (1, None, None, "N"),
         (2, 0, "N", "Y"),
         (3, 19, "Y", "N"),
@@ -81,7 +81,7 @@ def test_flags_are_strict_and_never_null(spark, source):
         ]
     )
     flags = ["extreme_surge_flag", "corporate_trip_flag", "trip_duration_minutes"]
-    assert rows(read(spark, folder, "int_trips"), "trip_id", *flags) == [
+    assert rows(Tables(spark, folder)["int_trips"], "trip_id", *flags) == [
         (1, "N", "Y", 20),
         (2, "Y", "N", 20),
         (3, "N", "N", None),
@@ -102,12 +102,12 @@ def test_lifetimes_count_each_completed_trip_once(spark, source):
         payments_raw=[payment(1, 1), payment(2, 1), payment(3, 5)],
     )
     of_drivers = ["driver_lifetime_trips", "avg_trip_value", "gross_revenue", "net_revenue"]
-    assert rows(read(spark, folder, "dim_drivers"), "driver_id", *of_drivers, "last_trip_at") == [
+    assert rows(Tables(spark, folder)["dim_drivers"], "driver_id", *of_drivers, "last_trip_at") == [
         (1, 4, Decimal("6.666666667"), 20, 38, NOON),
         (2, 0, 0, 0, 0, None),
     ]
     of_riders = ["rider_total_trips", "rider_lifetime_value", "count_cities_visited"]
-    assert rows(read(spark, folder, "dim_riders"), "rider_id", *of_riders) == [
+    assert rows(Tables(spark, folder)["dim_riders"], "rider_id", *of_riders) == [
         (1, 3, 20, 2),
         (2, 0, 0, None),
         (3, 1, 0, 0),
@@ -118,7 +118,12 @@ def test_top_drivers_break_ties_by_id_and_put_null_last(spark, source):
     folder = source(
         drivers_raw=[driver(number) for number in range(1, 6)],
         trips_raw=[trip(number, driver_id=number) for number in (1, 2, 3, 4, 9)],
-        payments_raw=[payment(2, 2, fee=25), payment(3, 3), payment(4, 4), payment(9, 9, amount=99)],
+        payments_raw=[
+            payment(2, 2, fee=25),
+            payment(3, 3),
+            payment(4, 4),
+            payment(9, 9, amount=99),
+        ],
     )
     ranking = top_drivers_by_revenue(spark, folder).select("driver_id", "total_driver_revenue")
     assert ranking.collect() == [(3, 19), (4, 19), (2, -5), (1, None)]
@@ -127,7 +132,8 @@ def test_top_drivers_break_ties_by_id_and_put_null_last(spark, source):
 def test_a_dimension_is_stored_with_its_owner_and_its_intermediate_table(spark, messy, warehouse):
     published = rows(publish.dim_drivers(spark, messy, warehouse))
     mart = warehouse.table("marts", "dim_drivers")
-    assert (mart.notes["owner"], mart.notes["tags"]) == ("driver_ops_team", ["operations", "finance"])
+    assert mart.notes["owner"] == "driver_ops_team"
+    assert mart.notes["tags"] == ["operations", "finance"]
     assert rows(warehouse.table("intermediate", "int_driver_metrics").read()) == published
     as_plain_parquet = spark.read.parquet(*mart.paths)
     assert rows(as_plain_parquet) == published
@@ -152,3 +158,17 @@ def test_the_catalog_describes_what_is_stored(spark, messy, warehouse):
     }
     assert all(description for (description,) in rows(catalog, "description"))
     assert all(stored(warehouse, name).exists for name in STAR_SCHEMA)
+
+
+def test_registered_views_are_described_and_show_one_build(spark, source, warehouse):
+    publish.facts_trips(spark, source(trips_raw=[trip(1)]), warehouse)
+    register_views(warehouse)
+    properties = dict(spark.sql("SHOW TBLPROPERTIES marts.facts_trips").collect())
+    assert properties["farehouse.owner"] == "analytics_team"
+    assert properties["farehouse.tags"] == "finance,fraud,operations"
+    assert all(column.description for column in spark.catalog.listColumns("marts.facts_trips"))
+
+    publish.facts_trips(spark, source(trips_raw=[trip(2)]), warehouse)
+    assert rows(spark.table("marts.facts_trips"), "trip_id") == [(1,)]
+    register_views(warehouse)
+    assert rows(spark.table("marts.facts_trips"), "trip_id") == [(1,), (2,)]

@@ -2,8 +2,11 @@
 
 import pytest
 
+from farehouse.models.registry import Tables
+from farehouse.quality.checks import AcceptedValues, NotNull, run_checks
 from farehouse.quality.data_tests import source_data_tests, staging_data_tests
 from farehouse.quality.freshness import source_freshness
+from farehouse.quality.rules import SOURCE_CHECKS
 from tests.support.compare import rows
 from tests.support.tables import NOON, at, clean_tables, driver, event, payment, rider, trip
 
@@ -36,7 +39,10 @@ FAULTS = {
     "unpaid and too short": (
         {"trips_raw": [trip(9, dropoff_at=at(minutes=5, seconds=59.999))]},
         [],
-        [("stg_trips", "trip_id", "has_payment", 1), ("stg_trips", "trip_id", "positive_duration", 1)],
+        [
+            ("stg_trips", "trip_id", "has_payment", 1),
+            ("stg_trips", "trip_id", "positive_duration", 1),
+        ],
     ),
 }
 
@@ -49,6 +55,25 @@ def test_a_fault_fails_its_own_checks(spark, source, fault, in_source, in_stagin
         assert [result[:-1] for result in rows(job(spark, folder)) if not result[-1]] == expected
 
 
+def test_each_check_lists_as_many_violations_as_the_suite_counts(spark, messy):
+    tables = Tables(spark, messy)
+    checks = [check for check in SOURCE_CHECKS if check.table == "payments_raw"]
+    listed = [(check.column, check.name, check.violations(tables).count()) for check in checks]
+    counted = rows(run_checks(checks, tables), "column_name", "check_name", "violations")
+    assert counted == sorted(listed)
+
+
+def test_accepted_values_may_hold_any_character(spark, source):
+    codes = ("", "it's", "back\\slash\\", "\\'; --", 'é"\n')
+    riders = [rider(1, referral_code=code) for code in (*codes, "other", None)]
+    checks = [
+        AcceptedValues("riders_raw", "referral_code", codes),
+        NotNull("riders_raw", "referral_code"),
+    ]
+    results = run_checks(checks, Tables(spark, source(riders_raw=riders)))
+    assert rows(results, "check_name", "violations") == [("accepted_values", 1), ("not_null", 1)]
+
+
 @pytest.mark.parametrize(
     "age, state", [(-5, "pass"), (3600.9, "pass"), (3601, "warn"), (7200, "warn"), (7201, "error")]
 )

@@ -64,14 +64,16 @@ def test_a_failed_gate_keeps_the_later_layers_as_they_were(spark, source, wareho
 def test_an_error_is_reported_and_frees_the_warehouse(spark, tmp_path, warehouse):
     with pytest.raises(Exception, match="PATH_NOT_FOUND"):
         daily_elt_run(spark, str(tmp_path / "nowhere"), warehouse)
-    assert states(warehouse.table("operations", "run_report").read()) == ["failed"] + ["skipped"] * 5
+    stored_report = warehouse.table("operations", "run_report").read()
+    assert states(stored_report) == ["failed"] + ["skipped"] * 5
     with warehouse.exclusive_run("another"), pytest.raises(RunInProgress):
         daily_elt_run(spark, str(tmp_path), warehouse)
 
 
 def test_a_refresh_stores_every_table_in_its_routed_schema(spark, messy, source, tmp_path):
     root = tmp_path / "routed"
-    routed = Warehouse(spark, str(root), {"staging": " stg ", "marts": "gold"}, default_schema="work")
+    schemas = {"staging": " stg ", "marts": "gold"}
+    routed = Warehouse(spark, str(root), schemas, default_schema="work")
     warehouse_full_refresh(spark, source(**clean_tables()), routed)
     warehouse_full_refresh(spark, messy, routed, layer="staging")
     assert stored(routed, "facts_trips").read().count() == 3
@@ -144,8 +146,10 @@ def test_a_backfill_replaces_only_its_own_dates(spark, messy, warehouse):
 
     elt_backfill_missed_runs(spark, messy, warehouse, date(2026, 5, 9), date(2026, 5, 19))
     before = folders()
-    assert elt_backfill_missed_runs(spark, messy, warehouse, last_date=date(2026, 5, 9)).count() == 10
-    assert [day for day, path in before.items() if folders()[day] != path] == ["run_date=2026-05-09"]
+    earlier = elt_backfill_missed_runs(spark, messy, warehouse, last_date=date(2026, 5, 9))
+    assert earlier.count() == 10
+    replaced = [day for day, path in before.items() if folders()[day] != path]
+    assert replaced == ["run_date=2026-05-09"]
     stored_totals = warehouse.table("operations", "run_totals").read()
     assert_same(stored_totals, stated(messy, "elt_backfill_missed_runs"))
 
@@ -168,7 +172,8 @@ def test_a_key_cursor_takes_each_row_once_and_never_goes_back(spark, source, war
 
 
 def test_the_export_has_a_folder_per_month_and_is_replaced_whole(spark, source, warehouse):
-    folder = source(trips_raw=[trip(1), trip(2, requested_at=at(days=31)), trip(3, requested_at=None)])
+    trips = [trip(1), trip(2, requested_at=at(days=31)), trip(3, requested_at=None)]
+    folder = source(trips_raw=trips)
     trips_wide_export(spark, folder, warehouse)
     assert rows(trips_wide_export(spark, folder, warehouse), "trip_id") == [(1,), (2,), (3,)]
     (export,) = warehouse.table("exports", "trips_wide").paths

@@ -31,7 +31,8 @@ def test_replace_leaves_no_old_rows_but_keeps_running_readers_whole(table, frame
 
 @pytest.mark.parametrize("change", ["replace", "append", "merge"])
 def test_a_failed_write_is_never_seen(spark, table, frame, change):
-    breaks = spark.range(0, 40, 1, 4).selectExpr("id", "IF(id = 39, raise_error('lost'), 'x') AS value")
+    value = "IF(id = 39, raise_error('lost'), 'x') AS value"
+    breaks = spark.range(0, 40, 1, 4).selectExpr("id", value)
 
     def attempt():
         with pytest.raises(Exception, match="lost"):
@@ -54,12 +55,14 @@ def test_merge_updates_inserts_and_deletes(table, frame):
 
 def test_merge_rewrites_only_the_files_of_its_keys(spark, table, frame):
     files = FEW_FILES + 8
-    table().replace(spark.range(0, files * 10, 1, files).selectExpr("nullif(id, 0) AS id", "'a' AS value"))
+    ids = spark.range(0, files * 10, 1, files)
+    table().replace(ids.selectExpr("nullif(id, 0) AS id", "'a' AS value"))
     before = set(table().read().inputFiles())
     table().merge(frame((None, "b"), (395, "b"), (1000, "b")), ["id"])
     assert len(before - set(table().read().inputFiles())) == 2
     assert rows(table().read().groupBy("value").count()) == [("a", 398), ("b", 3)]
-    assert rows(table().near(frame((393, None), (395, None))), "id") == [(None,), (393,), (394,), (395,)]
+    nearby = table().near(frame((393, None), (395, None)))
+    assert rows(nearby, "id") == [(None,), (393,), (394,), (395,)]
 
 
 def test_compaction_keeps_rows_and_notes(table, frame):
@@ -71,6 +74,41 @@ def test_compaction_keeps_rows_and_notes(table, frame):
     assert len(table().read().inputFiles()) == 1
 
 
+def test_compaction_includes_the_companions(table, frame):
+    for number in range(3):
+        owner = table()
+        owner.companion("state").append(frame((number, "state")))
+        owner.companion("never written")
+        owner.append(frame((number, "result")))
+    table().compact()
+    state = table().companion("state").read()
+    assert (rows(state, "id"), len(state.inputFiles())) == ([(0,), (1,), (2,)], 1)
+
+
+def test_unused_paths_are_exactly_the_files_that_nothing_reads(spark, table, frame):
+    def files_in(*paths):
+        everything = Path(table().location).rglob("*.parquet")
+        return {file for file in everything if any(map(file.is_relative_to, paths))}
+
+    owner = table()
+    owner.companion("state").replace(frame((1, "old")))
+    owner.companion("state").replace(frame((1, "new")))
+    owner.replace(spark.range(0, 400, 1, FEW_FILES + 8).selectExpr("id", "'a' AS value"))
+    owner.merge(frame((5, "b")), ["id"])
+    owner.write_files(frame((6, "never published")))
+
+    used = files_in(*table().paths, *table().companion("state").paths)
+    assert files_in(*table().unused_paths()) == files_in(table().location) - used != set()
+
+
+def test_keys_that_are_in_none_of_many_files_match_nothing(spark, table, frame):
+    table().replace(spark.range(0, 400, 1, FEW_FILES + 8).selectExpr("id", "'a' AS value"))
+    before = table().paths
+    assert rows(table().matching(frame((999, None)).select("id"))) == []
+    table().merge(frame((999, "b")), ["id"])
+    assert (table().paths[:-1], table().read().count()) == (before, 401)
+
+
 def test_the_second_of_two_writers_fails(table, frame):
     first, second = table(), table()
     first.replace(frame((1, "first")))
@@ -98,7 +136,8 @@ def test_a_journal_finds_its_last_entry(spark, tmp_path):
 
 def test_layers_go_to_their_trimmed_schema_or_the_default(spark):
     routed = Warehouse(spark, "root", {"staging": " clean ", "marts": None}, default_schema="rest")
-    assert [routed.schema_of(layer) for layer in ("staging", "marts", "raw")] == ["clean", "rest", "rest"]
+    schemas = [routed.schema_of(layer) for layer in ("staging", "marts", "raw")]
+    assert schemas == ["clean", "rest", "rest"]
     assert Warehouse(spark, "root").schema_of("marts") == "marts"
 
 

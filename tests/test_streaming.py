@@ -1,6 +1,7 @@
 """Streams end up with the batch result, however their input is cut, ordered or interrupted."""
 
 from concurrent.futures import ThreadPoolExecutor
+from operator import itemgetter
 from time import sleep
 
 import pytest
@@ -36,7 +37,7 @@ def quarter(tables, number):
 def test_batches_crashes_and_restarts_change_nothing(spark, messy_rows, source, warehouse, name):
     tables = messy_rows
     if name not in IN_ANY_ORDER:
-        tables = {key: sorted(each, key=lambda row: row["synced_at"]) for key, each in tables.items()}
+        tables = {key: sorted(each, key=itemgetter("synced_at")) for key, each in tables.items()}
 
     JOBS[name](spark, source(**quarter(tables, 0)), warehouse)
     folder = source(**quarter(tables, 1))
@@ -63,13 +64,15 @@ def test_an_alert_waits_until_no_timely_payment_can_come(spark, source, warehous
         return rows(alerts, "trip_id")
 
     due, last_chance = at(minutes=85), at(hours=48, minutes=85)
-    assert alerted(trips_raw=[trip(1), trip(2), trip(2), trip(3)], payments_raw=[payment(3, 3)]) == []
+    trips = [trip(1), trip(2), trip(2), trip(3)]
+    assert alerted(trips_raw=trips, payments_raw=[payment(3, 3)]) == []
     assert alerted(payments_raw=[payment(9, 9, synced_at=last_chance)]) == []
     assert alerted(payments_raw=[payment(1, 1, created_at=due, synced_at=last_chance)]) == []
     later = {"synced_at": at(days=4)}
     assert alerted(trips_raw=[trip(2, **later)], payments_raw=[payment(2, 2, **later)]) == [(2,)]
     alerts = warehouse.table("live", "unpaid_trip_alerts")
-    assert all(alerts.companion(side).read().isEmpty() for side in ("trips_raw", "payments_raw"))
+    for state in ("waiting_trips", "recent_payments"):
+        assert alerts.companion(state).read().isEmpty()
 
 
 def test_a_running_stream_takes_in_files_as_they_come(spark, source, warehouse):
@@ -83,7 +86,8 @@ def test_a_running_stream_takes_in_files_as_they_come(spark, source, warehouse):
 
     folder = source(driver_status_events_raw=[event(1)])
     with ThreadPoolExecutor() as pool:
-        running = pool.submit(stream_driver_current_status, spark, folder, warehouse, Feed(every="1 second"))
+        feed = Feed(every="1 second")
+        running = pool.submit(stream_driver_current_status, spark, folder, warehouse, feed)
         try:
             wait_for("online")
             source(driver_status_events_raw=[event(2, "offline", event_timestamp=at(hours=1))])

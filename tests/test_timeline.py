@@ -1,31 +1,36 @@
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 from farehouse.operators.timeline import (
+    FirstAfter,
+    GreatestBefore,
+    LastBefore,
+    TotalBefore,
+    TotalOfAll,
     as_of,
-    first_after,
-    greatest_before,
-    last_before,
     scan,
-    total_before,
-    total_of_all,
 )
 from tests.support.compare import rows
+from tests.support.plans import AS_IF_LARGE
 
-MEASURES = {
-    "previous": last_before("value"),
-    "following": first_after("value"),
-    "peak": greatest_before("value"),
-    "so_far": total_before("value"),
-    "members": total_of_all("1"),
-}
+
+def measures():
+    return {
+        "previous": LastBefore("value"),
+        "following": FirstAfter("value"),
+        "peak": GreatestBefore("value"),
+        "so_far": TotalBefore("value"),
+        "members": TotalOfAll(F.lit(1)),
+    }
 
 
 def by_plain_window(frame, partition):
     window = f"{partition} ORDER BY time, id"
     before = f"{window} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    after = f"{partition} ORDER BY time DESC, id DESC ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    backwards = f"{partition} ORDER BY time DESC, id DESC"
+    after = f"{backwards} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     return frame.selectExpr(
         "*",
         f"last(value, true) OVER ({before})",
@@ -38,7 +43,8 @@ def by_plain_window(frame, partition):
 
 def timeline(spark, size, key, time="nullif(pmod(xxhash64(id), 50), 0)", one_value_in=3):
     value = f"IF(pmod(xxhash64(id, 1), {one_value_in}) = 0, pmod(xxhash64(id, 2), 999) - 400, NULL)"
-    return spark.range(size).selectExpr("id", f"{key} AS key", f"{time} AS time", f"{value} AS value")
+    columns = ["id", f"{key} AS key", f"{time} AS time", f"{value} AS value"]
+    return spark.range(size).selectExpr(*columns)
 
 
 @pytest.mark.parametrize("one_value_in", [3, 2000])
@@ -49,21 +55,28 @@ def timeline(spark, size, key, time="nullif(pmod(xxhash64(id), 50), 0)", one_val
 )
 def test_scan_equals_a_plain_window(spark, key, one_value_in):
     frame = timeline(spark, 12000, key, one_value_in=one_value_in)
-    scanned = scan(frame, "key", ["time", "id"], **MEASURES)
+    scanned = scan(frame, "key", ["time", "id"], **measures())
     assert rows(scanned) == rows(by_plain_window(frame, "PARTITION BY key"))
 
 
 @pytest.mark.parametrize("size", [0, 1, 9, 300_000])
 def test_scan_over_all_rows(spark, size):
     frame = timeline(spark, size, "0")
-    assert rows(scan(frame, None, ["time", "id"], **MEASURES)) == rows(by_plain_window(frame, ""))
+    assert rows(scan(frame, None, ["time", "id"], **measures())) == rows(by_plain_window(frame, ""))
+
+
+def test_scan_with_the_thousands_of_cuts_that_a_large_cluster_gets(spark, monkeypatch):
+    monkeypatch.setattr("farehouse.operators.timeline.MIN_SAMPLES", 1_000_000)
+    frame = timeline(spark, 100_000, "IF(id % 10 = 0, id, -1)")
+    scanned = scan(frame, "key", ["time", "id"], **measures())
+    assert rows(scanned) == rows(by_plain_window(frame, "PARTITION BY key"))
 
 
 @pytest.mark.parametrize("time", ["id", "0"], ids=["spread over time", "all in one instant"])
 def test_a_key_with_a_third_of_the_rows_is_spread_over_tasks(spark, settings, time):
-    settings({"spark.sql.shuffle.partitions": 32, "spark.sql.adaptive.coalescePartitions.enabled": False})
+    settings(AS_IF_LARGE)
     frame = timeline(spark, 60000, "IF(id % 3 = 0, -1, id DIV 9)", time)
-    scanned = scan(frame, "key", ["time", "id"], place=total_before("1"))
+    scanned = scan(frame, "key", ["time", "id"], place=TotalBefore(F.lit(1)))
     tasks = scanned.selectExpr("spark_partition_id() AS task", "place").groupBy("task")
     sizes = tasks.agg({"*": "count", "place": "max"}).select("count(1)", "max(place)").collect()
     assert max(last_place for _, last_place in sizes) == 19999
