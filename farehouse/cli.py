@@ -17,7 +17,6 @@ from pyspark.sql import DataFrame, SparkSession
 from farehouse.jobs import JOBS
 from farehouse.models.catalog import create_session_views, register_views
 from farehouse.session import build_session
-from farehouse.sources.scratch import materialize
 from farehouse.sources.warehouse import DEFAULT_SCHEMA, Warehouse
 from farehouse.streaming.feed import Feed
 
@@ -186,11 +185,16 @@ def _run(
 
 
 def _deliver(result: DataFrame, options: Namespace) -> int:
-    failure = FAILS_WHEN.get(options.command)
+    """Store and print a result, computing it only once, and give the exit status it calls for."""
     if options.output:
         result.write.parquet(options.output)
         result = result.sparkSession.read.parquet(options.output)
-    elif failure:
-        result = materialize(result)
-    result.show(options.show, truncate=40)
-    return 1 if failure and not result.where(failure).isEmpty() else 0
+    if options.command not in FAILS_WHEN:
+        result.show(options.show, truncate=40)
+        return 0
+    result.persist()
+    try:
+        result.show(options.show, truncate=40)
+        return 0 if result.where(FAILS_WHEN[options.command]).isEmpty() else 1
+    finally:
+        result.unpersist()

@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farehouse.functions.columns import record
+from farehouse.models.intermediate import driver_metrics, rider_metrics
+from farehouse.models.marts import DIM_DRIVERS, DIM_RIDERS
 from farehouse.models.registry import INPUTS, MODELS, STAR_SCHEMA, Source, Tables, store, stored
 from farehouse.operators.concurrency import for_each
 from farehouse.operators.joins import union_all
@@ -71,13 +73,16 @@ def mart_catalog(spark: SparkSession, source: Source, warehouse: Destination = N
     The list is read back from the stored tables, so it shows what their users really get.
     """
     warehouse, tables = open_warehouse(spark, warehouse), Tables(spark, source)
-
-    def publish(name: str) -> DataFrame:
-        store(warehouse, name, tables.derive(name), run_no)
-        return describe(name, stored(warehouse, name))
-
     with warehouse.exclusive_run("mart_catalog") as run_no:
-        return union_all(for_each(spark, publish, STAR_SCHEMA))
+        facts = store(warehouse, "facts_trips", tables.derive("facts_trips"), run_no).read()
+        # The stored facts hold all that the dimensions need, which saves staging the trips again.
+        dimensions = {
+            "dim_drivers": DIM_DRIVERS.select(driver_metrics(tables["stg_drivers"], facts)),
+            "dim_riders": DIM_RIDERS.select(rider_metrics(tables["stg_riders"], facts)),
+            "dim_cities": tables.derive("dim_cities"),
+        }
+        for_each(spark, lambda name: store(warehouse, name, dimensions[name], run_no), dimensions)
+        return union_all(describe(name, stored(warehouse, name)) for name in STAR_SCHEMA)
 
 
 def _labels(table: Table) -> dict[str, str]:

@@ -66,9 +66,10 @@ def _run_until_failure(steps: dict[str, Callable[[], dict]], outcomes: list[dict
         except Exception as error:
             outcome.update(state="failed", detail=str(error))
             raise
-        log.info("%(step)s: %(state)s", outcome)
         if outcome["state"] == "failed":
+            log.error("%(step)s failed: %(detail)s", outcome)
             return
+        log.info("%(step)s succeeded", outcome)
 
 
 def _ingest(warehouse: Warehouse, source: Source) -> dict:

@@ -4,6 +4,7 @@ from abc import ABC, abstractmethod
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,10 +16,11 @@ from farehouse.operators.skew import HotKeys, salted_lookup
 
 @dataclass(frozen=True)
 class Check(ABC):
-    """An expectation about a table's column. Each kind of check also has a ``name``."""
+    """An expectation about a table's column."""
 
     table: str
     column: str
+    name: ClassVar[str]
 
     @abstractmethod
     def violations(self, tables: Tables) -> DataFrame:

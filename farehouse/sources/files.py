@@ -49,12 +49,23 @@ class Folder:
             stream.close()
         return not self._files.exists(final) and self._files.rename(draft, final)
 
-    def create_temporary_folder(self, prefix: str) -> str:
-        """Create a folder with a new name, which is removed when the application ends."""
-        folder = self._path(self._root, f"{prefix}-{uuid4().hex}")
-        self._files.mkdirs(folder)
-        self._files.deleteOnExit(folder)
-        return folder.toString()
+
+class TemporaryFolder(Folder):
+    """A new folder inside ``parent`` that lasts until ``remove`` or the end of the application.
+
+    Nothing but such a folder is ever removed by this library.
+    """
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self.location = f"{parent.rstrip('/')}/farehouse-{uuid4().hex}"
+        super().__init__(spark, self.location)
+        self._files.mkdirs(self._root)
+        self._files.deleteOnExit(self._root)
+
+    def remove(self) -> None:
+        """Remove the folder now, with all that it holds."""
+        self._files.delete(self._root, True)
+        self._files.cancelDeleteOnExit(self._root)
 
 
 class Journal:

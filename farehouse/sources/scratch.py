@@ -1,17 +1,35 @@
 """Intermediate results that outlive executors, kept in the cluster's shared checkpoint folder."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farehouse.sources.files import Folder
+from farehouse.sources.files import TemporaryFolder
+
+_short_lived: ContextVar[TemporaryFolder | None] = ContextVar("short_lived_scratch", default=None)
 
 
 def scratch_location(spark: SparkSession) -> str:
     """An unused path under ``spark.checkpoint.dir`` that is removed when the application ends."""
-    return f"{_own_folder(spark, _shared_folder(spark))}/{uuid4().hex}"
+    folder = _short_lived.get() or _own_folder(spark, _shared_folder(spark))
+    return f"{folder.location}/{uuid4().hex}"
+
+
+@contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch files that a block makes when it ends, as an endless job must."""
+    folder = TemporaryFolder(spark, _shared_folder(spark))
+    token = _short_lived.set(folder)
+    try:
+        yield
+    finally:
+        _short_lived.reset(token)
+        folder.remove()
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -37,5 +55,5 @@ def _shared_folder(spark: SparkSession) -> str:
 
 
 @cache
-def _own_folder(spark: SparkSession, shared: str) -> str:
-    return Folder(spark, shared).create_temporary_folder("farehouse")
+def _own_folder(spark: SparkSession, shared: str) -> TemporaryFolder:
+    return TemporaryFolder(spark, shared)

@@ -8,7 +8,8 @@ once it is complete one small journal entry names the paths that now make up the
     <table>/_versions/<number>.json     paths, schema and notes; the highest number counts
     <table>/state/<name>/data/...       side tables that change together with this one
 
-No file is ever overwritten or removed; ``unused_paths`` tells housekeeping what may go.
+No file is ever overwritten or removed; ``unused_paths`` tells housekeeping what may go. Where a
+lakehouse table format is available, this is the one class to swap for it.
 """
 
 from collections.abc import Iterable, Mapping, Sequence

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from farehouse.sources.raw import RawTable
+from farehouse.sources.scratch import short_lived_scratch
 from farehouse.sources.table import Table
 
 # Applies a batch. It must store the given notes with its last change to the target table.
@@ -24,6 +25,7 @@ class Feed:
     every: str | None = None
 
     def read(self, spark: SparkSession, folder: str, table: RawTable) -> DataFrame:
+        """A raw table's files as a stream at this pace."""
         return table.stream(spark, folder, self.files_per_batch)
 
     def run(
@@ -37,7 +39,8 @@ class Feed:
 
         def handle_once(batch: DataFrame, batch_id: int) -> None:
             if batch_id > target.notes.get("batch_id", -1):
-                handle(batch, {"batch_id": batch_id})
+                with short_lived_scratch(target.spark):
+                    handle(batch, {"batch_id": batch_id})
             else:
                 # Spark's own state still has to see the batch in full.
                 batch.write.format("noop").mode("append").save()
@@ -55,6 +58,7 @@ class Feed:
         finally:
             query.stop()
         if not target.exists:
+            # No file has come yet. An empty batch gives readers an empty table to wait on.
             handle(target.spark.createDataFrame([], stream.schema), {})
 
 

@@ -1,3 +1,4 @@
+import re
 from pathlib import Path
 
 import pytest
@@ -19,10 +20,16 @@ def test_help_lists_every_job(capsys):
     assert set(JOBS) <= set(capsys.readouterr().out.split())
 
 
+def test_the_readme_lists_every_job():
+    readme = (Path(__file__).parents[1] / "README.md").read_text()
+    assert [name for name in JOBS if f"| `{name}` |" not in readme] == []
+
+
 def test_a_day_in_the_life_of_a_warehouse(spark, source, in_warehouse, tmp_path, capsys):
     folder = ["--source", source(**clean_tables())]
     routed = [*in_warehouse, "--schema", "marts=gold"]
     assert main(["daily_elt_run", *folder, *routed], spark) == 0
+    assert re.findall(r"(?m)^\|\s+(\d)\|", capsys.readouterr().out) == list("123456")
     assert (tmp_path / "warehouse" / "gold" / "facts_trips").is_dir()
     assert main(["mart_data_tests", *routed], spark) == 0
 

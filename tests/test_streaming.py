@@ -2,6 +2,7 @@
 
 from concurrent.futures import ThreadPoolExecutor
 from operator import itemgetter
+from pathlib import Path
 from time import sleep
 
 import pytest
@@ -75,6 +76,13 @@ def test_an_alert_waits_until_no_timely_payment_can_come(spark, source, warehous
         assert alerts.companion(state).read().isEmpty()
 
 
+def test_a_batch_leaves_no_scratch_files_behind(spark, messy, warehouse):
+    scratch = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(scratch.rglob("*"))
+    assert rows(stream_unpaid_trip_alerts(spark, messy, warehouse))
+    assert set(scratch.rglob("*")) == before
+
+
 def test_a_running_stream_takes_in_files_as_they_come(spark, source, warehouse):
     def wait_for(status):
         for _ in range(300):
