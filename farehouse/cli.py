@@ -32,6 +32,9 @@ FAILS_WHEN = {
     "assert_no_negative_revenue": "true",
 }
 
+# Checked against a fixed default time, a stalled loader would look fresh for ever.
+NEVER_DEFAULTED = ("checked_at",)
+
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run the command that ``arguments`` name, and return the exit status."""
@@ -149,10 +152,12 @@ def _add_job_options(command: ArgumentParser, job: Callable) -> None:
         command.add_argument("--every", help="keep running, with a batch every e.g. '1 minute'")
         command.add_argument("--files-per-batch", type=int, help="spread a backlog over batches")
     for parameter in _own_parameters(job):
+        is_required = parameter.name in NEVER_DEFAULTED
         command.add_argument(
             "--" + parameter.name.replace("_", "-"),
             default=parameter.default,
-            help="default: %(default)s",
+            required=is_required,
+            help=None if is_required else "default: %(default)s",
             **_OPTION_KINDS[parameter.annotation],
         )
     _add_result_options(command)

@@ -23,6 +23,7 @@ from farehouse.models.staging import typed, with_valid_key
 from farehouse.operators.concurrency import together
 from farehouse.operators.joins import union_all
 from farehouse.sources.raw import RIDERS, TRIPS
+from farehouse.sources.scratch import materialize
 from farehouse.sources.table import Table
 from farehouse.sources.warehouse import Destination, open_warehouse
 
@@ -88,7 +89,7 @@ def _added_to(stored: DataFrame, adjustments: DataFrame, trip_log: StagingLog) -
     A maximum cannot be taken back. In the rare case that a last ride was, its city is totalled
     afresh from the rider's trips.
     """
-    adjusted = (
+    adjusted = materialize(
         union_all([stored, adjustments])
         .groupBy(*RIDER_AND_CITY)
         .agg(
@@ -101,4 +102,6 @@ def _added_to(stored: DataFrame, adjustments: DataFrame, trip_log: StagingLog) -
     )
     lost_last_ride = holds(F.col("last_taken_back") >= F.col("last_ride_at"))
     in_doubt = adjusted.where(lost_last_ride).select(RIDER_AND_CITY)
+    if in_doubt.isEmpty():
+        return adjusted
     return adjusted.where(~lost_last_ride).unionByName(_signed_totals(trip_log.staged(in_doubt)))

@@ -18,7 +18,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructField, StructType
 
 MARK = "="
-STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+STANDARD_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "maxNumLen": str(2**31 - 1),
+}
 
 # Each match starts where the last one ended, so a colon inside a string is never taken for a
 # field's. All repeats are possessive, which keeps time and stack flat on payloads of any length.
@@ -55,6 +59,6 @@ def _with_fields(records: DataFrame, json: Column, shape: DataType) -> DataFrame
     # A payload cannot close the array early and fake our element without holding its own hash.
     end = F.xxhash64("payload").cast("string")
     enclosed = F.concat(F.lit("["), json, F.lit(',{"_end":"'), end, F.lit('"}]'))
-    parsed = records.withColumn("_parsed", F.from_json(enclosed, ArrayType(shape), STRICT_JSON))
+    parsed = records.withColumn("_parsed", F.from_json(enclosed, ArrayType(shape), STANDARD_JSON))
     fields = F.when(F.get("_parsed", 1)["_end"] == end, F.get("_parsed", 0))
     return parsed.withColumn("fields", fields).drop("_parsed")

@@ -26,12 +26,8 @@ class Mart:
         return {"owner": self.owner, "tags": list(self.tags)}
 
     def select(self, rows: DataFrame) -> DataFrame:
-        """The mart's columns of ``rows``, in order, each with its description as its comment."""
-        described = [
-            F.col(name).alias(name, metadata={"comment": description})
-            for name, description in self.columns.items()
-        ]
-        return rows.select(described)
+        """The mart's columns of ``rows``, in order."""
+        return rows.select(*self.columns)
 
 
 FACTS_TRIPS = Mart(

@@ -5,6 +5,7 @@ from dataclasses import dataclass, field
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from farehouse.models import intermediate, marts
 from farehouse.models.staging import stage
@@ -29,6 +30,15 @@ class Model:
     build: Callable[..., DataFrame]
     inputs: tuple[str, ...]
     notes: Mapping = field(default_factory=dict)
+    descriptions: Mapping[str, str] = field(default_factory=dict)
+
+    def described(self, rows: DataFrame) -> DataFrame:
+        """The model's rows ready to be stored, each column's description as its comment."""
+        commented = {
+            name: F.col(name).alias(name, metadata={"comment": description})
+            for name, description in self.descriptions.items()
+        }
+        return rows.select([commented.get(name, name) for name in rows.columns])
 
 
 def _staging(table: RawTable) -> Model:
@@ -40,7 +50,7 @@ def _intermediate(name: str, build: Callable[..., DataFrame], *inputs: str) -> M
 
 
 def _mart(name: str, mart: marts.Mart, *inputs: str, build: Callable | None = None) -> Model:
-    return Model(name, "marts", build or mart.select, inputs, mart.notes)
+    return Model(name, "marts", build or mart.select, inputs, mart.notes, mart.columns)
 
 
 _DEFINITIONS = (
@@ -69,9 +79,9 @@ def stored(warehouse: Warehouse, name: str) -> Table:
 
 
 def store(warehouse: Warehouse, name: str, rows: DataFrame, run_no: int) -> Table:
-    """Replace a model's stored table, recording its owner and tags and the run that built it."""
-    table = stored(warehouse, name)
-    table.replace(rows, {**MODELS[name].notes, "run_no": run_no})
+    """Replace a model's stored table, with its owner, tags, comments and the run that built it."""
+    model, table = MODELS[name], stored(warehouse, name)
+    table.replace(model.described(rows), {**model.notes, "run_no": run_no})
     return table
 
 

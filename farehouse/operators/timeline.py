@@ -23,11 +23,11 @@ from farehouse.functions.columns import ColumnOrName, as_column
 from farehouse.operators.joins import lookup, union_all
 from farehouse.sources.scratch import materialize
 
-SAMPLES_PER_PARTITION = 16
+ROWS_PER_BLOCK = 1_000_000
 SAMPLES_PER_BLOCK = 8
+# The least makes for smaller blocks in a small table, and the most for larger ones in a huge one.
 MIN_SAMPLES = 512
-# Bounds what is broadcast: at most MAX_SAMPLES / SAMPLES_PER_BLOCK cuts, and two blocks per cut.
-MAX_SAMPLES = 262_144
+MAX_SAMPLES = 131_072
 
 
 class Measure(ABC):
@@ -178,23 +178,23 @@ def as_of(
 def _cuts_of_large_keys(rows: DataFrame, key: str, position: Column) -> tuple[DataFrame, int]:
     """The sorted ``_cuts`` of each key that fills a block, and the most cuts that any key has.
 
-    A block is about half a shuffle partition. The cuts are fetched, so that every pass over the
-    rows is certain to use the same ones, also when a task is run again.
+    The size of the sample bounds all that ``scan`` broadcasts: one cut per ``SAMPLES_PER_BLOCK``
+    samples, and at most two block summaries per cut. The cuts are fetched, so that every pass
+    over the rows is certain to use the same ones, also when a task is run again.
     """
-    spark = rows.sparkSession
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    wanted = min(max(partitions * SAMPLES_PER_PARTITION, MIN_SAMPLES), MAX_SAMPLES // 2)
+    size = rows.count()
+    wanted = min(max(size * SAMPLES_PER_BLOCK // ROWS_PER_BLOCK, MIN_SAMPLES), MAX_SAMPLES)
     sample = (
         rows.select(key, position.alias("position"))
-        .sample(wanted / max(rows.count(), wanted), seed=0)
-        .limit(MAX_SAMPLES)
+        .sample(wanted / max(size, wanted), seed=0)
+        .limit(2 * wanted)
     )
     positions = F.sort_array(F.collect_list("position"))
     cuts = F.filter(positions, lambda _, index: (index + 1) % SAMPLES_PER_BLOCK == 0)
     per_key = sample.groupBy(key).agg(cuts.alias("_cuts")).where(F.size("_cuts") > 0)
     fetched = per_key.toArrow()
     most_cuts = max(map(len, fetched["_cuts"]), default=0)
-    return spark.createDataFrame(fetched, per_key.schema), most_cuts
+    return rows.sparkSession.createDataFrame(fetched, per_key.schema), most_cuts
 
 
 def _with_block_numbers(rows: DataFrame, position: Column, most_cuts: int) -> DataFrame:

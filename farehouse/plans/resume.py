@@ -35,7 +35,7 @@ def attempt_build(
     attempt = 1 + max((tables[name].notes["attempt"] for name in finished), default=0)
 
     def build(name: str) -> None:
-        rows = next_version(warehouse, name, raw)
+        rows = MODELS[name].described(next_version(warehouse, name, raw))
         files = tables[name].write_files(rows)
         if should_stop(name):
             raise BuildStopped(f"stopped while writing {name}")

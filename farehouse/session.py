@@ -10,6 +10,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Merges and streams run the same few hundred stages again and again.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Noting the Python line behind every expression costs several calls to the JVM each.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

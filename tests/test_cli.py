@@ -71,8 +71,9 @@ def test_only_stale_data_fails_the_freshness_check(spark, source, checked_at, st
         ["surge_impact"],
         ["facts_trips", "--source", "somewhere"],
         ["facts_trips", "--warehouse", "somewhere", "--schema", "gold"],
+        ["source_freshness", "--source", "somewhere"],
     ],
 )
-def test_a_missing_location_is_a_usage_error(arguments):
+def test_a_missing_or_malformed_option_is_a_usage_error(arguments):
     with pytest.raises(SystemExit, match="2"):
         main(arguments)

@@ -28,6 +28,7 @@ WHOLE_PAYLOADS = [
     '{"note":[1,{"a":2}]}',
     json.dumps({"note": 'long "text": 1 \\ ' * 20_000, "trip_id": 6}),
     json.dumps({**{f"field {number}": None for number in range(3000)}, "trip_id": 7}),
+    json.dumps({"checksum": 10**1500, "checksums": [10**1500], "trip_id": 8}),
 ]
 VALUES = [
     *["0", "-0", "12", '"12"', '"007"', "007"],
