@@ -1,13 +1,15 @@
-"""Completed trips that their driver could not have made as recorded."""
+"""Completed trips that their driver could not, or should not, have made as recorded."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farehouse.functions.columns import holds, record
+from farehouse.functions.money import total
 from farehouse.functions.rides import completed, signs_on, signs_on_or_off
 from farehouse.functions.times import seconds_between
+from farehouse.history.drivers import driver_versions
 from farehouse.models.registry import Source, Tables
-from farehouse.operators.timeline import GreatestBefore, as_of, scan
+from farehouse.operators.timeline import FirstAfter, GreatestBefore, LastBefore, as_of, scan
 
 
 def picked_up_offline(trips: DataFrame, events: DataFrame) -> DataFrame:
@@ -55,6 +57,37 @@ def overlaps(trips: DataFrame) -> DataFrame:
     )
 
 
+def suspensions(versions: DataFrame) -> DataFrame:
+    """Each unbroken run of a driver's suspended versions; ``lifted_at`` is null while it lasts."""
+    is_suspended = holds(F.col("driver_status") == "suspended")
+    around = scan(
+        versions.select("driver_id", "valid_from", "driver_status"),
+        "driver_id",
+        ["valid_from"],
+        was_suspended=LastBefore(is_suspended),
+        lifted_at=FirstAfter(F.when(~is_suspended, F.col("valid_from"))),
+    )
+    starts = around.where(is_suspended & ~holds(F.col("was_suspended")))
+    return starts.select("driver_id", F.col("valid_from").alias("suspended_at"), "lifted_at")
+
+
+def driven_during(suspended: DataFrame, trips: DataFrame) -> DataFrame:
+    """The suspensions during which completed trips were requested, with their number and fares."""
+    with_last_suspension = as_of(
+        trips.where(completed()).select("trip_id", "driver_id", "requested_at", "actual_fare"),
+        suspended,
+        "driver_id",
+        row_order=("requested_at", "trip_id"),
+        state_order=("suspended_at", F.lit(0)),
+    )
+    was_lifted = holds(F.col("lifted_at") <= F.col("requested_at"))
+    return (
+        with_last_suspension.where(F.isnotnull("suspended_at") & ~was_lifted)
+        .groupBy(*suspended.columns)
+        .agg(F.count("*").alias("completed_trips"), total("actual_fare").alias("gross_revenue"))
+    )
+
+
 def trips_while_offline(spark: SparkSession, source: Source) -> DataFrame:
     """List the completed trips that were picked up while their driver was not signed on.
 
@@ -70,3 +103,12 @@ def overlapping_driver_trips(spark: SparkSession, source: Source) -> DataFrame:
     That points to invented trips or a shared account. Trips that merely touch do not overlap.
     """
     return overlaps(Tables(spark, source)["stg_trips"])
+
+
+def trips_while_suspended(spark: SparkSession, source: Source) -> DataFrame:
+    """List the suspensions that did not stop their driver, with the trips and fares of each.
+
+    A trip counts if it was requested during the suspension, so one already under way does not.
+    """
+    tables = Tables(spark, source)
+    return driven_during(suspensions(driver_versions(tables["drivers_raw"])), tables["stg_trips"])

@@ -81,3 +81,20 @@ def drivers_history_rebuild(
     history = open_warehouse(spark, warehouse).table("snapshots", "drivers_history")
     history.replace(chain(driver_versions(Tables(spark, source)["drivers_raw"]), "driver_id"))
     return history.read()
+
+
+def snapshot_missed_versions(
+    spark: SparkSession,
+    source: Source,
+    warehouse: Destination = None,
+    cuts: Sequence[datetime | None] = RUN_CUTS,
+) -> DataFrame:
+    """List the driver versions that no snapshot saw, to decide how often to take one.
+
+    They came and went between two snapshots, or arrived after a newer version. The snapshots are
+    first brought up to date; with no ``cuts`` they are compared as they stand.
+    """
+    seen = drivers_snapshot(spark, source, warehouse, cuts)
+    versions = chain(driver_versions(Tables(spark, source)["drivers_raw"]), "driver_id")
+    missed = versions.join(seen, list(VERSION_KEY), "anti")
+    return missed.select(versions.columns).drop("is_current")

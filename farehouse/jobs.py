@@ -77,6 +77,7 @@ TOPICS = {
         publish.drivers_snapshot_source,
         driver_history.drivers_snapshot,
         driver_history.drivers_history_rebuild,
+        driver_history.snapshot_missed_versions,
         point_in_time.driver_attribute_changes,
         point_in_time.trips_driver_as_of,
         point_in_time.driver_roster_daily,
@@ -104,6 +105,7 @@ TOPICS = {
         charges.fraud_detection_insights,
         charges.double_charges,
         impossible_trips.trips_while_offline,
+        impossible_trips.trips_while_suspended,
         impossible_trips.overlapping_driver_trips,
         networks.rider_driver_collusion_pairs,
         networks.fraud_rings,

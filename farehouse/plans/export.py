@@ -41,7 +41,7 @@ def trips_wide_export(
         tables["dim_cities"],
         tables["dim_drivers"],
         tables["dim_riders"],
-        tables.hot_keys(TRIPS, "driver_id", "rider_id"),
+        tables.hot_keys(TRIPS, "city_id", "driver_id", "rider_id"),
     )
     export = open_warehouse(spark, warehouse).table("exports", "trips_wide")
     # Unlike a repartition, rebalancing splits a large month over as many writers as it needs.
