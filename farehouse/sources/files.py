@@ -21,6 +21,11 @@ class Folder:
         self._root = self._path(location)
         self._files = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def uri(self) -> str:
+        """The folder's full address, which names its file system even if ``location`` did not."""
+        return self._files.makeQualified(self._root).toUri().toASCIIString()
+
     def has(self, name: str) -> bool:
         """Whether the folder holds a file or folder of that name."""
         return self._files.exists(self._path(self._root, name))
@@ -39,12 +44,12 @@ class Folder:
         finally:
             stream.close()
 
-    def create_text(self, name: str, content: str) -> bool:
+    def create(self, name: str, content: bytes) -> bool:
         """Make a file appear complete or not at all. False if the name is taken."""
         draft, final = self._path(self._root, f".{uuid4().hex}"), self._path(self._root, name)
         stream = self._files.create(draft, False)
         try:
-            stream.write(content.encode())
+            stream.write(content)
         finally:
             stream.close()
         return not self._files.exists(final) and self._files.rename(draft, final)
@@ -82,7 +87,7 @@ class Journal:
 
     def add(self, entry: dict) -> None:
         """Add an entry, unless another writer has added one since this journal was opened."""
-        if not self._folder.create_text(self._name(self.length + 1), json.dumps(entry)):
+        if not self._folder.create(self._name(self.length + 1), json.dumps(entry).encode()):
             raise ConcurrentWrite(f"{self.location} was changed by another writer")
         self.length += 1
 

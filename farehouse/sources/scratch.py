@@ -16,8 +16,13 @@ _short_lived: ContextVar[TemporaryFolder | None] = ContextVar("short_lived_scrat
 
 def scratch_location(spark: SparkSession) -> str:
     """An unused path under ``spark.checkpoint.dir`` that is removed when the application ends."""
-    folder = _short_lived.get() or _own_folder(spark, _shared_folder(spark))
-    return f"{folder.location}/{uuid4().hex}"
+    folder = _short_lived.get()
+    return f"{folder.location}/{uuid4().hex}" if folder else lasting_location(spark)
+
+
+def lasting_location(spark: SparkSession) -> str:
+    """A scratch path that stays until the application ends, also inside ``short_lived_scratch``."""
+    return f"{_own_folder(spark, _shared_folder(spark)).location}/{uuid4().hex}"
 
 
 @contextmanager
