@@ -112,7 +112,10 @@ def _letters() -> np.ndarray:
 
 
 def _term_frequencies(text: str | None) -> tuple[np.ndarray, np.ndarray]:
-    """The features of a text's n-grams, and one plus the logarithm of each one's count."""
+    """The features of a text's n-grams, and the root of each one's count.
+
+    Unlike a logarithm, the root leaves a vector's direction alone however long its text grows.
+    """
     codes = _letters().take(np.frombuffer(f"  {text or ''} ".encode("utf-32-le"), np.uint32))
     is_letter = codes != _SPACE
     codes = np.append(codes[:1], codes[1:][is_letter[1:] | is_letter[:-1]])
@@ -124,7 +127,7 @@ def _term_frequencies(text: str | None) -> tuple[np.ndarray, np.ndarray]:
             np.add.at(counts, hashes[:SLICE_SIZE] >> (32 - FEATURE_BITS), 1)
             hashes = hashes[:-1]
     features = np.flatnonzero(counts > 0)
-    return features.astype(np.int32), 1 + np.log(counts[features], dtype=np.float32)
+    return features.astype(np.int32), np.sqrt(counts[features], dtype=np.float32)
 
 
 def _example_vectors(labelled: DataFrame, max_examples: int, max_languages: int) -> DataFrame:
