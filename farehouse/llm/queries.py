@@ -131,3 +131,20 @@ def packed_token_ids(
         (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"),
         F.crc32("ids").alias("ids_crc32"),
     )
+
+
+JOBS = {
+    job.__name__: job
+    for job in (
+        url_verdicts,
+        document_licenses,
+        document_languages,
+        quality_verdicts,
+        near_duplicate_components,
+        repeated_substrings,
+        benchmark_contamination,
+        document_token_counts,
+        piece_round_trip,
+        packed_token_ids,
+    )
+}
