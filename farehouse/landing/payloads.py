@@ -9,25 +9,29 @@ Left to itself ``from_json`` is too forgiving for money and ids, in three ways:
 Against the first two, every scalar value is turned into a string that starts with a mark before
 parsing: ``{"id": 1.50, "tags": []}`` becomes ``{"id": "=1.50", "tags": []}``. Against the third,
 the payload is parsed as the first element of an array whose second element must be ours.
+
+It is also too strict about size. Its limits on depth and on values are lifted. The one on names
+cannot be, so names that may be long are handed to it as values.
 """
 
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 MARK = "="
 STANDARD_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
-    "maxNumLen": str(2**31 - 1),
+    **dict.fromkeys(("maxNumLen", "maxStringLen", "maxNestingDepth"), str(2**31 - 1)),
 }
 
-# Each match starts where the last one ended, so a colon inside a string is never taken for a
-# field's. All repeats are possessive, which keeps time and stack flat on payloads of any length.
-NEXT_SCALAR = r"""(?x) \G
-    ( (?: " (?:[^"\\]++|\\.)*+ "      # Group 1 passes over strings,
+# Each match starts where the last one ended, so nothing inside a string is ever taken for syntax.
+# All repeats are possessive, which keeps time and stack flat on payloads of any length.
+STRING = r'"(?:[^"\\]++|\\.)*+"'
+NEXT_SCALAR = rf"""(?x) \G
+    ( (?: {STRING}                    # Group 1 passes over strings,
         | [^":]++                     # other text,
         | :(?!\s*+["\dtf-])           # and colons that no scalar follows,
       )*+ :\s*+ )                     # up to a colon that one does.
@@ -35,18 +39,36 @@ NEXT_SCALAR = r"""(?x) \G
       | ( -?(?:0|[1-9]\d*+) (?:\.\d++)?+ (?:[eE][+-]?\d++)?+
         | true | false ) )            # group 3 a bare number or boolean.
 """
+# Group 2 is a field's name, and group 3 its value if that is null.
+NEXT_NAME = rf'\G((?:[^"]++|{STRING}(?!\s*+:))*+)({STRING})(?=\s*+:\s*+(null)?+)'
+NEXT_LONG_NAME = rf'\G((?:[^"]++|{STRING}(?!\s*+:)|"(?:[^"\\]|\\.){{0,1000}}+")*+)({STRING})'
+NEXT_OPENING, NEXT_CLOSING = (rf'\G((?:[^"{brace}]++|{STRING})*+)\{brace}' for brace in "{}")
 
 
 def with_declared_fields(records: DataFrame, names: Iterable[str]) -> DataFrame:
-    """Add ``fields``, a struct of the ``names`` in ``payload``, to be read by ``scalar_text``."""
-    marked = F.regexp_replace("payload", NEXT_SCALAR, f'$1"{MARK}$2$3"')
-    shape = StructType([StructField(name, StringType()) for name in (*names, "_end")])
-    return _with_fields(records, marked, shape)
+    """Add ``fields``, a struct of the ``names`` in ``payload``, to be read by ``scalar_text``.
+
+    It is null unless the payload is exactly one JSON object.
+    """
+    short_named = F.regexp_replace("payload", NEXT_LONG_NAME, '$1"":$2,""')
+    marked = F.regexp_replace(short_named, NEXT_SCALAR, f'$1"{MARK}$2$3"')
+    parsed = F.from_json(_enclosed(marked, '{"_end":"%d"}'), _objects(*names), STANDARD_JSON)
+    return _with_fields(records, parsed, F.get("_parsed", 1))
 
 
 def with_all_fields(records: DataFrame) -> DataFrame:
-    """Add ``fields``, a map of the top level of ``payload`` that also keeps repeated names."""
-    return _with_fields(records, F.col("payload"), MapType(StringType(), StringType()))
+    """Add ``fields``: the ``name`` of each top-level field in turn, and its ``null`` if it has one.
+
+    Every object is rewritten as an array with an object per field. The parser then checks the
+    values but skips them, however deep they go.
+    """
+    opened = F.regexp_replace("payload", NEXT_OPENING, "$1[{")
+    listed = F.regexp_replace(opened, NEXT_CLOSING, "$1}]")
+    per_field = F.regexp_replace(listed, NEXT_NAME, '$1"":0},{"name":$2,"null":"$3",""')
+    an_object = F.when(F.col("payload").rlike(r"\A\s*+\{"), per_field)
+    shape = ArrayType(_objects("name", "null"))
+    parsed = F.from_json(_enclosed(an_object, '[{"_end":"%d"}]'), shape, STANDARD_JSON)
+    return _with_fields(records, parsed, F.get(F.get("_parsed", 1), 0))
 
 
 def scalar_text(field: Column) -> Column:
@@ -54,11 +76,20 @@ def scalar_text(field: Column) -> Column:
     return F.when(field.startswith(MARK), F.substr(field, F.lit(len(MARK) + 1)))
 
 
-def _with_fields(records: DataFrame, json: Column, shape: DataType) -> DataFrame:
-    """Add ``fields``, which is null unless ``json`` is exactly one JSON object."""
-    # A payload cannot close the array early and fake our element without holding its own hash.
-    end = F.xxhash64("payload").cast("string")
-    enclosed = F.concat(F.lit("["), json, F.lit(',{"_end":"'), end, F.lit('"}]'))
-    parsed = records.withColumn("_parsed", F.from_json(enclosed, ArrayType(shape), STANDARD_JSON))
-    fields = F.when(F.get("_parsed", 1)["_end"] == end, F.get("_parsed", 0))
-    return parsed.withColumn("fields", fields).drop("_parsed")
+def _objects(*names: str) -> ArrayType:
+    return ArrayType(StructType([StructField(name, StringType()) for name in (*names, "_end")]))
+
+
+def _enclosed(json: Column, last_element: str) -> Column:
+    """A payload cannot close the array early and fake our element without holding its own hash."""
+    before, after = last_element.split("%d")
+    return F.concat(F.lit("["), json, F.lit(f",{before}"), _seal(), F.lit(f"{after}]"))
+
+
+def _seal() -> Column:
+    return F.xxhash64("payload").cast("string")
+
+
+def _with_fields(records: DataFrame, parsed: Column, last_object: Column) -> DataFrame:
+    fields = F.when(last_object["_end"] == _seal(), F.get("_parsed", 0))
+    return records.withColumn("_parsed", parsed).withColumn("fields", fields).drop("_parsed")

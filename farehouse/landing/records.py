@@ -65,7 +65,7 @@ def field_usage(landed: DataFrame) -> DataFrame:
         .agg(
             is_declared.alias("declared"),
             F.count("*").alias("records"),
-            F.count_if(F.isnull("value")).alias("null_values"),
+            F.count_if("is_null").alias("null_values"),
             F.min("synced_at").alias("first_synced_at"),
             F.max("synced_at").alias("last_synced_at"),
         )
@@ -105,15 +105,16 @@ def _once_each(landed: DataFrame) -> DataFrame:
 
 
 def _one_row_per_field(records: DataFrame) -> DataFrame:
-    """Each ``field_name`` of each record with its ``value``, the last one if the name repeats."""
-    names = F.col("names_last_first")
-    last_position = F.size(names) - F.array_position(names, F.col("field_name"))
+    """Each ``field_name`` of each record, and whether the last value of that name ``is_null``."""
+    names, name = F.col("names_last_first"), F.col("field.name")
+    last_position = F.size(names) - F.array_position(names, name)
     # Before a plain explode Spark would filter on ``fields``, and parse each payload anew for it.
-    each_field = F.posexplode_outer("fields").alias("position", "field_name", "value")
+    each_field = F.posexplode_outer("fields").alias("position", "field")
     return (
-        records.withColumn("names_last_first", F.reverse(F.map_keys("fields")))
+        records.withColumn("names_last_first", F.reverse("fields.name"))
         .withColumn("has_repeats", F.size(F.array_distinct(names)) < F.size(names))
         .select("*", each_field)
-        .where(F.isnotnull("position"))
+        .where(name.isNotNull())
         .where(~F.col("has_repeats") | (F.col("position") == last_position))
+        .withColumns({"field_name": name, "is_null": F.col("field.null") != ""})
     )

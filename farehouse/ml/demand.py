@@ -11,10 +11,10 @@ from farehouse.functions.times import day_of
 from farehouse.models.registry import Source, Tables
 from farehouse.sources.scratch import materialize
 
-# A city's level is its mean over recent weeks, each week weighing this much less than the next.
-LEVEL_WEEKS = 6
-WEEKLY_DECAY = 0.6
-PATTERN_WEEKS = 16
+# All history counts, but a week only for this share of the next: little for a city's level, which
+# moves quickly, and much for its weekday pattern, which hardly does.
+LEVEL_DECAY = 0.55
+PATTERN_DECAY = 0.95
 # A city's weekday pattern is blended with this many requests that follow that of all cities.
 SHARED_PATTERN_REQUESTS = 5000
 
@@ -22,16 +22,15 @@ SHARED_PATTERN_REQUESTS = 5000
 def weekly_levels(past: DataFrame) -> DataFrame:
     """Each city's requests per week of late. A young city is judged by the weeks it has had."""
     weeks_ago = F.col("weeks_ago")
-    weight = F.when(weeks_ago < LEVEL_WEEKS, F.pow(WEEKLY_DECAY, weeks_ago)).otherwise(0)
-    weeks_open = F.least(F.max(weeks_ago) + 1, F.lit(LEVEL_WEEKS))
-    all_weights = (1 - F.pow(WEEKLY_DECAY, weeks_open)) / (1 - WEEKLY_DECAY)
+    weight = F.pow(LEVEL_DECAY, weeks_ago)
+    all_weights = (1 - F.pow(LEVEL_DECAY, F.max(weeks_ago) + 1)) / (1 - LEVEL_DECAY)
     level = F.sum(F.col("requests") * weight) / all_weights
     return past.groupBy("city_id").agg(level.alias("weekly_level"))
 
 
 def weekday_patterns(past: DataFrame) -> DataFrame:
     """Each city's seven ``weekday_shares``. A small city leans on the pattern of all cities."""
-    recent = F.when(F.col("weeks_ago") < PATTERN_WEEKS, F.col("requests"))
+    recent = F.col("requests") * F.pow(PATTERN_DECAY, "weeks_ago")
     own = [F.zeroifnull(F.sum(F.when(F.col("weekday") == day, recent))) for day in range(7)]
     # One request more on each weekday keeps the shared pattern defined without any history.
     shared = [requests + 1 for requests in past.agg(*own).first()]

@@ -10,8 +10,10 @@ from farehouse.models.registry import Source, Tables
 from farehouse.operators.joins import union_all
 from farehouse.sources.raw import RAW_TABLES, RawTable
 
-# A frequent-items sketch with this many counters is off by less than 0.1% of the rows.
-TRACKED_DRIVERS = 5000
+# With this many counters for each driver who could qualify, a frequent-items sketch is off by less
+# than an eighth of the share asked for. Spark allows no larger sketch than the second number.
+COUNTERS_PER_CANDIDATE = 40
+MAX_COUNTERS = 1_000_000
 
 
 def column_profile(raw: DataFrame, table: RawTable) -> DataFrame:
@@ -39,10 +41,13 @@ def column_profile(raw: DataFrame, table: RawTable) -> DataFrame:
 
 def noisy_drivers(raw_events: DataFrame, min_share: float) -> DataFrame:
     """Per month of sync, the drivers estimated to send at least ``min_share`` of the rows."""
-    most_that_fit = min(int(1 / min_share) + 1, TRACKED_DRIVERS)
-    sketch = F.expr(f"approx_top_k_accumulate(driver_id, {TRACKED_DRIVERS})")
+    least_share = COUNTERS_PER_CANDIDATE / MAX_COUNTERS
+    if not least_share <= min_share <= 1:
+        raise ValueError(f"a sketch can only tell shares from {least_share} to 1")
+    counters, most_that_fit = int(COUNTERS_PER_CANDIDATE / min_share), int(2 / min_share)
+    sketch = F.expr(f"approx_top_k_accumulate(driver_id, {counters})")
     loudest = F.expr(
-        f"approx_top_k_estimate(approx_top_k_combine(sketch, {TRACKED_DRIVERS}), {most_that_fit})"
+        f"approx_top_k_estimate(approx_top_k_combine(sketch, {counters}), {most_that_fit})"
     )
     return (
         raw_events.where(F.isnotnull("driver_id"))
