@@ -7,7 +7,7 @@ from farehouse.functions.columns import holds, record
 from farehouse.functions.rides import completed, flagged
 from farehouse.functions.times import seconds_between
 from farehouse.models.registry import Source, Tables
-from farehouse.operators.joins import lookup
+from farehouse.operators.skew import hot_keys, salted_lookup
 from farehouse.sources.scratch import materialize
 
 # The interquartile range of a normal distribution, in standard deviations.
@@ -60,8 +60,11 @@ def score_trips(enriched_trips: DataFrame, threshold: float) -> DataFrame:
     ]
     distances = [record(score=_distance(signal), signal=F.lit(signal)) for signal in MIN_SPREADS]
     score = F.col("furthest.score")
+    # Once they are stored Spark knows how small the quartiles are, and need not shuffle the trips.
+    usual = materialize(signals.groupBy(*PEERS).agg(*quartiles))
+    hot = hot_keys(signals, "city_id")
     return (
-        lookup(signals, signals.groupBy(*PEERS).agg(*quartiles), PEERS)
+        salted_lookup(signals, usual, "city_id", hot, row_id="trip_id", also=["is_completed"])
         .withColumn("furthest", F.greatest(*distances))
         .select(
             "trip_id",

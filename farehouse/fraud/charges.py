@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from farehouse.functions.rides import FRAUD_FLAGS, flagged, succeeded
 from farehouse.functions.times import seconds_between
 from farehouse.models.registry import Source, Tables
-from farehouse.operators.joins import lookup
+from farehouse.operators.skew import hot_keys, salted_lookup
+from farehouse.sources.scratch import materialize
 
 
 def flagged_trips(facts: DataFrame) -> DataFrame:
@@ -18,21 +19,26 @@ def flagged_trips(facts: DataFrame) -> DataFrame:
 def repeated_charges(payments: DataFrame) -> DataFrame:
     """The successful payments that follow an earlier one of the same trip, amount and currency.
 
-    The original is found by an aggregate and joined back, where a window would put all of a
-    runaway retry loop into one task.
+    The original is found by an aggregate and joined back with salt, where a window would put all
+    of a runaway retry loop into one task.
     """
     same_charge = ["trip_id", "amount", "currency"]
-    charges = payments.where(succeeded() & F.isnotnull("trip_id") & F.isnotnull("amount"))
+    charges = materialize(
+        payments.where(succeeded() & F.isnotnull("trip_id") & F.isnotnull("amount")).select(
+            "payment_id", "created_at", *same_charge, F.xxhash64(*same_charge).alias("charge")
+        )
+    )
     originals = (
-        charges.groupBy(*same_charge)
+        charges.groupBy("charge", *same_charge)
         .agg(
             F.min(F.struct("created_at", "payment_id")).alias("original"),
             F.count("*").alias("times_charged"),
         )
         .where(F.col("times_charged") > 1)
     )
+    hot = hot_keys(charges, "charge")
     return (
-        lookup(charges, originals, same_charge, "inner")
+        salted_lookup(charges, originals, "charge", hot, row_id="payment_id", also=same_charge)
         .where(F.col("payment_id") != F.col("original.payment_id"))
         .select(
             "payment_id",

@@ -38,7 +38,7 @@ def request_features() -> dict[str, Column]:
     }
 
 
-CANCELLATION = RiskModel("lost", request_features, tracked=("rider_id", "driver_id"))
+CANCELLATION = RiskModel("lost", request_features, ("rider_id", "driver_id"), row_id="trip_id")
 
 
 def trip_cancellation_model(

@@ -11,12 +11,14 @@ from farehouse.functions.times import HOUR, QUARTER_HOUR, floor_to, interval, ti
 from farehouse.ml.risk import RiskModel
 from farehouse.ml.store import ModelStore
 from farehouse.models.registry import Source, Tables
-from farehouse.operators.joins import lookup, union_all
+from farehouse.operators.joins import union_all
 from farehouse.operators.skew import hot_keys, salted_lookup
 from farehouse.operators.timeline import TotalBefore, scan
 from farehouse.sources.scratch import materialize
 from farehouse.sources.warehouse import Destination, open_warehouse
 
+PERIOD = ("payment_provider", "quarter")
+
 
 def attempt_features() -> dict[str, Column]:
     """What is known of an attempt at the moment it is made."""
@@ -32,7 +34,7 @@ def attempt_features() -> dict[str, Column]:
     }
 
 
-PAYMENT_FAILURE = RiskModel("failed", attempt_features, tracked=("rider_id",))
+PAYMENT_FAILURE = RiskModel("failed", attempt_features, ("rider_id",), row_id="payment_id")
 
 
 def describe_attempts(payments: DataFrame, trips: DataFrame) -> DataFrame:
@@ -40,16 +42,16 @@ def describe_attempts(payments: DataFrame, trips: DataFrame) -> DataFrame:
     attempts = materialize(
         payments.where(F.isnotnull("created_at") & (succeeded() | failed()))
         .withColumns({"failed": failed(), "quarter": floor_to("created_at", QUARTER_HOUR)})
+        .withColumn("period", F.xxhash64(*PERIOD))
         .drop("fee", "payment_status")
     )
-    described = lookup(
-        _with_earlier_failures(attempts),
-        _provider_trouble(attempts),
-        ["payment_provider", "quarter"],
-    )
+    hot = hot_keys(attempts, "trip_id", "period")
+    trouble = _provider_trouble(attempts).withColumn("period", F.xxhash64(*PERIOD))
+    with_failures = _with_earlier_failures(attempts)
+    described = salted_lookup(with_failures, trouble, "period", hot, "payment_id", also=PERIOD)
     bookings = trips.select("trip_id", "rider_id", "payment_method", "is_corporate")
-    hot = hot_keys(attempts, "trip_id")
-    return salted_lookup(described.drop("quarter"), bookings, "trip_id", hot, row_id="payment_id")
+    described = described.drop("quarter", "period")
+    return salted_lookup(described, bookings, "trip_id", hot, row_id="payment_id")
 
 
 def payment_failure_model(

@@ -1,6 +1,6 @@
 """Probabilities of yes-or-no outcomes, by logistic regression."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from farehouse.ml.features import with_features, with_prior
 from farehouse.ml.store import ModelStore
 from farehouse.operators.concurrency import for_each
-from farehouse.operators.joins import lookup
+from farehouse.operators.skew import hot_keys, salted_lookup
 
 # A track record is blended with this many average examples, so that short ones say little.
 PRIOR_EXAMPLES = 15
@@ -23,11 +23,13 @@ class RiskModel:
 
     Riders and drivers are too many for one weight each. For every id column in ``tracked``, the
     id's smoothed rate of the outcome becomes one feature, and is stored as a table to join with.
+    In those joins, the rows of a busy id are spread over many tasks by the column ``row_id``.
     """
 
     outcome: str
     features: Callable[[], Mapping[str, Column]]
     tracked: tuple[str, ...] = ()
+    row_id: str | None = None
 
     def train(self, examples: DataFrame, store: ModelStore) -> None:
         """Fit to all ``examples``, and make the result the store's current version."""
@@ -37,8 +39,7 @@ class RiskModel:
             lambda column: store.write_table(column, _track_records(labelled, column)),
             self.tracked,
         )
-        for column, of_column in zip(self.tracked, records):
-            labelled = _with_record(labelled, of_column, column, leave_own_out=True)
+        labelled = self._with_records(labelled, records, leave_own_out=True)
         # The fit reads its input twice, which would otherwise repeat the joins and the hashing.
         vectors = self._with_vectors(with_prior(labelled, 0.0, 1.0)).select("label", "features")
         vectors.persist()
@@ -49,12 +50,21 @@ class RiskModel:
 
     def score(self, rows: DataFrame, store: ModelStore) -> DataFrame:
         """Add the column ``risk``, by the store's current version."""
-        model, described = store.load(LogisticRegressionModel), rows
-        for column in self.tracked:
-            described = _with_record(described, store.read_table(column), column)
+        model = store.load(LogisticRegressionModel)
+        described = self._with_records(rows, map(store.read_table, self.tracked))
         scored = model.transform(self._with_vectors(described))
         return scored.select(*rows.columns, vector_to_array("probability")[1].alias("risk"))
 
+    def _with_records(
+        self, rows: DataFrame, records: Iterable[DataFrame], leave_own_out: bool = False
+    ) -> DataFrame:
+        """Add ``<column>_record`` for each tracked column, given their tables in that order."""
+        hot = hot_keys(rows, *self.tracked)
+        for column, of_column in zip(self.tracked, records):
+            joined = salted_lookup(rows, of_column, column, hot, self.row_id)
+            rows = joined.select(*rows.columns, _lift(leave_own_out).alias(f"{column}_record"))
+        return rows
+
     def _with_vectors(self, rows: DataFrame) -> DataFrame:
         records = {f"{column}_record": F.col(f"{column}_record") for column in self.tracked}
         return with_features(rows, {**self.features(), **records})
@@ -71,10 +81,8 @@ def _track_records(labelled: DataFrame, column: str) -> DataFrame:
     )
 
 
-def _with_record(
-    rows: DataFrame, records: DataFrame, column: str, leave_own_out: bool = False
-) -> DataFrame:
-    """Add ``<column>_record``: how much likelier than usual the outcome is for the row's id.
+def _lift(leave_own_out: bool) -> Column:
+    """How much likelier than usual the outcome is, by the track record joined to a row.
 
     In training an example's own label must be left out, or the feature would give it away.
     """
@@ -82,8 +90,7 @@ def _with_record(
     if leave_own_out:
         hits, seen = hits - F.col("label"), seen - 1
     rate = (hits + PRIOR_EXAMPLES * usual) / (seen + PRIOR_EXAMPLES)
-    lift = (_log_odds(rate) - _log_odds(usual)).alias(f"{column}_record")
-    return lookup(rows, records, [column]).select(*rows.columns, lift)
+    return _log_odds(rate) - _log_odds(usual)
 
 
 def _log_odds(probability: Column) -> Column:

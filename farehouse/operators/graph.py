@@ -4,12 +4,13 @@ Neighbours are never gathered into lists: minima are aggregated and joined back,
 hubs with a large share of all edges spread over many tasks.
 """
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farehouse.operators.concurrency import for_each
-from farehouse.operators.joins import lookup, union_all
-from farehouse.sources.scratch import materialize
+from farehouse.operators.joins import lookup
+from farehouse.sources.scratch import LatestStep, materialize, scratch_location
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -23,9 +24,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     downward = edges.where(F.col(one) != F.col(other)).select(
         F.greatest(one, other).alias("node"), F.least(one, other).alias("component")
     )
-    links = materialize(downward.distinct())
+    step = LatestStep()
+    links = step.store(downward.distinct())
     while not _only_stars(links):
-        links = materialize(_small_star(_large_star(links)))
+        links = step.store(_small_star(_large_star(links)))
     return links
 
 
@@ -34,30 +36,26 @@ def nearest_seeds(memberships: DataFrame, seeds: DataFrame) -> DataFrame:
 
     ``memberships`` has a node and a group column, ``seeds`` distinct nodes. The result holds each
     ``node`` reached, its fewest ``hops`` and the lowest ``seed`` at that distance. The search
-    passes through the groups, so a group's members are never paired.
+    passes through the groups, so a group's members are never paired. Each hop drops the nodes and
+    groups that it has settled, and so reads less than the one before.
     """
+    spark, step = seeds.sparkSession, LatestStep()
+    levels = scratch_location(spark)
     members = memberships.toDF("node", "group").distinct()
     shared = members.groupBy("group").count().where(F.col("count") > 1)
-    members, start = for_each(
-        seeds.sparkSession,
-        materialize,
-        [
-            lookup(members, shared, ["group"], "semi"),
-            _at_distance(seeds.toDF("node").withColumn("seed", F.col("node")), 0),
-        ],
-    )
-    levels = [start]
-    while not levels[-1].isEmpty():
-        groups = _lowest_seed(lookup(members, levels[-1], ["node"], "inner"), "group")
-        reached = _lowest_seed(lookup(members, groups, ["group"], "inner"), "node")
-        # Links run both ways, so a neighbour that was seen before lies in the last two levels.
-        new = reached.join(union_all(levels[-2:]), "node", "anti")
-        levels.append(materialize(_at_distance(new, len(levels))))
-    return union_all(levels)
-
-
-def _at_distance(reached: DataFrame, hops: int) -> DataFrame:
-    return reached.select("node", F.lit(hops).alias("hops"), "seed")
+    members = lookup(members, shared, ["group"], "semi")
+    reached = seeds.toDF("node").withColumn("seed", F.col("node"))
+    for hops in count():
+        frontier = materialize(reached, f"{levels}/hops={hops}")
+        if frontier.isEmpty():
+            break
+        members = step.store(lookup(members, frontier, ["node"]))
+        groups = _lowest_seed(members.where(F.isnotnull("seed")), "group")
+        unreached = members.where(F.isnull("seed")).drop("seed")
+        reached = _lowest_seed(lookup(unreached, groups, ["group"], "inner"), "node")
+        members = lookup(unreached, groups, ["group"], "anti")
+    schema = frontier.withColumn("hops", F.lit(0)).schema
+    return spark.read.schema(schema).parquet(levels).select("node", "hops", "seed")
 
 
 def _lowest_seed(reached: DataFrame, by: str) -> DataFrame:

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from farehouse.operators.joins import lookup
 
 SAMPLED_SHARE = 0.01
-# Salting adds no more than (MAX_HOT_KEYS + 1) * SALTS rows to a side that is unique on its key.
-MAX_HOT_KEYS = 32
+# A key is hot from one part in this many of the rows on, so a column has at most as many. Salting
+# then adds no more than (HOT_PARTS + 1) * SALTS rows to a side that is unique on its key.
+HOT_PARTS = 256
 SALTS = 256
 
 # The hot values of each of some id columns.
@@ -22,35 +23,37 @@ HotKeys = Mapping[str, Sequence[int]]
 
 
 def hot_keys(rows: DataFrame, *columns: str) -> HotKeys:
-    """The most frequent values of some id columns, as a sample shows them.
+    """The values that hold a notable share of each of some id columns in a sample, hottest first.
 
     They only decide where a join does its work, never what it returns. So ``rows`` may be any
     table that is cheap to scan and skewed alike, such as the raw form of a staged one.
     """
     if not columns:
         return {}
-    hottest = (
-        rows.sample(SAMPLED_SHARE, seed=0)
-        .unpivot([], list(columns), "column", "value")
+    sample = rows.select(*columns).sample(SAMPLED_SHARE, seed=0)
+    seen, sampled = F.col("count"), sample.select(F.count("*")).scalar()
+    found = (
+        sample.unpivot([], list(columns), "column", "value")
         .groupBy("column", "value")
         .count()
-        .where(F.isnotnull("value") & (F.col("count") > 1))
-        .orderBy(F.desc("count"), "column", "value")
-        .take(MAX_HOT_KEYS)
+        .where(F.isnotnull("value") & (seen > 1) & (seen * HOT_PARTS >= sampled))
+        .collect()
     )
+    hottest = sorted(found, key=lambda key: (-key["count"], key.value))
     return {column: [key.value for key in hottest if key.column == column] for column in columns}
 
 
 def salted_lookup(
-    rows: DataFrame, other: DataFrame, key: str, hot: HotKeys, row_id: str
+    rows: DataFrame, other: DataFrame, key: str, hot: HotKeys, row_id: str, also: Sequence[str] = ()
 ) -> DataFrame:
     """A left ``lookup`` that spreads the rows of each hot key, and of null, over many tasks.
 
     Their salt is a hash of ``row_id``, so a task that is run again sends them the same way. The
     matching row of ``other`` is copied once per salt; all other keys are joined as they are.
+    Rows must ``also`` agree in any further columns, such as those that the key is a hash of.
     """
     is_hot = F.isnull(key) | F.col(key).isin(*hot.get(key, ()))
     salts = F.when(is_hot, SALTS).otherwise(1)
     salted = rows.withColumn("_salt", F.pmod(F.hash(row_id), salts))
     copied = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return lookup(salted, copied, [key, "_salt"]).drop("_salt")
+    return lookup(salted, copied, [key, *also, "_salt"]).drop("_salt")

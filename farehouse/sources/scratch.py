@@ -37,18 +37,34 @@ def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, location: str | None = None) -> DataFrame:
     """Compute ``rows`` once and read them back from scratch space.
 
     This cuts the lineage in a way that survives lost executors, and unlike a checkpoint it
     gives later steps column pruning and the true size to plan joins with.
     """
     spark = rows.sparkSession
-    location = scratch_location(spark)
+    location = location or scratch_location(spark)
     rows.write.parquet(location)
     return spark.read.schema(rows.schema).parquet(location)
 
 
+class LatestStep:
+    """Scratch space for a loop in which each step supersedes the one before."""
+
+    def __init__(self):
+        self._folder: TemporaryFolder | None = None
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Like ``materialize``, and then remove the step that was stored last."""
+        spark, superseded = rows.sparkSession, self._folder
+        self._folder = TemporaryFolder(spark, scratch_location(spark))
+        stored = materialize(rows, f"{self._folder.location}/rows")
+        if superseded:
+            superseded.remove()
+        return stored
+
+
 def _shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names. Only a session on one machine may do without."""
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
