@@ -16,6 +16,7 @@ LAST_SYNC_AT = datetime(2026, 5, 20, 1)
 
 # The newest sync that each of three successive incremental runs may see; None is no limit.
 RUN_CUTS = (FIRST_RUN_AT, SECOND_RUN_AT, None)
+NIGHTLY_RUNS = (*(datetime(2026, 5, day, 1) for day in (13, 14, 15)), LAST_SYNC_AT)
 
 # Models learn from what happened before these days and are applied to what follows.
 TRAINING_CUT = date(2026, 4, 30)

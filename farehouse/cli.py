@@ -23,6 +23,7 @@ from farehouse.streaming.feed import Feed
 # A job named here has failed if any row of its result meets the condition.
 FAILS_WHEN = {
     "daily_elt_run": "state = 'failed'",
+    "nightly_merge_run": "state <> 'success'",
     "source_data_tests": "NOT passed",
     "staging_data_tests": "NOT passed",
     "mart_data_tests": "NOT passed",
@@ -33,7 +34,9 @@ FAILS_WHEN = {
 }
 
 # Checked against a fixed default time, a stalled loader would look fresh for ever.
-NEVER_DEFAULTED = ("checked_at",)
+NEVER_DEFAULTED = ("checked_at", "run_at")
+# A scheduler calls again, so what it finds is never the end of the input.
+SCHEDULED_DEFAULTS = {"end_of_input": False}
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
@@ -90,7 +93,9 @@ _OPTION_KINDS = {
     bool: {"action": BooleanOptionalAction},
     date: {"type": date.fromisoformat},
     datetime: {"type": _utc_time},
+    datetime | None: {"type": _or_none(_utc_time)},
     str | None: {"type": _or_none(str)},
+    Sequence[datetime]: {"type": _utc_time, "nargs": "+"},
     Sequence[datetime | None]: {"type": _or_none(_utc_time), "nargs": "*"},
 }
 
@@ -119,7 +124,7 @@ def _parser() -> ArgumentParser:
     add_command("register", "Enter the stored models in Spark's catalog, for reporting tools.")
     add_command("release", "Free a warehouse whose run was killed.")
     for upkeep in (
-        add_command("compact", "Rewrite a table of many small files as few large ones."),
+        add_command("compact", "Fold the many batches of a table into few large files."),
         add_command("unused", "List the paths that a table no longer needs."),
     ):
         upkeep.add_argument("layer")
@@ -155,7 +160,7 @@ def _add_job_options(command: ArgumentParser, job: Callable) -> None:
         is_required = parameter.name in NEVER_DEFAULTED
         command.add_argument(
             "--" + parameter.name.replace("_", "-"),
-            default=parameter.default,
+            default=SCHEDULED_DEFAULTS.get(parameter.name, parameter.default),
             required=is_required,
             help=None if is_required else "default: %(default)s",
             **_OPTION_KINDS[parameter.annotation],

@@ -27,7 +27,12 @@ def mean(amount: ColumnOrName) -> Column:
 
     ``avg`` yields thirteen places, so casting its result would round twice.
     """
-    return F.try_divide(total(amount), F.count(amount)).cast(AMOUNT)
+    return mean_of(total(amount), F.count(amount))
+
+
+def mean_of(amounts: Column, count: ColumnOrName) -> Column:
+    """The mean of ``count`` amounts with this total, as ``mean`` gives it."""
+    return F.try_divide(amounts, count).cast(AMOUNT)
 
 
 def difference(amount: ColumnOrName, less: ColumnOrName) -> Column:

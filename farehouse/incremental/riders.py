@@ -22,6 +22,7 @@ from farehouse.models.registry import Source, Tables
 from farehouse.models.staging import typed, with_valid_key
 from farehouse.operators.concurrency import together
 from farehouse.operators.joins import union_all
+from farehouse.operators.keys import Keys
 from farehouse.sources.raw import RIDERS, TRIPS
 from farehouse.sources.scratch import materialize
 from farehouse.sources.table import Table
@@ -43,8 +44,9 @@ def merge_riders(target: Table, run: Run) -> None:
     ids = with_valid_key(riders.select("rider_id").union(trips.select("rider_id")), RIDERS)
     totals, per_city = target.companion("totals_per_city"), _signed_totals(trips)
     if target.exists:
-        riders = rider_log.staged(ids)
-        per_city = _added_to(totals.matching(ids), per_city, trip_log)
+        touched = Keys(ids)
+        riders = rider_log.staged(touched)
+        per_city = _added_to(touched.select_from(totals.read()), per_city, trip_log)
     per_city = totals.merge(per_city.select(TOTALS), ["rider_id"], scope=ids)
     merge_changed(target, rider_metrics_from_cities(typed(riders, RIDERS), per_city), ids, run)
 
@@ -104,4 +106,5 @@ def _added_to(stored: DataFrame, adjustments: DataFrame, trip_log: StagingLog) -
     in_doubt = adjusted.where(lost_last_ride).select(RIDER_AND_CITY)
     if in_doubt.isEmpty():
         return adjusted
-    return adjusted.where(~lost_last_ride).unionByName(_signed_totals(trip_log.staged(in_doubt)))
+    recounted = _signed_totals(trip_log.staged(Keys(in_doubt)))
+    return adjusted.where(~lost_last_ride).unionByName(recounted)

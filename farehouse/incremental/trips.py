@@ -14,6 +14,7 @@ from farehouse.models.registry import Source, Tables
 from farehouse.models.staging import typed, with_valid_key
 from farehouse.operators.concurrency import together
 from farehouse.operators.dedup import first_per_key
+from farehouse.operators.keys import Keys
 from farehouse.sources.raw import PAYMENTS, TRIPS
 from farehouse.sources.table import Table
 from farehouse.sources.warehouse import Destination, open_warehouse
@@ -37,7 +38,8 @@ def touched_facts(
     ids = with_valid_key(trips.select("trip_id").union(payments.select("trip_id")), TRIPS)
     # The entries of a first batch are all that is staged, so there is nothing to look up.
     if target.exists:
-        trips, payments = trip_log.staged(ids), payment_log.staged(ids)
+        touched = Keys(ids)
+        trips, payments = trip_log.staged(touched), payment_log.staged(touched)
     return ids, trip_facts(typed(trips, TRIPS), typed(payments, PAYMENTS))
 
 

@@ -8,9 +8,18 @@ from farehouse.incremental import status_events as merged_events
 from farehouse.incremental import trips as merged_trips
 from farehouse.landing import records
 from farehouse.ml import cancellations, churn, demand, fares, payment_failures, segments
-from farehouse.models import catalog, publish
-from farehouse.plans import backfill, daily, export, ingest, quarantine, refresh, resume
-from farehouse.quality import accounting, data_tests, freshness, lateness, profile, violations
+from farehouse.models import catalog, dictionary, publish
+from farehouse.plans import backfill, daily, export, ingest, nightly, quarantine, refresh, resume
+from farehouse.plans import landing as landing_run
+from farehouse.quality import (
+    accounting,
+    data_tests,
+    freshness,
+    incidents,
+    lateness,
+    profile,
+    violations,
+)
 from farehouse.reports import estimates, payments, revenue, riders, supply
 from farehouse.streaming import drivers as live_drivers
 from farehouse.streaming import fraud_flags, landing, monitors, unpaid_trips
@@ -19,6 +28,9 @@ TOPICS = {
     "Runs": (
         daily.daily_elt_run,
         quarantine.daily_elt_quarantine_run,
+        nightly.nightly_merge_run,
+        nightly.daily_elt_incremental_run,
+        landing_run.landing_to_marts_run,
         refresh.warehouse_full_refresh,
         resume.elt_resume_after_stop,
         backfill.elt_backfill_missed_runs,
@@ -43,11 +55,13 @@ TOPICS = {
         publish.dim_cities,
         publish.dim_vehicles,
         catalog.mart_catalog,
+        dictionary.warehouse_data_dictionary,
     ),
     "Data quality": (
         data_tests.source_data_tests,
         data_tests.staging_data_tests,
         data_tests.mart_data_tests,
+        incidents.gate_incident_log,
         data_tests.assert_completed_trip_has_payment,
         data_tests.assert_completed_trip_duration_positive,
         data_tests.assert_no_negative_revenue,
@@ -69,6 +83,8 @@ TOPICS = {
         merged_events.status_events_incremental_merge,
         merged_events.status_events_lookback_merge,
         merged_events.status_events_merge_drift,
+        merged_events.status_events_reset,
+        merged_events.status_events_full_refresh,
         merged_trips.facts_trips_incremental_merge,
         merged_trips.trips_latest_state_upsert,
         merged_riders.dim_riders_incremental_merge,

@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farehouse.functions.columns import record
-from farehouse.models.intermediate import driver_metrics, rider_metrics
-from farehouse.models.marts import DIM_DRIVERS, DIM_RIDERS
+from farehouse.models.marts import lifetime_dimensions
 from farehouse.models.registry import INPUTS, MODELS, STAR_SCHEMA, Source, Tables, store, stored
 from farehouse.operators.concurrency import for_each
 from farehouse.operators.joins import union_all
@@ -52,11 +51,14 @@ def register_views(warehouse: Warehouse) -> None:
 
     A mart's view carries its owner, tags and column descriptions. The views keep showing this
     build until they are registered again, so a later build can be tested before anyone sees it.
+    A table that was merged into is compacted first, since a view reads plain Parquet.
     """
     for name, model in MODELS.items():
         table, schema = stored(warehouse, name), warehouse.schema_of(model.layer)
         if not table.exists:
             continue
+        if len(table.paths) > 1:
+            table.compact(*model.order)
         (folder,) = table.paths
         labels = {"layer": model.layer, **_labels(table)}
         properties = ", ".join(f"'farehouse.{key}' = '{value}'" for key, value in labels.items())
@@ -75,12 +77,8 @@ def mart_catalog(spark: SparkSession, source: Source, warehouse: Destination = N
     warehouse, tables = open_warehouse(spark, warehouse), Tables(spark, source)
     with warehouse.exclusive_run("mart_catalog") as run_no:
         facts = store(warehouse, "facts_trips", tables.derive("facts_trips"), run_no).read()
-        # The stored facts hold all that the dimensions need, which saves staging the trips again.
-        dimensions = {
-            "dim_drivers": DIM_DRIVERS.select(driver_metrics(tables["stg_drivers"], facts)),
-            "dim_riders": DIM_RIDERS.select(rider_metrics(tables["stg_riders"], facts)),
-            "dim_cities": tables.derive("dim_cities"),
-        }
+        dimensions = lifetime_dimensions(facts, tables["stg_drivers"], tables["stg_riders"])
+        dimensions["dim_cities"] = tables.derive("dim_cities")
         for_each(spark, lambda name: store(warehouse, name, dimensions[name], run_no), dimensions)
         return union_all(describe(name, stored(warehouse, name)) for name in STAR_SCHEMA)
 

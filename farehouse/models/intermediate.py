@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farehouse.functions.columns import flag
-from farehouse.functions.money import mean, or_zero
+from farehouse.functions.money import mean_of, or_zero
 from farehouse.functions.rides import (
     EXTREME_SURGE,
     completed,
@@ -44,7 +44,8 @@ def enrich_trips(trips: DataFrame, totals: DataFrame) -> DataFrame:
     """Trips with their payment totals, which stay null for a trip without payments.
 
     Such a trip is therefore not flagged for a failed payment; the staging gate reports it.
-    Staging and totalling leave both sides partitioned on ``trip_id``, which the join reuses.
+    Within one plan the join reuses the partitioning of staging and totalling. Stored inputs have
+    lost it, and are shuffled again.
     """
     only_failures = flag(completed() & (F.col("successful_payments") == 0))
     with_totals = trips.join(totals, "trip_id", "left")
@@ -53,18 +54,32 @@ def enrich_trips(trips: DataFrame, totals: DataFrame) -> DataFrame:
 
 def driver_metrics(drivers: DataFrame, enriched_trips: DataFrame) -> DataFrame:
     """Staged drivers with the lifetime measures of their completed trips."""
-    lifetime = (
+    return driver_metrics_from_totals(drivers, driver_totals(enriched_trips))
+
+
+def driver_totals(enriched_trips: DataFrame, *per: str) -> DataFrame:
+    """The totals of each driver's completed trips, apart for each value of the columns ``per``."""
+    return (
         enriched_trips.where(completed())
-        .groupBy("driver_id")
+        .groupBy(*per, "driver_id")
         .agg(
             F.count("*").alias("trips"),
-            mean("actual_fare").alias("mean_fare"),
+            F.count("actual_fare").alias("fares"),
             F.sum("actual_fare").alias("gross"),
             F.sum("net_revenue").alias("net"),
             F.min("requested_at").alias("first_trip_at"),
             F.max("requested_at").alias("last_trip_at"),
         )
     )
+
+
+def driver_metrics_from_totals(drivers: DataFrame, totals: DataFrame) -> DataFrame:
+    """Staged drivers with their totals added up."""
+    lifetime = totals.groupBy("driver_id").agg(
+        *(F.sum(name).alias(name) for name in ("trips", "fares", "gross", "net")),
+        F.min("first_trip_at").alias("first_trip_at"),
+        F.max("last_trip_at").alias("last_trip_at"),
+    )
     return drivers.join(lifetime, "driver_id", "left").select(
         "driver_id",
         "city_id",
@@ -75,7 +90,7 @@ def driver_metrics(drivers: DataFrame, enriched_trips: DataFrame) -> DataFrame:
         "created_at",
         "updated_at",
         F.zeroifnull("trips").alias("driver_lifetime_trips"),
-        F.zeroifnull("mean_fare").alias("avg_trip_value"),
+        F.zeroifnull(mean_of(or_zero("gross"), "fares")).alias("avg_trip_value"),
         or_zero("gross").alias("gross_revenue"),
         or_zero("net").alias("net_revenue"),
         "first_trip_at",
@@ -85,16 +100,20 @@ def driver_metrics(drivers: DataFrame, enriched_trips: DataFrame) -> DataFrame:
 
 def rider_metrics(riders: DataFrame, trips: DataFrame) -> DataFrame:
     """Staged riders with the lifetime measures of their completed trips."""
-    per_city = (
+    return rider_metrics_from_cities(riders, rider_totals(trips))
+
+
+def rider_totals(trips: DataFrame, *per: str) -> DataFrame:
+    """The totals of each rider's completed trips per city, and per value of the columns ``per``."""
+    return (
         trips.where(completed())
-        .groupBy("rider_id", "city_id")
+        .groupBy(*per, "rider_id", "city_id")
         .agg(
             F.count("*").alias("trips"),
             F.sum("actual_fare").alias("fares"),
             F.max("requested_at").alias("last_ride_at"),
         )
     )
-    return rider_metrics_from_cities(riders, per_city)
 
 
 def rider_metrics_from_cities(riders: DataFrame, per_city: DataFrame) -> DataFrame:

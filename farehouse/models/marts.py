@@ -8,7 +8,13 @@ from pyspark.sql import functions as F
 
 from farehouse.functions.money import total
 from farehouse.functions.rides import completed
-from farehouse.models.intermediate import enrich_trips, payment_totals, trip_measures
+from farehouse.models.intermediate import (
+    driver_metrics,
+    enrich_trips,
+    payment_totals,
+    rider_metrics,
+    trip_measures,
+)
 from farehouse.operators.joins import union_all
 
 
@@ -19,6 +25,8 @@ class Mart:
     owner: str
     tags: tuple[str, ...]
     columns: Mapping[str, str]
+    # The columns that its readers mostly filter on, and that its files are therefore sorted by.
+    order: tuple[str, ...] = ()
 
     @property
     def notes(self) -> dict:
@@ -54,6 +62,7 @@ FACTS_TRIPS = Mart(
         "actual_fare": "The final price.",
         "net_revenue": "Successful charges less provider fees; null if none was attempted.",
     },
+    order=("requested_at", "trip_id"),
 )
 DIM_DRIVERS = Mart(
     "driver_ops_team",
@@ -120,6 +129,16 @@ def trip_facts(trips: DataFrame, payments: DataFrame) -> DataFrame:
     return FACTS_TRIPS.select(enrich_trips(trip_measures(trips), payment_totals(payments)))
 
 
+def lifetime_dimensions(
+    facts: DataFrame, drivers: DataFrame, riders: DataFrame
+) -> dict[str, DataFrame]:
+    """The driver and rider dimensions by name. The facts hold all they need of the trips."""
+    return {
+        "dim_drivers": DIM_DRIVERS.select(driver_metrics(drivers, facts)),
+        "dim_riders": DIM_RIDERS.select(rider_metrics(riders, facts)),
+    }
+
+
 def vehicles(drivers: DataFrame, trips: DataFrame) -> DataFrame:
     """The vehicle dimension. There is no vehicle source, so it comes from the ids in use."""
     ride = F.when(completed(), F.struct("driver_id", "actual_fare", "requested_at"))

@@ -7,9 +7,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farehouse.models import intermediate, marts
+from farehouse.models import descriptions, intermediate, marts
 from farehouse.models.staging import stage
 from farehouse.operators.concurrency import for_each
+from farehouse.operators.keys import clustered
 from farehouse.operators.skew import HotKeys, hot_keys
 from farehouse.sources.raw import LANDING, RAW_TABLES, RawTable
 from farehouse.sources.scratch import materialize
@@ -29,16 +30,30 @@ class Model:
     layer: str
     build: Callable[..., DataFrame]
     inputs: tuple[str, ...]
-    notes: Mapping = field(default_factory=dict)
-    descriptions: Mapping[str, str] = field(default_factory=dict)
+    labels: Mapping = field(default_factory=dict)
+    order: tuple[str, ...] = ()
+
+    @property
+    def notes(self) -> dict:
+        """What is recorded with the stored table."""
+        return {**self.labels, "description": descriptions.TABLES[self.name]}
+
+    @property
+    def raw_sources(self) -> set[str]:
+        """The raw tables that the model is made from in the end."""
+        sources = (MODELS[name].raw_sources if name in MODELS else {name} for name in self.inputs)
+        return set().union(*sources)
 
     def described(self, rows: DataFrame) -> DataFrame:
-        """The model's rows ready to be stored, each column's description as its comment."""
-        commented = {
-            name: F.col(name).alias(name, metadata={"comment": description})
-            for name, description in self.descriptions.items()
-        }
-        return rows.select([commented.get(name, name) for name in rows.columns])
+        """The model's rows with each column's description as its comment."""
+        meanings = descriptions.COLUMNS[self.name]
+        return rows.select(
+            [F.col(name).alias(name, metadata={"comment": meanings[name]}) for name in rows.columns]
+        )
+
+    def storable(self, rows: DataFrame) -> DataFrame:
+        """The model's rows described, and arranged so that a filter on ``order`` skips files."""
+        return clustered(self.described(rows), *self.order)
 
 
 def _staging(table: RawTable) -> Model:
@@ -50,7 +65,7 @@ def _intermediate(name: str, build: Callable[..., DataFrame], *inputs: str) -> M
 
 
 def _mart(name: str, mart: marts.Mart, *inputs: str, build: Callable | None = None) -> Model:
-    return Model(name, "marts", build or mart.select, inputs, mart.notes, mart.columns)
+    return Model(name, "marts", build or mart.select, inputs, mart.notes, mart.order)
 
 
 _DEFINITIONS = (
@@ -81,7 +96,7 @@ def stored(warehouse: Warehouse, name: str) -> Table:
 def store(warehouse: Warehouse, name: str, rows: DataFrame, run_no: int) -> Table:
     """Replace a model's stored table, with its owner, tags, comments and the run that built it."""
     model, table = MODELS[name], stored(warehouse, name)
-    table.replace(model.described(rows), {**model.notes, "run_no": run_no})
+    table.replace(model.storable(rows), {**model.notes, "run_no": run_no})
     return table
 
 
@@ -114,6 +129,13 @@ class Tables:
             computed = for_each(self._spark, lambda name: materialize(self[name]), names)
             self._opened.update(zip(names, computed))
 
+    def compute_facts_once(self) -> None:
+        """Make the whole star schema cost one staging of the trips, unless it is stored already."""
+        if not isinstance(self._source, Warehouse):
+            self.compute_once("facts_trips")
+            inputs = self["facts_trips"], self["stg_drivers"], self["stg_riders"]
+            self._opened.update(marts.lifetime_dimensions(*inputs))
+
     def hot_keys(self, table: RawTable, *columns: str) -> HotKeys:
         """The hot values of a table's id columns, from whichever form of it is already stored."""
         name = table.staged_name if isinstance(self._source, Warehouse) else table.name

@@ -23,14 +23,6 @@ def lookup(rows: DataFrame, other: DataFrame, key: Sequence[str], how: str = "le
     return rows.join(other.withColumnsRenamed(theirs), same_key, how).drop(*theirs.values())
 
 
-def within_range(rows: DataFrame, other: DataFrame, column: str) -> DataFrame:
-    """Leave out rows beyond the range of ``other``'s values, by a filter that skips whole files."""
-    # The bounds travel as text, which no time zone can shift.
-    bounds = other.agg(F.min(column).cast("string"), F.max(column).cast("string")).first()
-    low, high = (F.lit(bound).cast(other.schema[column].dataType) for bound in bounds)
-    return rows.where(F.col(column).between(low, high) | F.isnull(column))
-
-
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, by column name; a column that a frame lacks is null in its rows."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)

@@ -5,14 +5,12 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farehouse.models.registry import Source, Tables, stored
-from farehouse.operators.concurrency import for_each
+from farehouse.models.registry import Source
 from farehouse.operators.joins import union_all
-from farehouse.plans.ingest import append_past_cursor
+from farehouse.plans.ingest import ingest_new_syncs
 from farehouse.plans.refresh import build_layer
 from farehouse.quality.data_tests import failed_checks
 from farehouse.sources.literals import small_frame
-from farehouse.sources.raw import RAW_TABLES, RawTable
 from farehouse.sources.warehouse import Destination, Warehouse, open_warehouse
 
 log = logging.getLogger(__name__)
@@ -50,7 +48,7 @@ def daily_elt_run(spark: SparkSession, source: Source, warehouse: Destination =
 
 def _steps(warehouse: Warehouse, source: Source, run_no: int) -> dict[str, Callable[[], dict]]:
     return {
-        "ingest": lambda: _ingest(warehouse, source),
+        "ingest": lambda: {"rows_written": ingest_new_syncs(warehouse, source)},
         "build_staging": lambda: _build(warehouse, "staging", run_no),
         "test_staging": lambda: _test(warehouse, "staging"),
         "build_intermediate": lambda: _build(warehouse, "intermediate", run_no),
@@ -72,16 +70,6 @@ def _run_until_failure(steps: dict[str, Callable[[], dict]], outcomes: list[dict
         log.info("%(step)s succeeded", outcome)
 
 
-def _ingest(warehouse: Warehouse, source: Source) -> dict:
-    delivered = Tables(warehouse.spark, source)
-
-    def ingest(table: RawTable) -> int:
-        target = stored(warehouse, table.name)
-        return append_past_cursor(target, delivered[table.name], "synced_at", revisit_cursor=True)
-
-    return {"rows_written": sum(for_each(warehouse.spark, ingest, RAW_TABLES))}
-
-
 def _build(warehouse: Warehouse, layer: str, run_no: int) -> dict:
     built = build_layer(warehouse, layer, warehouse, run_no)
     return {"rows_written": union_all(table.read().select() for table in built.values()).count()}

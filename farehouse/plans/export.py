@@ -36,6 +36,7 @@ def trips_wide_export(
     A rerun replaces ``exports.trips_wide`` whole. Trips without a request time get a folder too.
     """
     tables = Tables(spark, source)
+    tables.compute_facts_once()
     wide = wide_trips(
         tables["facts_trips"],
         tables["dim_cities"],

@@ -1,11 +1,11 @@
 """A full build that can be stopped and picked up again."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from contextlib import suppress
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farehouse.models.registry import MODELS, Source, stored
+from farehouse.models.registry import INPUTS, MODELS, Source, stored
 from farehouse.operators.concurrency import for_each
 from farehouse.operators.joins import union_all
 from farehouse.plans.refresh import BUILD_ORDER, measure, next_version
@@ -26,23 +26,25 @@ def attempt_build(
     """Build the tables that earlier attempts at ``build_id`` did not finish, and return them all.
 
     A table records its build in the same step that makes it visible, so what is stored always
-    tells what is left, however the last attempt ended. ``should_stop`` is asked in the middle of
-    each write, after the files are out and before the table is switched over to them.
+    tells what is left, however the last attempt ended: one that was killed is taken over. A table
+    that another job has replaced since is built again, and so is all that was made from it.
+    ``should_stop`` is asked in the middle of each write, before the table shows the new files.
     """
     steps = [names for layer in BUILD_ORDER.values() for names in layer]
     tables = {name: stored(warehouse, name) for names in steps for name in names}
-    finished = {name for name, table in tables.items() if table.notes.get("build_id") == build_id}
-    attempt = 1 + max((tables[name].notes["attempt"] for name in finished), default=0)
+    ours = {name: table.notes for name, table in tables.items() if _build_of(table) == build_id}
+    attempt = 1 + max((notes["attempt"] for notes in ours.values()), default=0)
+    finished = _still_valid(ours)
 
     def build(name: str) -> None:
-        rows = MODELS[name].described(next_version(warehouse, name, raw))
+        rows = MODELS[name].storable(next_version(warehouse, name, raw))
         files = tables[name].write_files(rows)
         if should_stop(name):
             raise BuildStopped(f"stopped while writing {name}")
         notes = {**MODELS[name].notes, "run_no": run_no, "build_id": build_id, "attempt": attempt}
-        tables[name].publish([files], rows.schema, notes)
+        tables[name].publish(files, rows.schema, notes)
 
-    with warehouse.exclusive_run(f"build {build_id}") as run_no:
+    with warehouse.exclusive_run(f"build {build_id}", take_over=True) as run_no:
         for names in steps:
             for_each(warehouse.spark, build, [name for name in names if name not in finished])
     return tables
@@ -69,3 +71,16 @@ def elt_resume_after_stop(
         measure(table, table_name=name, built_in_attempt=table.notes["attempt"])
         for name, table in attempt_build(warehouse, source, build_id).items()
     )
+
+
+def _build_of(table: Table) -> str | None:
+    return table.notes.get("build_id")
+
+
+def _still_valid(built: Mapping[str, Mapping]) -> set[str]:
+    """Of the notes of a build's tables, in build order, those whose inputs have not changed."""
+    valid = {name: 0 for name in INPUTS}
+    for name, notes in built.items():
+        if all(each in valid and valid[each] <= notes["run_no"] for each in MODELS[name].inputs):
+            valid[name] = notes["run_no"]
+    return set(valid)

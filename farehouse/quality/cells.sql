@@ -7,19 +7,6 @@ WITH records AS (
     WHERE record_id >= 0
     QUALIFY row_number() OVER (PARTITION BY table_name, record_id
                                ORDER BY first_by NULLS FIRST, load_seq) = 1
-), lists (input, column_name, accepted) AS (
-    VALUES ('trips_raw', 'status', ['completed', 'cancelled', 'no_show']),
-           ('trips_raw', 'payment_method', ['card', 'wallet', 'cash']),
-           ('payments_raw', 'payment_status', ['success', 'failed']),
-           ('payments_raw', 'payment_provider', ['stripe', 'paypal']),
-           ('drivers_raw', 'driver_status', ['active', 'suspended', 'inactive']),
-           ('driver_status_events_raw', 'status', ['online', 'offline'])
-), links (input, column_name, parent) AS (
-    VALUES ('driver_status_events_raw', 'driver_id', 'drivers_raw'),
-           ('payments_raw', 'trip_id', 'trips_raw'),
-           ('trips_raw', 'rider_id', 'riders_raw'),
-           ('trips_raw', 'driver_id', 'drivers_raw'),
-           ('trips_raw', 'city_id', 'cities_raw')
 ), ids AS (
     SELECT DISTINCT layer, input AS parent, record_id::VARCHAR AS value, true AS known FROM records
 )
@@ -30,7 +17,7 @@ SELECT layer, table_name, record_id, column_name, value, is_key, accepted, paren
 FROM (SELECT *, column_name = map_keys(fields)[1] AS is_key
       FROM (SELECT *, unnest(map_keys(fields)) AS column_name, unnest(map_values(fields)) AS value
             FROM records))
-LEFT JOIN lists USING (input, column_name)
-LEFT JOIN links USING (input, column_name)
+LEFT JOIN accepted_lists USING (input, column_name)
+LEFT JOIN table_links USING (input, column_name)
 LEFT JOIN ids USING (layer, parent, value)
 WHERE column_name NOT IN ('load_seq', 'synced_at')

@@ -156,7 +156,7 @@ def top_drivers_by_revenue(spark: SparkSession, source: Source, places: int = 10
     last.
     """
     tables = Tables(spark, source)
-    return top_earners(tables["facts_trips"], tables["stg_drivers"], places)
+    return top_earners(tables["facts_trips"], tables["dim_drivers"], places)
 
 
 def city_top_drivers_monthly(spark: SparkSession, source: Source, places: int = 10) -> DataFrame:
@@ -165,7 +165,7 @@ def city_top_drivers_monthly(spark: SparkSession, source: Source, places: int =
     A trip counts in the city where it was made, not in its driver's home city.
     """
     tables = Tables(spark, source)
-    return monthly_leaders(tables["facts_trips"], tables["stg_drivers"], places)
+    return monthly_leaders(tables["facts_trips"], tables["dim_drivers"], places)
 
 
 def city_daily_revenue(spark: SparkSession, source: Source) -> DataFrame:

@@ -2,27 +2,31 @@
 
 Overwriting a Parquet folder empties it before the new rows are there, so a crash loses the table
 and a job cannot read the table that it is changing. Here every write goes to a new folder, and
-once it is complete one small journal entry names the paths that now make up the table::
+once it is complete one small journal entry names the folders that now make up the table::
 
     <table>/data/<folder>/*.parquet     the rows of one write
-    <table>/_versions/<number>.json     paths, schema and notes; the highest number counts
+    <table>/_versions/<number>.json     folders, schema and notes; the highest number counts
     <table>/state/<name>/data/...       side tables that change together with this one
 
-No file is ever overwritten or removed; ``unused_paths`` tells housekeeping what may go. Where a
-lakehouse table format is available, this is the one class to swap for it.
+A merge writes only its own rows and deletions. Reading lays them over the older rows, and
+``compact`` folds them in. No file is ever overwritten or removed; ``unused_paths`` tells
+housekeeping what may go. Where a lakehouse table format is available, this is the one class to
+swap for it.
 """
 
 from collections.abc import Iterable, Mapping, Sequence
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, IntegerType, StructField, StructType
 
-from farehouse.operators.joins import lookup, within_range
+from farehouse.operators.joins import lookup, union_all
+from farehouse.operators.keys import Keys, clustered
 from farehouse.sources.files import Folder, Journal
 
-# Up to this many files, reading or rewriting them all is cheaper than finding out which to skip.
-FEW_FILES = 32
+# What the rows of a merge carry besides the table's columns.
+_MERGE_FIELDS = [StructField("_merge_no", IntegerType()), StructField("_cleared", BooleanType())]
 
 
 class MissingTable(LookupError):
@@ -50,42 +54,42 @@ class Table:
 
     @property
     def notes(self) -> Mapping:
-        """The newest value of every note that a change has stored."""
+        """The newest value of every note stored since the table was last replaced."""
         return self._version.get("notes", {})
 
     @property
     def paths(self) -> list[str]:
-        """The folders and files that hold the current rows, for tools that read plain Parquet."""
-        return [self._path_of(part) for part in self._parts]
+        """The folders in use. Just one, as after ``replace`` or ``compact``, is plain Parquet."""
+        return [self._path_of(part) for part in (*self._parts, *self._merges)]
 
     def read(self) -> DataFrame:
         """The current rows. Later changes to the table do not affect the result."""
-        return self._scan(self._parts, self._schema)
-
-    def near(self, keys: DataFrame) -> DataFrame:
-        """The rows that could match one of ``keys``, going by the range of their first column.
-
-        Ids mostly rise with time, so a recent batch rules out nearly all of a long history.
-        """
-        return within_range(self.read(), keys, keys.columns[0])
+        older = self._scan(self._parts, self._schema)
+        if not self._merges:
+            return older
+        key, merged = self._version["key"], self._merged(self._merges)
+        newest_first = Window.partitionBy(*key).orderBy(F.desc("_merge_no"))
+        ranked = merged.withColumn("_rank", F.rank().over(newest_first))
+        newer = ranked.where((F.col("_rank") == 1) & F.isnull("_cleared")).select(older.columns)
+        return lookup(older, merged.select(*key).distinct(), key, "anti").union(newer)
 
     def matching(self, keys: DataFrame) -> DataFrame:
         """The rows that agree with a row of ``keys`` in all of its columns; null equals null."""
-        keys = keys.distinct()
-        holding, _ = self._locate(keys)
-        return lookup(self._scan(holding, self._schema), keys, keys.columns, "semi")
+        return Keys(keys).select_from(self.read())
 
     def replace(
         self, rows: DataFrame, notes: Mapping | None = None, partition_by: str | None = None
     ) -> None:
-        """Make ``rows`` the whole table."""
-        self.publish([self.write_files(rows, partition_by)], rows.schema, notes)
+        """Make ``rows`` the whole table, and ``notes`` all of its notes."""
+        self.publish(self.write_files(rows, partition_by), rows.schema, notes, partition_by)
 
     def append(self, rows: DataFrame, notes: Mapping | None = None) -> DataFrame:
-        """Add ``rows``, and return them as stored."""
+        """Add ``rows`` to a table that is not merged into, and return them as stored."""
+        if self._merges:
+            raise ValueError(f"{self.location} must be compacted before rows are appended")
         part = self.write_files(rows)
-        self.publish([*self._parts, part], rows.schema, notes)
-        return self._scan([part], rows.schema)
+        self._change(rows.schema, notes, parts=[*self._parts, part])
+        return self.read_files(part, rows.schema)
 
     def replace_partitions(self, rows: DataFrame, column: str) -> None:
         """Store one folder per value of ``column``, in place of earlier folders of those values.
@@ -95,7 +99,8 @@ class Table:
         part = self.write_files(rows, column)
         written = [name for name in self._names_in(part) if name.startswith(f"{column}=")]
         kept = [old for old in self._parts if old.split("/")[-1] not in written]
-        self.publish(kept + [f"{part}/{name}" for name in written], rows.drop(column).schema)
+        parts = kept + [f"{part}/{name}" for name in written]
+        self._change(rows.drop(column).schema, None, parts=parts, partition_by=column)
 
     def merge(
         self,
@@ -106,33 +111,46 @@ class Table:
     ) -> DataFrame:
         """Put ``rows`` in place of the stored rows with the same ``key``; return them as stored.
 
-        ``scope`` lists the keys to clear where these are more than the keys of ``rows``, which
-        is how rows are deleted. Null keys equal each other. Files that hold none of the keys
-        are left as they are.
+        ``scope`` lists further keys to clear, which is how rows are deleted. Null keys equal each
+        other. Nothing that is stored is read or rewritten, so a merge costs what its batch does.
         """
-        part = self.write_files(rows)
-        written = self._scan([part], rows.schema)
-        cleared = written.select(*key) if scope is None else scope.select(*key).distinct()
-        kept = self._parts_without(cleared) if self.exists else []
-        self.publish([*kept, part], rows.schema, notes)
-        return written
+        if not self.exists:
+            return self.append(clustered(rows, *key), notes)
+        if self._merges and list(key) != self._version["key"]:
+            raise ValueError(f"{self.location} is merged by {self._version['key']}")
+        cleared = []
+        if scope is not None:
+            cleared.append(scope.select(*key).distinct().withColumn("_cleared", F.lit(True)))
+        numbered = union_all([rows, *cleared]).withColumn("_merge_no", F.lit(len(self._merges)))
+        part = self.write_files(numbered)
+        self._change(rows.schema, notes, merges=[*self._merges, part], key=list(key))
+        return self._merged([part]).where(F.isnull("_cleared")).select(rows.columns)
+
+    def note(self, notes: Mapping) -> None:
+        """Store notes, and any changes to the side tables, without changing the rows."""
+        self._record({"notes": {**self.notes, **notes}})
 
     def compact(self, *order: str) -> None:
-        """Rewrite the small files of many batches, those of the side tables too, as few files.
+        """Fold the batches of the table and of its side tables into one folder each.
 
-        Each file then covers a range of ``order``, by default of the first column.
+        Each file then covers a range of ``order``, by default of the key or the first column. A
+        table with a folder per value stays as it is, since each of those was written whole.
         """
         for companion in self._companions():
             companion.compact()
-        rows = self.read()
-        self.replace(rows.repartitionByRange(*(order or rows.columns[:1])))
+        if self._version.get("partition_by"):
+            self.note({})
+        else:
+            rows = self.read()
+            order = order or self._version.get("key") or rows.columns[:1]
+            self.replace(clustered(rows, *order), self.notes)
 
     def unused_paths(self) -> list[str]:
         """What earlier versions and failed writes left behind, for housekeeping to remove.
 
         Ask while no job writes to the table, and give running readers time to finish.
         """
-        used = set(self._parts)
+        used = {*self._parts, *self._merges}
         partly_used = {part.split("/")[0] for part in used} - used
         stored = [name for name in self._names_in("") if name not in partly_used]
         stored += [f"{folder}/{name}" for folder in partly_used for name in self._names_in(folder)]
@@ -145,20 +163,30 @@ class Table:
         return _Companion(self.spark, f"{self.location}/state/{name}", version)
 
     def write_files(self, rows: DataFrame, partition_by: str | None = None) -> str:
-        """The first half of a change: write rows to a new folder that readers do not see yet."""
+        """The first half of ``replace``: write rows to a new folder that readers do not see yet."""
         part = uuid4().hex
         rows.write.parquet(self._path_of(part), partitionBy=partition_by)
         return part
 
-    def publish(self, parts: list[str], schema: StructType, notes: Mapping | None = None) -> None:
-        """The second half of a change: make ``parts`` the table, and add to its notes."""
-        notes = {**self.notes, **(notes or {})}
-        self._record({"parts": parts, "schema": schema.jsonValue(), "notes": notes})
+    def read_files(self, part: str, schema: StructType) -> DataFrame:
+        """The rows that ``write_files`` wrote."""
+        return self._scan([part], schema)
+
+    def publish(
+        self, part: str, schema: StructType, notes: Mapping | None, partition_by: str | None = None
+    ) -> None:
+        """The second half of ``replace``: make that folder the table."""
+        layout = {"parts": [part], "merges": [], "partition_by": partition_by}
+        self._record({**layout, "schema": schema.jsonValue(), "notes": dict(notes or {})})
 
     @property
     def _parts(self) -> list[str]:
         return self._version.get("parts", [])
 
+    @property
+    def _merges(self) -> list[str]:
+        return self._version.get("merges", [])
+
     @property
     def _schema(self) -> StructType:
         if not self.exists:
@@ -175,6 +203,10 @@ class Table:
         versions = self._version.get("companions", {})
         return [self.companion(name) for name, version in versions.items() if version]
 
+    def _change(self, schema: StructType, notes: Mapping | None, **layout: object) -> None:
+        notes = {**self.notes, **(notes or {})}
+        self._record({**layout, "schema": schema.jsonValue(), "notes": notes})
+
     def _record(self, change: dict) -> None:
         self._journal.add({**self._version, **change})
         self._version.update(change)
@@ -182,26 +214,8 @@ class Table:
     def _scan(self, parts: Iterable[str], schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(*map(self._path_of, parts))
 
-    def _locate(self, keys: DataFrame) -> tuple[list[str], list[str]]:
-        """The files that may hold a row of ``keys``, and the others. Only key columns are read."""
-        files = set(map(_folder_and_name, self.read().inputFiles()))
-        if len(files) <= FEW_FILES:
-            return sorted(files), []
-        located = self.near(keys).select(*keys.columns, "_metadata.file_path")
-        hits = lookup(located, keys, keys.columns, "semi").select("file_path").distinct()
-        holding = {_folder_and_name(hit.file_path) for hit in hits.collect()}
-        return sorted(holding), sorted(files - holding)
-
-    def _parts_without(self, keys: DataFrame) -> list[str]:
-        """Parts that hold all current rows but those of ``keys``."""
-        holding, others = self._locate(keys)
-        if not holding:
-            return self._parts
-        rest = lookup(self._scan(holding, self._schema), keys, keys.columns, "anti")
-        if len(holding) + len(others) > FEW_FILES:
-            # In key order, these rows are out of the way of later merges of recent keys.
-            rest = rest.repartitionByRange(*keys.columns)
-        return [*others, self.write_files(rest)]
+    def _merged(self, parts: Iterable[str]) -> DataFrame:
+        return self._scan(parts, StructType([*self._schema, *_MERGE_FIELDS]))
 
 
 class _Companion(Table):
@@ -214,7 +228,3 @@ class _Companion(Table):
 
     def _record(self, change: dict) -> None:
         self._version.update(change)
-
-
-def _folder_and_name(file: str) -> str:
-    return "/".join(file.split("/")[-2:])

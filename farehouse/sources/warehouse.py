@@ -50,11 +50,15 @@ class Warehouse:
         return Table(self.spark, self.location_of(layer, name))
 
     @contextmanager
-    def exclusive_run(self, job: str) -> Iterator[int]:
-        """Hold the warehouse for one run and yield the run's number, counted from 1."""
+    def exclusive_run(self, job: str, take_over: bool = False) -> Iterator[int]:
+        """Hold the warehouse for one run and yield the run's number, counted from 1.
+
+        With ``take_over``, an active run of the same ``job`` is taken to have been killed. Should
+        it be alive after all, it fails when it ends.
+        """
         runs = self._runs()
         last = runs.last()
-        if last.get("active"):
+        if last.get("active") and not (take_over and last["job"] == job):
             raise RunInProgress(f"run {last['run_no']} ({last['job']}) is active in {self.root}")
         run = {"run_no": last.get("run_no", 0) + 1, "job": job}
         try:

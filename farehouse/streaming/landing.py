@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farehouse.landing.records import accepted, outcomes, rejected, type_records
+from farehouse.operators.keys import Keys, clustered
 from farehouse.sources.raw import LANDING
 from farehouse.sources.scratch import materialize
 from farehouse.sources.table import Table
@@ -28,7 +29,7 @@ def stream_landing_payments(
     def append(batch: DataFrame, notes: Mapping) -> None:
         typed = materialize(type_records(batch, "payments"))
         rejects.append(_unseen(rejected(typed), rejects))
-        payments.append(_unseen(accepted(typed), payments), notes)
+        payments.append(clustered(_unseen(accepted(typed), payments), "load_seq"), notes)
 
     landed = feed.read(spark, source, LANDING).where(F.col("source_table") == "payments")
     feed.run(landed, payments, append)
@@ -39,5 +40,5 @@ def _unseen(records: DataFrame, table: Table) -> DataFrame:
     """A retried write may repeat a record in any later file, so no watermark can be relied on."""
     if not table.exists:
         return records
-    stored = table.near(records.select("load_seq"))
+    stored = table.read().where(Keys(records.select("load_seq")).nearby())
     return records.join(stored, "load_seq", "anti").select(records.columns)

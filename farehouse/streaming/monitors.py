@@ -14,6 +14,7 @@ from farehouse.functions.rides import completed, failed
 from farehouse.functions.times import HOUR, QUARTER_HOUR, floor_to, interval
 from farehouse.incremental.staging_log import StagingLog
 from farehouse.operators.joins import union_all
+from farehouse.operators.keys import Keys
 from farehouse.sources.raw import PAYMENTS, TRIPS
 from farehouse.sources.warehouse import Destination, open_warehouse
 from farehouse.streaming.feed import CATCH_UP, Feed
@@ -21,7 +22,7 @@ from farehouse.streaming.feed import CATCH_UP, Feed
 ARRIVAL_ORDER = ("synced_at", "load_seq")
 MAX_DELAY = 48 * HOUR
 
-# Time comes first in these keys, so that a merge can skip the files of past periods.
+# Time comes first in these keys, so that a lookup can skip the files of past periods.
 CITY_HOUR = ["hour_start", "city_id"]
 PROVIDER_PERIOD = ["period_start", "payment_provider"]
 
@@ -83,7 +84,7 @@ def stream_city_hourly_demand(
 
     def recount(batch: DataFrame, notes: Mapping) -> None:
         entries = first_arrivals.take_in(batch)
-        trips = first_arrivals.staged(entries.select(CITY_HOUR)) if demand.exists else entries
+        trips = first_arrivals.staged(Keys(entries.select(CITY_HOUR))) if demand.exists else entries
         demand.merge(hourly_demand(trips), CITY_HOUR, notes, scope=entries)
 
     requests = (

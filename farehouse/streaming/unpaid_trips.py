@@ -1,8 +1,8 @@
 """Alerts for completed trips that are not paid within an hour of dropoff.
 
-Both streams must come in the order of their syncs. The newest sync of each then acts as its
-clock: a trip is decided once no timely payment can still arrive for it, and a payment is
-forgotten once no timely trip can. The state so holds about two days of rows.
+The newest sync of the payments is the clock: a trip is decided once no timely payment can still
+arrive for it. Successful payments are kept and looked up by trip, so files may come in any order.
+A trip that is far behind still finds its payment, and such a payment withdraws its trip's alert.
 
 A stream-stream join would pair every row of a trip with every one of its payments in one task,
 and could not decide the trips that are still waiting when the input ends.
@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from farehouse.functions.columns import holds, one_row_each, record
 from farehouse.functions.rides import completed, succeeded
 from farehouse.functions.times import HOUR, floor_to, interval, timestamp
-from farehouse.operators.concurrency import together
-from farehouse.operators.joins import lookup
+from farehouse.operators.joins import lookup, union_all
+from farehouse.operators.keys import Keys, clustered
 from farehouse.sources.raw import PAYMENTS, TRIPS, RawTable
 from farehouse.sources.scratch import materialize
 from farehouse.sources.table import Table
@@ -28,6 +28,7 @@ from farehouse.streaming.monitors import MAX_DELAY, on_time
 
 GRACE = HOUR
 ALERT_KEY = ["trip_id", "dropoff_at"]
+TIMED_TRIP = ["trip_id", "time"]
 
 
 def mark_paid(dropoffs: DataFrame, payments: DataFrame) -> DataFrame:
@@ -69,8 +70,8 @@ def stream_unpaid_trip_alerts(
 
     Rows synced more than 48 hours after their time are ignored, and an alert goes to
     ``live.unpaid_trip_alerts`` once that long has passed. With ``end_of_input`` the trips still
-    waiting when the stream stops are alerted too. Should it go on after all and bring their
-    payments, those alerts are withdrawn.
+    waiting when the stream stops are alerted too; a scheduled catch-up must leave it off, as the
+    command line does. Should the input go on after all, their payments withdraw those alerts.
     """
     alerts = open_warehouse(spark, warehouse).table("live", "unpaid_trip_alerts")
     dropoffs = _timed(feed.read(spark, source, TRIPS), TRIPS, "dropoff_at", completed())
@@ -93,37 +94,32 @@ def _timed(rows: DataFrame, table: RawTable, time: str, counts: Column) -> DataF
 
 
 def _decide(alerts: Table, batch: DataFrame, notes: Mapping) -> None:
-    """Settle the waiting and new trips that a batch allows to, and keep the others waiting."""
-    waiting, recent = alerts.companion("waiting_trips"), alerts.companion("recent_payments")
+    """Judge the trips that are new, newly paid or newly overdue; others are left as they are."""
+    waiting, payments = alerts.companion("waiting_trips"), alerts.companion("payments")
     batch = materialize(batch)
-    clocks = _advanced(alerts.notes.get("clocks", {}), batch)
-
-    def so_far(table: RawTable, state: Table) -> DataFrame:
-        new = batch.where((F.col("side") == table.name) & F.isnotnull("time"))
-        new = new.select("trip_id", "time")
-        return state.read().union(new) if state.exists else new
-
-    def may_still_meet(table: RawTable) -> Column:
-        clock = timestamp(clocks.get(table.name, datetime.min))
-        return F.col("time") + interval(GRACE + MAX_DELAY) >= clock
-
-    payments, is_paid = so_far(PAYMENTS, recent), F.col("is_paid")
-    dropoffs = materialize(mark_paid(so_far(TRIPS, waiting).distinct(), payments))
-    must_wait = ~is_paid & may_still_meet(PAYMENTS)
-    together(
-        alerts.spark,
-        lambda: waiting.replace(dropoffs.where(must_wait).drop("is_paid")),
-        lambda: recent.replace(payments.where(may_still_meet(TRIPS))),
-    )
-    settled = dropoffs.where(~must_wait)
+    # As text, the clock sorts like the time and fits into the notes.
+    newest = batch.where(F.col("side") == PAYMENTS.name).agg(F.max("synced_at")).first()[0]
+    clock = max(str(newest or datetime.min), alerts.notes.get("clock", ""))
+    is_overdue = F.col("time") < timestamp(clock) - interval(GRACE + MAX_DELAY)
+
+    def arrived(table: RawTable) -> DataFrame:
+        return batch.where(F.col("side") == table.name).select(TIMED_TRIP).dropna().distinct()
+
+    dropoffs, paid = arrived(TRIPS), payments.append(clustered(arrived(PAYMENTS), "trip_id"))
+    if alerts.exists:
+        still_waiting = waiting.read()
+        unpaid = still_waiting.union(alerts.read().select(ALERT_KEY))
+        newly_paid = Keys(paid.select("trip_id")).select_from(unpaid)
+        reopened = union_all([dropoffs, newly_paid, still_waiting.where(is_overdue)])
+        dropoffs = materialize(reopened.distinct())
+        paid = payments.matching(dropoffs.select("trip_id"))
+
+    judged, is_paid = materialize(mark_paid(dropoffs, paid)), F.col("is_paid")
+    must_wait = ~is_paid & ~is_overdue
+    waiting.merge(judged.where(must_wait).drop("is_paid"), TIMED_TRIP, scope=judged)
+    settled = judged.where(~must_wait)
     raised = _as_alerts(settled.where(~is_paid))
-    alerts.merge(raised, ALERT_KEY, {**notes, "clocks": clocks}, scope=_as_alerts(settled))
-
-
-def _advanced(clocks: Mapping[str, str], batch: DataFrame) -> dict[str, str]:
-    """Each stream's newest sync so far, as text that sorts like the time."""
-    newest = batch.groupBy("side").agg(F.max("synced_at")).collect()
-    return {**clocks, **{side: max(str(sync), clocks.get(side, "")) for side, sync in newest}}
+    alerts.merge(raised, ALERT_KEY, {**notes, "clock": clock}, scope=_as_alerts(settled))
 
 
 def _as_alerts(dropoffs: DataFrame) -> DataFrame:
