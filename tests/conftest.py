@@ -3,6 +3,8 @@ from pathlib import Path
 
 import pytest
 
+from farehouse.jobs import JOBS
+from farehouse.models.registry import INPUTS
 from farehouse.session import build_session
 from farehouse.sources.warehouse import Warehouse
 from tests.support.messy import messy_tables
@@ -81,6 +83,17 @@ def source(tmp_path):
     return lambda **tables: write_source(tmp_path / "source", tables)
 
 
+@pytest.fixture
+def job(spark, source):
+    """Runs a job by name. Keywords are the rows of raw tables, or else the job's parameters."""
+
+    def run(name, **keywords):
+        tables = {table: keywords.pop(table) for table in INPUTS if table in keywords}
+        return JOBS[name](spark, source(**tables), **keywords)
+
+    return run
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"))

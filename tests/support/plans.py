@@ -1,6 +1,10 @@
 """Looking at how Spark runs a query."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from unittest.mock import patch
+
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 # Makes Spark plan small test tables as it would plan large ones.
@@ -9,6 +13,8 @@ AS_IF_LARGE = {
     "spark.sql.adaptive.coalescePartitions.enabled": False,
     "spark.sql.shuffle.partitions": 32,
 }
+# Plan nodes that pair all rows, or that pass them through Python.
+UNSCALABLE_STEPS = ("CartesianProduct", "NestedLoopJoin", "EvalPython", "InPandas", "InArrow")
 
 
 def plan_of(result: DataFrame) -> str:
@@ -16,6 +22,25 @@ def plan_of(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def unscalable_steps(result: DataFrame) -> set[str]:
+    """Those of the ``UNSCALABLE_STEPS`` that a plan has."""
+    plan = plan_of(result)
+    return {step for step in UNSCALABLE_STEPS if step in plan}
+
+
+@contextmanager
+def watching_writes(look_at: Callable[[DataFrame], object]) -> Iterator[None]:
+    """Show ``look_at`` every frame that any thread writes, to a table or to scratch space."""
+    write = DataFrameWriter.parquet
+
+    def look_and_write(writer, *arguments, **keywords):
+        look_at(writer._df)
+        write(writer, *arguments, **keywords)
+
+    with patch.object(DataFrameWriter, "parquet", look_and_write):
+        yield
+
+
 def largest_task_share(result: DataFrame) -> float:
     """The share of the rows that the busiest task of the last stage puts out."""
     tasks = result.withColumn("task", F.spark_partition_id()).toArrow()["task"].to_pandas()

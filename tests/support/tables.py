@@ -132,6 +132,12 @@ def event(event_id, status="online", **changes):
     return _loaded(changes, event_id=event_id, driver_id=1, status=status, event_timestamp=NOON)
 
 
+def shift(event_id, from_hour, to_hour):
+    """A sign-on and, under the next id, a sign-off."""
+    sign_on = event(event_id, event_timestamp=at(hours=from_hour))
+    return sign_on, event(event_id + 1, "offline", event_timestamp=at(hours=to_hour))
+
+
 def landed(payload, source_table="trips", **changes):
     return _loaded(changes, source_table=source_table, payload=payload)
 

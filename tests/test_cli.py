@@ -47,6 +47,13 @@ def test_a_day_in_the_life_of_a_warehouse(spark, source, in_warehouse, tmp_path,
     assert main(["daily_elt_run", *folder, *routed], spark) == 1
 
 
+def test_a_scheduled_catch_up_raises_no_alert_before_it_is_due(spark, source, warehouse):
+    folders = ["--source", source(trips_raw=[trip(1)]), "--warehouse", warehouse.root]
+    for options, alerts in ([], 0), (["--end-of-input"], 1):
+        main(["stream_unpaid_trip_alerts", *folders, *options], spark)
+        assert warehouse.table("live", "unpaid_trip_alerts").read().count() == alerts
+
+
 def test_a_compacted_table_lists_its_old_files_as_unused(spark, warehouse, in_warehouse, capsys):
     table = warehouse.table("live", "numbers")
     table.append(spark.range(2))

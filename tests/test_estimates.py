@@ -96,3 +96,12 @@ def test_noisy_drivers_among_more_than_the_sketch_can_track(spark):
     assert rows(noisy_drivers(events, 0.0075), "driver_id", "estimated_rows") == [
         (driver_id, pytest.approx(exact[driver_id], abs=600)) for driver_id in (-3, -1)
     ]
+
+
+def test_a_small_share_is_answered_in_full_or_refused(spark):
+    events = spark.range(0, 160_000, 1, 4).selectExpr(
+        "id % 8000 AS driver_id", "TIMESTAMP_NTZ '2026-03-02 00:00:00' AS synced_at"
+    )
+    assert noisy_drivers(events, 0.0001).count() == 8000
+    with pytest.raises(ValueError, match="shares from"):
+        noisy_drivers(events, 0.00001)

@@ -4,6 +4,7 @@ import pytest
 
 from farehouse.operators.graph import connected_components, nearest_seeds
 from tests.support.compare import rows
+from tests.support.plans import watching_writes
 
 random = Random(5)
 SHUFFLED = random.sample(range(-300, 300), 600)
@@ -56,3 +57,11 @@ def test_nearest_seeds_equal_a_breadth_first_search(spark, memberships, seeds):
         spark.createDataFrame([(seed,) for seed in seeds], "node LONG"),
     )
     assert rows(found) == sorted((node, *way) for node, way in reached.items())
+
+
+def test_every_hop_has_less_to_search(spark):
+    chain = spark.range(10).selectExpr("id DIV 2 + id % 2 AS node", "id DIV 2 AS shared")
+    sizes = []
+    with watching_writes(lambda frame: "group" in frame.columns and sizes.append(frame.count())):
+        nearest_seeds(chain, spark.range(1))
+    assert sizes == [10, 8, 6, 4, 2, 0]

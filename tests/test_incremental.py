@@ -1,7 +1,10 @@
 """Incremental tables do not depend on restarts, repeats or where the runs were cut."""
 
 from datetime import datetime
+from functools import partial
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from farehouse.business_dates import RUN_CUTS
@@ -46,14 +49,56 @@ def test_crashes_restarts_and_repeats_change_nothing(spark, messy, warehouse, na
         ("trips_latest_state_upsert", "trips_latest_state_upsert"),
     ],
 )
-def test_other_cuts_with_file_skipping_equal_a_rebuild(spark, messy, monkeypatch, name, rebuilt):
-    monkeypatch.setattr("farehouse.sources.table.FEW_FILES", 0)
+def test_other_cuts_equal_a_rebuild(spark, messy, name, rebuilt):
     days = [datetime(2020, 1, 1), datetime(2026, 2, 1), datetime(2026, 5, 7, 2)]
     cuts = [*days, datetime(2026, 6, 1), None]
     merged = JOBS[name](spark, messy, cuts=cuts)
     assert_same(merged.drop("last_changed_run"), stated(messy, rebuilt))
 
 
+def test_a_days_merge_writes_a_small_multiple_of_what_it_changes(spark, small, warehouse):
+    def run(day):
+        facts = JOBS["facts_trips_incremental_merge"](spark, small, warehouse, [day])
+        files = Path(warehouse.root).rglob("*.parquet")
+        return facts, sum(pq.read_metadata(file).num_rows for file in files)
+
+    _, written_before = run(datetime(2026, 5, 10, 1))
+    facts, written = run(datetime(2026, 5, 11, 1))
+    changed = facts.where("last_changed_run = 2")
+    assert not changed.where("requested_at < '2026-05-08'").isEmpty()
+    assert written - written_before < 4 * changed.count() < facts.count() / 10
+
+
+def test_a_reset_leaves_no_drift_and_merges_go_on_from_it(job, warehouse):
+    events = [
+        event(1),
+        event(1, "offline", event_timestamp=at(hours=5), **NEXT_DAY),
+        event(2, event_timestamp=at(hours=-1), **NEXT_DAY),
+        event(3, event_timestamp=at(hours=-2)),
+    ]
+    drift = partial(job, "status_events_merge_drift", warehouse=warehouse)
+    found = rows(drift(driver_status_events_raw=events, cuts=[at(hours=1), None]))
+    assert [row[:2] for row in found] == [(1, "changed"), (2, "missing")]
+    with crash_before_commit(), pytest.raises(Crash):
+        job("status_events_reset", warehouse=warehouse)
+    assert rows(drift(cuts=[])) == found
+    job("status_events_reset", warehouse=warehouse)
+    assert rows(drift(cuts=[])) == []
+
+    refreshed = job(
+        "status_events_full_refresh",
+        driver_status_events_raw=[event(4, event_timestamp=at(hours=1), synced_at=at(days=2))],
+        cuts=[at(hours=1), at(days=1), None],
+        refresh_at=at(days=1),
+    )
+    assert rows(refreshed, "event_id", "refresh_effect", "merged_after") == [
+        (1, "corrected", True),
+        (2, "recovered", False),
+        (3, "unchanged", False),
+        (4, None, True),
+    ]
+
+
 def test_the_mark_loses_late_events_that_a_lookback_saves(spark, source):
     folder = source(
         driver_status_events_raw=[

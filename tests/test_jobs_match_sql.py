@@ -1,5 +1,6 @@
 """Every job whose result SQL can state returns exactly that."""
 
+from collections import defaultdict
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -7,13 +8,14 @@ import pytest
 from farehouse import plain_sql
 from farehouse.jobs import JOBS
 from tests.support.compare import assert_same, stated
-from tests.support.plans import plan_of
+from tests.support.plans import unscalable_steps, watching_writes
 
 STATED_JOBS = [name for name in JOBS if name in plain_sql.FILES]
 
 # The jobs that report on a fixed list of things, and so return rows even without input.
 ROWS_WITHOUT_INPUT = {
     "approx_raw_column_profile": 45,
+    "daily_elt_incremental_run": 60,
     "daily_elt_run": 6,
     "elt_backfill_missed_runs": 20,
     "elt_resume_after_stop": 15,
@@ -21,33 +23,44 @@ ROWS_WITHOUT_INPUT = {
     "mart_catalog": 46,
     "mart_data_tests": 11,
     "mart_reconciliation": 6,
+    "nightly_merge_run": 15,
     "raw_ingest_key_cursor": 18,
     "source_data_tests": 60,
     "source_freshness": 1,
     "staging_data_tests": 62,
     "staging_row_accounting": 6,
+    "warehouse_data_dictionary": 162,
     "warehouse_full_refresh": 15,
 }
-# Plan nodes that pair all rows, or that pass them through Python.
-UNSCALABLE_STEPS = ("CartesianProduct", "NestedLoopJoin", "EvalPython", "InPandas")
+# Threads and streams inherit this property of the job that starts them.
+WATCHED_JOB = "farehouse.tests.job"
 
 
 @pytest.fixture(scope="module")
 def runs(request, spark):
     """Starts the selected tests' jobs a few at a time, since one alone leaves most cores idle."""
 
-    def run(name, folder):
+    flaws = defaultdict(set)
+
+    def look_at(frame):
+        if name := spark.sparkContext.getLocalProperty(WATCHED_JOB):
+            flaws[name] |= unscalable_steps(frame)
+
+    def run(name, folder, tables):
+        spark.sparkContext.setLocalProperty(WATCHED_JOB, name if tables == "messy" else None)
         result = JOBS[name](spark, folder)
-        return result.toArrow(), plan_of(result)
+        look_at(result)
+        return result.toArrow(), flaws[name]
 
     selected = [item for item in request.session.items if item.module is request.module]
     cases = [(item.callspec.params["name"], item.callspec.params["tables"]) for item in selected]
     pool = ThreadPoolExecutor(max_workers=6)
-    yield {
-        (name, tables): pool.submit(run, name, request.getfixturevalue(tables))
-        for name, tables in dict.fromkeys(cases)
-    }
-    pool.shutdown(cancel_futures=True)
+    with watching_writes(look_at):
+        yield {
+            (name, tables): pool.submit(run, name, request.getfixturevalue(tables), tables)
+            for name, tables in dict.fromkeys(cases)
+        }
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", STATED_JOBS)
@@ -68,6 +81,6 @@ def test_no_input_is_no_error(runs, name, tables):
 
 @pytest.mark.parametrize("name", JOBS)
 @pytest.mark.parametrize("tables", ["messy"])
-def test_the_plan_has_no_step_that_cannot_scale(runs, name, tables):
-    _, plan = runs[name, tables].result()
-    assert [step for step in UNSCALABLE_STEPS if step in plan] == []
+def test_neither_the_result_nor_any_write_has_a_step_that_cannot_scale(runs, name, tables):
+    _, flaws = runs[name, tables].result()
+    assert flaws == set()

@@ -29,6 +29,11 @@ WHOLE_PAYLOADS = [
     json.dumps({"note": 'long "text": 1 \\ ' * 20_000, "trip_id": 6}),
     json.dumps({**{f"field {number}": None for number in range(3000)}, "trip_id": 7}),
     json.dumps({"checksum": 10**1500, "checksums": [10**1500], "trip_id": 8}),
+    '{"trip_id":9,"note":' + "[" * 1200 + "]" * 1200 + "}",
+    '{"trip_id":10,"note":' + '{"a":' * 1200 + "null" + "}" * 1201,
+    json.dumps({"n" * 60_000: None, "note": {"\u00e9" * 60_000: 1}, "trip_id": 11}),
+    *['{"%s\\q":1}' % ("n" * 60_000), '{,"a":1}', '{"a":[1,"b":2]}', '{"a":[1}}', '{"a":{"b":1]}'],
+    *['[{"a":1}]', '{"name":"x","null":"y"}', '{"a":"{\\"b\\":null}","c" : null }'],
 ]
 VALUES = [
     *["0", "-0", "12", '"12"', '"007"', "007"],

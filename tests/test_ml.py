@@ -117,6 +117,11 @@ def test_the_forecast_beats_a_flat_mean(spark, folder):
     assert errors.forecast_requests <= allowed * errors.flat
 
 
+def test_the_forecast_forgets_no_history(job):
+    forecast = job("city_demand_forecast", trips_raw=[trip(1, requested_at=at(weeks=-20))])
+    assert all(requests > 0 for (requests,) in rows(forecast, "forecast_requests"))
+
+
 @pytest.mark.parametrize("name", STORED_MODELS)
 def test_a_stored_model_scores_like_the_fresh_one(spark, messy, warehouse, name):
     with pytest.raises(MissingTable):

@@ -1,17 +1,21 @@
 """The core models read, shuffle and broadcast no more than they must."""
 
 import re
+from dataclasses import replace
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from farehouse.incremental.progress import next_run
 from farehouse.incremental.status_events import past_the_mark
-from farehouse.models.registry import MODELS, Tables
+from farehouse.jobs import JOBS
+from farehouse.models.registry import MODELS, Tables, stored
 from farehouse.quality.checks import RowCheck, run_checks
 from farehouse.quality.rules import SOURCE_CHECKS
 from farehouse.reports.revenue import top_drivers_by_revenue
 from farehouse.sources.raw import RAW_TABLES
-from tests.support.plans import AS_IF_LARGE, plan_of
+from tests.support.plans import AS_IF_LARGE, plan_of, unscalable_steps, watching_writes
 from tests.support.tables import NOON
 
 
@@ -58,3 +62,30 @@ def test_incremental_runs_push_their_progress_into_the_scan(tables, warehouse):
     assert "GreaterThan(event_timestamp," in plan_of(past_the_mark(target, raw_events))
     new_rows = next_run(target, None, events=raw_events).new_rows["events"]
     assert "GreaterThan(synced_at," in plan_of(new_rows)
+
+
+@pytest.mark.parametrize("name", ["trips_wide_export", "mart_data_tests"])
+def test_the_star_schema_stages_its_trips_once(spark, messy, name):
+    plans = []
+    with watching_writes(lambda frame: plans.append(plan_of(frame))):
+        plans.append(plan_of(JOBS[name](spark, messy)))
+    assert len(re.findall("ReadSchema: struct<trip_id.*", "".join(plans))) > 1
+    assert len(re.findall(r"WindowGroupLimit \[trip_id.*Final", "".join(plans))) == 1
+
+
+@pytest.mark.usefixtures("tables")
+def test_a_day_of_facts_lies_in_few_files(spark, small, warehouse):
+    JOBS["facts_trips"](spark, small, warehouse)
+    files = list(Path(*stored(warehouse, "facts_trips").paths).glob("*.parquet"))
+    days = [pq.read_table(file)["requested_at"].to_pandas().dropna().dt.date for file in files]
+    assert len(files) == 32
+    assert sum(each.min() <= NOON.date() <= each.max() for each in days) in (1, 2)
+
+
+def test_a_cross_join_in_a_stored_model_would_be_noticed(spark, messy, monkeypatch):
+    model, flaws = MODELS["stg_cities"], set()
+    crossed = replace(model, build=lambda raw: model.build(raw).crossJoin(raw.select()))
+    monkeypatch.setitem(MODELS, model.name, crossed)
+    with watching_writes(lambda frame: flaws.update(unscalable_steps(frame))):
+        result = JOBS["dim_cities"](spark, messy)
+    assert flaws and not unscalable_steps(result)

@@ -1,25 +1,28 @@
 """What whole runs leave in the warehouse, also when they are repeated or stopped."""
 
+import json
 from datetime import date
+from decimal import Decimal
 from pathlib import Path
 
 import pytest
 
 from farehouse.jobs import JOBS
-from farehouse.models.registry import stored
+from farehouse.models.registry import store, stored
 from farehouse.plans.backfill import elt_backfill_missed_runs
 from farehouse.plans.daily import daily_elt_run
 from farehouse.plans.export import trips_wide_export
 from farehouse.plans.ingest import append_past_cursor, raw_ingest_key_cursor
 from farehouse.plans.quarantine import daily_elt_quarantine_run
-from farehouse.plans.refresh import BUILD_ORDER, warehouse_full_refresh
+from farehouse.plans.refresh import ALL_TABLES, warehouse_full_refresh
 from farehouse.plans.resume import BuildStopped, attempt_build
+from farehouse.sources.files import Journal
 from farehouse.sources.raw import RAW_TABLES, TRIPS
 from farehouse.sources.warehouse import RunInProgress, Warehouse
 from tests.support.compare import assert_same, rows, stated
-from tests.support.tables import at, clean_tables, driver, event, payment, trip
+from tests.support.tables import at, clean_tables, driver, event, landed, payment, trip
 
-ALL_TABLES = [name for layer in BUILD_ORDER.values() for names in layer for name in names]
+DRIVER_RANKINGS = "top_drivers_by_revenue", "city_top_drivers_monthly"
 
 
 def contents(warehouse, names=ALL_TABLES):
@@ -45,6 +48,7 @@ def test_a_clean_day_reaches_the_marts_and_can_be_rerun(spark, source, warehouse
 def test_a_failed_gate_keeps_the_later_layers_as_they_were(spark, source, warehouse):
     daily_elt_run(spark, source(**clean_tables()), warehouse)
     facts = contents(warehouse, ["facts_trips"])
+    rankings = {name: rows(JOBS[name](spark, warehouse)) for name in DRIVER_RANKINGS}
 
     report = daily_elt_run(spark, source(payments_raw=[payment(8, 3, fee=50)]), warehouse)
     assert states(report) == ["success"] * 4 + ["failed", "skipped"]
@@ -60,6 +64,12 @@ def test_a_failed_gate_keeps_the_later_layers_as_they_were(spark, source, wareho
         (3, "test_staging", "stg_trips.trip_id.has_payment"),
     ]
 
+    untested = driver(1, rating=None, created_at=None, synced_at=at(days=2))
+    daily_elt_run(spark, source(drivers_raw=[untested]), warehouse)
+    drivers = stored(warehouse, "stg_drivers")
+    drivers.replace(drivers.read().where("driver_id = 1"))
+    assert {name: rows(JOBS[name](spark, warehouse)) for name in DRIVER_RANKINGS} == rankings
+
 
 def test_an_error_is_reported_and_frees_the_warehouse(spark, tmp_path, warehouse):
     with pytest.raises(Exception, match="PATH_NOT_FOUND"):
@@ -111,6 +121,23 @@ def test_a_stopped_build_resumes_without_redoing_tables(spark, messy, warehouse)
     assert all(paths != complete[name] for name, paths in files().items())
 
 
+def test_a_build_resumes_after_a_kill_and_after_another_jobs_run(spark, messy, warehouse):
+    with pytest.raises(BuildStopped):
+        attempt_build(warehouse, messy, "monday", lambda name: name == "int_trips_enriched")
+    trips = stored(warehouse, "stg_trips")
+    store(warehouse, "stg_trips", trips.read().where("status = 'completed'"), run_no=2)
+    runs = Journal(spark, f"{warehouse.root}/_runs")
+    runs.add({"run_no": 3, "job": "build monday", "active": True})
+
+    with pytest.raises(RunInProgress):
+        attempt_build(warehouse, messy, "tuesday")
+    tables = attempt_build(warehouse, messy, "monday")
+    for name, table in tables.items():
+        assert_same(table.read(), stated(messy, name))
+    attempts = {"int_payments": 1, "stg_trips": 2, "int_trips": 2}
+    assert {name: tables[name].notes["attempt"] for name in attempts} == attempts
+
+
 def test_quarantine_follows_references_and_loses_no_row(spark, source, warehouse):
     source(**clean_tables())
     folder = source(
@@ -145,6 +172,7 @@ def test_a_backfill_replaces_only_its_own_dates(spark, messy, warehouse):
         return {Path(path).name: path for path in paths}
 
     elt_backfill_missed_runs(spark, messy, warehouse, date(2026, 5, 9), date(2026, 5, 19))
+    warehouse.table("operations", "run_totals").compact()
     before = folders()
     earlier = elt_backfill_missed_runs(spark, messy, warehouse, last_date=date(2026, 5, 9))
     assert earlier.count() == 10
@@ -176,9 +204,57 @@ def test_the_export_has_a_folder_per_month_and_is_replaced_whole(spark, source,
     folder = source(trips_raw=trips)
     trips_wide_export(spark, folder, warehouse)
     assert rows(trips_wide_export(spark, folder, warehouse), "trip_id") == [(1,), (2,), (3,)]
+    warehouse.table("exports", "trips_wide").compact()
     (export,) = warehouse.table("exports", "trips_wide").paths
     assert sorted(month.name for month in Path(export).glob("trip_month=*")) == [
         "trip_month=2026-03-01",
         "trip_month=2026-04-01",
         "trip_month=__HIVE_DEFAULT_PARTITION__",
     ]
+
+
+def test_every_landed_record_has_one_fate(job, source, warehouse):
+    earlier, tied = {"created_at": "2026-01-01 00:00:00"}, {"created_at": "2026-03-02 12:00:00"}
+    ride = {"rider_id": 1, "driver_id": 9, "status": "completed", "actual_fare": "0.123456789"}
+    charge = {"payment_status": "success", "amount": 7, "fee": 2}
+    fare, nothing = Decimal("0.123456789"), [None] * 5
+    spent = 40 + fare
+    # The payloads are made up, and some are corrupted on purpose.
+    cases = [
+        ("trips", {"trip_id": 3, **ride, **earlier}, "published", [3, fare, None, None, spent]),
+        ("payments", {"payment_id": 5, "trip_id": 1, **charge}, "published", [1, 20, 24, 1, spent]),
+        ("payments", {"payment_id": 6, "trip_id": 99, **charge}, "no_trip", nothing),
+        ("trips", {"trip_id": 1, **ride, **tied}, "superseded", nothing),
+        ("trips", {"trip_id": 3, **earlier}, "superseded", nothing),
+        ("trips", {"trip_id": -1}, "bad_id", nothing),
+        ("payments", {"trip_id": 1}, "bad_id", nothing),
+        ("trips", {"trip_id": "one"}, "bad_value", nothing),
+        ("trips", [], "malformed", nothing),
+        ("Trips", {"trip_id": 8}, "unknown_table", nothing),
+    ]
+    records = [landed(json.dumps(case[1]), case[0], load_seq=n) for n, case in enumerate(cases, -9)]
+    source(**clean_tables(), landing_records=records * 2)
+    expected = [(n, case[0], case[2], *case[3]) for n, case in enumerate(cases, -9)]
+    for _ in range(2):
+        assert rows(job("landing_to_marts_run", warehouse=warehouse)) == expected
+        assert rows(stored(warehouse, "facts_trips").read(), "trip_id") == [(1,), (2,), (3,)]
+        rejects = warehouse.table("quarantine", "landed_trips_rejects").read()
+        assert rows(rejects, "payload") == [("[]",), ('{"trip_id": "one"}',)]
+
+
+def test_the_dictionary_describes_every_stored_column(job, source, warehouse):
+    assert job("warehouse_data_dictionary", warehouse=warehouse, rebuild=False).isEmpty()
+    built = job("warehouse_data_dictionary", warehouse=warehouse, **clean_tables())
+    job("stg_trips", warehouse=warehouse)
+    assert_same(job("warehouse_data_dictionary", warehouse=warehouse, rebuild=False), built)
+
+    columns = built.toPandas().set_index(["table_name", "column_name"])
+    assert dict(columns.layer.value_counts()) == {"staging": 45, "intermediate": 71, "marts": 46}
+    assert columns.table_description.nunique() == 15
+    assert columns.column_description.str.endswith(".").all()
+    facts = ["column_no", "data_type", "raw_sources", "checks", "row_count"]
+    status, net_revenue = ("stg_trips", "status"), ("dim_drivers", "net_revenue")
+    assert columns.loc[[status, net_revenue], facts].values.tolist() == [
+        [9, "string", "trips_raw", "accepted_values,not_null", 3],
+        [12, "decimal(38,9)", "drivers_raw,payments_raw,trips_raw", None, 2],
+    ]

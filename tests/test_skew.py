@@ -4,11 +4,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from farehouse.operators.joins import lookup
-from farehouse.operators.skew import MAX_HOT_KEYS, hot_keys, salted_lookup
+from farehouse.operators.skew import hot_keys, salted_lookup
 from farehouse.sources.raw import TRIPS
 from farehouse.streaming.feed import CATCH_UP
 from tests.support.compare import rows
 from tests.support.plans import AS_IF_LARGE, largest_task_share, plan_of
+from tests.support.tables import at, payment, trip
 
 SPLIT_SMALL_PARTITIONS = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
@@ -38,10 +39,31 @@ def test_wrong_hot_keys_do_not_change_the_result(spark, skewed):
     assert rows(salted) == rows(lookup(skewed, names, ["key"]))
 
 
-def test_the_hottest_keys_come_first_and_are_few(spark):
-    ids = spark.range(200_000).selectExpr("IF(id % 3 = 0, -1, id % 99) AS a", "id AS b")
-    found = hot_keys(ids, "a", "b")
-    assert (found["a"][0], len(found["a"]), found["b"]) == (-1, MAX_HOT_KEYS, [])
+def test_each_column_has_its_own_hot_keys_by_share(spark):
+    ids = spark.range(900_000).selectExpr(
+        "IF(id % 3 = 0, -1, id % 50) AS a", "IF(id % 100 = 0, -1, id % 5000) AS b", "id AS c"
+    )
+    found = hot_keys(ids, "a", "b", "c")
+    assert (found["a"][0], len(found["a"]), found["b"], found["c"]) == (-1, 51, [-1], [])
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["trip_cancellation_model", "payment_failure_model", "double_charges", "trip_anomaly_scores"],
+)
+def test_no_task_gets_a_hot_rider_trip_or_city(job, settings, name):
+    def hot_or(cold, number):
+        return 0 if number % 3 == 0 else cold
+
+    times = {n: at(days=20, minutes=7 * n) for n in range(18_000)}
+    trips = [
+        trip(n, requested_at=time, status="no_show" if n % 7 == 0 else "completed")
+        | dict.fromkeys(("rider_id", "driver_id", "city_id"), hot_or(n // 2, n))
+        for n, time in times.items()
+    ]
+    payments = [payment(n, hot_or(n // 3, n), created_at=time) for n, time in times.items()]
+    settings(AS_IF_LARGE)
+    assert largest_task_share(job(name, trips_raw=trips, payments_raw=payments)) < 1 / 16
 
 
 def test_spark_can_split_a_lookup_of_the_rows_own_aggregate(settings, skewed):

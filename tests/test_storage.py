@@ -3,9 +3,10 @@ from types import SimpleNamespace
 
 import pytest
 
+from farehouse.operators.keys import Keys
 from farehouse.sources.files import ConcurrentWrite, Journal
-from farehouse.sources.scratch import materialize, scratch_location
-from farehouse.sources.table import FEW_FILES, MissingTable
+from farehouse.sources.scratch import LatestStep, materialize, scratch_location
+from farehouse.sources.table import MissingTable
 from farehouse.sources.warehouse import RunInProgress, Warehouse
 from tests.support.compare import rows
 
@@ -53,16 +54,47 @@ def test_merge_updates_inserts_and_deletes(table, frame):
     assert rows(table().read()) == [(None, "b"), (1, "a"), (2, "b"), (4, "c")]
 
 
-def test_merge_rewrites_only_the_files_of_its_keys(spark, table, frame):
-    files = FEW_FILES + 8
-    ids = spark.range(0, files * 10, 1, files)
-    table().replace(ids.selectExpr("nullif(id, 0) AS id", "'a' AS value"))
-    before = set(table().read().inputFiles())
+@pytest.mark.parametrize("files", [1, 40])
+def test_merge_writes_only_its_own_rows(spark, table, frame, files):
+    table().replace(spark.range(0, 400, 1, files).selectExpr("nullif(id, 0) AS id", "'a' AS value"))
+    before = table().paths
     table().merge(frame((None, "b"), (395, "b"), (1000, "b")), ["id"])
-    assert len(before - set(table().read().inputFiles())) == 2
+    *kept, added = table().paths
+    assert (kept, spark.read.parquet(added).count()) == (before, 3)
     assert rows(table().read().groupBy("value").count()) == [("a", 398), ("b", 3)]
-    nearby = table().near(frame((393, None), (395, None)))
-    assert rows(nearby, "id") == [(None,), (393,), (394,), (395,)]
+    wanted = frame((None, None), (394, None), (395, None), (999, None)).select("id")
+    assert rows(table().matching(wanted)) == [(None, "b"), (394, "a"), (395, "b")]
+
+
+def test_late_and_wild_keys_do_not_widen_the_ranges_to_read(spark):
+    wanted = [-(2**63), 5, 400_000, *range(999_000, 999_500), 2**63 - 1]
+    keys = Keys(spark.createDataFrame([(key,) for key in wanted], "id LONG"))
+    nearby = spark.range(1_000_000).union(keys.rows).where(keys.nearby()).distinct()
+    assert rows(nearby) == [(key,) for key in wanted]
+
+
+def test_compaction_folds_merges_into_plain_parquet(spark, table, frame):
+    table().merge(frame((1, "a"), (1, "b"), (2, "a"), (3, "a")), ["id"])
+    table().merge(frame((1, "c"), (1, "d")), ["id"], scope=frame((2, None)))
+    with pytest.raises(ValueError, match="compacted"):
+        table().append(frame((2, "hidden")))
+    table().compact()
+    (folder,) = table().paths
+    assert rows(spark.read.parquet(folder)) == [(1, "c"), (1, "d"), (3, "a")]
+
+
+def test_replace_drops_the_old_notes(table, frame):
+    table().replace(frame((1, "a")), {"build": 1})
+    table().replace(frame((1, "b")), {"run": 2})
+    assert table().notes == {"run": 2}
+
+
+def test_a_loop_keeps_only_its_latest_step(spark):
+    scratch, step = Path(spark.conf.get("spark.checkpoint.dir")), LatestStep()
+    before, numbers = set(scratch.rglob("*.parquet")), spark.range(0, 1, 1, 1)
+    for _ in range(3):
+        numbers = step.store(numbers.selectExpr("id + 1 AS id"))
+    assert (rows(numbers), len(set(scratch.rglob("*.parquet")) - before)) == ([(3,)], 1)
 
 
 def test_compaction_keeps_rows_and_notes(table, frame):
@@ -93,7 +125,7 @@ def test_unused_paths_are_exactly_the_files_that_nothing_reads(spark, table, fra
     owner = table()
     owner.companion("state").replace(frame((1, "old")))
     owner.companion("state").replace(frame((1, "new")))
-    owner.replace(spark.range(0, 400, 1, FEW_FILES + 8).selectExpr("id", "'a' AS value"))
+    owner.replace(spark.range(0, 400, 1, 40).selectExpr("id", "'a' AS value"))
     owner.merge(frame((5, "b")), ["id"])
     owner.write_files(frame((6, "never published")))
 
@@ -102,7 +134,7 @@ def test_unused_paths_are_exactly_the_files_that_nothing_reads(spark, table, fra
 
 
 def test_keys_that_are_in_none_of_many_files_match_nothing(spark, table, frame):
-    table().replace(spark.range(0, 400, 1, FEW_FILES + 8).selectExpr("id", "'a' AS value"))
+    table().replace(spark.range(0, 400, 1, 40).selectExpr("id", "'a' AS value"))
     before = table().paths
     assert rows(table().matching(frame((999, None)).select("id"))) == []
     table().merge(frame((999, "b")), ["id"])

@@ -1,7 +1,6 @@
 """Streams end up with the batch result, however their input is cut, ordered or interrupted."""
 
 from concurrent.futures import ThreadPoolExecutor
-from operator import itemgetter
 from pathlib import Path
 from time import sleep
 
@@ -24,6 +23,7 @@ IN_ANY_ORDER = [
     "stream_trip_fraud_flags",
     "stream_city_hourly_demand",
     "stream_provider_failure_rates",
+    "stream_unpaid_trip_alerts",
 ]
 
 
@@ -34,19 +34,15 @@ def quarter(tables, number):
     }
 
 
-@pytest.mark.parametrize("name", [*IN_ANY_ORDER, "stream_unpaid_trip_alerts"])
+@pytest.mark.parametrize("name", IN_ANY_ORDER)
 def test_batches_crashes_and_restarts_change_nothing(spark, messy_rows, source, warehouse, name):
-    tables = messy_rows
-    if name not in IN_ANY_ORDER:
-        tables = {key: sorted(each, key=itemgetter("synced_at")) for key, each in tables.items()}
-
-    JOBS[name](spark, source(**quarter(tables, 0)), warehouse)
-    folder = source(**quarter(tables, 1))
+    JOBS[name](spark, source(**quarter(messy_rows, 0)), warehouse)
+    folder = source(**quarter(messy_rows, 1))
     for crash in crash_before_commit, crash_after_commit:
         with crash(), pytest.raises(StreamingQueryException, match="made-up crash"):
             JOBS[name](spark, folder, warehouse)
-    source(**quarter(tables, 2))
-    source(**quarter(tables, 3))
+    source(**quarter(messy_rows, 2))
+    source(**quarter(messy_rows, 3))
     assert_same(JOBS[name](spark, folder, warehouse, Feed(files_per_batch=1)), stated(folder, name))
 
 
@@ -72,8 +68,10 @@ def test_an_alert_waits_until_no_timely_payment_can_come(spark, source, warehous
     later = {"synced_at": at(days=4)}
     assert alerted(trips_raw=[trip(2, **later)], payments_raw=[payment(2, 2, **later)]) == [(2,)]
     alerts = warehouse.table("live", "unpaid_trip_alerts")
-    for state in ("waiting_trips", "recent_payments"):
-        assert alerts.companion(state).read().isEmpty()
+    assert alerts.companion("waiting_trips").read().isEmpty()
+
+    # Files from before the clock: a trip still finds its payment, and a payment its alert.
+    assert alerted(trips_raw=[trip(9), trip(8)], payments_raw=[payment(7, 2)]) == [(8,)]
 
 
 def test_a_batch_leaves_no_scratch_files_behind(spark, messy, warehouse):
