@@ -14,14 +14,15 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from farehouse.llm.arrays import as_lists, hash_bytes, sizes_of, sums_between
+from farehouse.llm.arrays import as_lists, sizes_of, sums_between
 from farehouse.llm.groups import task_count
 from farehouse.llm.tasks import Columns, map_partitions, sliced, with_computed
-from farehouse.llm.tokenizing import MAX_CACHED_BYTES, broadcast_tokenizer
-from farehouse.llm.words import concatenated
+from farehouse.llm.tokenizing import broadcast_tokenizer
+from farehouse.llm.words import hash_strings
 
 # The table takes 20 to 40 bytes per entry, so the largest is a broadcast of 42 MB.
 MAX_TABLE_ENTRIES = 1 << 20
+MAX_ENTRY_BYTES = 64
 
 # Some strings, not all distinct, and how often each was seen.
 _Counts = tuple[pa.Array, pa.Array]
@@ -88,7 +89,7 @@ def frequent_lengths(docs: DataFrame, tokenizer: str, entries: int = 100_000) ->
 
     def count_slice(batch: pa.RecordBatch) -> _Counts:
         counted = shared.value.pre_tokens(batch["text"]).strings.cast(pa.string()).value_counts()
-        short = pc.less_equal(pc.binary_length(counted.field("values")), MAX_CACHED_BYTES)
+        short = pc.less_equal(pc.binary_length(counted.field("values")), MAX_ENTRY_BYTES)
         return tuple(counted.filter(short).flatten())
 
     def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -96,16 +97,15 @@ def frequent_lengths(docs: DataFrame, tokenizer: str, entries: int = 100_000) ->
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         rows = (batch.slice(row, 1) for batch in batches for row in range(len(batch)))
-        yield _summary(((row["strings"].flatten(), row["counts"].flatten()) for row in rows), entries)
+        parts = ((row["strings"].flatten(), row["counts"].flatten()) for row in rows)
+        yield _summary(parts, entries)
 
     schema = "strings ARRAY<STRING>, counts ARRAY<BIGINT>"
     summaries = map_partitions(docs.select("text"), summarize, schema)
     for width in (isqrt(task_count(docs)), 1):
         summaries = map_partitions(summaries.repartition(width), merge, schema)
     strings = summaries.toArrow()["strings"].combine_chunks().flatten()
-    data, offsets = concatenated(strings)
-    lengths = sizes_of(shared.value.ids_of(strings))
-    return LengthTable(hash_bytes(data, offsets[:-1], offsets[1:]), lengths)
+    return LengthTable(hash_strings(strings), sizes_of(shared.value.ids_of(strings)))
 
 
 def _summary(parts: Iterable[_Counts], entries: int) -> Columns:

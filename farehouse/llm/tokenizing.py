@@ -6,9 +6,8 @@ text's ids are those of its pre-tokens in a row, and a repeated word need be enc
 
 import os
 from abc import ABC, abstractmethod
-from array import array
 from collections.abc import Callable
-from functools import cache, cached_property, lru_cache
+from functools import cache, cached_property
 from pathlib import Path
 
 import numpy as np
@@ -19,18 +18,18 @@ from pyspark.sql import SparkSession
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer as JsonProcessor
 
-from farehouse.llm.arrays import as_lists, hash_bytes, offsets_of
-from farehouse.llm.words import concatenated
+from farehouse.llm.arrays import hash_bytes
+from farehouse.llm.words import concatenated, hash_strings
 
 MAX_FILE_BYTES = 64 << 20
-# Each Python worker remembers the ids of this many pre-tokens of up to this many bytes.
-CACHE_ENTRIES = 1 << 18
-MAX_CACHED_BYTES = 64
+# The size of each Python worker's cache, which holds about a million words, and of its index.
+CACHE_BYTES = 48 << 20
+CACHE_SLOTS = 1 << 22
 
 SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
 # A protobuf ``normalizer_spec`` with no character map, no dummy prefix and no squeezing of spaces.
 # Appended to a SentencePiece model, it overrides those three fields.
-_NO_NORMALIZER = b"\x1a\x06" b"\x12\x00" b"\x18\x00" b"\x20\x00"
+_NO_NORMALIZER = b"\x1a\x06\x12\x00\x18\x00\x20\x00"
 _PROBE = " It's one of  the 12 tests:\n\n  in the end,   (déjà vu) it\t works. "
 
 
@@ -54,6 +53,32 @@ class PreTokens:
         return hash_bytes(self._data, self._edges[:-1], self._edges[1:])
 
 
+class IdCache:
+    """Strings and their ids in flat arrays, found by hash. When it is full it starts afresh."""
+
+    def __init__(self, encode: Callable[[str], list[int]]):
+        self._encode = encode
+        self._clear()
+
+    def ids_of(self, strings: pa.Array) -> pa.ListArray:
+        """The ids of some distinct strings. Those that are not known are encoded and added."""
+        if self._strings.nbytes + self._ids.nbytes > CACHE_BYTES:
+            self._clear()
+        slots = hash_strings(strings) % CACHE_SLOTS
+        entries = self._entries[slots]
+        missed = np.flatnonzero(pc.not_equal(self._strings.take(entries), strings))
+        entries[missed] = self._entries[slots[missed]] = len(self._strings) + np.arange(len(missed))
+        new = strings.take(missed)
+        new_ids = pa.array(map(self._encode, new.to_numpy(zero_copy_only=False)), self._ids.type)
+        self._strings = pa.concat_arrays([self._strings, new])
+        self._ids = pa.concat_arrays([self._ids, new_ids])
+        return self._ids.take(entries)
+
+    def _clear(self) -> None:
+        self._strings, self._ids = pa.array([""]), pa.array([[]], pa.list_(pa.int32()))
+        self._entries = np.zeros(CACHE_SLOTS, np.int32)
+
+
 class Tokenizer(ABC):
     """The content of a tokenizer file. It is parsed, and gets its cache, where it is first used."""
 
@@ -84,26 +109,18 @@ class Tokenizer(ABC):
 
     def ids_of(self, pre_tokens: pa.Array) -> pa.ListArray:
         """The ids of each pre-token, through this worker's cache."""
-        short = pc.binary_length(pre_tokens).to_numpy() <= MAX_CACHED_BYTES
-        packed = pre_tokens.to_numpy(zero_copy_only=False, writable=True)
-        for chosen, encode in ((short, self._cached), (~short, self._packed)):
-            packed[chosen] = np.fromiter(map(encode, packed[chosen]), object)
-        sizes = np.fromiter(map(len, packed), np.int64) // 4
-        return as_lists(offsets_of(sizes), np.frombuffer(b"".join(packed), np.int32))
+        distinct = pre_tokens.cast(pa.string()).dictionary_encode()
+        return self._cache.ids_of(distinct.dictionary).take(distinct.indices)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, without special tokens, and the offsets of the texts."""
         pre_tokens = self.pre_tokens(texts)
-        distinct = pre_tokens.strings.dictionary_encode()
-        ids = self.ids_of(distinct.dictionary).take(distinct.indices)
+        ids = self.ids_of(pre_tokens.strings)
         return ids.flatten().to_numpy(), ids.offsets.to_numpy()[pre_tokens.offsets]
 
-    def _packed(self, pre_token: str) -> bytes:
-        return array("i", self.encode_part(pre_token)).tobytes()
-
     @cached_property
-    def _cached(self) -> Callable[[str], bytes]:
-        return lru_cache(CACHE_ENTRIES)(self._packed)
+    def _cache(self) -> IdCache:
+        return IdCache(self.encode_part)
 
 
 class JsonTokenizer(Tokenizer):
@@ -150,7 +167,8 @@ class PieceTokenizer(Tokenizer):
 
     def pre_tokens(self, texts: pa.Array) -> PreTokens:
         normalized = map(self.processor.normalize, texts.fill_null("").to_pylist())
-        return PreTokens(pa.array([text.replace(SPACE_MARK, " ") for text in normalized], pa.utf8()))
+        spaced = [text.replace(SPACE_MARK, " ") for text in normalized]
+        return PreTokens(pa.array(spaced, pa.string()))
 
     def encode_part(self, part: str) -> list[int]:
         return self._unnormalized.encode(part)

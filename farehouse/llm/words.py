@@ -33,6 +33,12 @@ def concatenated(texts: pa.Array, ending: bytes = b"") -> tuple[bytes, np.ndarra
     return ended.buffers()[2][: offsets[-1]].to_pybytes(), offsets
 
 
+def hash_strings(strings: pa.Array) -> np.ndarray:
+    """An unsigned 64-bit hash of each string."""
+    data, offsets = concatenated(strings)
+    return hash_bytes(data, offsets[:-1], offsets[1:])
+
+
 class Words:
     """The words of some texts, numbered through from the first text to the last.
 

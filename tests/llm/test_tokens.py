@@ -12,6 +12,7 @@ import pytest
 from farehouse.llm.shards import CorruptShard, Shard, pack, unpack
 from farehouse.llm.token_counts import LengthTable, count_tokens, frequent_lengths
 from farehouse.llm.token_files import read_token_files, write_token_files
+from farehouse.llm.tokenizing import IdCache
 from tests.llm.support import (
     BYTE_TOKENIZER,
     ODD_TEXTS,
@@ -47,9 +48,19 @@ def test_the_table_finds_hashes_that_share_a_slot():
     assert table.look_up(hashes).tolist() == [*range(50), *[0] * 10]
 
 
+def test_a_cache_that_collides_and_overflows_stays_exact(monkeypatch):
+    monkeypatch.setattr("farehouse.llm.tokenizing.CACHE_SLOTS", 16)
+    monkeypatch.setattr("farehouse.llm.tokenizing.CACHE_BYTES", 1000)
+    cache = IdCache(lambda word: list(word.encode()))
+    for seed in range(50):
+        words = sorted(set(prose(seed, seed % 20, vocabulary=30).split()))
+        ids = cache.ids_of(pa.array(words, pa.string()))
+        assert ids.to_pylist() == [list(word.encode()) for word in words]
+
+
 def test_a_tokenizer_that_looks_across_words_is_refused(documents, tmp_path):
     settings = json.loads(Path(tokenizer_path(BYTE_TOKENIZER)).read_text())
-    (file := tmp_path / "stripping.json").write_text(
+    (file := tmp_path / "prefixing.json").write_text(
         json.dumps(settings | {"normalizer": {"type": "Prepend", "prepend": "x"}})
     )
     with pytest.raises(ValueError, match="word by word"):
