@@ -69,7 +69,8 @@ def spread_join(
     ways = F.coalesce(salts, F.lit(1))
     dealt = F.xxhash64(spread_by) if spread_by else F.spark_partition_id()
     salted = rows.join(hot, key, "left").withColumn(salt, F.pmod(dealt, ways))
-    copied = other.join(hot, key, "left").withColumn(salt, F.explode(F.sequence(F.lit(0), ways - 1)))
+    every_salt = F.explode(F.sequence(F.lit(0), ways - 1))
+    copied = other.join(hot, key, "left").withColumn(salt, every_salt)
     return salted.drop(salts).join(copied.drop(salts), [key, salt], how).drop(salt)
 
 

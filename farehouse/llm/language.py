@@ -108,7 +108,8 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
 def _letters() -> np.ndarray:
     """By code point, a letter's lower case, and a space for everything else."""
     characters = map(chr, range(sys.maxunicode + 1))
-    return np.fromiter((ord(c.lower()[0]) if c.isalpha() else _SPACE for c in characters), np.uint32)
+    codes = (ord(each.lower()[0]) if each.isalpha() else _SPACE for each in characters)
+    return np.fromiter(codes, np.uint32)
 
 
 def _term_frequencies(text: str | None) -> tuple[np.ndarray, np.ndarray]:
@@ -141,7 +142,8 @@ def _example_vectors(labelled: DataFrame, max_examples: int, max_languages: int)
         raise ValueError(f"more than {max_languages} languages need fewer centroids each")
     # A generous first cut on the map side, so that no language sends all its texts to one task.
     expected = max_examples + 5 * max_examples**0.5 + 20
-    likely = drawn.join(F.broadcast(sizes), "lang").where(F.col("draw") * F.col("count") <= expected)
+    is_likely = F.col("draw") * F.col("count") <= expected
+    likely = drawn.join(F.broadcast(sizes), "lang").where(is_likely)
     chosen = top_per_key(likely.distinct(), ["lang"], ["draw"], max_examples)
 
     def vectors(texts: pa.Array) -> Columns:

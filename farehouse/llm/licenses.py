@@ -16,6 +16,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from farehouse.functions.columns import record
 from farehouse.llm.license_templates import Template, default_templates
 from farehouse.llm.tasks import with_fields
 from farehouse.sources.literals import small_frame
@@ -73,8 +74,8 @@ def scan_licenses(
         return F.when(F.size(candidates) > 0, F.filter(best, lambda match: match.dice >= threshold))
 
     known, vocabulary = _prepared(docs, default_templates() if templates is None else templates)
-    present = F.array_distinct(F.filter(_bigrams(F.col("text")), lambda pair: pair.isin(vocabulary)))
-    matches = _once(_once(present, possible_templates), matches_with)
+    present = F.filter(_bigrams(F.col("text")), lambda bigram: bigram.isin(vocabulary))
+    matches = _once(_once(F.array_distinct(present), possible_templates), matches_with)
     return with_fields(docs, _once(matches, _summary), ["license", "family", "dice", "licenses"])
 
 
@@ -117,8 +118,7 @@ def _passages(max_paragraphs: int) -> Column:
 def _match(bigrams: Column, template: Column) -> Column:
     shared = F.size(F.array_intersect(bigrams, template.bigrams))
     dice = 2 * shared / (F.size(bigrams) + F.size(template.bigrams))
-    named = {"dice": dice, "shared": shared, "license": template.license, "family": template.family}
-    return F.struct(*(value.alias(name) for name, value in named.items()))
+    return record(dice=dice, shared=shared, license=template.license, family=template.family)
 
 
 def _summary(matches: Column) -> Column:
@@ -133,7 +133,7 @@ def _summary(matches: Column) -> Column:
 def _prepared(docs: DataFrame, templates: Sequence[Template]) -> tuple[Column, list[str]]:
     """The templates with their bigrams as one constant, and all those bigrams."""
     if sum(len(template.text or "") for template in templates) > MAX_TEMPLATE_CHARS:
-        raise ValueError(f"scan with at most {MAX_TEMPLATE_CHARS} characters of templates at a time")
+        raise ValueError(f"one scan takes at most {MAX_TEMPLATE_CHARS} characters of templates")
     records = [template._asdict() for template in templates]
     prepared = (
         small_frame(docs.sparkSession, records, "license STRING, family STRING, text STRING")

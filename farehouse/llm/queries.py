@@ -63,13 +63,13 @@ def repeated_substrings(spark: SparkSession, source: str, min_words: int = 35) -
 
 def piece_round_trip(spark: SparkSession, source: str, model: str = PIECE_MODEL) -> DataFrame:
     """Encode every document as SentencePiece ids, and tell whether they decode to its text."""
-    encoded = encode_and_verify(read_table(spark, source, "documents").select("doc_id", "text"), model)
-    return encoded.select("doc_id", "n_tokens", "piece_ids", "round_trip")
+    docs = read_table(spark, source, "documents").select("doc_id", "text")
+    return encode_and_verify(docs, model).select("doc_id", "n_tokens", "piece_ids", "round_trip")
 
 
 def url_verdicts(spark: SparkSession, source: str) -> DataFrame:
     """Allow or block every page by the longest rule that fits its URL."""
-    records = [{"verdict": verdict, "host": host, "path": path} for verdict, host, path in URL_RULES]
+    records = [dict(zip(("verdict", "host", "path"), rule)) for rule in URL_RULES]
     rules = small_frame(spark, records, "verdict STRING, host STRING, path STRING")
     judged = filter_urls(read_table(spark, source, "pages"), rules)
     return judged.select("page_id", "host", "path", "rule", "verdict")
@@ -101,7 +101,9 @@ def document_token_counts(
     )
 
 
-def near_duplicate_components(spark: SparkSession, source: str, threshold: float = 0.8) -> DataFrame:
+def near_duplicate_components(
+    spark: SparkSession, source: str, threshold: float = 0.8
+) -> DataFrame:
     """Group the documents that chains of high Jaccard similarity connect."""
     grouped = near_duplicate_groups(read_table(spark, source, "documents"), threshold)
     return grouped.select("doc_id", "n_shingles", "component_id")

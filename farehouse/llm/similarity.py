@@ -48,8 +48,8 @@ def near_duplicate_groups(docs: DataFrame, threshold: float = 0.8, shingle: int
     An empty table gives an empty one.
     """
     groups = _groups(docs, threshold, shingle).drop("is_first")
-    own_or_lowest = F.when(F.col("n_shingles") == 0, F.col("doc_id")).otherwise(F.col("component_id"))
-    return with_text_findings(docs, groups).withColumn("component_id", own_or_lowest)
+    lowest = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
+    return with_text_findings(docs, groups).withColumn("component_id", lowest)
 
 
 def drop_near_duplicates(docs: DataFrame, threshold: float = 0.8, shingle: int = 5) -> DataFrame:
@@ -80,7 +80,8 @@ def similar_pairs(
     def links() -> DataFrame:
         texts = _sized_texts(docs, shingle)
         join = _PrefixJoin(texts, shingle, threshold)
-        found = join.verified(join.pairs_across(join.prefixes.withColumn("group", F.col("text_no"))))
+        each_alone = join.prefixes.withColumn("group", F.col("text_no"))
+        found = join.verified(join.pairs_across(each_alone))
         ours = texts.select("text_no", F.col("digest").alias("ours"))
         theirs = texts.select(F.col("text_no").alias("other"), F.col("digest").alias("theirs"))
         return (
@@ -246,7 +247,8 @@ class _PrefixJoin:
             .agg(F.sort_array(F.collect_list(token)).alias("tokens"), F.sum(band).alias("bands"))
             .join(texts.select("text_no", "size"), "text_no")
             .where(F.size("tokens") >= self._least_overlap(F.col("size")))
-            .select("text_no", "size", "tokens", (F.col("bands") / F.col("size")).alias("commonness"))
+            .withColumn("commonness", F.col("bands") / F.col("size"))
+            .drop("bands")
         )
 
     def _pairs_with_hubs(self) -> DataFrame:
@@ -261,7 +263,7 @@ class _PrefixJoin:
         return self._candidates(met.where(F.col("ours.text_no") != F.col("theirs.text_no")))
 
     def _candidates(self, met: DataFrame) -> DataFrame:
-        """The distinct pairs among entries that met on a token, after length and position filter."""
+        """The distinct pairs that met on a token and pass the length and positional filters."""
         numbers, sizes, remaining = (
             (F.col(f"ours.{field}"), F.col(f"theirs.{field}"))
             for field in ("text_no", "size", "remaining")

@@ -14,6 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from farehouse.functions.columns import record
 from farehouse.llm.digest_array import ABSENT, ENTRY_BYTES, DigestArray
 from farehouse.llm.groups import spread_join
 from farehouse.llm.steps import store
@@ -57,7 +58,8 @@ def filter_urls(
         hosts = keyed.select(F.concat("host", F.lit(_HAS_RULES)), F.lit(0)).distinct()
         index = DigestArray.build(keyed.select("key", "value").union(hosts), size or 0)
         judge = partial(_longest_rules, index=index, path_lengths=path_lengths)
-        judged = with_computed(parsed, judge, "rule STRING, verdict STRING", "path", _domains(depths))
+        inputs = "path", _domains(depths)
+        judged = with_computed(parsed, judge, "rule STRING, verdict STRING", *inputs)
     else:
         judged = _joined_with_rules(parsed, keyed, depths, path_lengths)
     return judged.withColumn("verdict", F.coalesce("verdict", F.lit(default)))
@@ -119,7 +121,7 @@ def _joined_with_rules(
     address, best = private_name(), private_name()
     pages = parsed.withColumn(address, F.concat("host", "path"))
     distinct = store(pages.groupBy(address, "host", "path").count())
-    rule = F.struct(F.col("key").alias("rule"), F.lit(list(VERDICTS))[F.col("value")].alias("verdict"))
+    rule = record(rule="key", verdict=F.lit(list(VERDICTS))[F.col("value")])
     decided = (
         distinct.withColumn("domain", F.explode(_domains(depths)))
         .withColumn("length", F.explode(F.lit(path_lengths).cast("array<int>")))

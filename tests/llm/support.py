@@ -18,7 +18,8 @@ BYTE_TOKENIZER = "byte_bpe_50k.json"
 # All made up for the tests, and awkward on purpose.
 ODD_TEXTS = [
     *[None, None, "", "", " ", "\n", " \t\r\n\v\f ", "x", "x", "\x00", "123 456"],
-    *["  two  spaces   between ", "Ünïcödé ÀB àb 日本語のテキスト 😀😀", "no\u00a0break\u00a0  and\u2003  em"],
+    *["  two  spaces   between ", "Ünïcödé ÀB àb 日本語のテキスト 😀😀"],
+    "no\u00a0break\u00a0  and\u2003  em",
     *["<s> </s> <unk> <|endoftext|> a<|endoftext|>  <|endoftext|>b", "it's\n\n  they're\t 'll"],
     "x" * 3000,
 ]

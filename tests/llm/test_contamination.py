@@ -16,7 +16,7 @@ ITEMS = [
 ]
 TEXTS = [
     *ODD_TEXTS,
-    *[f"{prose(n, n)} {' '.join(QUESTION[n : n + 9 + n % 3])} {prose(-n, n % 2)}" for n in range(20)],
+    *[" ".join([prose(n, n), *QUESTION[n : n + 9 + n % 3], prose(-n, n % 2)]) for n in range(20)],
     *["-- ".join(QUESTION).encode().upper().decode(), "only THREE_words", "only three"],
     *[prose(seed, 40, vocabulary=2) for seed in range(30)],
     *[prose("unnamed", 10)] * 2,

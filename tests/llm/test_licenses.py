@@ -40,11 +40,11 @@ def test_pruning_loses_no_match(documents):
         return set(runs_of(text.split(), 2))
 
     def best(text):
-        scored = [
-            (Fraction(2 * shared, len(bigrams(text)) + len(bigrams(each.text))), shared, each.license)
-            for each in templates
-            if (shared := len(bigrams(text) & bigrams(each.text)))
-        ]
+        ours, scored = bigrams(text), []
+        for name, _, wording in templates:
+            if shared := len(ours & bigrams(wording)):
+                dice = Fraction(2 * shared, len(ours) + len(bigrams(wording)))
+                scored.append((dice, shared, name))
         dice, _, name = max(scored, default=(0, 0, None))
         return (name, float(dice)) if dice >= Fraction(3, 5) else (None, None)
 

@@ -19,7 +19,7 @@ random = Random(2)
 # Made up so that many chunks have no place where all paths meet.
 UNBROKEN = [
     *[f"{start}{sign * 333}" for sign in (" ", "-", "a", "ab", "=\n") for start in ("", "x")],
-    *["".join(random.choices(letters, k=500)) for letters in ("etaoin", "-=* ", "日本語𓀀e\U0010ffff")],
+    *["".join(random.choices(signs, k=500)) for signs in ("etaoin", "-=* ", "日本語𓀀e\U0010ffff")],
 ]
 
 

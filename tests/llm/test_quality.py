@@ -29,7 +29,7 @@ def labels(spark):
     return lambda pairs: spark.createDataFrame(pairs, "doc_id BIGINT, quality INT")
 
 
-@pytest.mark.parametrize("labelled", [[], [(20, 1), (22, 1)], [(20, 0)]], ids=["none", "good", "bad"])
+@pytest.mark.parametrize("labelled", [[], [(20, 1), (22, 1)], [(20, 0)]])
 def test_with_one_kind_of_label_only_the_hard_rules_reject(documents, labels, labelled):
     texts = [
         *ODD_TEXTS,
@@ -40,7 +40,8 @@ def test_with_one_kind_of_label_only_the_hard_rules_reject(documents, labels, la
     ]
     docs = documents(texts, clashing=["n_words", "kept"])
     judged = in_order(judge_quality(docs, fit_quality_model(docs, labels(labelled))))
-    assert [tuple(row[name] for name in BASE) for row in judged] == list(map(base_statistics, texts))
+    found = [tuple(row[name] for name in BASE) for row in judged]
+    assert found == list(map(base_statistics, texts))
     assert all(row["kept"] != row["base_failed"] for row in judged)
 
 

@@ -9,7 +9,7 @@ PASSAGE = prose("passage", 60).split()
 PLANTED = [
     *ODD_TEXTS,
     *[prose("copied", 35), prose("copied", 35), prose("too short", 34), prose("too short", 34)],
-    *[f"{prose(n, n)} {' '.join(PASSAGE[n : n + 33 + n % 5])} {prose(-n, n % 3)}" for n in range(25)],
+    *[" ".join([prose(n, n), *PASSAGE[n : n + 33 + n % 5], prose(-n, n % 3)]) for n in range(25)],
     *["\n".join(PASSAGE[20:]), " ".join(PASSAGE).upper(), "la " * 35, "li " * 36, "a b c " * 500],
     f"{prose('twice', 40)} between {prose('twice', 40)}",
     f"{prose('very long', 150_000)} {prose('copied', 35)} end",
