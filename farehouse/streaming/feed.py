@@ -18,11 +18,13 @@ class Feed:
     """The pace of a stream.
 
     Without an interval in ``every``, such as '1 minute', it catches up with the files that are
-    there and stops. ``files_per_batch`` spreads a backlog over several batches.
+    there and stops. ``files_per_batch`` spreads a backlog over several batches. After every
+    ``batches_per_compaction`` the stream compacts its table, which no one else may while it runs.
     """
 
     files_per_batch: int | None = None
     every: str | None = None
+    batches_per_compaction: int = 500
 
     def read(self, spark: SparkSession, folder: str, table: RawTable) -> DataFrame:
         """A raw table's files as a stream at this pace."""
@@ -41,6 +43,8 @@ class Feed:
             if batch_id > target.notes.get("batch_id", -1):
                 with short_lived_scratch(target.spark):
                     handle(batch, {"batch_id": batch_id})
+                if (batch_id + 1) % self.batches_per_compaction == 0:
+                    target.compact()
             else:
                 # Spark's own state still has to see the batch in full.
                 batch.write.format("noop").mode("append").save()

@@ -43,7 +43,8 @@ def test_batches_crashes_and_restarts_change_nothing(spark, messy_rows, source,
             JOBS[name](spark, folder, warehouse)
     source(**quarter(messy_rows, 2))
     source(**quarter(messy_rows, 3))
-    assert_same(JOBS[name](spark, folder, warehouse, Feed(files_per_batch=1)), stated(folder, name))
+    feed = Feed(files_per_batch=1, batches_per_compaction=3)
+    assert_same(JOBS[name](spark, folder, warehouse, feed), stated(folder, name))
 
 
 def test_a_flag_is_withdrawn_when_a_later_row_clears_it(spark, source, warehouse):
