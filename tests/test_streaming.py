@@ -72,7 +72,7 @@ def test_an_alert_waits_until_no_timely_payment_can_come(spark, source, warehous
     assert alerts.companion("waiting_trips").read().isEmpty()
 
     # Files from before the clock: a trip still finds its payment, and a payment its alert.
-    assert alerted(trips_raw=[trip(9), trip(8)], payments_raw=[payment(7, 2)]) == [(8,)]
+    assert alerted(trips_raw=[trip(3), trip(8)], payments_raw=[payment(7, 2)]) == [(8,)]
 
 
 def test_a_batch_leaves_no_scratch_files_behind(spark, messy, warehouse):
