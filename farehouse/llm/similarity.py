@@ -30,10 +30,18 @@ from farehouse.llm.tasks import Columns, map_slices, private_name, with_computed
 from farehouse.llm.words import CASELESS, Words
 from farehouse.operators.dedup import first_per_key
 from farehouse.operators.graph import connected_components
+from farehouse.sources.literals import small_frame
 
 # The texts with one prefix token are compared in tiles of about this many on each side.
 TILE_SIDE = 512
 SUFFIX_PIVOTS = 7
+# Hubs are drawn at most this often, and until so many draws have joined nothing, or until trying
+# all open pairs costs no more than so many meetings per entry. None of this changes the result.
+HUB_DRAWS = 8
+IDLE_DRAWS = 2
+MEETINGS_PER_ENTRY = 64
+
+PAIR = ["text_no", "other"]
 
 
 def near_duplicate_groups(docs: DataFrame, threshold: float = 0.8, shingle: int = 5) -> DataFrame:
@@ -81,7 +89,7 @@ def similar_pairs(
         texts = _sized_texts(docs, shingle)
         join = _PrefixJoin(texts, shingle, threshold)
         each_alone = join.prefixes.withColumn("group", F.col("text_no"))
-        found = join.verified(join.pairs_across(each_alone))
+        found = join.verified(store(join.pairs_across(join.contested(each_alone))))
         ours = texts.select("text_no", F.col("digest").alias("ours"))
         theirs = texts.select(F.col("text_no").alias("other"), F.col("digest").alias("theirs"))
         return (
@@ -174,25 +182,42 @@ class _PrefixJoin:
     def components(self) -> DataFrame:
         """The connected components of all links, without listing the links inside a group.
 
-        Every text is first tried against the most typical text of each of its prefix tokens,
-        which joins up a group of near copies in linear work. Then all candidate pairs that are
-        still in different groups are tried, so no link that matters is lost.
+        Every text is first tried against a hub of each of its prefix tokens, the most typical text
+        there, which joins up a group of near copies in linear work. While that leaves very many
+        pairs open, hubs are drawn anew from outside each token's largest group. In the end all
+        candidates that are still in different groups are tried, so no link that matters is lost.
         """
-        tried = store(self._pairs_with_hubs())
-        links = store(self.verified(tried).select("text_no", "other"))
-        groups = connected_components(links)
-        open_pairs = self.pairs_across(_with_groups(self.prefixes, groups))
-        untried = open_pairs.join(tried, ["text_no", "other"], "anti")
-        more_links = store(self.verified(untried).select("text_no", "other"))
-        return groups if more_links.isEmpty() else connected_components(groups.union(more_links))
-
-    def pairs_across(self, prefixes: DataFrame) -> DataFrame:
-        """The candidate pairs whose texts differ in ``group``.
-
-        One of the two lies outside the largest group that has their token, so the texts of that
-        group are never paired with each other. Long token lists are cut into tiles.
+        groups = tried = small_frame(self.records.sparkSession, [], "text_no BIGINT, other BIGINT")
+
+        def follow(candidates: DataFrame) -> bool:
+            """Verify the pairs that are new, and tell whether they joined any groups."""
+            nonlocal groups, tried
+            untried = store(candidates.join(tried, PAIR, "anti"))
+            tried = tried.union(untried.select(PAIR))
+            links = store(self.verified(untried).select(PAIR))
+            if links.isEmpty():
+                return False
+            groups = connected_components(groups.union(links))
+            return True
+
+        entries, rank, idle = self.prefixes, F.col("commonness"), 0
+        for draw in range(HUB_DRAWS):
+            idle += not follow(self._pairs_with_hubs(entries, rank))
+            entries = self.contested(_with_groups(self.prefixes, groups))
+            meetings = F.sum(F.when(F.col("is_outsider"), F.col("texts")))
+            is_crowded = entries.select(meetings > MEETINGS_PER_ENTRY * F.count("*")).first()[0]
+            if not is_crowded or idle == IDLE_DRAWS:
+                break
+            rank = F.when(F.col("is_outsider"), F.xxhash64(F.lit(draw), "text_no"))
+        follow(self.pairs_across(entries))
+        return groups
+
+    def contested(self, prefixes: DataFrame) -> DataFrame:
+        """The entries that could meet one of another ``group`` on their token, stored.
+
+        Those that are not of the largest group there are marked ``is_outsider``.
         """
-        contested = store(
+        tokens = store(
             prefixes.groupBy("token", "group")
             .agg(F.count("*").alias("texts"), F.min("size").alias("smallest"))
             .groupBy("token")
@@ -205,11 +230,19 @@ class _PrefixJoin:
             .where(F.col("outsiders") > 0)
         )
         counts = prefixes.groupBy("token").count()
-        entries = store(spread_join(prefixes, contested, counts, spread_by="text_no"))
-        outsiders = entries.where(F.col("group") != F.col("largest")).where(
-            self._suffices(F.col("remaining"), F.col("size") + F.col("smallest"))
+        return store(
+            spread_join(prefixes, tokens, counts, spread_by="text_no")
+            .where(self._suffices(F.col("remaining"), F.col("size") + F.col("smallest")))
+            .withColumn("is_outsider", F.col("group") != F.col("largest"))
         )
 
+    def pairs_across(self, entries: DataFrame) -> DataFrame:
+        """All candidate pairs of ``contested`` entries that differ in their group.
+
+        One of the two is an outsider, so the texts of a token's largest group are never paired
+        with each other. Long lists are cut into tiles.
+        """
+
         def tiled(side: DataFrame, name: str, own: str, across: str) -> DataFrame:
             strips = {count: F.ceil(F.col(count) / TILE_SIDE) for count in (own, across)}
             return side.select(
@@ -219,14 +252,14 @@ class _PrefixJoin:
                 F.struct("text_no", "size", "remaining", "group").alias(name),
             )
 
-        ours = tiled(outsiders, "ours", "outsiders", "texts")
+        ours = tiled(entries.where("is_outsider"), "ours", "outsiders", "texts")
         theirs = tiled(entries, "theirs", "texts", "outsiders")
         met = ours.join(theirs, ["token", "outsiders", "texts"])
         return self._candidates(met.where(F.col("ours.group") != F.col("theirs.group")))
 
     def verified(self, candidates: DataFrame) -> DataFrame:
-        """The candidates that are links, with their ``similarity``."""
-        pairs = candidates = store(candidates)
+        """Those of some stored candidates that are links, with their ``similarity``."""
+        pairs = candidates
         for end, opposite, name in (("text_no", "other", "ours"), ("other", "text_no", "theirs")):
             tokens = self.records.select(F.col("text_no").alias(end), F.col("tokens").alias(name))
             pairs = spread_join(pairs, tokens, candidates.groupBy(end).count(), spread_by=opposite)
@@ -251,14 +284,15 @@ class _PrefixJoin:
             .drop("bands")
         )
 
-    def _pairs_with_hubs(self) -> DataFrame:
-        entry = F.struct("commonness", "text_no", "size", "remaining")
+    def _pairs_with_hubs(self, entries: DataFrame, rank: Column) -> DataFrame:
+        """The candidate pairs of each entry and the one of highest ``rank`` on its token."""
+        entry = F.struct(rank.alias("rank"), "text_no", "size", "remaining")
         hubs = store(
-            self.prefixes.groupBy("token")
+            entries.groupBy("token")
             .agg(F.count("*").alias("texts"), F.max(entry).alias("theirs"))
             .where(F.col("texts") > 1)
         )
-        ours = self.prefixes.select("token", "text_no", entry.alias("ours"))
+        ours = entries.select("token", "text_no", entry.alias("ours"))
         met = spread_join(ours, hubs, hubs.select("token", "texts"), spread_by="text_no")
         return self._candidates(met.where(F.col("ours.text_no") != F.col("theirs.text_no")))
 

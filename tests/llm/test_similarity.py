@@ -77,14 +77,29 @@ def test_pairs_are_all_links_between_different_texts(documents):
     assert rows(members) == list(enumerate(digests))
 
 
-def test_a_large_group_costs_few_comparisons_and_leaves_one_row(documents, monkeypatch):
-    compared, verified = [], similarity._PrefixJoin.verified
+@pytest.fixture
+def compared(monkeypatch):
+    """The pairs that are handed over to be verified."""
+    pairs, verified = [], similarity._PrefixJoin.verified
 
     def counting(join, candidates):
-        compared.extend(rows(candidates, "text_no", "other"))
+        pairs.extend(rows(candidates, "text_no", "other"))
         return verified(join, candidates)
 
     monkeypatch.setattr(similarity._PrefixJoin, "verified", counting)
+    return pairs
+
+
+def test_a_hub_that_links_with_nothing_is_replaced(documents, compared):
+    body, footer = prose("hot", 100), prose("footer", 60)
+    near = [f"{body} {number}" for number in range(400)]
+    others = [f"{prose(number, 60)} {footer}" for number in range(1500)]
+    grouped = near_duplicate_groups(documents([*near, f"{body} {footer}", *others]))
+    assert rows(grouped, "doc_id", "component_id") == [(n, n * (n >= 400)) for n in range(1901)]
+    assert len(set(compared)) == len(compared) < 5 * len(near)
+
+
+def test_a_large_group_costs_few_comparisons_and_leaves_one_row(documents, compared):
     near = [f"{edited(prose('hot', 200), seed, 1)} {seed}" for seed in range(1000)]
     texts = [*near, near[0], near[0], "alone", "alone", None, None, " "]
     docs = documents(texts, [*range(5, 1005), 5, None, None, None, 1, 1, 2])
