@@ -47,7 +47,8 @@ def find_contamination(
     Repeated rows get the same result, and a passage that several items share names them all. An
     item with a null id hits without being named. A null or empty text has no words, and a text of
     any length is searched whole. Without items nothing is hit, and without documents nothing is
-    returned. ``gram`` only affects the cost.
+    returned. The added columns replace any of the same names, and all others pass through.
+    ``gram`` only affects the cost.
     """
     check_lengths(gram, window)
     texts = docs.select(text_digest().alias("digest"), "text")

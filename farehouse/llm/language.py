@@ -94,6 +94,7 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     probably in another one, mixed or too short to tell. Ties go to the first language by name.
     A null text, one without a letter, and any text under a model without languages are "und" with
     score 0 and rejected. Repeated rows get the same result, and an empty table gives an empty one.
+    The added columns replace any of the same names, and all others pass through.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 

@@ -42,7 +42,7 @@ def scan_licenses(
 
     A text without any, like a null or empty one, has nulls and an empty list. Every row is scanned
     whole and by itself, and an empty table gives an empty one. Templates of under two words, or an
-    empty list of them, match nothing.
+    empty list of them, match nothing. The added columns replace any of the same names.
     """
     if not 0 < threshold <= 1:
         raise ValueError(f"a similarity threshold must lie in (0, 1], not at {threshold}")

@@ -41,7 +41,7 @@ def encode_pieces(docs: DataFrame, model: str, chunk_chars: int = 32_768) -> Dat
 
     The ids do not depend on ``chunk_chars``, except that of unigram paths with equal scores any
     one may be taken. A null or empty text has none. Every row is encoded by itself, whatever its
-    other columns hold, and an empty table gives an empty one.
+    other columns hold, and an empty table gives an empty one. Any ``piece_ids`` are replaced.
     """
     lattice = PieceLattice(read_tokenizer_file(model))
     if chunk_chars < 2 * lattice.longest:

@@ -79,7 +79,8 @@ def judge_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     The hard rules fail a text with under ``MIN_WORDS`` words, or with over ``MAX_REPEAT_PERCENT``
     of them in repeated windows. Any other is kept unless the forest isolates it too quickly. A null
     or empty text counts 0 throughout and fails. Every row is judged by its text alone, so repeated
-    rows agree, and an empty table gives an empty one.
+    rows agree, and an empty table gives an empty one. A path of exactly the threshold is kept.
+    The added columns replace any of the same names, and all others pass through.
     """
     forest = docs.sparkSession.sparkContext.broadcast(model.forest)
 

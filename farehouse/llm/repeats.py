@@ -47,6 +47,7 @@ def find_repeats(docs: DataFrame, min_words: int = 35, gram: int = 12) -> DataFr
     Each row is a document, whatever its other columns hold: repeated rows repeat each other. A
     null or empty text has no words, a text under ``min_words`` has no repeats, and a text of any
     length is searched whole. An empty table gives an empty one. ``gram`` only affects the cost.
+    The added columns replace any of the same names, and all others pass through.
     """
     check_lengths(gram, min_words)
     texts = docs.select(text_digest().alias("digest"), "text")

@@ -53,7 +53,7 @@ def near_duplicate_groups(docs: DataFrame, threshold: float = 0.8, shingle: int
 
     A null, empty or blank text links with nothing, not even its copies. Each row is a document,
     also if its id is repeated or null; a null id names a group only if the group has no other.
-    An empty table gives an empty one.
+    An empty table gives an empty one. The added columns replace any of the same names.
     """
     groups = _groups(docs, threshold, shingle).drop("is_first")
     lowest = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id"))

@@ -62,7 +62,8 @@ def count_tokens(docs: DataFrame, tokenizer: str, table: LengthTable | None = No
     """Add ``n_tokens``: what the library of a ``.model`` or ``.json`` tokenizer makes of ``text``.
 
     No begin or end token is counted, and no text is cut short. A null or empty text has 0. Every
-    row is counted by itself, repeated or not, and an empty table gives an empty one.
+    row is counted by itself, repeated or not, and an empty table gives an empty one. Any column
+    ``n_tokens`` is replaced.
 
     ``table`` only affects the speed. By default a pass over ``docs`` builds it; to save that, give
     the ``frequent_lengths`` of any similar corpus for the same tokenizer.

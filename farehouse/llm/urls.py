@@ -40,6 +40,7 @@ def filter_urls(
     A null URL, or one without ``://``, has an empty host and path. Every row is judged by itself,
     however long, and an empty table gives an empty one. Rules that would take more than
     ``max_index_bytes`` on each executor's disk are joined instead, with the same result.
+    The added columns replace any of the same names, and all others pass through.
     """
     if default not in VERDICTS:
         raise ValueError(f"the default verdict must be one of {VERDICTS}")
