@@ -18,7 +18,7 @@ from pyspark.sql import SparkSession
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer as JsonProcessor
 
-from farehouse.llm.arrays import hash_bytes
+from farehouse.llm.arrays import as_lists, hash_bytes
 from farehouse.llm.words import concatenated, hash_strings
 
 MAX_FILE_BYTES = 64 << 20
@@ -62,21 +62,32 @@ class IdCache:
 
     def ids_of(self, strings: pa.Array) -> pa.ListArray:
         """The ids of some distinct strings. Those that are not known are encoded and added."""
-        if self._strings.nbytes + self._ids.nbytes > CACHE_BYTES:
+        if sum(map(len, (*self._strings, *self._ids))) > CACHE_BYTES:
             self._clear()
         slots = hash_strings(strings) % CACHE_SLOTS
         entries = self._entries[slots]
-        missed = np.flatnonzero(pc.not_equal(self._strings.take(entries), strings))
-        entries[missed] = self._entries[slots[missed]] = len(self._strings) + np.arange(len(missed))
-        new = strings.take(missed)
-        new_ids = pa.array(map(self._encode, new.to_numpy(zero_copy_only=False)), self._ids.type)
-        self._strings = pa.concat_arrays([self._strings, new])
-        self._ids = pa.concat_arrays([self._ids, new_ids])
-        return self._ids.take(entries)
+        missed = np.flatnonzero(pc.not_equal(self._stored_strings().take(entries), strings))
+        entries[missed] = self._entries[slots[missed]] = self._size + np.arange(len(missed))
+        self._add(strings.take(missed))
+        return as_lists(*(np.frombuffer(buffer, np.int32) for buffer in self._ids)).take(entries)
 
     def _clear(self) -> None:
-        self._strings, self._ids = pa.array([""]), pa.array([[]], pa.list_(pa.int32()))
-        self._entries = np.zeros(CACHE_SLOTS, np.int32)
+        """Keep only entry 0, the empty string, which is where all slots point at first."""
+        self._entries, self._size = np.zeros(CACHE_SLOTS, np.int32), 1
+        # Each is Arrow's offsets and values, but in buffers that grow in place.
+        self._strings, self._ids = ((bytearray(8), bytearray()) for _ in range(2))
+
+    def _add(self, strings: pa.Array) -> None:
+        encoded = map(self._encode, strings.to_numpy(zero_copy_only=False))
+        ids, (data, edges) = pa.array(encoded, pa.list_(pa.int32())), concatenated(strings)
+        additions = (edges, data), (ids.offsets.to_numpy(), ids.flatten().to_numpy().tobytes())
+        for (offsets, values), (edges, data) in zip((self._strings, self._ids), additions):
+            offsets += (edges[1:] + np.frombuffer(offsets[-4:], np.int32)).astype("i4").tobytes()
+            values += data
+        self._size += len(strings)
+
+    def _stored_strings(self) -> pa.Array:
+        return pa.StringArray.from_buffers(self._size, *map(pa.py_buffer, self._strings))
 
 
 class Tokenizer(ABC):
