@@ -6,6 +6,7 @@ text's ids are those of its pre-tokens in a row, and a repeated word need be enc
 
 import os
 from abc import ABC, abstractmethod
+from array import array
 from collections.abc import Callable
 from functools import cache, cached_property
 from pathlib import Path
@@ -62,32 +63,50 @@ class IdCache:
 
     def ids_of(self, strings: pa.Array) -> pa.ListArray:
         """The ids of some distinct strings. Those that are not known are encoded and added."""
-        if sum(map(len, (*self._strings, *self._ids))) > CACHE_BYTES:
+        if self._strings.nbytes + self._ids.nbytes > CACHE_BYTES:
             self._clear()
         slots = hash_strings(strings) % CACHE_SLOTS
         entries = self._entries[slots]
-        missed = np.flatnonzero(pc.not_equal(self._stored_strings().take(entries), strings))
-        entries[missed] = self._entries[slots[missed]] = self._size + np.arange(len(missed))
+        missed = np.flatnonzero(pc.not_equal(self._strings.as_strings().take(entries), strings))
+        entries[missed] = self._entries[slots[missed]] = len(self._ids) + np.arange(len(missed))
         self._add(strings.take(missed))
-        return as_lists(*(np.frombuffer(buffer, np.int32) for buffer in self._ids)).take(entries)
+        return self._ids.as_id_lists().take(entries)
 
     def _clear(self) -> None:
         """Keep only entry 0, the empty string, which is where all slots point at first."""
-        self._entries, self._size = np.zeros(CACHE_SLOTS, np.int32), 1
-        # Each is Arrow's offsets and values, but in buffers that grow in place.
-        self._strings, self._ids = ((bytearray(8), bytearray()) for _ in range(2))
+        self._entries = np.zeros(CACHE_SLOTS, np.int32)
+        self._strings, self._ids = _GrowingArray(), _GrowingArray()
 
     def _add(self, strings: pa.Array) -> None:
         encoded = map(self._encode, strings.to_numpy(zero_copy_only=False))
-        ids, (data, edges) = pa.array(encoded, pa.list_(pa.int32())), concatenated(strings)
-        additions = (edges, data), (ids.offsets.to_numpy(), ids.flatten().to_numpy().tobytes())
-        for (offsets, values), (edges, data) in zip((self._strings, self._ids), additions):
-            offsets += (edges[1:] + np.frombuffer(offsets[-4:], np.int32)).astype("i4").tobytes()
-            values += data
-        self._size += len(strings)
-
-    def _stored_strings(self) -> pa.Array:
-        return pa.StringArray.from_buffers(self._size, *map(pa.py_buffer, self._strings))
+        ids = pa.array(encoded, pa.list_(pa.int32()))
+        self._strings.extend(*concatenated(strings))
+        self._ids.extend(ids.flatten().to_numpy().tobytes(), ids.offsets.to_numpy())
+
+
+class _GrowingArray:
+    """Arrow's offsets and values in buffers that grow in place, starting with one empty entry."""
+
+    def __init__(self):
+        self._offsets, self._values = array("i", [0, 0]), bytearray()
+
+    def __len__(self) -> int:
+        return len(self._offsets) - 1
+
+    @property
+    def nbytes(self) -> int:
+        return 4 * len(self._offsets) + len(self._values)
+
+    def extend(self, values: bytes, offsets: np.ndarray) -> None:
+        self._offsets.frombytes((offsets[1:] + self._offsets[-1]).astype(np.int32).tobytes())
+        self._values += values
+
+    def as_strings(self) -> pa.Array:
+        buffers = pa.py_buffer(self._offsets), pa.py_buffer(self._values)
+        return pa.StringArray.from_buffers(len(self), *buffers)
+
+    def as_id_lists(self) -> pa.ListArray:
+        return as_lists(np.asarray(self._offsets), np.frombuffer(self._values, np.int32))
 
 
 class Tokenizer(ABC):
