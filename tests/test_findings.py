@@ -106,3 +106,37 @@ def test_incidents_open_and_clear_with_the_run_that_first_sees_a_row(job, source
         ("trip_id", "has_payment", 1, night(20), 1, None, None),
         ("vehicle_id", "not_null", 7, first, 2, night(2), "own_row"),
     ]
+
+
+def test_every_raw_row_falls_into_one_class(job):
+    cities = [*map(city, (None, -1, -1, 0, 0, 0, 0)), *[city(0, country=None)] * 4]
+    accounts = job("staging_row_accounting", cities_raw=cities).where("raw_rows > 0")
+    assert rows(accounts) == [("cities_raw", 11, 1, 2, 1, 3, 4)]
+
+
+def test_the_marts_lose_what_has_no_driver_rider_or_trip(job, source):
+    source(**clean_tables())
+    source(trips_raw=[trip(7, driver_id=7)], payments_raw=[payment(7, 7), payment(8, 8, fee=15)])
+    assert rows(job("mart_reconciliation")) == [
+        ("driver_gross", 60, 40, 20),
+        ("driver_net", 67, 48, 19),
+        ("driver_trips", 3, 2, 1),
+        ("fact_net", 72, 67, 5),
+        ("rider_trips", 3, 3, 0),
+        ("rider_value", 60, 60, 0),
+    ]
+    failed = job("mart_data_tests").where("NOT passed")
+    assert rows(failed) == [("facts_trips", "driver_id", "relationships", 1, False)]
+
+
+def test_trips_grow_stale_between_syncs(job):
+    trips = [trip(1, updated_at=at()), trip(2, updated_at=at(hours=4), synced_at=at(hours=4))]
+    checks = {"first_check": at(), "last_check": at(hours=4)}
+    history = rows(job("freshness_breach_history", trips_raw=trips, **checks))
+    assert [row[2:] for row in history] == [
+        (None, "error"),
+        (3600, "pass"),
+        (7200, "warn"),
+        (10800, "error"),
+        (0, "pass"),
+    ]

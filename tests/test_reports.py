@@ -198,3 +198,29 @@ def test_vehicles_come_from_drivers_and_from_trips(job):
     drivers = [driver(1), driver(2, vehicle_id="")]
     vehicles = job("dim_vehicles", drivers_raw=drivers, trips_raw=trips)
     assert rows(vehicles) == [("V1", 1, 2, 2, 40, NOON, NOON), ("v1", 0, 0, 0, 0, None, None)]
+
+
+def test_each_surge_band_includes_its_upper_limit(job):
+    surges = [None, 1, 2, 10, 10.01]
+    trips = [trip(number, surge_multiplier=surge) for number, surge in enumerate(surges)]
+    lost = trip(5, surge_multiplier=1.01, status="no_show", actual_fare=5)
+    impact = job("surge_impact", trips_raw=[*trips, lost], payments_raw=[payment(1, 1)])
+    assert rows(impact) == [
+        (1, "extreme", 1, 1, 0, 1, 20, 0),
+        (1, "high", 1, 1, 0, 1, 20, 0),
+        (1, "low", 2, 1, 1, 0.5, 20, 0),
+        (1, "none", 1, 1, 0, 1, 20, 19),
+        (1, "unknown", 1, 1, 0, 1, 20, 0),
+    ]
+
+
+def test_a_rider_without_trips_has_no_value_and_no_city_count(job):
+    trips = [trip(1), trip(2), trip(3, city_id=2), trip(4, city_id=None)]
+    metrics = job("int_rider_metrics", riders_raw=[rider(1), rider(2)], trips_raw=trips)
+    measures = "rider_lifetime_value", "rider_total_trips", "count_cities_visited"
+    assert rows(metrics, "rider_id", *measures) == [(1, 80, 4, 2), (2, 0, 0, None)]
+
+
+def test_a_city_is_staged_by_its_earliest_launch(job):
+    cities = [city(1, launch_date=APRIL), city(1, launch_date=MARCH, country=None), city(-1)]
+    assert rows(job("stg_cities", cities_raw=cities)) == [(1, "Northby", None, MARCH)]
