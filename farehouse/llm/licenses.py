@@ -46,39 +46,41 @@ def scan_licenses(
     """
     if not 0 < threshold <= 1:
         raise ValueError(f"a similarity threshold must lie in (0, 1], not at {threshold}")
-    exact = Fraction(threshold).limit_denominator(1_000_000)
-    share = exact / (2 - exact)
-
-    def is_enough_of(part: Column, whole: Column) -> Column:
-        """Whether so many bigrams can reach the threshold against a set of size ``whole``."""
-        return part.cast("bigint") * share.denominator >= whole.cast("bigint") * share.numerator
+    bounds = _SizeBounds(threshold)
+    known, vocabulary = _prepared(docs, default_templates() if templates is None else templates)
 
     def possible_templates(bigrams: Column) -> Column:
         def is_possible(template: Column) -> Column:
-            shared = F.size(F.array_intersect(template.bigrams, bigrams))
-            return is_enough_of(shared, F.size(template.bigrams))
+            shared = F.array_intersect(template.bigrams, bigrams)
+            return bounds.is_enough_of(shared, template.bigrams)
 
         return F.when(F.size(bigrams) > 0, F.filter(known, is_possible))
 
-    def best_match(bigrams: Column, candidates: Column) -> Column:
-        def is_of_like_size(template: Column) -> Column:
-            sizes = F.size(bigrams), F.size(template.bigrams)
-            return is_enough_of(F.least(*sizes), F.greatest(*sizes))
-
-        alike = F.filter(candidates, is_of_like_size)
-        return F.array_max(F.transform(alike, lambda template: _match(bigrams, template)))
-
     def matches_with(candidates: Column) -> Column:
-        sets = F.transform(_passages(max_paragraphs), _bigram_set)
-        best = F.transform(sets, lambda bigrams: best_match(bigrams, candidates))
-        return F.when(F.size(candidates) > 0, F.filter(best, lambda match: match.dice >= threshold))
+        return F.when(F.size(candidates) > 0, _passage_matches(candidates, bounds, max_paragraphs))
 
-    known, vocabulary = _prepared(docs, default_templates() if templates is None else templates)
     present = F.filter(_bigrams(F.col("text")), lambda bigram: bigram.isin(vocabulary))
     matches = _once(_once(F.array_distinct(present), possible_templates), matches_with)
     return with_fields(docs, _once(matches, _summary), ["license", "family", "dice", "licenses"])
 
 
+class _SizeBounds:
+    """What the sizes of two sets alone say about whether they can reach a ``threshold``."""
+
+    def __init__(self, threshold: float):
+        self.threshold = threshold
+        exact = Fraction(threshold).limit_denominator(1_000_000)
+        self._share = exact / (2 - exact)
+
+    def is_enough_of(self, part: Column, whole: Column) -> Column:
+        """Whether ``part`` has enough bigrams to match ``whole``, if it shared them all."""
+        part_size, whole_size = (F.size(bigrams).cast("bigint") for bigrams in (part, whole))
+        return part_size * self._share.denominator >= whole_size * self._share.numerator
+
+    def are_alike(self, one: Column, other: Column) -> Column:
+        return self.is_enough_of(one, other) & self.is_enough_of(other, one)
+
+
 def _once(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)`` with ``value`` computed once. Inside lambdas Spark would repeat it."""
     return F.transform(F.array(value), use)[0]
@@ -98,21 +100,43 @@ def _bigram_set(text: Column) -> Column:
     return F.array_distinct(_bigrams(text))
 
 
-def _passages(max_paragraphs: int) -> Column:
-    def runs(paragraphs: Column) -> Column:
-        def starting_at(_: Column, index: Column) -> Column:
-            longest = F.least(F.size(paragraphs) - index, F.lit(max_paragraphs))
-            return F.transform(
-                F.sequence(F.lit(1), longest),
-                lambda length: F.array_join(F.slice(paragraphs, index + 1, length), "\n\n"),
-            )
+def _passage_matches(candidates: Column, bounds: _SizeBounds, max_paragraphs: int) -> Column:
+    """The best match of each passage that has one. Only one passage's bigrams exist at a time."""
+
+    def best_match(bigrams: Column) -> Column:
+        alike = F.filter(candidates, lambda template: bounds.are_alike(bigrams, template.bigrams))
+        best = F.array_max(F.transform(alike, lambda template: _match(bigrams, template)))
+        return _once(best, lambda match: F.when(match.dice >= bounds.threshold, match))
+
+    def matches_of(passages: Column) -> Column:
+        matches = F.transform(passages, lambda passage: _once(_bigram_set(passage), best_match))
+        return F.array_compact(matches)
+
+    def unless_too_large(paragraph: Column) -> Column:
+        def fits(bigrams: Column) -> Column:
+            return F.exists(candidates, lambda each: bounds.is_enough_of(each.bigrams, bigrams))
+
+        return F.when(_once(_bigram_set(paragraph), fits), paragraph)
+
+    def matches_of_runs(paragraphs: Column) -> Column:
+        def starting_at(_: Column, first: Column) -> Column:
+            steps = F.sequence(first, first + max_paragraphs - 1)
+            return matches_of(_once(F.transform(steps, lambda at: F.get(paragraphs, at)), _runs))
 
         return F.flatten(F.transform(paragraphs, starting_at))
 
     # A line with nothing but comment signs parts paragraphs like a blank one.
-    paragraphs = F.split("text", r"\n[\s#*/;-]*\n")
+    paragraphs = F.transform(F.split("text", r"\n[\s#*/;-]*\n"), unless_too_large)
     lines, sentences = F.split("text", "\n"), F.split("text", r"[.!?]\s|\n")
-    return F.array_distinct(F.concat(F.array("text"), lines, sentences, _once(paragraphs, runs)))
+    others = F.array_distinct(F.concat(F.array("text"), lines, sentences))
+    return F.concat(matches_of(others), _once(paragraphs, matches_of_runs))
+
+
+def _runs(paragraphs: Column) -> Column:
+    """The first paragraph, the first two and so on as one text each, up to the first null."""
+    runs = F.transform(paragraphs, lambda _, last: F.slice(paragraphs, 1, last + 1))
+    whole = F.filter(runs, lambda run: F.forall(run, lambda paragraph: paragraph.isNotNull()))
+    return F.transform(whole, lambda run: F.array_join(run, "\n\n"))
 
 
 def _match(bigrams: Column, template: Column) -> Column:

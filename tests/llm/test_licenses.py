@@ -23,6 +23,7 @@ def test_licences_are_found_inside_other_text_and_nowhere_else(documents):
     cases = [
         (f"# (c) Example Ltd. All rights reserved.\n#\n{comment}\n\n{prose(1, 900)}", "MIT"),
         (f"{prose(2, 150_000)}\nRELEASED UNDER THE MIT LICENCE\n{prose(3, 50)}", "MIT"),
+        ("\n\n".join([*(prose(n, 400) for n in range(1500)), TEXTS["ISC"]]), "ISC"),
         ("A photo. Licensed under CC BY-NC 4.0. Enjoy!", "CC-BY-NC-4.0"),
         ("She got her driving license under the old rules at MIT.", None),
         *[(text, None) for text in ODD_TEXTS],
