@@ -1,7 +1,6 @@
 """Grouping and joining where one text, passage or shingle may fill a third of the corpus."""
 
 from collections.abc import Callable, Iterator
-from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -84,10 +83,11 @@ def shared_keys(
 
     ``keys_of`` turns a slice of ``column`` into 64-bit hashes and their number per text. There is
     up to one per word and most are unique, so they cross the shuffle as arrays, to buckets of
-    about ``KEYS_PER_BUCKET``. A key that repeats within a slice is settled there and sends its
+    up to ``KEYS_PER_BUCKET``. A key that repeats within a slice is settled there and sends its
     bucket just one witness, so no bucket gets more than one entry per key and slice.
     """
-    buckets = max(2 * task_count(texts), ceil(total_keys / KEYS_PER_BUCKET))
+    tasks = task_count(texts)
+    buckets = tasks * (1 + total_keys // (tasks * KEYS_PER_BUCKET))
 
     def deal(batch: pa.RecordBatch) -> Columns:
         keys, per_text = keys_of(batch[column])
@@ -119,6 +119,8 @@ def shared_keys(
             entries = entries.filter(shared & (entries["text_no"].to_numpy() != _WITNESS))
         yield entries
 
-    packed = "bucket BIGINT, owners ARRAY<BIGINT>, keys ARRAY<BIGINT>"
+    packed = "bucket INT, owners ARRAY<BIGINT>, keys ARRAY<BIGINT>"
     dealt = map_slices(texts.select("text_no", column), deal, packed, by=column)
-    return dealt.groupBy("bucket").applyInArrow(repeats, "text_no BIGINT, key BIGINT")
+    # Hashing so few buckets would give some tasks several times the share of others.
+    in_turn = dealt.repartitionById(tasks, "bucket")
+    return in_turn.groupBy("bucket").applyInArrow(repeats, "text_no BIGINT, key BIGINT")

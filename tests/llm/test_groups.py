@@ -9,7 +9,7 @@ from farehouse.llm.arrays import sizes_of
 from farehouse.llm.groups import shared_keys, spread_join
 from farehouse.llm.steps import SHUFFLE_CLEANUP, store, store_outcome
 from tests.support.compare import rows
-from tests.support.plans import AS_IF_LARGE, largest_task_share
+from tests.support.plans import AS_IF_LARGE, largest_task_share, plan_of
 
 
 def test_a_third_of_the_rows_as_copies_is_spread_over_the_tasks(spark, settings):
@@ -31,7 +31,8 @@ def test_shared_keys_are_all_occurrences_of_the_repeated_ones(spark, settings):
     seen = Counter(key for _, key in listed)
     shared = shared_keys(texts, "keys", lambda each: (each.flatten().to_numpy(), sizes_of(each)), 0)
     assert rows(shared) == [(text, key) for text, key in listed if seen[key] > 1]
-    assert largest_task_share(shared) < 1 / 5
+    assert largest_task_share(shared) < 1 / 12
+    assert "hashpartitioning" not in plan_of(shared)
 
 
 def test_only_the_outcome_of_some_steps_stays(spark):
