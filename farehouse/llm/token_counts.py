@@ -7,7 +7,7 @@ each task hands on one summary of fixed size.
 """
 
 from collections.abc import Iterable, Iterator
-from math import isqrt
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +23,8 @@ from farehouse.llm.words import hash_strings
 # The table takes 20 to 40 bytes per entry, so the largest is a broadcast of 42 MB.
 MAX_TABLE_ENTRIES = 1 << 20
 MAX_ENTRY_BYTES = 64
+# Summaries are merged up a tree in which each level has this many times fewer tasks.
+MERGE_FAN_IN = 4
 
 # Some strings, not all distinct, and how often each was seen.
 _Counts = tuple[pa.Array, pa.Array]
@@ -103,7 +105,9 @@ def frequent_lengths(docs: DataFrame, tokenizer: str, entries: int = 100_000) ->
 
     schema = "strings ARRAY<STRING>, counts ARRAY<BIGINT>"
     summaries = map_partitions(docs.select("text"), summarize, schema)
-    for width in (isqrt(task_count(docs)), 1):
+    width = max(task_count(docs), 2)
+    while width > 1:
+        width = ceil(width / MERGE_FAN_IN)
         summaries = map_partitions(summaries.repartition(width), merge, schema)
     strings = summaries.toArrow()["strings"].combine_chunks().flatten()
     return LengthTable(hash_strings(strings), sizes_of(shared.value.ids_of(strings)))
