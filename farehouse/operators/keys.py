@@ -31,7 +31,7 @@ class Keys:
 
     def select_from(self, rows: DataFrame) -> DataFrame:
         """The rows that agree with a key in all of its columns; null equals null."""
-        return lookup(rows.where(self.nearby()), self.rows.distinct(), self.rows.columns, "semi")
+        return lookup(rows.where(self._is_nearby), self.rows.distinct(), self.rows.columns, "semi")
 
     def nearby(self, column: str | None = None, reach: Column | None = None) -> Column:
         """A filter that lets the keys' first column pass, and values up to ``reach`` above it."""
@@ -39,6 +39,10 @@ class Keys:
         ranges = [(low, high if reach is None else high + reach) for low, high in self._ranges]
         return any_of(value.between(low, high) for low, high in ranges) | value.isNull()
 
+    @cached_property
+    def _is_nearby(self) -> Column:
+        return self.nearby()
+
     @cached_property
     def _ranges(self) -> list[tuple[Column, Column]]:
         """Up to ``MAX_RANGES`` ranges that leave out the widest gaps between the keys.
