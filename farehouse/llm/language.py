@@ -8,15 +8,16 @@ lies farther from it than nearly all of the texts that the language was learned
 
 import sys
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from farehouse.llm.arrays import offsets_of, sizes_of
+from farehouse.llm.frequencies import document_frequencies
 from farehouse.llm.groups import task_count
 from farehouse.llm.steps import store
 from farehouse.llm.tasks import SLICE_SIZE, Columns, with_computed
@@ -65,26 +66,29 @@ def fit_language_model(
 ) -> LanguageModel:
     """Learn up to ``centroids`` centroids for each value of ``lang`` from ``text``.
 
-    A language is learned from at most ``max_examples`` distinct texts, chosen by their hashes, so
-    the model depends neither on the order of the rows nor on their partitions. Its radius takes in
-    the share ``coverage`` of them. Rows with a null language or no letter teach nothing; without
-    any others, the model knows no language.
+    A language's centroids come from at most ``max_examples`` distinct texts, chosen by their
+    hashes. Document frequencies and radii cover every text: a radius takes in the share
+    ``coverage`` of its language. The model depends neither on copies, nor on the order of the rows,
+    nor on their partitions. Rows with a null language or no letter teach nothing; without any
+    others, the model knows no language.
     """
+    if not 0 <= coverage <= 1:
+        raise ValueError(f"a share to cover must lie in [0, 1], not at {coverage}")
+    usable = labelled.select(F.col("lang").cast("string"), "text").where(
+        F.isnotnull("lang") & F.col("text").rlike(r"\p{L}")
+    )
+    drawn = usable.withColumn("draw", F.xxhash64("text") / 2.0**64 + 0.5)
     with short_lived_scratch(labelled.sparkSession):
-        examples = store(_example_vectors(labelled, max_examples, MAX_CENTROIDS // centroids))
-        idf = _inverse_document_frequencies(examples)
-
-        def cluster(group: pa.Table) -> pa.Table:
-            found, distances = _spherical_k_means(group.sort_by("place"), idf, centroids)
-            radius = round(float(np.quantile(distances, coverage, method="higher")), 5)
-            shared = {"lang": group["lang"][0].as_py(), "radius": radius}
-            return pa.Table.from_pylist([{**shared, "centroid": centroid} for centroid in found])
-
-        schema = "lang STRING, radius DOUBLE, centroid ARRAY<FLOAT>"
-        fitted = examples.groupBy("lang").applyInArrow(cluster, schema).toArrow().sort_by("lang")
-    matrix = fitted["centroid"].combine_chunks().flatten().to_numpy().reshape(-1, FEATURES)
-    languages, radii = (fitted[name].to_pylist() for name in ("lang", "radius"))
-    return LanguageModel(idf, np.ascontiguousarray(matrix.T), languages, radii)
+        examples = store(_example_vectors(drawn, max_examples, MAX_CENTROIDS // centroids))
+        idf = _inverse_document_frequencies(usable)
+        clusters = store(_clustered(examples, idf, centroids))
+        fitted = clusters.select("lang", F.posexplode("centroids")).toArrow()
+        fitted = fitted.sort_by([("lang", "ascending"), ("pos", "ascending")])
+        matrix = fitted["col"].combine_chunks().flatten().to_numpy().reshape(-1, FEATURES)
+        languages = fitted["lang"].to_pylist()
+        lenient = LanguageModel(idf, matrix.T.copy(), languages, [1.0] * len(languages))
+        radii = _radii(identify_language(drawn, lenient), clusters, coverage)
+    return replace(lenient, radii=[radii[language] for language in languages])
 
 
 def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -132,12 +136,8 @@ def _term_frequencies(text: str | None) -> tuple[np.ndarray, np.ndarray]:
     return features.astype(np.int32), np.sqrt(counts[features], dtype=np.float32)
 
 
-def _example_vectors(labelled: DataFrame, max_examples: int, max_languages: int) -> DataFrame:
+def _example_vectors(drawn: DataFrame, max_examples: int, max_languages: int) -> DataFrame:
     """Per language, the ``features`` and ``weights`` of the texts with the lowest hashes."""
-    usable = labelled.select(F.col("lang").cast("string"), "text").where(
-        F.isnotnull("lang") & F.col("text").rlike(r"\p{L}")
-    )
-    drawn = usable.withColumn("draw", F.xxhash64("text") / 2.0**64 + 0.5)
     sizes = store(drawn.select("lang", "draw").distinct().groupBy("lang").count())
     if sizes.count() > max_languages:
         raise ValueError(f"more than {max_languages} languages need fewer centroids each")
@@ -150,16 +150,52 @@ def _example_vectors(labelled: DataFrame, max_examples: int, max_languages: int)
     def vectors(texts: pa.Array) -> Columns:
         return dict(zip(("features", "weights"), zip(*map(_term_frequencies, texts.to_pylist()))))
 
-    spread = chosen.repartition(task_count(labelled), "draw")
+    spread = chosen.repartition(task_count(drawn), "draw")
     with_vectors = with_computed(spread, vectors, "features ARRAY<INT>, weights ARRAY<FLOAT>")
-    return with_vectors.where(F.size("features") > 0).select("lang", "place", "features", "weights")
+    return with_vectors.where(F.size("features") > 0).drop("text", "count")
 
 
-def _inverse_document_frequencies(examples: DataFrame) -> np.ndarray:
-    seen = examples.select(F.explode("features").alias("feature")).groupBy("feature").count()
-    features, counts = (column.to_numpy() for column in seen.toArrow().columns)
-    texts_with = np.bincount(features, counts, FEATURES)
-    return (1 + np.log((1 + examples.count()) / (1 + texts_with))).astype(np.float32)
+def _inverse_document_frequencies(docs: DataFrame) -> np.ndarray:
+    having, texts = document_frequencies(docs, lambda text: _term_frequencies(text)[0], FEATURES)
+    return (1 + np.log((1 + texts) / (1 + having))).astype(np.float32)
+
+
+def _clustered(examples: DataFrame, idf: np.ndarray, centroids: int) -> DataFrame:
+    """Per language its ``centroids``, and the ``draw`` and ``distance`` of all its examples."""
+
+    def cluster(group: pa.Table) -> pa.Table:
+        group = group.sort_by("place")
+        found, distances = _spherical_k_means(group, idf, centroids)
+        lists = {"centroids": [found], "draw": [group["draw"].to_numpy()], "distance": [distances]}
+        return pa.table({"lang": group["lang"][:1], **lists})
+
+    lists = "centroids ARRAY<ARRAY<FLOAT>>, draw ARRAY<DOUBLE>, distance ARRAY<DOUBLE>"
+    return examples.groupBy("lang").applyInArrow(cluster, f"lang STRING, {lists}")
+
+
+def _radii(identified: DataFrame, clusters: DataFrame, coverage: float) -> dict[str, float]:
+    """A quantile of the distances of each language's examples and other recognised texts.
+
+    An example counts with the distance that it would have as a new text, which is the larger one.
+    The quantile is read from a histogram that has at most 100,001 bins per language.
+    """
+    recognised = identified.where(F.col("lang_pred") == F.col("lang"))
+    as_if_new = clusters.select("lang", F.inline(F.arrays_zip("draw", "distance")))
+    language, texts = Window.partitionBy("lang"), F.sum("count")
+    nearer, others = texts.over(language.orderBy("distance")) - 1, texts.over(language) - 1
+    return dict(
+        recognised.select("lang", "draw", (1 - F.col("score")).alias("distance"))
+        .union(as_if_new)
+        .groupBy("lang", "draw")
+        .agg(F.round(F.max("distance"), 5).alias("distance"))
+        .groupBy("lang", "distance")
+        .count()
+        .withColumn("covers", nearer >= coverage * others)
+        .where("covers")
+        .groupBy("lang")
+        .agg(F.min("distance"))
+        .collect()
+    )
 
 
 def _spherical_k_means(

@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from farehouse.llm.frequencies import document_frequencies
 from farehouse.llm.language import fit_language_model, identify_language
 from tests.llm.support import ODD_TEXTS, in_order
 
@@ -54,6 +55,27 @@ def test_the_model_does_not_depend_on_order_or_copies(labelled, model):
     again = fit_language_model(labelled.distinct().repartition(3), max_examples=50)
     assert again.languages == model.languages
     assert np.array_equal(again.centroids, model.centroids)
+    assert again.radii == model.radii
+
+
+def test_frequencies_and_radii_cover_the_texts_beyond_the_examples(labelled, model):
+    few = fit_language_model(labelled, max_examples=4, centroids=1, coverage=0.75)
+    assert np.array_equal(few.idf, model.idf)
+    judged = identify_language(labelled.where("lang = 'one'"), few)
+    # A quarter of the 80 texts, less the examples, which lie nearer than they would as new texts.
+    assert 15 <= judged.where("rejected").count() <= 20
+
+
+def test_document_frequencies_are_near_the_exact_counts(spark):
+    def divisors(text):
+        return np.array([at for at in range(4) if int(text) % 10**at == 0])
+
+    text = "IF(id % 3 = 0, IF(id = 0, NULL, '1'), string(id DIV 3 + 1)) AS text"
+    docs = spark.range(0, 30_000, 1, 5).selectExpr(text)
+    having, texts = document_frequencies(docs, divisors, 5)
+    assert having == pytest.approx([10_000, 1000, 100, 10, 0], rel=0.25) and texts == having[0]
+    having, texts = document_frequencies(docs.limit(0), divisors, 5)
+    assert not having.any() and texts == 0
 
 
 def test_without_examples_nothing_is_determined(documents, labelled):
