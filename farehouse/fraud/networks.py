@@ -10,6 +10,7 @@ from farehouse.models.staging import with_valid_key
 from farehouse.operators.dedup import first_per_key
 from farehouse.operators.graph import connected_components, nearest_seeds
 from farehouse.operators.joins import lookup, union_all
+from farehouse.operators.skew import hot_keys, salted_lookup
 from farehouse.sources.raw import DRIVERS
 from farehouse.sources.scratch import materialize
 
@@ -33,15 +34,17 @@ def pairs(facts: DataFrame) -> DataFrame:
 def loyal_pairs(facts: DataFrame, min_trips: int, min_rider_share: float) -> DataFrame:
     """The pairs with enough completed trips that make up enough of all those of the rider."""
     shared, pair_trips = materialize(pairs(facts.where(completed()))), F.col("pair_trips")
+    hot = hot_keys(shared, "rider_id", "driver_id")
 
-    def with_share(some_pairs: DataFrame, member: str, share: str) -> DataFrame:
+    def with_share(some_pairs: DataFrame, side: str, other_side: str) -> DataFrame:
+        member, share = f"{side}_id", f"{side}_share"
         of_member = shared.groupBy(member).agg(F.sum(pair_trips).alias("member_trips"))
-        joined = lookup(some_pairs, of_member, [member], "inner")
+        joined = salted_lookup(some_pairs, of_member, member, hot, row_id=f"{other_side}_id")
         return joined.withColumn(share, pair_trips / F.col("member_trips")).drop("member_trips")
 
-    frequent = with_share(shared.where(pair_trips >= min_trips), "rider_id", "rider_share")
+    frequent = with_share(shared.where(pair_trips >= min_trips), "rider", "driver")
     loyal = frequent.where(F.col("rider_share") >= min_rider_share)
-    return with_share(loyal, "driver_id", "driver_share").select(
+    return with_share(loyal, "driver", "rider").select(
         "rider_id",
         "driver_id",
         "pair_trips",
@@ -66,20 +69,22 @@ def rings(facts: DataFrame, min_flagged_trips: int) -> DataFrame:
     riders = links.groupBy("rider_id").agg(
         F.min("driver_id").alias("node"), F.sum("pair_trips").alias("flagged_trips")
     )
-    ties = lookup(links, riders, ["rider_id"], "inner").select("driver_id", "node")
+    hot = hot_keys(links, "rider_id", "driver_id")
+    ties = salted_lookup(links, riders, "rider_id", hot, row_id="driver_id")
+    components = connected_components(ties.select("driver_id", "node"))
     members = union_all(
         [
             riders.select(*_as_member("rider"), "node", "flagged_trips"),
             links.select(*_as_member("driver"), F.col("driver_id").alias("node")).distinct(),
         ]
     )
-    placed = lookup(members, connected_components(ties), ["node"]).withColumn(
-        "ring_id", F.coalesce("component", "node")
-    )
+    placed = salted_lookup(members, components, "node", {"node": hot["driver_id"]}, "member_id")
+    placed = materialize(placed.withColumn("ring_id", F.coalesce("component", "node")))
     sizes = placed.groupBy("ring_id").agg(
         F.count("*").alias("ring_size"), F.sum("flagged_trips").alias("ring_flagged_trips")
     )
-    return lookup(placed.select("member_type", "member_id", "ring_id"), sizes, ["ring_id"], "inner")
+    listed = placed.select("member_type", "member_id", "ring_id")
+    return salted_lookup(listed, sizes, "ring_id", hot_keys(listed, "ring_id"), row_id="member_id")
 
 
 def propagated_risk(facts: DataFrame, steps: int, own_weight: float) -> DataFrame:
@@ -90,6 +95,7 @@ def propagated_risk(facts: DataFrame, steps: int, own_weight: float) -> DataFram
     the other side's two risks of pass n - 1. That is one pass per step rather than one per side.
     """
     links = materialize(pairs(facts).drop("gross_revenue"))
+    hot = hot_keys(links, "rider_id", "driver_id")
     trips = F.sum("pair_trips")
     own_share = F.sum("flagged_trips") / trips
 
@@ -113,7 +119,8 @@ def propagated_risk(facts: DataFrame, steps: int, own_weight: float) -> DataFram
     for done in range(steps + 1):
         partners = materialize(members) if done and done % STEPS_PER_CHECKPOINT == 0 else members
         side, other_side = other_side, side
-        with_partners = lookup(links, partners.drop("trips", "own_share"), [f"{other_side}_id"])
+        risks = partners.drop("trips", "own_share")
+        with_partners = salted_lookup(links, risks, f"{other_side}_id", hot, row_id=f"{side}_id")
         before = blended("before") if done else own_share
         members = scored(with_partners, side, before, blended("after"))
     return listed(partners, other_side, "after").union(listed(members, side, "before"))

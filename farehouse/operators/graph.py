@@ -1,15 +1,16 @@
 """Graph searches as repeated joins. Each step is stored, so a lost executor repeats only one.
 
-Neighbours are never gathered into lists: minima are aggregated and joined back, which keeps
-hubs with a large share of all edges spread over many tasks.
+Neighbours are never gathered into lists: minima are aggregated and joined back, and those joins
+salt the hubs, so that a node with a large share of all edges stays spread over many tasks.
 """
 
+from functools import partial
 from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farehouse.operators.joins import lookup
+from farehouse.operators.skew import HotKeys, hot_keys, salted_lookup
 from farehouse.sources.scratch import LatestStep, materialize, scratch_location
 
 
@@ -27,7 +28,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     step = LatestStep()
     links = step.store(downward.distinct())
     while not _only_stars(links):
-        links = step.store(_small_star(_large_star(links)))
+        hubs = hot_keys(links, "node", "component")
+        links = step.store(_small_star(_large_star(links, hubs), hubs))
     return links
 
 
@@ -41,19 +43,21 @@ def nearest_seeds(memberships: DataFrame, seeds: DataFrame) -> DataFrame:
     """
     spark, step = seeds.sparkSession, LatestStep()
     levels = scratch_location(spark)
-    members = memberships.toDF("node", "group").distinct()
+    members = materialize(memberships.distinct()).toDF("node", "group")
+    by_node = partial(salted_lookup, key="node", hot=hot_keys(members, "node"), row_id="group")
+    by_group = partial(salted_lookup, key="group", hot=hot_keys(members, "group"), row_id="node")
     shared = members.groupBy("group").count().where(F.col("count") > 1)
-    members = lookup(members, shared, ["group"], "semi")
+    members = by_group(members, shared, how="semi")
     reached = seeds.toDF("node").withColumn("seed", F.col("node"))
     for hops in count():
         frontier = materialize(reached, f"{levels}/hops={hops}")
         if frontier.isEmpty():
             break
-        members = step.store(lookup(members, frontier, ["node"]))
+        members = step.store(by_node(members, frontier))
         groups = _lowest_seed(members.where(F.isnotnull("seed")), "group")
         unreached = members.where(F.isnull("seed")).drop("seed")
-        reached = _lowest_seed(lookup(unreached, groups, ["group"], "inner"), "node")
-        members = lookup(unreached, groups, ["group"], "anti")
+        reached = _lowest_seed(by_group(unreached, groups, how="inner"), "node")
+        members = by_group(unreached, groups, how="anti")
     schema = frontier.withColumn("hops", F.lit(0)).schema
     return spark.read.schema(schema).parquet(levels).select("node", "hops", "seed")
 
@@ -66,19 +70,19 @@ def _lowest_neighbours(links: DataFrame) -> DataFrame:
     return links.groupBy("node").agg(F.min("component").alias("lowest"))
 
 
-def _large_star(links: DataFrame) -> DataFrame:
+def _large_star(links: DataFrame, hubs: HotKeys) -> DataFrame:
     """Move the lower end of each link on to its own lowest neighbour."""
     onward = _lowest_neighbours(links).withColumnRenamed("node", "component")
-    moved = lookup(links, onward, ["component"])
+    moved = salted_lookup(links, onward, "component", hubs, row_id="node")
     return moved.select("node", F.coalesce("lowest", "component").alias("component"))
 
 
-def _small_star(links: DataFrame) -> DataFrame:
+def _small_star(links: DataFrame, hubs: HotKeys) -> DataFrame:
     """Link each node and all its lower neighbours to the lowest of them."""
     node, neighbour, lowest = F.col("node"), F.col("component"), F.col("lowest")
     upper_end = F.when(neighbour == lowest, node).otherwise(neighbour)
     return (
-        lookup(links, _lowest_neighbours(links), ["node"], "inner")
+        salted_lookup(links, _lowest_neighbours(links), "node", hubs, row_id="component")
         .select(upper_end.alias("node"), lowest.alias("component"))
         .distinct()
     )

@@ -19,7 +19,7 @@ HOT_PARTS = 256
 SALTS = 256
 
 # The hot values of each of some id columns.
-HotKeys = Mapping[str, Sequence[int]]
+HotKeys = Mapping[str, Sequence[int | str]]
 
 
 def hot_keys(rows: DataFrame, *columns: str) -> HotKeys:
@@ -44,9 +44,15 @@ def hot_keys(rows: DataFrame, *columns: str) -> HotKeys:
 
 
 def salted_lookup(
-    rows: DataFrame, other: DataFrame, key: str, hot: HotKeys, row_id: str, also: Sequence[str] = ()
+    rows: DataFrame,
+    other: DataFrame,
+    key: str,
+    hot: HotKeys,
+    row_id: str,
+    also: Sequence[str] = (),
+    how: str = "left",
 ) -> DataFrame:
-    """A left ``lookup`` that spreads the rows of each hot key, and of null, over many tasks.
+    """A ``lookup`` that spreads the rows of each hot key, and of null, over many tasks.
 
     Their salt is a hash of ``row_id``, so a task that is run again sends them the same way. The
     matching row of ``other`` is copied once per salt; all other keys are joined as they are.
@@ -56,4 +62,4 @@ def salted_lookup(
     salts = F.when(is_hot, SALTS).otherwise(1)
     salted = rows.withColumn("_salt", F.pmod(F.hash(row_id), salts))
     copied = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return lookup(salted, copied, [key, *also, "_salt"]).drop("_salt")
+    return lookup(salted, copied, [key, *also, "_salt"], how).drop("_salt")

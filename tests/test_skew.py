@@ -3,12 +3,13 @@
 import pytest
 from pyspark.sql import functions as F
 
+from farehouse.operators.graph import nearest_seeds
 from farehouse.operators.joins import lookup
 from farehouse.operators.skew import hot_keys, salted_lookup
 from farehouse.sources.raw import TRIPS
 from farehouse.streaming.feed import CATCH_UP
 from tests.support.compare import rows
-from tests.support.plans import AS_IF_LARGE, largest_task_share, plan_of
+from tests.support.plans import AS_IF_LARGE, largest_task_share, plan_of, watching_writes
 from tests.support.tables import at, payment, trip
 
 SPLIT_SMALL_PARTITIONS = {
@@ -66,6 +67,31 @@ def test_no_task_gets_a_hot_rider_trip_or_city(job, settings, name):
     assert largest_task_share(job(name, trips_raw=trips, payments_raw=payments)) < 1 / 16
 
 
+def test_no_task_gets_a_ring_that_holds_everyone(job, settings):
+    trips = [
+        trip(n, rider_id=n % 2 * n, driver_id=(1 - n % 2) * n, surge_multiplier=20)
+        for n in range(6000)
+    ]
+    settings(AS_IF_LARGE)
+    found = job("fraud_rings", trips_raw=trips, min_flagged_trips=1)
+    assert rows(found.groupBy("ring_id", "ring_size").count()) == [(0, 6001, 6001)]
+    assert largest_task_share(found) < 1 / 16
+
+
+def test_no_task_gets_a_node_that_is_in_a_third_of_all_groups(spark, settings):
+    memberships = spark.range(60_000).selectExpr("IF(id % 3 = 0, 0, id) AS a", "id DIV 3 AS b")
+    shares = []
+
+    def measure(step):
+        if "group" in step.columns and not step.isEmpty():
+            shares.append(largest_task_share(step))
+
+    settings(AS_IF_LARGE)
+    with watching_writes(measure):
+        assert nearest_seeds(memberships, spark.range(1)).count() == 40_001
+    assert shares and max(shares) < 1 / 16
+
+
 def test_spark_can_split_a_lookup_of_the_rows_own_aggregate(settings, skewed):
     settings(SPLIT_SMALL_PARTITIONS)
     joined = lookup(skewed, skewed.groupBy("key").agg(F.min("id").alias("first_id")), ["key"])
