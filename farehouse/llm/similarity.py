@@ -87,9 +87,7 @@ def similar_pairs(
 
     def links() -> DataFrame:
         texts = _sized_texts(docs, shingle)
-        join = _PrefixJoin(texts, shingle, threshold)
-        each_alone = join.prefixes.withColumn("group", F.col("text_no"))
-        found = join.verified(store(join.pairs_across(join.contested(each_alone))))
+        found = _PrefixJoin(texts, shingle, threshold).links()
         ours = texts.select("text_no", F.col("digest").alias("ours"))
         theirs = texts.select(F.col("text_no").alias("other"), F.col("digest").alias("theirs"))
         return (
@@ -106,6 +104,30 @@ def similar_pairs(
     return store_outcome(docs.sparkSession, links), members
 
 
+def count_links(docs: DataFrame, threshold: float = 0.8, shingle: int = 5) -> DataFrame:
+    """Add ``n_links``, in place of any such column: how many other rows each one links with.
+
+    Copies count, without being paired. Odd rows are treated as in ``near_duplicate_groups``, so a
+    text without words has 0. Like ``similar_pairs``, this verifies every link of different texts.
+    """
+
+    def counted() -> DataFrame:
+        texts = _sized_texts(docs, shingle)
+        links = store(_PrefixJoin(texts, shingle, threshold).links().select(PAIR))
+        ends = links.union(links.select("other", "text_no"))
+        copies = texts.select(F.col("text_no").alias("other"), "copies")
+        partners = (
+            spread_join(ends, copies, ends.groupBy("other").count(), spread_by="text_no")
+            .groupBy("text_no")
+            .agg(F.sum("copies").alias("partners"))
+        )
+        own = F.when(F.col("size") > 0, F.col("copies") - 1).otherwise(0)
+        n_links = (own + F.zeroifnull("partners")).alias("n_links")
+        return texts.join(partners, "text_no", "left").select("digest", "copies", n_links)
+
+    return with_text_findings(docs, store_outcome(docs.sparkSession, counted))
+
+
 def shingle_sets(texts: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of the distinct shingles of each text, one set after the other, and set sizes."""
     words = Words(texts, CASELESS)
@@ -179,6 +201,11 @@ class _PrefixJoin:
             F.posexplode(F.slice("tokens", 1, length.cast("int"))).alias("place", "token"),
         ).withColumn("remaining", F.col("shared") - F.col("place"))
 
+    def links(self) -> DataFrame:
+        """Every link, with its ``similarity``."""
+        each_alone = self.prefixes.withColumn("group", F.col("text_no"))
+        return self.verified(store(self.pairs_across(self.contested(each_alone))))
+
     def components(self) -> DataFrame:
         """The connected components of all links, without listing the links inside a group.
 

@@ -1,3 +1,4 @@
+from collections import Counter
 from fractions import Fraction
 from hashlib import sha256
 from itertools import combinations
@@ -8,6 +9,7 @@ import pytest
 
 from farehouse.llm import similarity
 from farehouse.llm.similarity import (
+    count_links,
     drop_near_duplicates,
     near_duplicate_groups,
     similar_pairs,
@@ -77,6 +79,13 @@ def test_pairs_are_all_links_between_different_texts(documents):
     assert rows(members) == list(enumerate(digests))
 
 
+def test_link_counts_equal_comparing_all_pairs(documents, odd_ids):
+    expected = Counter(end for *ends, _ in links(TEXTS, 0.8, 5) for end in ends)
+    found = in_order(count_links(documents(TEXTS, odd_ids(len(TEXTS)), clashing=["n_links"])))
+    assert [row["n_links"] for row in found] == [expected[row] for row in range(len(TEXTS))]
+    assert count_links(documents([])).isEmpty()
+
+
 @pytest.fixture
 def compared(monkeypatch):
     """The pairs that are handed over to be verified."""
