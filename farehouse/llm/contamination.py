@@ -13,7 +13,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farehouse.llm.groups import spread_join, text_digest, with_text_findings
+from farehouse.llm.groups import sift, spread_join, text_digest, with_text_findings
 from farehouse.llm.seeds import (
     SEED,
     SPANS,
@@ -25,7 +25,7 @@ from farehouse.llm.seeds import (
     winnow,
 )
 from farehouse.llm.steps import store, store_outcome
-from farehouse.llm.tasks import Columns, map_partitions, sliced
+from farehouse.llm.tasks import Columns, map_partitions, private_name, sliced
 from farehouse.llm.words import UNPUNCTUATED, Words
 
 FILTER_BITS_PER_FINGERPRINT = 4096
@@ -50,10 +50,24 @@ def find_contamination(
     returned. The added columns replace any of the same names, and all others pass through.
     ``gram`` only affects the cost.
     """
+    return with_text_findings(docs, _findings(docs, items, window, gram))
+
+
+def decontaminate(docs: DataFrame, items: DataFrame, window: int = 10, gram: int = 7) -> DataFrame:
+    """The rows in which ``find_contamination`` finds nothing, with just the columns they had.
+
+    Hits are rare, so the corpus stays where it is: only the rows that may have one are shuffled.
+    """
+    findings, is_hit = _findings(docs, items, window, gram), private_name()
+    suspects, clear = sift(docs, findings.where("contaminated"))
+    verdicts = findings.select("digest", "copies", F.col("contaminated").alias(is_hit))
+    return clear.union(with_text_findings(suspects, verdicts).where(~F.col(is_hit)).drop(is_hit))
+
+
+def _findings(docs: DataFrame, items: DataFrame, window: int, gram: int) -> DataFrame:
     check_lengths(gram, window)
     texts = docs.select(text_digest().alias("digest"), "text")
-    findings = store_outcome(docs.sparkSession, lambda: _hits_by_text(texts, items, window, gram))
-    return with_text_findings(docs, findings)
+    return store_outcome(docs.sparkSession, lambda: _hits_by_text(texts, items, window, gram))
 
 
 def _hits_by_text(docs: DataFrame, items: DataFrame, window: int, gram: int) -> DataFrame:

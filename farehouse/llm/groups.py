@@ -8,9 +8,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farehouse.llm.arrays import as_lists, duplicated, mix
+from farehouse.llm.steps import store
 from farehouse.llm.tasks import Columns, map_slices, private_name, with_fields
 
 KEYS_PER_BUCKET = 1_000_000
+# A sieve is at most this many rows of two longs, a broadcast of 32 MB.
+SIEVE_WORDS = 1 << 21
 _WITNESS = -1
 
 
@@ -46,6 +49,23 @@ def with_text_findings(docs: DataFrame, findings: DataFrame) -> DataFrame:
     return with_fields(joined, F.col(found), names).drop(key, found)
 
 
+def sift(docs: DataFrame, texts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The documents that may have the ``digest`` of one of some ``texts``, and those that don't.
+
+    A bit filter parts them without a shuffle, so that only the first need be joined. Its size is
+    fixed: the more texts there are, the more other documents it catches along with theirs.
+    """
+    word, bits, hashed = private_name(), private_name(), private_name()
+    place = F.pmod(F.shiftright(hashed, 6), F.lit(SIEVE_WORDS))
+    bit = F.expr(f"shiftleft(1L, CAST({hashed} & 63 AS INT))")
+    wanted = texts.select(F.xxhash64("digest").alias(hashed))
+    sieve = store(wanted.groupBy(place.alias(word)).agg(F.bit_or(bit).alias(bits)))
+    placed = docs.withColumn(hashed, F.xxhash64(text_digest())).withColumn(word, place)
+    tried = placed.join(F.broadcast(sieve), word, "left")
+    is_caught = F.zeroifnull(bits).bitwiseAND(bit) != 0
+    return tuple(tried.where(side).drop(word, bits, hashed) for side in (is_caught, ~is_caught))
+
+
 def spread_join(
     rows: DataFrame,
     other: DataFrame,

@@ -10,7 +10,7 @@ from collections.abc import Callable, Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farehouse.llm.contamination import find_contamination
+from farehouse.llm.contamination import decontaminate
 from farehouse.llm.pieces import encode_and_verify
 from farehouse.llm.quality import fit_quality_model, judge_quality
 from farehouse.llm.queries import PIECE_MODEL, read_table
@@ -49,9 +49,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, source: str) ->
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
     """Drop the documents that share a passage with the benchmark; those without words stay."""
-    items = read_table(spark, source, "benchmark")
-    is_clean = ~F.col("contaminated")
-    return _keeping_columns(docs, lambda rows: find_contamination(rows, items).where(is_clean))
+    return decontaminate(docs, read_table(spark, source, "benchmark"))
 
 
 def encode_as_pieces(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:

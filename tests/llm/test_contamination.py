@@ -1,6 +1,7 @@
 import pytest
 
-from farehouse.llm.contamination import find_contamination
+from farehouse.llm.contamination import decontaminate, find_contamination
+from farehouse.llm.groups import sift, text_digest
 from tests.llm.support import ODD_TEXTS, in_order, positions_in, prose, runs_of, words_of
 
 QUESTION = prose("question", 30).split()
@@ -55,3 +56,19 @@ def test_without_items_nothing_is_hit(spark, documents):
     nothing = spark.createDataFrame([], "item_id STRING, text STRING")
     found = in_order(find_contamination(documents(["a b", None]), nothing))
     assert [(row["n_words"], row["contaminated"]) for row in found] == [(2, False), (0, False)]
+
+
+@pytest.mark.parametrize("sieve_words", [1 << 21, 1], ids=["roomy sieve", "crowded sieve"])
+def test_exactly_the_rows_without_hits_are_kept(spark, documents, monkeypatch, sieve_words):
+    monkeypatch.setattr("farehouse.llm.groups.SIEVE_WORDS", sieve_words)
+    texts = [*ODD_TEXTS, *(f"{prose(n, 5)} {'xy'[n % 2]}" for n in range(200))]
+    docs = documents(texts, [None, 1, 2, 1, 3, 4, 5] * 31, clashing=["contaminated"])
+    kept = decontaminate(docs, spark.createDataFrame([(1, "X")], "item_id INT, text STRING"))
+    assert in_order(kept) == [row for row in in_order(docs) if "x" not in plain_words(row["text"])]
+
+
+def test_only_suspects_are_caught_for_the_join(documents):
+    docs = documents([str(number) for number in range(2000)])
+    caught, passed = sift(docs, docs.where("row < 20").select(text_digest().alias("digest")))
+    assert [row["row"] for row in in_order(caught)] == list(range(20))
+    assert (passed.count(), passed.columns) == (1980, docs.columns)
