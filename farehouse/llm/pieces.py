@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farehouse.llm.arrays import offsets_of, sizes_of, sums_between
-from farehouse.llm.groups import task_count, text_digest
+from farehouse.llm.groups import task_count
 from farehouse.llm.steps import store
 from farehouse.llm.tasks import Columns, map_slices, private_name, with_computed
 from farehouse.llm.tokenizing import PieceTokenizer, read_tokenizer_file
@@ -32,34 +32,27 @@ from farehouse.llm.tokenizing import PieceTokenizer, read_tokenizer_file
 # Where the piece across a cut starts and stops. An empty span only says that a piece starts there.
 State = tuple[int, int]
 
+CHUNK_CHARS = 32_768
+
 _CHUNK = "document BIGINT, chunk INT"
 _STATE = "ARRAY<INT>"
 
 
-def encode_pieces(docs: DataFrame, model: str, chunk_chars: int = 32_768) -> DataFrame:
+def encode_pieces(docs: DataFrame, model: str, chunk_chars: int = CHUNK_CHARS) -> DataFrame:
     """Add the ``piece_ids`` of each ``text`` under a BPE or unigram model, without begin or end.
 
     The ids do not depend on ``chunk_chars``, except that of unigram paths with equal scores any
     one may be taken. A null or empty text has none. Every row is encoded by itself, whatever its
     other columns hold, and an empty table gives an empty one. Any ``piece_ids`` are replaced.
     """
-    lattice = PieceLattice(read_tokenizer_file(model))
-    if chunk_chars < 2 * lattice.longest:
-        raise ValueError(f"a chunk must hold two pieces, which is {2 * lattice.longest} characters")
-    shared = docs.sparkSession.sparkContext.broadcast(lattice)
+    shared = docs.sparkSession.sparkContext.broadcast(PieceLattice(read_tokenizer_file(model)))
 
     def encode(texts: pa.Array) -> Columns:
         whole = texts.fill_null("").to_pylist()
         return {"piece_ids": shared.value.processor.encode(whole, num_threads=1)}
 
-    # A text of one chunk has one state at either end: there is nothing to scan or to shuffle.
-    is_long = F.coalesce(F.length("text"), F.lit(0)) > chunk_chars
-    short = with_computed(docs.where(~is_long), encode, "piece_ids ARRAY<INT>")
-    number, ids = private_name(), private_name()
-    long = store(docs.where(is_long).withColumn(number, F.monotonically_increasing_id()))
-    chunks = _chunks(long.select(F.col(number).alias("document"), "text"), shared, chunk_chars)
-    encoded = long.join(_encode_by_scan(chunks, shared).toDF(number, ids), number)
-    return short.union(encoded.withColumn("piece_ids", F.col(ids)).drop(number, ids))
+    short, scanned = _scan_long_texts(docs, shared, chunk_chars)
+    return with_computed(short, encode, "piece_ids ARRAY<INT>").union(scanned)
 
 
 def decode_pieces(rows: DataFrame, model: str, output: str = "decoded") -> DataFrame:
@@ -81,20 +74,27 @@ def decode_pieces(rows: DataFrame, model: str, output: str = "decoded") -> DataF
     return with_computed(rows, decode, f"`{output}` STRING", "piece_ids")
 
 
-def encode_and_verify(docs: DataFrame, model: str) -> DataFrame:
-    """Replace ``text`` by its ``piece_ids``, and add ``n_tokens`` and ``round_trip``.
+def encode_and_verify(docs: DataFrame, model: str, chunk_chars: int = CHUNK_CHARS) -> DataFrame:
+    """Replace ``text`` by the ids of ``encode_pieces``, and add ``n_tokens`` and ``round_trip``.
 
-    That is whether the ids decode to the very text; a null one counts as empty.
+    That is whether the ids decode to the very text; a null one counts as empty. Both ways are gone
+    in one function, since each further one would cost every task another Python process.
     """
-    original, decoded = private_name(), private_name()
-    encoded = encode_pieces(docs.withColumn(original, text_digest()), model).drop("text")
-    checked = decode_pieces(encoded, model, decoded).withColumns(
-        {
-            "n_tokens": F.size("piece_ids").cast("bigint"),
-            "round_trip": F.col(original) == text_digest(decoded),
-        }
-    )
-    return checked.drop(original, decoded)
+    shared = docs.sparkSession.sparkContext.broadcast(PieceLattice(read_tokenizer_file(model)))
+
+    def verify(texts: pa.Array, scanned_ids: pa.Array | None = None) -> Columns:
+        processor, whole = shared.value.processor, texts.fill_null("").to_pylist()
+        if scanned_ids is None:
+            ids = processor.encode(whole, num_threads=1)
+        else:
+            ids = [each.tolist() for each in scanned_ids.to_numpy(zero_copy_only=False)]
+        intact = [processor.decode(each) == text for each, text in zip(ids, whole)]
+        return {"piece_ids": ids, "n_tokens": list(map(len, ids)), "round_trip": intact}
+
+    schema = "piece_ids ARRAY<INT>, n_tokens BIGINT, round_trip BOOLEAN"
+    short, scanned = _scan_long_texts(docs, shared, chunk_chars)
+    long = with_computed(scanned, verify, schema, "text", "piece_ids")
+    return with_computed(short, verify, schema).union(long).drop("text")
 
 
 class PieceLattice(PieceTokenizer):
@@ -187,6 +187,21 @@ def best_states(matrices: list[np.ndarray]) -> list[int]:
     return states + outer[len(pairs) :]
 
 
+def _scan_long_texts(docs: DataFrame, shared: Broadcast, size: int) -> tuple[DataFrame, DataFrame]:
+    """The documents of one chunk as they are, and the longer ones with their ``piece_ids``.
+
+    A text of one chunk has one state at either end: there is nothing to scan or to shuffle.
+    """
+    if size < (least := 2 * shared.value.longest):
+        raise ValueError(f"a chunk must hold two pieces, which is {least} characters")
+    is_long = F.coalesce(F.length("text"), F.lit(0)) > size
+    number, ids = private_name(), private_name()
+    long = store(docs.where(is_long).withColumn(number, F.monotonically_increasing_id()))
+    chunks = _chunks(long.select(F.col(number).alias("document"), "text"), shared, size)
+    encoded = long.join(_encode_by_scan(chunks, shared).toDF(number, ids), number)
+    return docs.where(~is_long), encoded.withColumn("piece_ids", F.col(ids)).drop(number, ids)
+
+
 def _chunks(docs: DataFrame, shared: Broadcast, size: int) -> DataFrame:
     """The normalised texts in chunks, each with a piece's length of margin, dealt to all tasks."""
 

@@ -81,3 +81,13 @@ def test_a_failed_round_trip_is_reported(documents):
     checked = in_order(encode_and_verify(documents(["a b", "a▁b", None]), PIECE_MODEL))
     outcomes = [(row["n_tokens"], row["round_trip"]) for row in checked]
     assert outcomes == [(2, True), (2, False), (0, True)]
+
+
+def test_scanned_and_short_texts_are_verified_alike(documents):
+    texts = [*ODD_TEXTS, *UNBROKEN, "a▁b", "a▁b " * 40]
+    docs = documents(texts, clashing=["round_trip", "piece_ids"])
+    library = SentencePieceProcessor(model_file=tokenizer_path(PIECE_MODEL))
+    for text, row in zip(texts, in_order(encode_and_verify(docs, PIECE_MODEL, 37)), strict=True):
+        ids = library.encode(text or "")
+        assert (row["piece_ids"], row["n_tokens"]) == (ids, len(ids))
+        assert row["round_trip"] == ("▁" not in (text or "")) and "text" not in row
