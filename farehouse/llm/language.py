@@ -13,7 +13,7 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farehouse.llm.arrays import offsets_of, sizes_of
@@ -31,6 +31,9 @@ FEATURES = 1 << FEATURE_BITS
 K_MEANS_STEPS = 8
 # A centroid takes 128 KB, so the largest model is a broadcast of 128 MB.
 MAX_CENTROIDS = 1024
+# Distances from this radius up to 1 fill at most 2,049 bins per language.
+LEAST_RADIUS = 2.0**-16
+BINS_PER_DOUBLING = 128
 
 _SPACE = ord(" ")
 # 2**32 over the golden ratio, for multiplicative hashing.
@@ -55,7 +58,7 @@ class LanguageModel:
         cosines = weights @ self.centroids.take(features, axis=0) / np.linalg.norm(weights)
         nearest = cosines.argmax()
         score = min(float(cosines[nearest]), 1.0)
-        return self.languages[nearest], score, round(1 - score, 5) > self.radii[nearest]
+        return self.languages[nearest], score, 1 - score > self.radii[nearest]
 
 
 def fit_language_model(
@@ -177,25 +180,26 @@ def _radii(identified: DataFrame, clusters: DataFrame, coverage: float) -> dict[
     """A quantile of the distances of each language's examples and other recognised texts.
 
     An example counts with the distance that it would have as a new text, which is the larger one.
-    The quantile is read from a histogram that has at most 100,001 bins per language.
+    The quantile is rounded up to the edge of a histogram's bin.
     """
     recognised = identified.where(F.col("lang_pred") == F.col("lang"))
     as_if_new = clusters.select("lang", F.inline(F.arrays_zip("draw", "distance")))
-    language, texts = Window.partitionBy("lang"), F.sum("count")
-    nearer, others = texts.over(language.orderBy("distance")) - 1, texts.over(language) - 1
-    return dict(
+    distance = F.greatest(F.max("distance"), F.lit(LEAST_RADIUS))
+    histogram = (
         recognised.select("lang", "draw", (1 - F.col("score")).alias("distance"))
         .union(as_if_new)
         .groupBy("lang", "draw")
-        .agg(F.round(F.max("distance"), 5).alias("distance"))
-        .groupBy("lang", "distance")
+        .agg(F.ceil(BINS_PER_DOUBLING * F.log2(distance)).alias("bin"))
+        .groupBy("lang", "bin")
         .count()
-        .withColumn("covers", nearer >= coverage * others)
-        .where("covers")
-        .groupBy("lang")
-        .agg(F.min("distance"))
-        .collect()
+        .toArrow()
+        .to_pandas()
     )
+    radii = {}
+    for language, bins in histogram.groupby("lang"):
+        edge = np.quantile(bins["bin"], coverage, method="inverted_cdf", weights=bins["count"])
+        radii[language] = float(2 ** (edge / BINS_PER_DOUBLING))
+    return radii
 
 
 def _spherical_k_means(
