@@ -1,10 +1,10 @@
 """Finding licences in texts by the Dice coefficient over word bigrams, in Spark expressions only.
 
-A licence is mostly a small part of its document, so passages are compared with the templates: the
-whole text, its lines, its sentences, and its runs of paragraphs. Two size bounds follow from
-``2 * shared / (size + other size) >= threshold`` and prune the templates without losing a match:
-a document must hold a fixed share of a template's bigrams before it is cut into passages at all,
-and a passage is only compared with templates of about its own size.
+A licence is mostly a small part of its document, so passages are compared with the templates: every
+run of consecutive lines and sentences, from a single one to the whole text. Two size bounds follow
+from ``2 * shared / (size + other size) >= threshold`` and prune without losing a match: a document
+must hold a fixed share of a template's bigrams before it is cut into passages at all, and a run is
+extended only while it could still match a template by gaining all the bigrams that it lacks.
 
 The scan is one projection. Nothing is shuffled, so no source or group of copies can be hot.
 """
@@ -25,20 +25,28 @@ from farehouse.sources.literals import small_frame
 MAX_TEMPLATE_CHARS = 8_000_000
 
 _TEMPLATES = "ARRAY<STRUCT<license: STRING, family: STRING, bigrams: ARRAY<STRING>>>"
+_SCAN = """
+    last_word STRING,
+    recent ARRAY<STRING>,
+    runs ARRAY<STRUCT<size: INT, shared: ARRAY<INT>>>,
+    matches ARRAY<STRUCT<
+        template: INT, rivals: ARRAY<BOOLEAN>,
+        dice: DOUBLE, shared: INT, license: STRING, family: STRING
+    >>
+"""
 
 
 def scan_licenses(
-    docs: DataFrame,
-    templates: Sequence[Template] | None = None,
-    threshold: float = 0.85,
-    max_paragraphs: int = 8,
+    docs: DataFrame, templates: Sequence[Template] | None = None, threshold: float = 0.85
 ) -> DataFrame:
     """Add the ``license`` of each text, its ``family`` and ``dice``, and all ``licenses`` found.
 
     A passage stands for the template with the highest coefficient, if that reaches ``threshold``.
-    Case, punctuation, spacing and the spelling "licence" do not matter. Within a longer text, a
-    licence may run over ``max_paragraphs``. Of several licences, ``license`` is the one whose match
-    shares the most bigrams; remaining ties go to the higher coefficient, then to the last id.
+    Case, punctuation, spacing and the spelling "licence" do not matter. A passage starts and ends
+    with a line or sentence, and may span any number of them and of paragraphs. Of several licences,
+    ``license`` is the one whose match shares the most bigrams; remaining ties go to the higher
+    coefficient, then to the last id. Part of one licence can resemble another, so a passage adds
+    nothing to ``licenses`` if it shares as much with a template that has a longer and closer match.
 
     A text without any, like a null or empty one, has nulls and an empty list. Every row is scanned
     whole and by itself, and an empty table gives an empty one. Templates of under two words, or an
@@ -57,7 +65,7 @@ def scan_licenses(
         return F.when(F.size(bigrams) > 0, F.filter(known, is_possible))
 
     def matches_with(candidates: Column) -> Column:
-        return F.when(F.size(candidates) > 0, _passage_matches(candidates, bounds, max_paragraphs))
+        return F.when(F.size(candidates) > 0, _passage_matches(candidates, threshold))
 
     present = F.filter(_bigrams(F.col("text")), lambda bigram: bigram.isin(vocabulary))
     matches = _once(_once(F.array_distinct(present), possible_templates), matches_with)
@@ -68,7 +76,6 @@ class _SizeBounds:
     """What the sizes of two sets alone say about whether they can reach a ``threshold``."""
 
     def __init__(self, threshold: float):
-        self.threshold = threshold
         exact = Fraction(threshold).limit_denominator(1_000_000)
         self._share = exact / (2 - exact)
 
@@ -77,80 +84,156 @@ class _SizeBounds:
         part_size, whole_size = (F.size(bigrams).cast("bigint") for bigrams in (part, whole))
         return part_size * self._share.denominator >= whole_size * self._share.numerator
 
-    def are_alike(self, one: Column, other: Column) -> Column:
-        return self.is_enough_of(one, other) & self.is_enough_of(other, one)
-
 
 def _once(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)`` with ``value`` computed once. Inside lambdas Spark would repeat it."""
     return F.transform(F.array(value), use)[0]
 
 
-def _bigrams(text: Column) -> Column:
-    def neighbours(words: Column) -> Column:
-        count = F.greatest(F.size(words) - 1, F.lit(0))
-        pairs = F.slice(words, 1, count), F.slice(words, 2, count)
-        return F.zip_with(*pairs, lambda word, following: F.concat(word, F.lit(" "), following))
-
+def _words(text: Column) -> Column:
     normalized = F.replace(F.lower(text), F.lit("licenc"), F.lit("licens"))
-    return _once(F.regexp_extract_all(normalized, F.lit(r"[\p{L}\p{N}]+"), 0), neighbours)
+    return F.regexp_extract_all(normalized, F.lit(r"[\p{L}\p{N}]+"), 0)
+
+
+def _neighbours(words: Column) -> Column:
+    count = F.greatest(F.size(words) - 1, F.lit(0))
+    pairs = F.slice(words, 1, count), F.slice(words, 2, count)
+    return F.zip_with(*pairs, lambda word, following: F.concat(word, F.lit(" "), following))
+
+
+def _bigrams(text: Column) -> Column:
+    return _once(_words(text), _neighbours)
 
 
 def _bigram_set(text: Column) -> Column:
     return F.array_distinct(_bigrams(text))
 
 
-def _passage_matches(candidates: Column, bounds: _SizeBounds, max_paragraphs: int) -> Column:
-    """The best match of each passage that has one. Only one passage's bigrams exist at a time."""
+def _passage_matches(candidates: Column, threshold: float) -> Column:
+    """The matches of all runs of lines and sentences, found in one pass over the text.
+
+    The open ``runs`` end at the sentence last read, so each holds all bigrams of the shorter ones
+    before it. With the ``recent`` bigrams listed latest first, a run's set is the first ``size`` of
+    them, and it only has to count how many are ``shared`` with each candidate. Runs of one size are
+    equal and kept once, so the templates' sizes bound their number, however repetitive the text.
+    """
 
-    def best_match(bigrams: Column) -> Column:
-        alike = F.filter(candidates, lambda template: bounds.are_alike(bigrams, template.bigrams))
-        best = F.array_max(F.transform(alike, lambda template: _match(bigrams, template)))
-        return _once(best, lambda match: F.when(match.dice >= bounds.threshold, match))
+    def still_open(runs: Column) -> Column:
+        def is_open(run: Column, place: Column) -> Column:
+            def at_best(template: Column, shared: Column) -> Column:
+                whole = F.size(template.bigrams)
+                return _dice(whole, run.size - shared + whole, template)
+
+            can_match = F.array_max(F.zip_with(candidates, run.shared, at_best)) >= threshold
+            return ~run.size.eqNullSafe(F.get(runs, place - 1).size) & can_match
+
+        return F.filter(runs, is_open)
+
+    def advance(scan: Column, words: Column) -> Column:
+        joint = F.array_compact(_neighbours(F.array(scan.last_word, words[0])))
+
+        def with_bigrams(own: Column) -> Column:
+            added = F.array_union(own, joint)
+
+            def with_runs(runs: Column) -> Column:
+                longest = F.zeroifnull(F.array_max(runs.size))
+                found = F.transform(runs, lambda run: _best_match(run, candidates, threshold))
+                return record(
+                    last_word=F.element_at(words, -1),
+                    recent=F.slice(F.array_union(added, scan.recent), 1, longest),
+                    runs=runs,
+                    matches=_strongest(F.concat(scan.matches, F.array_compact(found))),
+                )
+
+            shared = F.transform(candidates, lambda each: F.size(_among(own, each)))
+            alone = F.array(record(size=F.size(own), shared=shared))
+            longer = _once(added, lambda bigrams: _extended(scan, bigrams, candidates))
+            runs = F.when(F.size(scan.runs) > 0, F.concat(alone, longer)).otherwise(alone)
+            return _once(_once(runs, still_open), with_runs)
+
+        advanced = _once(F.array_distinct(_neighbours(words)), with_bigrams)
+        return F.when(F.size(words) > 0, advanced).otherwise(scan)
+
+    return F.aggregate(
+        F.split("text", r"[.!?]\s|\n"),
+        F.from_json(F.lit('{"recent": [], "runs": [], "matches": []}'), _SCAN),
+        lambda scan, sentence: _once(_words(sentence), lambda words: advance(scan, words)),
+        lambda scan: scan.matches,
+    )
 
-    def matches_of(passages: Column) -> Column:
-        matches = F.transform(passages, lambda passage: _once(_bigram_set(passage), best_match))
-        return F.array_compact(matches)
 
-    def unless_too_large(paragraph: Column) -> Column:
-        def fits(bigrams: Column) -> Column:
-            return F.exists(candidates, lambda each: bounds.is_enough_of(each.bigrams, bigrams))
+def _extended(scan: Column, added: Column, candidates: Column) -> Column:
+    """The open runs of a ``scan``, each grown by those ``added`` bigrams that it did not hold."""
 
-        return F.when(_once(_bigram_set(paragraph), fits), paragraph)
+    def places(bigrams: Column) -> Column:
+        return F.transform(bigrams, lambda bigram: F.array_position(scan.recent, bigram))
 
-    def matches_of_runs(paragraphs: Column) -> Column:
-        def starting_at(_: Column, first: Column) -> Column:
-            steps = F.sequence(first, first + max_paragraphs - 1)
-            return matches_of(_once(F.transform(steps, lambda at: F.get(paragraphs, at)), _runs))
+    def grown(run: Column, seen: Column) -> Column:
+        def plus_new(count: Column, at: Column) -> Column:
+            return count + F.size(F.filter(at, lambda place: ~place.between(1, run.size)))
 
-        return F.flatten(F.transform(paragraphs, starting_at))
+        shared = F.zip_with(run.shared, seen.shared, plus_new)
+        return record(size=plus_new(run.size, seen.added), shared=shared)
 
-    # A line with nothing but comment signs parts paragraphs like a blank one.
-    paragraphs = F.transform(F.split("text", r"\n[\s#*/;-]*\n"), unless_too_large)
-    lines, sentences = F.split("text", "\n"), F.split("text", r"[.!?]\s|\n")
-    others = F.array_distinct(F.concat(F.array("text"), lines, sentences))
-    return F.concat(matches_of(others), _once(paragraphs, matches_of_runs))
+    shared = F.transform(candidates, lambda template: places(_among(added, template)))
+    return _once(
+        record(added=places(added), shared=shared),
+        lambda seen: F.transform(scan.runs, lambda run: grown(run, seen)),
+    )
 
 
-def _runs(paragraphs: Column) -> Column:
-    """The first paragraph, the first two and so on as one text each, up to the first null."""
-    runs = F.transform(paragraphs, lambda _, last: F.slice(paragraphs, 1, last + 1))
-    whole = F.filter(runs, lambda run: F.forall(run, lambda paragraph: paragraph.isNotNull()))
-    return F.transform(whole, lambda run: F.array_join(run, "\n\n"))
+def _among(bigrams: Column, template: Column) -> Column:
+    return F.array_intersect(bigrams, template.bigrams)
 
 
-def _match(bigrams: Column, template: Column) -> Column:
-    shared = F.size(F.array_intersect(bigrams, template.bigrams))
-    dice = 2 * shared / (F.size(bigrams) + F.size(template.bigrams))
-    return record(dice=dice, shared=shared, license=template.license, family=template.family)
+def _dice(shared: Column, size: Column, template: Column) -> Column:
+    return 2 * shared / (size + F.size(template.bigrams))
+
+
+def _best_match(run: Column, candidates: Column, threshold: float) -> Column:
+    """A run's match, if it has one. Its ``rivals`` are the candidates that share as much."""
+
+    def match(template: Column, number: Column) -> Column:
+        shared = run.shared[number]
+        names = {"license": template.license, "family": template.family, "template": number}
+        return record(dice=_dice(shared, run.size, template), shared=shared, **names)
+
+    def if_close(best: Column) -> Column:
+        rivals = F.transform(run.shared, lambda shared: shared >= best.shared)
+        rest = {name: best[name] for name in ("dice", "shared", "license", "family")}
+        return F.when(best.dice >= threshold, record(template=best.template, rivals=rivals, **rest))
+
+    return _once(F.array_max(F.transform(candidates, match)), if_close)
+
+
+def _strongest(matches: Column) -> Column:
+    """Drop matches that are neither closer nor longer than one of the same template and rivals."""
+
+    def of_ranked(ranked: Column) -> Column:
+        def adds_something(match: Column, place: Column) -> Column:
+            closer = F.get(ranked, place - 1)
+            is_alike = (match.template == closer.template) & (match.rivals == closer.rivals)
+            return (place == 0) | ~is_alike | (match.shared > closer.shared)
+
+        return F.filter(ranked, adds_something)
+
+    return _once(F.sort_array(matches, asc=False), of_ranked)
 
 
 def _summary(matches: Column) -> Column:
+    def stands_alone(match: Column) -> Column:
+        def explains(other: Column) -> Column:
+            is_better = (other.shared > match.shared) & (other.dice > match.dice)
+            return is_better & match.rivals[other.template] & (other.license != match.license)
+
+        return ~F.exists(matches, explains)
+
     fields = ("shared", "dice", "license", "family")
     best = F.array_max(
         F.transform(matches, lambda match: F.struct(*(match[name].alias(name) for name in fields)))
     )
-    licenses = F.coalesce(F.sort_array(F.array_distinct(matches.license)), F.array())
+    listed = F.filter(matches, stands_alone).license
+    licenses = F.coalesce(F.sort_array(F.array_distinct(listed)), F.array())
     return F.struct(*(best[name].alias(name) for name in fields), licenses.alias("licenses"))
 
 

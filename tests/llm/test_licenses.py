@@ -1,6 +1,8 @@
+import random
 import re
 import textwrap
 from fractions import Fraction
+from itertools import combinations
 
 from farehouse.llm.license_templates import TEXTS, Template, default_templates
 from farehouse.llm.licenses import scan_licenses
@@ -55,3 +57,57 @@ def test_pruning_loses_no_match(documents):
     assert [(row["license"], row["dice"]) for row in found] == list(map(best, texts))
     assert 50 < sum(row["license"] is None for row in found) < 350
     assert in_order(scan_licenses(documents(texts[9:10]), []))[0]["licenses"] == []
+
+
+def test_licences_need_no_blank_lines_around_them(documents):
+    # The prose around the licences is made up.
+    cases = [
+        (joint.join([prose(1, 250), textwrap.fill(TEXTS[name], width), prose(2, 250)]), name)
+        for name in ("MIT", "GPL-3.0", "BSD-3-Clause")
+        for joint, width in (("\n", 78), (". ", 10_000))
+    ]
+    found = in_order(scan_licenses(documents([text for text, _ in cases])))
+    expected = [(name, 1.0, [name]) for _, name in cases]
+    assert [(row["license"], row["dice"], row["licenses"]) for row in found] == expected
+
+
+def test_part_of_one_licence_is_not_listed_as_another(documents):
+    # These notices are made up.
+    cases = [
+        (" ".join(TEXTS["GPL-2.0"].split()).replace("version 2", "version\n2"), ["GPL-2.0"]),
+        ("This work is licensed under CC BY-\nNC 4.0.", ["CC-BY-NC-4.0"]),
+        ("This project is licensed under the MIT License.\n" * 20_000, ["MIT"]),
+        *[
+            ("\n".join(TEXTS[name] for name in names), names)
+            for names in (["GPL-2.0", "GPL-3.0"], ["BSD-2-Clause", "BSD-3-Clause"])
+        ],
+    ]
+    texts, expected = zip(*cases)
+    assert tuple(row["licenses"] for row in in_order(scan_licenses(documents(texts)))) == expected
+
+
+def test_every_run_of_lines_and_sentences_is_scored(documents):
+    def match(passage):
+        ours = set(runs_of(passage.split(), 2))
+        dice, shared, name = max(
+            (2 * len(ours & theirs) / (len(ours) + len(theirs)), len(ours & theirs), name)
+            for name, theirs in wordings.items()
+        )
+        return (shared, dice, name) if dice >= 0.7 else (0, None, None)
+
+    def best(parts):
+        spans = combinations(range(len(parts) + 1), 2)
+        return max(match(" ".join(parts[start:stop])) for start, stop in spans)[1:]
+
+    draw = random.Random(0)
+    templates = [Template(f"L{seed}", "made up", prose(seed, seed, 6)) for seed in range(6, 30, 3)]
+    wordings = {name: set(runs_of(text.split(), 2)) for name, _, text in templates}
+    parted = [
+        [prose(draw.random(), draw.randint(1, 6), 6) for _ in range(draw.randint(1, 25))]
+        for _ in range(200)
+    ]
+    joints = "\n", ". ", "!\n", "\n\n"
+    texts = ["".join(part + draw.choice(joints) for part in parts) for parts in parted]
+    found = in_order(scan_licenses(documents(texts), templates, threshold=0.7))
+    assert [(row["dice"], row["license"]) for row in found] == list(map(best, parted))
+    assert 20 < sum(row["license"] is None for row in found) < 180
