@@ -71,6 +71,18 @@ def test_licences_need_no_blank_lines_around_them(documents):
     assert [(row["license"], row["dice"], row["licenses"]) for row in found] == expected
 
 
+def test_a_licence_may_span_any_number_of_paragraphs(documents):
+    # The long licence and the prose around the licences are made up.
+    long = Template("Long", "made up", prose("long", 3000))
+    wordings = {"MIT": TEXTS["MIT"], "BSD-2-Clause": TEXTS["BSD-2-Clause"], "Long": long.text}
+    texts = [
+        "\n\n".join([prose(1, 2000), *textwrap.wrap(wording, 78), prose(2, 250)])
+        for wording in wordings.values()
+    ]
+    found = in_order(scan_licenses(documents(texts), [*default_templates(), long]))
+    assert [(row["license"], row["dice"]) for row in found] == [(name, 1.0) for name in wordings]
+
+
 def test_part_of_one_licence_is_not_listed_as_another(documents):
     # These notices are made up.
     cases = [
