@@ -19,5 +19,6 @@ WITH RECURSIVE split AS (
     UNION SELECT doc_id, other FROM reached JOIN links USING (one)
 )
 SELECT doc_id, (SELECT count(*) FROM shingles s WHERE s.doc_id = r.doc_id) AS n_shingles,
-    min(one) AS component_id
+    min(one) AS component_id,
+    (SELECT count(*) FROM links l WHERE l.one = r.doc_id AND l.other <> l.one) AS n_links
 FROM reached r GROUP BY doc_id

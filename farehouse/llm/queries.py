@@ -104,9 +104,10 @@ def document_token_counts(
 def near_duplicate_components(
     spark: SparkSession, source: str, threshold: float = 0.8
 ) -> DataFrame:
-    """Group the documents that chains of high Jaccard similarity connect."""
-    grouped = near_duplicate_groups(read_table(spark, source, "documents"), threshold)
-    return grouped.select("doc_id", "n_shingles", "component_id")
+    """Group the documents that chains of high Jaccard similarity connect, and count their links."""
+    docs = read_table(spark, source, "documents")
+    grouped = near_duplicate_groups(docs, threshold, with_links=True)
+    return grouped.select("doc_id", "n_shingles", "component_id", "n_links")
 
 
 def quality_verdicts(spark: SparkSession, source: str) -> DataFrame:

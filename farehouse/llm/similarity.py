@@ -8,6 +8,7 @@ A shingle that no other text has comes first and can match nothing. Such shingle
 then forgotten: a text is its ``size`` and the ordered ``tokens`` of its shared shingles.
 """
 
+from collections.abc import Iterator
 from fractions import Fraction
 from functools import partial
 from itertools import pairwise
@@ -22,6 +23,7 @@ from farehouse.llm.groups import (
     distinct_texts,
     shared_keys,
     spread_join,
+    task_count,
     text_digest,
     with_text_findings,
 )
@@ -40,22 +42,31 @@ SUFFIX_PIVOTS = 7
 HUB_DRAWS = 8
 IDLE_DRAWS = 2
 MEETINGS_PER_ENTRY = 64
+# To count its links, a group is dealt into strips of about this many texts or shingles at most,
+# which are compared so many tokens at a time. These bound memory and do not change the result.
+STRIP_TEXTS = 2048
+STRIP_SHINGLES = 1_000_000
+BLOCK_TOKENS = 1024
 
 PAIR = ["text_no", "other"]
+TILE = ["group", "low", "high"]
 
 
-def near_duplicate_groups(docs: DataFrame, threshold: float = 0.8, shingle: int = 5) -> DataFrame:
+def near_duplicate_groups(
+    docs: DataFrame, threshold: float = 0.8, shingle: int = 5, with_links: bool = False
+) -> DataFrame:
     """Add ``n_shingles``, and as ``component_id`` the lowest ``doc_id`` that links lead to.
 
     A document's set holds its distinct runs of ``shingle`` words, with A-Z in lower case; a
     shorter text is one shingle. Two documents link if their Jaccard similarity reaches
-    ``threshold``, in exact arithmetic. Texts of any length are taken whole.
+    ``threshold``, in exact arithmetic. Texts of any length are taken whole. ``with_links`` also
+    adds the ``n_links`` of ``count_links``, at its cost.
 
     A null, empty or blank text links with nothing, not even its copies. Each row is a document,
     also if its id is repeated or null; a null id names a group only if the group has no other.
     An empty table gives an empty one. The added columns replace any of the same names.
     """
-    groups = _groups(docs, threshold, shingle).drop("is_first")
+    groups = _groups(docs, threshold, shingle, with_links).drop("is_first")
     lowest = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
     return with_text_findings(docs, groups).withColumn("component_id", lowest)
 
@@ -108,24 +119,11 @@ def count_links(docs: DataFrame, threshold: float = 0.8, shingle: int = 5) -> Da
     """Add ``n_links``, in place of any such column: how many other rows each one links with.
 
     Copies count, without being paired. Odd rows are treated as in ``near_duplicate_groups``, so a
-    text without words has 0. Like ``similar_pairs``, this verifies every link of different texts.
+    text without words has 0. All different texts of a group are compared with each other, so the
+    work grows with the square of a group, though no pair becomes a row.
     """
-
-    def counted() -> DataFrame:
-        texts = _sized_texts(docs, shingle)
-        links = store(_PrefixJoin(texts, shingle, threshold).links().select(PAIR))
-        ends = links.union(links.select("other", "text_no"))
-        copies = texts.select(F.col("text_no").alias("other"), "copies")
-        partners = (
-            spread_join(ends, copies, ends.groupBy("other").count(), spread_by="text_no")
-            .groupBy("text_no")
-            .agg(F.sum("copies").alias("partners"))
-        )
-        own = F.when(F.col("size") > 0, F.col("copies") - 1).otherwise(0)
-        n_links = (own + F.zeroifnull("partners")).alias("n_links")
-        return texts.join(partners, "text_no", "left").select("digest", "copies", n_links)
-
-    return with_text_findings(docs, store_outcome(docs.sparkSession, counted))
+    groups = _groups(docs, threshold, shingle, with_links=True)
+    return with_text_findings(docs, groups.select("digest", "copies", "n_links"))
 
 
 def shingle_sets(texts: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -154,25 +152,31 @@ def _sized_texts(docs: DataFrame, shingle: int) -> DataFrame:
     )
 
 
-def _groups(docs: DataFrame, threshold: float, shingle: int) -> DataFrame:
-    """Per text: ``n_shingles``, ``component_id``, and whether it ``is_first`` in its group."""
+def _groups(docs: DataFrame, threshold: float, shingle: int, with_links: bool = False) -> DataFrame:
+    """Per text: ``n_shingles``, ``component_id``, if it ``is_first`` there, maybe ``n_links``."""
 
     def steps() -> DataFrame:
         texts = _sized_texts(docs, shingle)
-        components = _PrefixJoin(texts, shingle, threshold).components()
-        grouped = store(_with_groups(texts.drop("text"), components))
+        join = _PrefixJoin(texts, shingle, threshold)
+        grouped = store(_with_groups(texts.drop("text"), join.components()))
         rank = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "digest")
         firsts = store(
             grouped.groupBy("group").agg(F.count("*").alias("texts"), F.min(rank).alias("first"))
         )
         counts = firsts.select("group", "texts")
-        return spread_join(grouped, firsts, counts, spread_by="text_no").select(
+        named = spread_join(grouped, firsts, counts, spread_by="text_no")
+        findings = (
             "digest",
             "copies",
             F.col("size").alias("n_shingles"),
             F.col("first.doc_id").alias("component_id"),
             (F.col("digest") == F.col("first.digest")).alias("is_first"),
         )
+        if not with_links:
+            return named.select(*findings)
+        own = F.when(F.col("size") > 0, F.col("copies") - 1).otherwise(0)
+        n_links = (own + F.zeroifnull("partners")).alias("n_links")
+        return named.join(join.partners(grouped), "text_no", "left").select(*findings, n_links)
 
     return store_outcome(docs.sparkSession, steps)
 
@@ -239,6 +243,35 @@ class _PrefixJoin:
         follow(self.pairs_across(entries))
         return groups
 
+    def partners(self, grouped: DataFrame) -> DataFrame:
+        """How many ``partners``, rows of other texts, each linked ``text_no`` links with.
+
+        No link leaves a ``group``. Every two strips of a group, and each with itself, make a tile
+        whose pairs are all compared at once, and only a count per text comes out of it.
+        """
+        strips = F.ceil(F.greatest(F.count("*") / STRIP_TEXTS, F.sum("size") / STRIP_SHINGLES))
+        groups = store(
+            grouped.groupBy("group")
+            .agg(F.count("*").alias("texts"), strips.alias("strips"))
+            .where(F.col("texts") > 1)
+        )
+        tiles = (
+            spread_join(grouped, groups, groups.select("group", "texts"), spread_by="text_no")
+            .join(self.records.select("text_no", "tokens"), "text_no")
+            .withColumn("strip", F.pmod(F.xxhash64("text_no"), F.col("strips")))
+            .withColumn("across", F.explode(F.sequence(F.lit(0), F.col("strips") - 1)))
+            .withColumns({"low": F.least("strip", "across"), "high": F.greatest("strip", "across")})
+            .select(*TILE, "strip", "text_no", "size", "copies", "tokens")
+        )
+        threshold = self.threshold
+        return (
+            tiles.repartition(task_count(tiles), *TILE)
+            .groupBy(TILE)
+            .applyInArrow(lambda tile: _count(tile, threshold), "text_no BIGINT, partners BIGINT")
+            .groupBy("text_no")
+            .agg(F.sum("partners").alias("partners"))
+        )
+
     def contested(self, prefixes: DataFrame) -> DataFrame:
         """The entries that could meet one of another ``group`` on their token, stored.
 
@@ -370,6 +403,43 @@ def _verify(pairs: pa.RecordBatch, threshold: Fraction) -> Columns:
     }
 
 
+def _count(tile: pa.Table, threshold: Fraction) -> pa.Table:
+    """For each text of a tile, the copies of all texts of the opposite strip that it links with."""
+    share = threshold / (1 + threshold)
+    low, high = tile["low"][0].as_py(), tile["high"][0].as_py()
+    strips, sizes, copies = (tile[name].to_numpy() for name in ("strip", "size", "copies"))
+    ours, theirs, tokens = strips == low, strips == high, tile["tokens"].combine_chunks()
+    needed = -(-np.add.outer(sizes[ours], sizes[theirs]) * share.numerator // share.denominator)
+    linked = _overlaps(tokens.filter(ours), tokens.filter(theirs)) >= needed
+    if low == high:
+        np.fill_diagonal(linked, False)
+    partners = np.zeros(len(tile), np.int64)
+    partners[ours], partners[theirs] = linked @ copies[theirs], copies[ours] @ linked
+    return pa.table({"text_no": tile["text_no"], "partners": partners})
+
+
+def _overlaps(ours: pa.ListArray, theirs: pa.ListArray) -> np.ndarray:
+    """How many tokens each of our sets shares with each of theirs, by products of 0/1 matrices."""
+    common = np.intersect1d(ours.flatten().to_numpy(), theirs.flatten().to_numpy())
+
+    def blocks(sets: pa.ListArray) -> Iterator[np.ndarray]:
+        tokens = sets.flatten().to_numpy()
+        kept = np.flatnonzero(np.isin(tokens, common))
+        kept = kept[np.argsort(tokens[kept])]
+        owners = np.repeat(np.arange(len(sets)), sizes_of(sets))[kept]
+        columns = np.searchsorted(common, tokens[kept])
+        for start in range(0, len(common), BLOCK_TOKENS):
+            within = slice(*np.searchsorted(columns, [start, start + BLOCK_TOKENS]))
+            block = np.zeros((len(sets), min(BLOCK_TOKENS, len(common) - start)), np.float32)
+            block[owners[within], columns[within] - start] = 1
+            yield block
+
+    overlaps = np.zeros((len(ours), len(theirs)), np.int32)
+    for one, other in zip(blocks(ours), blocks(theirs)):
+        overlaps += (one @ other.T).astype(np.int32)
+    return overlaps
+
+
 def suffix_bound(one: np.ndarray, other: np.ndarray) -> int:
     """The most tokens that two sorted suffixes can share, going by a few binary searches.
 

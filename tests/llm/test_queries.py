@@ -100,6 +100,15 @@ def test_the_samples_licence_lines_are_all_found(spark, small, sample):
     assert found.license.notna().equals(found.text.str.contains("[Ll]icense|rights reserved"))
 
 
+def test_components_come_with_each_documents_number_of_links(spark, corpus):
+    words = prose("chain", 120).split()
+    texts = [*(" ".join(words[start : start + 100]) for start in (0, 0, 9, 18)), "alone", None]
+    folder = corpus(documents=[{"doc_id": n, "text": text} for n, text in enumerate(texts)])
+    found = queries.near_duplicate_components(spark, folder)
+    expected = [(0, 0, 2), (1, 0, 2), (2, 0, 3), (3, 0, 1), (4, 4, 0), (5, 5, 0)]
+    assert rows(found, "doc_id", "component_id", "n_links") == expected
+
+
 def test_each_stage_takes_effect_on_what_the_last_one_kept(spark, corpus):
     passage, question = prose("passage", 60), prose("question", 12)
     clean = [prose(number, 100 + number) for number in range(30)]

@@ -86,6 +86,15 @@ def test_link_counts_equal_comparing_all_pairs(documents, odd_ids):
     assert count_links(documents([])).isEmpty()
 
 
+@pytest.mark.parametrize("threshold, length", [(0.8, 5), (0.9, 2)])
+def test_links_are_counted_once_across_strips(documents, monkeypatch, threshold, length):
+    monkeypatch.setattr(similarity, "STRIP_TEXTS", 8)
+    monkeypatch.setattr(similarity, "STRIP_SHINGLES", 50_000)
+    expected = Counter(end for *ends, _ in links(TEXTS, threshold, length) for end in ends)
+    found = in_order(near_duplicate_groups(documents(TEXTS), threshold, length, with_links=True))
+    assert [row["n_links"] for row in found] == [expected[row] for row in range(len(TEXTS))]
+
+
 @pytest.fixture
 def compared(monkeypatch):
     """The pairs that are handed over to be verified."""
