@@ -41,6 +41,18 @@ def watching_writes(look_at: Callable[[DataFrame], object]) -> Iterator[None]:
         yield
 
 
+def shuffled_rows(result: DataFrame) -> int:
+    """Fetch a result, with adaptive execution off, and count the rows that its shuffles wrote."""
+
+    def written_below(step) -> int:
+        children, metric = step.children(), step.metrics().get("shuffleRecordsWritten")
+        own = metric.get().value() if metric.isDefined() else 0
+        return own + sum(written_below(children.apply(at)) for at in range(children.size()))
+
+    result.collect()
+    return written_below(result._jdf.queryExecution().executedPlan())
+
+
 def largest_task_share(result: DataFrame) -> float:
     """The share of the rows that the busiest task of the last stage puts out."""
     tasks = result.withColumn("task", F.spark_partition_id()).toArrow()["task"].to_pandas()
