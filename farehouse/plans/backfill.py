@@ -3,11 +3,13 @@
 Staging everything anew for each day would read the raw tables once per day. Instead each row is
 credited to the first run that could see it. From there on it counts, until a later arrival wins
 its id. That gives signed changes per run, and a running sum over the runs gives their totals.
-Every window here holds at most one row per run, however hot a key is.
+Every window here holds at most one row per run, however hot a key is. The ids are dealt to as
+many tasks as their rows call for, so a task's memory does not grow with the history.
 """
 
 from collections.abc import Iterable
 from datetime import date, datetime
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -25,6 +27,9 @@ from farehouse.sources.raw import DRIVERS, PAYMENTS, RIDERS, TRIPS, RawTable, vi
 from farehouse.sources.warehouse import Destination, open_warehouse
 
 COUNTS = ("drivers", "riders", "trips", "completed_trips", "flagged_trips")
+# Adaptive execution sizes tasks by compressed bytes, and these narrow rows take many times that in
+# a sort or an aggregation. So tasks are sized by rows instead.
+ROWS_PER_TASK = 200_000
 
 
 def run_totals(tables: Tables, runs: Ticks) -> DataFrame:
@@ -34,7 +39,8 @@ def run_totals(tables: Tables, runs: Ticks) -> DataFrame:
         visible = with_valid_key(tables[table.name], table).where(visible_at(runs.last))
         return visible.withColumn("run", runs.first_to_see("synced_at"))
 
-    fact_changes = _fact_changes(_trip_states(arrivals(TRIPS), arrivals(PAYMENTS)))
+    tasks = _tasks_for(tables[TRIPS.name], tables[PAYMENTS.name])
+    fact_changes = _fact_changes(_trip_states(arrivals(TRIPS), arrivals(PAYMENTS), tasks))
     changes = union_all(
         [
             fact_changes.sparkSession.range(runs.count).toDF("run"),
@@ -68,10 +74,20 @@ def elt_backfill_missed_runs(
     return table.read().where(day_of("run_at").between(first_date, last_date))
 
 
-def _accumulate(changes: DataFrame, key: list[str], measures: Iterable[str]) -> DataFrame:
+def _tasks_for(*inputs: DataFrame) -> int:
+    """Enough tasks for all cores, and for ``ROWS_PER_TASK`` of the inputs' rows in each."""
+    rows = union_all(each.select() for each in inputs)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return max(ceil(rows.count() / ROWS_PER_TASK), cores)
+
+
+def _accumulate(
+    changes: DataFrame, key: list[str], measures: Iterable[str], tasks: int = 1
+) -> DataFrame:
     """One row per ``key`` and run that has changes, with the sums of all changes up to it."""
     by_run = Window.partitionBy(*key).orderBy("run")
     per_run = changes.groupBy(*key, "run").agg(*(F.sum(name).alias(name) for name in measures))
+    per_run = per_run.repartition(tasks, *key)
     return per_run.withColumns({name: F.zeroifnull(F.sum(name).over(by_run)) for name in measures})
 
 
@@ -81,13 +97,16 @@ def _first_sightings(arrivals: DataFrame, table: RawTable, count: str) -> DataFr
     return first_runs.select("run", F.lit(1).alias(count))
 
 
-def _staging_changes(arrivals: DataFrame, table: RawTable, **terms: Column) -> DataFrame:
+def _staging_changes(
+    arrivals: DataFrame, table: RawTable, tasks: int, **terms: Column
+) -> DataFrame:
     """The ``terms`` of each row that a run stages, and negated those of the row it displaces."""
     row = F.struct(*table.staging_order, "trip_id", record(**terms).alias("terms"))
     earlier_runs = earlier_rows(Window.partitionBy(table.key).orderBy("run"))
     takeovers = (
         arrivals.groupBy(table.key, "run")
         .agg(F.min(row).alias("best"))
+        .repartition(tasks, table.key)
         .withColumn("holder", F.min("best").over(earlier_runs))
         .where(F.isnull("holder") | (F.col("best") < F.col("holder")))
     )
@@ -100,7 +119,7 @@ def _staging_changes(arrivals: DataFrame, table: RawTable, **terms: Column) -> D
     )
 
 
-def _trip_states(trips: DataFrame, payments: DataFrame) -> DataFrame:
+def _trip_states(trips: DataFrame, payments: DataFrame, tasks: int) -> DataFrame:
     """What is known of a staged trip and its payments after each run that changes either."""
     of_trip = {
         "trips": F.lit(1),
@@ -114,11 +133,12 @@ def _trip_states(trips: DataFrame, payments: DataFrame) -> DataFrame:
     }
     changes = union_all(
         [
-            _staging_changes(trips, TRIPS, **of_trip),
-            _staging_changes(payments, PAYMENTS, **of_payment),
+            _staging_changes(trips, TRIPS, tasks, **of_trip),
+            _staging_changes(payments, PAYMENTS, tasks, **of_payment),
         ]
     )
-    return _accumulate(changes, ["trip_id"], [*of_trip, *of_payment]).where(F.col("trips") == 1)
+    states = _accumulate(changes, ["trip_id"], [*of_trip, *of_payment], tasks)
+    return states.where(F.col("trips") == 1)
 
 
 def _fact_changes(states: DataFrame) -> DataFrame:

@@ -11,12 +11,14 @@ from farehouse.incremental.progress import next_run
 from farehouse.incremental.status_events import past_the_mark
 from farehouse.jobs import JOBS
 from farehouse.models.registry import MODELS, Tables, stored
+from farehouse.plans import backfill
 from farehouse.quality.checks import RowCheck, run_checks
 from farehouse.quality.rules import SOURCE_CHECKS
 from farehouse.reports.revenue import top_drivers_by_revenue
 from farehouse.sources.raw import RAW_TABLES
+from tests.support.compare import assert_same, stated
 from tests.support.plans import AS_IF_LARGE, plan_of, unscalable_steps, watching_writes
-from tests.support.tables import NOON
+from tests.support.tables import NOON, payment, trip
 
 
 @pytest.fixture
@@ -89,3 +91,16 @@ def test_a_cross_join_in_a_stored_model_would_be_noticed(spark, messy, monkeypat
     with watching_writes(lambda frame: flaws.update(unscalable_steps(frame))):
         result = JOBS["dim_cities"](spark, messy)
     assert flaws and not unscalable_steps(result)
+
+
+@pytest.mark.parametrize("tasks_per_core", [2, 4])
+def test_a_longer_history_gives_a_backfill_more_tasks(spark, source, monkeypatch, tasks_per_core):
+    monkeypatch.setattr(backfill, "ROWS_PER_TASK", 10)
+    tasks, plans = tasks_per_core * spark.sparkContext.defaultParallelism, []
+    ids = range(5 * tasks)
+    folder = source(trips_raw=[trip(n) for n in ids], payments_raw=[payment(n + 7, n) for n in ids])
+    with watching_writes(lambda frame: plans.append(plan_of(frame))):
+        totals = backfill.elt_backfill_missed_runs(spark, folder)
+    dealt_by = re.findall(rf"hashpartitioning\((\w+)#\w+, {tasks}\), REPARTITION_BY_NUM", plans[0])
+    assert dealt_by == ["trip_id", "trip_id", "payment_id"]
+    assert_same(totals, stated(folder, "elt_backfill_missed_runs"))
